@@ -1,0 +1,185 @@
+"""Parquet tables that are updated by named commits, each applied wholly and at most once.
+
+A commit writes its own rows to a new folder and then a marker file, so its cost follows the size of the change and
+not of the table. Readers see only marked folders and merge them. Every 8th, 64th, ... commit also writes the merged
+rows of the last 8, 64, ... commits, so the number of folders to read grows with the logarithm of the history.
+
+A table takes one writer at a time. Nothing is ever deleted, so every earlier state stays readable.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from termtally.sources.filesystem import Location
+from termtally.sources.tables import read_parquet
+
+_COMPACTION_FAN_IN = 8
+_REPLACES_ALL = 0
+_MAX_BROADCAST_KEY_BYTES = 32 << 20
+
+
+class _Commit(NamedTuple):
+    """``merged_from`` is the first commit in the widest folder that ends with this one, or ``_REPLACES_ALL``."""
+
+    number: int
+    merged_from: int
+    name: str
+
+
+def _last_replacement(commits: list[_Commit]) -> int:
+    return max((commit.number for commit in commits if commit.merged_from == _REPLACES_ALL), default=0)
+
+
+def _in_effect(commits: list[_Commit]) -> list[_Commit]:
+    return commits[max(_last_replacement(commits) - 1, 0) :]
+
+
+def _spans(commits: list[_Commit], after: int) -> list[tuple[int, int]]:
+    """The fewest stored folders that cover the commits in effect and numbered above ``after``."""
+    spans, last = [], len(commits)
+    while last > after:
+        first = commits[last - 1].merged_from
+        spans.append((last if first == _REPLACES_ALL else first, last))
+        last = first - 1
+    return spans
+
+
+class VersionedTable:
+    """A table to which commits only add rows. Subclasses say how rows of several commits combine."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self._schema = StructType.fromDDL(schema)
+        self._partition_by = partition_by
+
+    def commit_names(self) -> list[str]:
+        """The names of the commits that make up the current rows, oldest first."""
+        return [commit.name for commit in _in_effect(self._commits())]
+
+    def rows_of(self, name: str) -> DataFrame:
+        """The rows that one commit brought."""
+        number = len(self._commits(before=name)) + 1
+        return self._segment(number, number)
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or those that the commit named ``before`` was or will be applied to."""
+        return self._read(self._commits(before))
+
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns.
+
+        The range of the first column is pushed down to the scan, and keys that are measured to be few are
+        broadcast, so that the table itself is not shuffled.
+        """
+        commits = self._commits(before)
+        if not commits:
+            return self._read(commits)
+        leading = keys.columns[0]
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + 32)
+        low, high, n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes).first()
+        wanted = F.broadcast(keys) if (n_bytes or 0) <= _MAX_BROADCAST_KEY_BYTES else keys.distinct()
+        in_range = F.col(leading).between(low, high)
+        return self._read(commits, narrow=lambda rows: rows.where(in_range).join(wanted, keys.columns, "left_semi"))
+
+    def unseen(self, rows: DataFrame, keys: list[str], before: str | None = None) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` the table does not hold."""
+        return rows.join(self.lookup(rows.select(keys), before), keys, "left_anti")
+
+    def commit(self, name: str, rows: DataFrame) -> DataFrame:
+        """Apply ``rows`` unless a commit of that name is in effect; either way, return its rows as stored.
+
+        A folder left by a stopped attempt has no marker, so it was never visible and is written over.
+        """
+        commits = self._commits()
+        if any(commit.name == name for commit in _in_effect(commits)):
+            return self.rows_of(name)
+        number = len(commits) + 1
+        self._write(rows, number, number)
+        self._mark(_Commit(number, self._compact([*commits, _Commit(number, number, name)]), name))
+        return self._segment(number, number)
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
+        """Put ``rows`` in the place of all commits so far, unless ``check`` raises on them once they are written."""
+        number = len(self._commits()) + 1
+        self._write(rows, number, number)
+        if check is not None:
+            check(self._segment(number, number))
+        self._mark(_Commit(number, _REPLACES_ALL, f"replacement-{number}"))
+
+    def _mark(self, commit: _Commit) -> None:
+        marker = f"{commit.number:08d}-{commit.merged_from:08d}-{quote(commit.name, safe='')}"
+        Location(self.spark, f"{self.path}/_commits/{marker}").write_text("")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Combine rows of several commits, which ``commit_number`` tells apart."""
+        return rows
+
+    def _commits(self, before: str | None = None) -> list[_Commit]:
+        markers = (name.split("-", 2) for name in Location(self.spark, f"{self.path}/_commits").names() if name[0] != ".")
+        commits = [_Commit(int(number), int(merged_from), unquote(name)) for number, merged_from, name in markers]
+        return next((commits[: commit.number - 1] for commit in _in_effect(commits) if commit.name == before), commits)
+
+    def _compact(self, commits: list[_Commit]) -> int:
+        """Write the merged folder that is due with the last commit, if any; return the first commit it covers."""
+        number, width = len(commits), 1
+        while number % (width * _COMPACTION_FAN_IN) == 0:
+            width *= _COMPACTION_FAN_IN
+        after = max(number - width, _last_replacement(commits))
+        if after + 1 < number:
+            self._write(self._read(commits, after), after + 1, number)
+        return after + 1
+
+    def _read(
+        self, commits: list[_Commit], after: int = 0, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        spans = _spans(commits, after)
+        if not spans:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
+        segments = (self._segment(first, last).withColumn("commit_number", F.lit(last)) for first, last in spans)
+        rows = narrow(reduce(DataFrame.union, segments))
+        return (self._merge(rows) if len(spans) > 1 else rows).select(self._schema.names)
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/{first:08d}-{last:08d}"
+
+    def _segment(self, first: int, last: int) -> DataFrame:
+        return read_parquet(self.spark, self._folder(first, last), self._schema).select(self._schema.names)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        typed.write.mode("overwrite").partitionBy(*self._partition_by).parquet(self._folder(first, last))
+
+
+class KeyedTable(VersionedTable):
+    """Commits upsert: the newest row of a key replaces the others. A commit holds each key at most once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self._keys).orderBy(F.desc("commit_number"))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+
+
+class CounterTable(VersionedTable):
+    """Commits add to the counters of a key, or subtract. A key whose counters are all 0 has no row."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._keys = list(keys)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        counters = [name for name in self._schema.names if name not in self._keys]
+        totals = rows.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in counters))
+        return totals.where(" OR ".join(f"{name} != 0" for name in counters))

@@ -1,4 +1,4 @@
-"""Small numeric and literal helpers."""
+"""Small helpers for numbers, literals and costly expressions."""
 
 import json
 import math
@@ -17,6 +17,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return or_nan(F.try_divide(numerator, denominator))
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` for a ``select`` or ``withColumn``, computed once per row even if later filters test it.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into every place where the
+    filter mentions it. It cannot do so with the output of a generator, here one that gives exactly one row.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map literal, sent to the JVM in one call where ``lit`` needs one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -23,6 +23,11 @@ def split_lines(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"), 1)
 
 
+def split_line_terms(text: Column | str) -> Column:
+    """The terms of a text that holds one per line: each line that is not blank, trimmed, inner whitespace kept."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S(?:[^\r\n]*\S)?"), 0)
+
+
 def trim_ascii(text: Column | str) -> Column:
     """The text without ASCII whitespace at either end."""
     return F.btrim(text, F.lit(ASCII_WHITESPACE))
@@ -39,8 +44,13 @@ def adjacent_pairs(tokens: Column | str) -> Column:
     return F.zip_with(F.slice(tokens, 1, n_pairs), F.slice(tokens, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def decode_file(name: Column, content: Column) -> Column:
-    """A file's text: unpacked if its name ends in ``.gz``, bad bytes as U+FFFD, no byte order mark.
+def is_packed(name: Column | str) -> Column:
+    """Whether a file's name says that it is compressed."""
+    return F.endswith(name, F.lit(".gz"))
+
+
+def unpack(name: Column | str, content: Column) -> Column:
+    """A file's bytes, decompressed if it is packed.
 
     Spark has no gzip function, so packed files take a turn through Python. The bytes of all others stay in the JVM.
     """
@@ -49,5 +59,9 @@ def decode_file(name: Column, content: Column) -> Column:
     def gunzip(packed: pa.Array) -> pa.Array:
         return pa.array([data and gzip.decompress(data) for data in packed.to_pylist()], pa.binary())
 
-    plain = F.coalesce(gunzip(F.when(name.endswith(".gz"), content)), content)
-    return F.regexp_replace(F.make_valid_utf8(plain.cast("string")), r"\A\x{FEFF}", "")
+    return F.coalesce(gunzip(F.when(is_packed(name), content)), content)
+
+
+def decode_utf8(content: Column) -> Column:
+    """Bytes as text, with U+FFFD for bad bytes and without a leading byte order mark."""
+    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"\A\x{FEFF}", "")

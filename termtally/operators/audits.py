@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.functions.text import has_whitespace, split_lines, trim_ascii
-from termtally.operators.classes import small_side
+from termtally.functions.text import has_whitespace, split_lines
+from termtally.joins import small_side
 from termtally.sources.corpus import Corpus
 from termtally.sources.scratch import materialize
 
@@ -16,16 +16,18 @@ def _findings(rows: DataFrame, subject: str, issues: dict[str, Column]) -> DataF
 
 
 def _line_profiles(corpus: Corpus, is_train: bool) -> DataFrame:
-    line, trimmed = F.col("line"), F.col("trimmed")
+    def lines_matching(pattern: str) -> Column:
+        return F.count_if(F.col("suspect").rlike(pattern))
+
     lines = corpus.texts().withColumn("line", F.explode_outer(split_lines("text")))
     profiles = (
-        lines.withColumn("trimmed", trim_ascii(line))
+        lines.withColumn("suspect", F.when((F.col("line") == "") | has_whitespace("line"), F.col("line")))
         .groupBy("path", "label", "doc_name")
         .agg(
-            F.count(line).alias("n_lines"),
-            F.count_if(trimmed == "").alias("blank_line"),
-            F.count_if((trimmed != "") & (trimmed != line)).alias("padded_line"),
-            F.count_if(has_whitespace(trimmed)).alias("multiword_line"),
+            F.count("line").alias("n_lines"),
+            lines_matching(r"\A\s*\z").alias("blank_line"),
+            lines_matching(r"\A\s+\S|\S\s+\z").alias("padded_line"),
+            lines_matching(r"\S\s+\S").alias("multiword_line"),
         )
     )
     return profiles.withColumn("is_train", F.lit(is_train))

@@ -4,7 +4,7 @@ A change is ``change_id, doc_id, deleted, label, text, changed_at``. Per documen
 ``changed_at``, then ``change_id``, counts. It removes the document if ``deleted``, and otherwise wholly replaces it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.times import utc_date
@@ -20,8 +20,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest(changes, ["doc_id"], "changed_at", "change_id")
 
 
-def _signed(texts: DataFrame, sign: int, *keep: Column) -> DataFrame:
-    return tokenize(labelled(texts), "label", F.lit(sign).alias("sign"), *keep)
+def _signed(texts: DataFrame, sign: int) -> DataFrame:
+    return tokenize(labelled(texts), "label", F.lit(sign).alias("sign"))
 
 
 def count_changes(replaced: DataFrame, changes: DataFrame) -> DataFrame:
@@ -38,23 +38,21 @@ def model_after(model: CountModel, corpus: DataFrame, changes: DataFrame) -> Cou
 
 
 def nightly_count_changes(corpus: DataFrame, changes: DataFrame) -> DataFrame:
-    """``since, label, term, n``: the counts of ``corpus`` (null ``since``), then what each night's refresh adds.
+    """``since, label, term, n``: what each night's refresh adds to the counts of ``corpus``.
 
     A day's last change to a document is in force from the next UTC date until a later one is.
     """
     dated = changes.withColumn("since", F.date_add(utc_date("changed_at"), 1))
     nightly = latest(dated, ["doc_id", "since"], "changed_at", "change_id")
-    edits = nightly.withColumn("until", F.lead("since").over(Window.partitionBy("doc_id").orderBy("since")))
-    edits = edits.where(~F.col("deleted"))
-    edited = corpus.join(dated.groupBy("doc_id").agg(F.min("since").alias("until")), "doc_id")
-    ends = F.col("until").alias("since")
-    events = (
-        _signed(corpus, 1, F.lit(None).cast("date").alias("since"))
-        .unionByName(_signed(edited, -1, ends))
-        .unionByName(_signed(edits, 1, F.col("since")))
-        .unionByName(_signed(edits.where(F.col("until").isNotNull()), -1, ends))
+    next_change = F.lead("since").over(Window.partitionBy("doc_id").orderBy("since"))
+    edits = nightly.withColumn("until", next_change).where(~F.col("deleted"))
+    originals = corpus.join(dated.groupBy("doc_id").agg(F.min("since").alias("until")), "doc_id")
+    texts = edits.select("label", "text", "since", "until").unionByName(
+        originals.select("label", "text", "until"), allowMissingColumns=True
     )
-    return count_documents(events, by=["since"], weight="sign")
+    enters_and_leaves = F.explode(F.create_map(F.lit(1), "since", F.lit(-1), "until")).alias("sign", "since")
+    events = tokenize(labelled(texts), "label", "since", "until").select("label", "tokens", enters_and_leaves)
+    return count_documents(events.where(F.col("since").isNotNull()), by=["since"], weight="sign")
 
 
 def reviewed_labels(reviews: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from termtally.functions.numeric import constant
 # A document's scores lie in one row, so the classes must be few beside the documents and the terms.
 MAX_CLASSES = 100_000
 
+CLASS_FIGURES = ("n_docs", "n_tokens", "vocab_size", "term_bytes")
+
 
 def collect_per_class(rows: DataFrame, limit: int = MAX_CLASSES) -> list[Row]:
     """Collect a table that should have about one row per class; fail rather than fetch more than ``limit``."""
@@ -25,14 +27,6 @@ def collect_per_class(rows: DataFrame, limit: int = MAX_CLASSES) -> list[Row]:
     return collected
 
 
-def small_side(rows: DataFrame, limit: int = MAX_CLASSES) -> DataFrame:
-    """Ready a per-class table for a join: broadcast if it has at most ``limit`` rows, else left to be shuffled."""
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def summarize(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_docs, n_tokens, vocab_size, term_bytes`` per class of a count table. All four can be summed further."""
     is_term, n = F.col("term").isNotNull(), F.col("n").cast("double")

@@ -5,14 +5,12 @@ counts its documents. Holding both in one table lets one scan train a model and
 aggregate here is summed within each task first, so a dominant class or term costs one row per task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.sources.scratch import materialize
-
 
 def class_doc_counts(docs: DataFrame) -> DataFrame:
     """``label, n_docs``: every row is a document, whatever its content."""
@@ -46,13 +44,11 @@ def count_documents(docs: DataFrame, by: Sequence[str] = (), weight: str | None
     return terms.agg(F.sum(weight).alias("n")).where(F.col("n") != 0)
 
 
-def count_subsets(docs: DataFrame, subsets: Mapping[int, Column]) -> DataFrame:
-    """Count tables of several overlapping subsets from one scan, told apart by ``version``, the key in ``subsets``."""
-    flagged = docs.select("label", "tokens", *(member.alias(f"in_{i}") for i, member in enumerate(subsets.values())))
-    counts = (F.count_if(f"in_{i}").alias(f"n_{i}") for i in range(len(subsets)))
-    side_by_side = materialize(flagged.select("*", terms_and_document()).groupBy("label", "term").agg(*counts))
-    cells = (F.struct(F.lit(key).alias("version"), F.col(f"n_{i}").alias("n")) for i, key in enumerate(subsets))
-    return side_by_side.select("label", "term", F.inline(F.array(*cells))).where(F.col("n") > 0)
+def count_parts(docs: DataFrame, part: Column, n_parts: int) -> DataFrame:
+    """``label, term, by_part``: the counts of the corpus's parts, numbered from 0, side by side in an array."""
+    by_part = F.expr(f"array({', '.join(f'count_if(part = {i})' for i in range(n_parts))})")
+    terms = docs.withColumn("part", part).select("label", "part", terms_and_document())
+    return terms.groupBy("label", "term").agg(by_part.alias("by_part"))
 
 
 def add_counts(*tables: DataFrame) -> DataFrame:

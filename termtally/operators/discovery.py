@@ -2,7 +2,8 @@
 
 Plain EM hardly moves from its start on text, because a document's rare terms tie it to whichever class it was put
 in. Here each document is judged by the counts of all the others, and the classes form within a few iterations. Terms
-count once per document, so that a burst of one word does not make a class.
+count once per document, so that a burst of one word does not make a class. Likelihoods are smoothed towards those of
+the whole corpus: even smoothing would favour large classes until they had swallowed the small ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from termtally.functions.numeric import constant
 from termtally.functions.scores import array_sum, best_slot, posteriors
+from termtally.joins import small_side
 from termtally.operators.documents import occurrences
 from termtally.operators.semi_supervised import SoftModel, whole_membership
 from termtally.operators.top_k import top_k
 from termtally.operators.weights import class_sums
 from termtally.sources.scratch import materialize
 
-_ALPHA = 0.1
+# The mean count that smoothing adds to a term.
+_ALPHA = 0.3
 
 # Random classes of a large corpus would all be alike, so only about this many documents start in each.
 _SEEDS_PER_CLASS = 100
@@ -31,15 +34,22 @@ def _seed_memberships(docs: DataFrame, n_classes: int) -> DataFrame:
 def _next_memberships(members: DataFrame, model: SoftModel) -> DataFrame:
     """Each document's class probabilities under the model minus the document's own share of it."""
     stats = model.classes.stats
+    added_tokens = _ALPHA * max((c.vocab_size for c in stats), default=0)
+    added = F.nullif("total", F.lit(0)) * added_tokens / (sum(c.n_tokens for c in stats) or 1)
     terms = model.table(lambda n: n).attach(occurrences(members.withColumnRenamed("weights", "own")))
-    others = f"ln(1 + greatest({{w}} - own[{{slot}}], 0d) / {_ALPHA}d)"
-    sums = class_sums(terms, ["doc_id"], len(stats), {"sums": others}, {"length": F.col("term").isNotNull().cast("int")})
+    sums = class_sums(
+        terms.withColumn("added", added),
+        ["doc_id"],
+        len(stats),
+        {"sums": "if({w} > own[{slot}], ln(1 + ({w} - own[{slot}]) / added), 0d)"},
+        {"length": F.col("added").isNotNull().cast("int")},
+    )
     n_docs = constant([c.n_docs for c in stats], "array<double>")
-    denominators = constant([c.n_tokens / _ALPHA + c.vocab_size for c in stats], "array<double>")
+    denominators = constant([c.n_tokens + added_tokens for c in stats], "array<double>")
 
     def score(total: Column, slot: Column) -> Column:
         own_tokens = F.col("weights")[slot] * F.col("length")
-        return F.log1p(n_docs[slot]) + total - F.col("length") * F.log(denominators[slot] - own_tokens / _ALPHA)
+        return F.log1p(n_docs[slot]) + total - F.col("length") * F.log(denominators[slot] - own_tokens)
 
     scored = sums.join(members.select("doc_id", "weights"), "doc_id").withColumn("scores", F.transform("sums", score))
     return materialize(scored.select("doc_id", posteriors("scores").alias("weights")))
@@ -76,6 +86,5 @@ def discover_classes(docs: DataFrame, n_classes: int, n_iterations: int, n_terms
     assigned = memberships.select(
         "doc_id", best_slot("weights").alias("class_id"), F.array_max("weights").alias("probability")
     )
-    # One short row per class.
-    described = assigned.join(F.broadcast(_typical_terms(model, n_terms)), "class_id", "left")
+    described = assigned.join(small_side(_typical_terms(model, n_terms)), "class_id", "left")
     return described.select("doc_id", "class_id", "probability", F.coalesce("typical_terms", F.lit("")).alias("typical_terms"))

@@ -6,7 +6,8 @@ A *document table* has a ``tokens`` array. Its other columns identify the docume
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.functions.text import split_lines, split_terms, trim_ascii
+from termtally.functions.numeric import evaluated_once
+from termtally.functions.text import split_line_terms, split_terms
 from termtally.sources.corpus import path_labels
 
 
@@ -21,9 +22,8 @@ def tokenize(rows: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def tokenize_lines(rows: DataFrame, *keep: Column | str) -> DataFrame:
-    """A document table for texts that hold one term per line, with the terms that :func:`line_terms` gives."""
-    terms = F.array_remove(F.transform(split_lines("text"), trim_ascii), "")
-    return rows.select(*keep, terms.alias("tokens"))
+    """The same for texts that hold one term per line."""
+    return rows.select(*keep, split_line_terms("text").alias("tokens"))
 
 
 def whitespace_terms(rows: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def whitespace_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("term", F.explode(split_terms("text"))).drop("text")
 
 
-def line_terms(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``term``: the whole line, trimmed. Blank lines give no row."""
-    return lines.withColumn("term", trim_ascii("line")).where(F.col("term") != "").drop("line")
+def line_terms(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row of ``term`` per line: the whole line, trimmed. Blank lines give no row."""
+    return rows.withColumn("term", F.explode(split_line_terms("text"))).drop("text")
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -60,9 +60,8 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
 
 def prepare_documents(texts: DataFrame) -> DataFrame:
     """``path, label, doc_name, n_terms, terms`` for every file that has a line, its terms sorted and joined."""
-    has_line = F.when(F.col("text") != "", F.array(split_terms("text")))
-    # Exploding a one-element array drops empty files like a filter would, but does not decode each file twice.
-    docs = texts.select("path", "label", "doc_name", F.explode(has_line).alias("tokens"))
+    with_lines = texts.withColumn("text", evaluated_once(F.col("text"))).where(F.col("text") != "")
+    docs = tokenize(with_lines, "path", "label", "doc_name")
     return docs.select(
         "path",
         "label",

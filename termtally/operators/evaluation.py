@@ -39,12 +39,16 @@ def _metrics(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
     return {"precision": precision, "recall": recall, "f1": ratio(2 * precision * recall, precision + recall)}
 
 
-def _macro() -> list[Column]:
-    return [or_nan(F.avg(F.when(F.col("label").isNotNull(), F.col(name)))).alias(name) for name in METRICS]
+def _macro() -> dict[str, Column]:
+    return {name: or_nan(F.avg(F.when(F.col("label").isNotNull(), F.col(name)))) for name in METRICS}
 
 
-def _micro() -> list[Column]:
-    return [value.alias(name) for name, value in _metrics(F.sum("tp"), F.sum("fp"), F.sum("fn")).items()]
+def _micro() -> dict[str, Column]:
+    return _metrics(F.sum("tp"), F.sum("fp"), F.sum("fn"))
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]
 
 
 def observed_classes(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,26 +68,28 @@ def class_metrics(confusion: DataFrame) -> DataFrame:
 
 def macro_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The plain mean of each per-class metric. Macro F1 is thus not the F1 of macro precision and recall."""
-    return metrics.groupBy(*by).agg(*_macro())
+    return metrics.groupBy(*by).agg(*_named(_macro()))
 
 
 def micro_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The metrics of the confusion counts summed over all classes."""
-    return confusion.groupBy(*by).agg(*_micro())
+    return confusion.groupBy(*by).agg(*_named(_micro()))
 
 
 def evaluation_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``scope, label, metric, value``: three rows per class, then three ``macro`` and three ``micro`` rows."""
-    metrics = class_metrics(_tally(predictions, by))
-    per_class = metrics.where(F.col("label").isNotNull()).select(*by, F.lit("class").alias("scope"), "label", *METRICS)
-    averages = F.create_map(F.lit("macro"), F.struct(*_macro()), F.lit("micro"), F.struct(*_micro()))
-    overall = (
-        metrics.groupBy(*by)
-        .agg(averages.alias("averages"))
-        .select(*by, F.explode("averages").alias("scope", "average"))
-        .select(*by, "scope", F.lit(None).cast("string").alias("label"), "average.*")
+    tally = _tally(predictions, by)
+    if not by:
+        # A row without a class, so that the averages are reported even if there are no predictions.
+        tally = tally.unionByName(predictions.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    scope, macro, micro = F.col("scope"), _macro(), _micro()
+    scoped = class_metrics(tally).withColumn("scope", F.explode(F.lit(["class", "macro", "micro"])))
+    averaged = (
+        scoped.where((scope != "class") | F.col("label").isNotNull())
+        .groupBy(*by, "scope", F.when(scope == "class", F.col("label")).alias("label"))
+        .agg(*(F.when(scope == "micro", micro[name]).otherwise(macro[name]).alias(name) for name in METRICS))
     )
-    return per_class.unionByName(overall).unpivot([*by, "scope", "label"], list(METRICS), "metric", "value")
+    return averaged.unpivot([*by, "scope", "label"], list(METRICS), "metric", "value")
 
 
 def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.operators.classes import Classes, small_side, summarize
+from termtally.joins import small_side
+from termtally.operators.classes import Classes, summarize
 from termtally.operators.documents import occurrences
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import Scorer, add_one_scorer

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.numeric import constant
-from termtally.operators.classes import Classes, collect_per_class, summarize
+from termtally.operators.classes import CLASS_FIGURES, Classes, collect_per_class, summarize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import Scorer, add_one_scorer
 
@@ -30,14 +30,14 @@ def count_history(changes: DataFrame) -> DataFrame:
     return states.where(F.col("n") != 0)
 
 
-def _holds_on(date: Column) -> Column:
-    started, unfinished = F.col("valid_from") <= date, date < F.col("valid_to")
-    return F.coalesce(started, F.lit(True)) & F.coalesce(unfinished, F.lit(True))
+def _holds_between(first: Column, last: Column) -> Column:
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return (start.isNull() | (start <= last)) & (end.isNull() | (end > first))
 
 
 def model_on(history: DataFrame, date: datetime.date) -> CountModel:
     """The model that was in force on a date."""
-    return CountModel(history.where(_holds_on(F.lit(date))).select("label", "term", "n"))
+    return CountModel(history.where(_holds_between(F.lit(date), F.lit(date))).select("label", "term", "n"))
 
 
 def dated_scorer(history: DataFrame, wanted: DataFrame) -> Scorer:
@@ -46,10 +46,11 @@ def dated_scorer(history: DataFrame, wanted: DataFrame) -> Scorer:
     ``wanted`` lists the distinct ``(version, term)`` pairs that will be asked for, with a null term for each date.
     Only those get weights, so their number follows the documents and not dates times vocabulary.
     """
-    dates = collect_per_class(wanted.where(F.col("term").isNull()).select(F.unix_date("version")))
-    versions = F.transform(constant([day for (day,) in dates], "array<int>"), lambda day: F.date_from_unix_date(day))
-    periods = summarize(history, ["valid_from", "valid_to"])
-    figures = (F.sum(name).alias(name) for name in ("n_docs", "n_tokens", "vocab_size", "term_bytes"))
-    in_force = _holds_on(F.col("version"))
-    summary = periods.withColumn("version", F.explode(versions)).where(in_force).groupBy("version", "label").agg(*figures)
+    days = [day for (day,) in collect_per_class(wanted.where(F.col("term").isNull()).select(F.unix_date("version")))]
+    first, last = (F.date_from_unix_date(F.lit(pick(days, default=0))) for pick in (min, max))
+    history = history.where(_holds_between(first, last))
+    in_force = _holds_between(F.col("version"), F.col("version"))
+    each_date = F.explode(F.transform(constant(days, "array<int>"), F.date_from_unix_date))
+    periods = summarize(history, ["valid_from", "valid_to"]).withColumn("version", each_date).where(in_force)
+    summary = periods.groupBy("version", "label").agg(*(F.sum(name).alias(name) for name in CLASS_FIGURES))
     return add_one_scorer(history.join(wanted, "term").where(in_force), Classes.collect(summary))

@@ -4,7 +4,7 @@ The features are the presence of the most widespread terms, scaled to unit lengt
 MLlib keeps one coefficient per class and feature in a single process.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termtally.errors import InvalidInputError
 from termtally.operators.classes import collect_per_class
 from termtally.operators.counting import class_doc_counts
+from termtally.sources.scratch import materialize
 
 # Every document gets this feature, which no term can equal. It is an intercept that is regularized like the rest.
 _BIAS_FEATURE = " "
@@ -36,16 +37,15 @@ def fit_logistic(
         raise InvalidInputError("the training set is empty")
     labels = [row.label for row in classes]
     min_docs = _MIN_DOCS_PER_TERM if sum(row.n_docs for row in classes) > _TINY_CORPUS else 1
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="presence", vocabSize=n_features, minDF=min_docs, binary=True),
-        Normalizer(inputCol="presence", outputCol="features"),
-        LogisticRegression(
-            labelCol="target", family="multinomial", fitIntercept=False, regParam=regularization, maxIter=n_iterations
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="target")
-    return Pipeline(stages=stages).fit(indexer.transform(_with_bias(docs)))
+    docs = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="target").transform(_with_bias(docs))
+    presence = CountVectorizer(inputCol="tokens", outputCol="presence", vocabSize=n_features, minDF=min_docs, binary=True)
+    featurizers = [presence.fit(docs), Normalizer(inputCol="presence", outputCol="features")]
+    regression = LogisticRegression(
+        labelCol="target", family="multinomial", fitIntercept=False, regParam=regularization, maxIter=n_iterations
+    )
+    # The fit reads its input twice before it caches it.
+    fitted = regression.fit(materialize(PipelineModel(featurizers).transform(docs).select("target", "features")))
+    return PipelineModel([*featurizers, fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
 
 
 def predict_logistic(model: PipelineModel, docs: DataFrame) -> DataFrame:

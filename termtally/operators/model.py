@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.errors import InvalidInputError
-from termtally.operators.classes import Classes, small_side, summarize
+from termtally.joins import small_side
+from termtally.operators.classes import Classes, summarize
 from termtally.operators.counting import count_documents
 from termtally.operators.documents import labelled, tokenize
 from termtally.sources.scratch import materialize

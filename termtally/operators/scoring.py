@@ -15,6 +15,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.functions.numeric import evaluated_once
 from termtally.functions.scores import best_slot, posteriors, ranked_slots
 from termtally.operators.classes import Classes, ClassStats
 from termtally.operators.documents import first_of_row, occurrences, term_frequencies
@@ -91,7 +92,7 @@ class Scorer:
 
     def with_winner(self, scored: DataFrame) -> DataFrame:
         """Add ``predicted`` and its ``log_score`` to rows with ``scores``. Both are null if no class is a candidate."""
-        best = scored.withColumn("best", best_slot("scores"))
+        best = scored.withColumn("best", evaluated_once(best_slot("scores")))
         return best.withColumns({"predicted": self.label_at("best"), "log_score": F.get("scores", "best")}).drop("best")
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -157,6 +158,6 @@ def top_classes(docs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
 
 def leading_pair(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """Replace ``tokens`` by the slots ``first`` and ``second`` and the ``margin`` between them, null without a second."""
-    ranked = scorer.score(docs).withColumn("ranking", ranked_slots("scores"))
+    ranked = scorer.score(docs).withColumn("ranking", evaluated_once(ranked_slots("scores")))
     pair = ranked.withColumns({"first": F.get("ranking", 0), "second": F.get("ranking", 1)})
     return pair.withColumn("margin", F.get("scores", "first") - F.get("scores", "second")).drop("scores", "ranking")

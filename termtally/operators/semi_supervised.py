@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.functions.scores import posteriors
+from termtally.functions.scores import array_sum, posteriors
 from termtally.operators.classes import Classes, ClassStats, collect_per_class
 from termtally.operators.counting import add_counts, count_documents, terms_and_document
 from termtally.operators.documents import labelled, tokenize
@@ -37,10 +37,9 @@ def cached_documents(texts: DataFrame) -> Iterator[DataFrame]:
 
 
 def confident_labels(docs: DataFrame, scorer: Scorer, min_margin: float) -> DataFrame:
-    """Add ``label``: the winner if it leads every other class by ``min_margin``, else null."""
-    is_sure = F.coalesce(F.col("margin") >= min_margin, F.lit(True))
-    labels = leading_pair(docs, scorer).select("doc_id", F.when(is_sure, scorer.label_at("first")).alias("label"))
-    return docs.join(labels, "doc_id")
+    """The documents whose winner leads every other class by ``min_margin``, with that winner as ``label``."""
+    sure = leading_pair(docs, scorer).where(F.coalesce(F.col("margin") >= min_margin, F.col("first").isNotNull()))
+    return docs.join(sure.select("doc_id", scorer.label_at("first").alias("label")), "doc_id")
 
 
 def self_train(model: CountModel, docs: DataFrame, n_iterations: int, min_margin: float) -> CountModel:
@@ -51,7 +50,7 @@ def self_train(model: CountModel, docs: DataFrame, n_iterations: int, min_margin
     current = model
     for _ in range(n_iterations):
         counts = add_counts(model.counts, count_documents(confident_labels(docs, scorer_for(current), min_margin)))
-        current = CountModel(labelled(materialize(counts)))
+        current = CountModel(materialize(counts))
     return current
 
 
@@ -108,10 +107,9 @@ class SoftModel:
         )
 
     def table(self, weight: Callable[[Column], Column]) -> WeightTable:
-        """The terms' counts, each turned into a ``weight``."""
-        vectors = self.vectors.where(F.col("term").isNotNull()).select(
-            "term", F.transform("weights", weight).alias("weights"), F.array_max("weights").alias("frequency")
-        )
+        """The terms' counts, each turned into a ``weight``, with their ``total`` over all classes."""
+        terms = self.vectors.where(F.col("term").isNotNull()).withColumn("total", array_sum("weights"))
+        vectors = terms.withColumns({"weights": F.transform("weights", weight), "frequency": F.col("total")})
         row_bytes = 8 * len(self.labels) + ROW_OVERHEAD_BYTES
         n_bytes = max((c.term_bytes + c.vocab_size * row_bytes for c in self.classes.stats), default=0)
         return WeightTable.from_vectors(vectors, n_bytes)

@@ -11,8 +11,8 @@ from termtally.sources.scratch import materialize
 # 2^15 registers give a standard error of about 0.6%.
 _HLL_LOG_REGISTERS = 15
 
-# A frequent-items sketch with m counters is off by at most about 4/m of the stream.
-_FREQUENT_ITEMS_ERROR_FACTOR = 4
+# A frequent-items sketch with m counters is off by less than 3/m of the stream.
+_FREQUENT_ITEMS_ERROR_FACTOR = 3
 
 
 def vocabulary_sizes(docs: DataFrame) -> DataFrame:

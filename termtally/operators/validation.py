@@ -6,12 +6,13 @@ scored side by side, told apart by a ``version`` column. Inputs are labelled doc
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.times import utc_month, year_month
-from termtally.operators.counting import count_documents, count_subsets
+from termtally.operators.counting import count_documents, count_parts
 from termtally.operators.documents import term_frequencies
 from termtally.operators.evaluation import accuracy, class_metrics, confusion_counts
 from termtally.operators.history import count_history, dated_scorer
@@ -33,8 +34,18 @@ def _settings(docs: DataFrame, *generators: Column) -> DataFrame:
 def cross_validate(docs: DataFrame, n_folds: int) -> DataFrame:
     """``fold, n_test, n_correct, accuracy, macro_f1``, each fold classified by a model of all the others."""
     fold = F.pmod("doc_id", F.lit(n_folds)).cast("int")
-    models = CountModel(count_subsets(docs, {held_out: fold != held_out for held_out in range(n_folds)}))
-    predictions = scorer_for(models).predict(docs.withColumn("version", fold))
+    counts = materialize(count_parts(docs, fold, n_folds))
+
+    def leave_each_out(rows: DataFrame) -> DataFrame:
+        each = rows.select("*", F.posexplode("by_part").alias("version", "n_in_fold"))
+        return each.withColumn("n", sum(F.col("by_part")[i] for i in range(n_folds)) - F.col("n_in_fold"))
+
+    classes = CountModel(leave_each_out(counts).where(F.col("n") > 0)).classes
+    # A fold needs weights only for the terms that it holds. That spares most, since most terms are in few folds.
+    in_any_class = F.array(*(F.max(F.col("by_part")[i]).over(Window.partitionBy("term")) for i in range(n_folds)))
+    cells = leave_each_out(counts.where(F.col("term").isNotNull()).withColumn("in_any_class", in_any_class))
+    wanted = cells.where((F.col("n") > 0) & (F.get("in_any_class", "version") > 0))
+    predictions = add_one_scorer(wanted, classes).predict(docs.withColumn("version", fold))
     n_test, n_correct = F.sum(F.col("tp") + F.col("fn")), F.sum("tp")
     return (
         class_metrics(confusion_counts(predictions, ["version"]))
@@ -95,8 +106,12 @@ def monthly_backtest(docs: DataFrame) -> DataFrame:
 
 def learning_curve(train: DataFrame, test: DataFrame, n_parts: int, sizes: Sequence[int]) -> DataFrame:
     """``parts, n_train, n_test, n_correct, accuracy`` for models of the first ``sizes`` of ``n_parts`` equal parts."""
-    part = F.pmod("doc_id", F.lit(n_parts))
-    models = CountModel(count_subsets(train, {size: part < size for size in sizes}))
+    sizes = sorted(sizes)
+    n_sizes_without = sum((F.pmod("doc_id", F.lit(n_parts)) >= size).cast("int") for size in sizes)
+    counts = materialize(count_parts(train, n_sizes_without, len(sizes)))
+    running_totals = accumulate(F.col("by_part")[i] for i in range(len(sizes)))
+    by_size = F.explode(F.map_from_arrays(F.lit(sizes), F.array(*running_totals))).alias("version", "n")
+    models = CountModel(counts.select("label", "term", by_size).where(F.col("n") > 0))
     predictions = scorer_for(models).predict(test.select("*", _each(sizes, "version")))
     n_train = models.classes.total(lambda c: c.n_docs)
     return accuracy(predictions, ["version"], _settings(test, _each(sizes, "version"))).select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.numeric import ratio
-from termtally.operators.classes import small_side
+from termtally.joins import small_side
 from termtally.operators.counting import terms_and_document
 from termtally.operators.model import CountModel
 from termtally.operators.top_k import top_k

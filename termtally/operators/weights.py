@@ -25,12 +25,16 @@ BROADCAST_BYTES_SETTING = "spark.termtally.broadcastBytes"
 DENSE_CLASSES_SETTING = "spark.termtally.maxDenseClasses"
 ROW_OVERHEAD_BYTES = 64
 
-_DEFAULT_BROADCAST_BYTES = 128 << 20
+_DEFAULT_BROADCAST_BYTES = 256 << 20
+_DEFAULT_BROADCAST_HEAP_SHARE = 1 / 16
 _DEFAULT_DENSE_CLASSES = 64
 
 
-def _broadcast_budget(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def _broadcast_budget(spark: SparkSession) -> float:
+    configured = spark.conf.get(BROADCAST_BYTES_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    return min(_DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() * _DEFAULT_BROADCAST_HEAP_SHARE)
 
 
 def _is_dense(spark: SparkSession, n_classes: int) -> bool:

@@ -1,5 +1,7 @@
 """Keeping saved models and predictions current as labelled data is added and edited."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from termtally.operators.documents import labelled, tokenize
 from termtally.operators.history import HISTORY_SCHEMA, count_history
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
+from termtally.operators.weights import label_array
 from termtally.plans.table_jobs import count_table_rows, load_model
 from termtally.sources.models import ModelStore
 from termtally.sources.quarantine import Screened
@@ -67,8 +70,8 @@ class TrainingSet:
         for batch in self.corpus.commit_names():
             if batch not in counted:
                 changes = self.corpus.rows_of(batch)
-                replaced = self.corpus.lookup(changes.select("doc_id"), before=batch).where(~F.col("deleted"))
-                self.model.add(batch, count_changes(replaced, changes))
+                replaced = self.corpus.lookup(changes.select("doc_id"), before=batch, wide=True)
+                self.model.add(batch, count_changes(replaced.where(~F.col("deleted")), changes))
 
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -76,10 +79,10 @@ def history_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, HISTORY_SCHEMA)
 
 
-def refresh_history(corpus: DataFrame, changes: DataFrame, folder: str) -> VersionedTable:
-    """Store the model of every day: that of ``corpus`` after the ``changes`` made before that day."""
+def refresh_history(counts: DataFrame, corpus: DataFrame, changes: DataFrame, folder: str) -> VersionedTable:
+    """Store the model of every day: the ``counts`` of ``corpus`` after the ``changes`` made before that day."""
     table = history_table(corpus.sparkSession, folder)
-    table.replace(count_history(nightly_count_changes(corpus, changes)))
+    table.replace(count_history(nightly_count_changes(corpus, changes).unionByName(counts, allowMissingColumns=True)))
     return table
 
 
@@ -98,13 +101,12 @@ def retrain_with_reviews(model: CountModel, feed: DataFrame, reviews: DataFrame,
     """Save ``model`` plus the reviewed feed documents. Verdicts on unknown documents or classes are set aside."""
     documents = feed.select("doc_id", "text").dropDuplicates(["doc_id"]).withColumn("arrived", F.lit(True))
     verdicts = reviewed_labels(reviews).join(documents, "doc_id", "left")
-    problem = F.when(F.col("arrived").isNull(), "unknown document").when(
-        ~F.col("label").isin([c.label for c in model.classes.stats]), "unknown class"
-    )
+    is_known = F.array_contains(label_array([c.label for c in model.classes.stats]), F.col("label"))
+    problem = F.when(F.col("arrived").isNull(), "unknown document").when(~is_known, "unknown class")
     screened = Screened.split(verdicts.withColumn("problem", problem), F.col("problem").isNull(), "unusable_reviews")
     added = count_documents(tokenize(screened.rows, "label"))
     ModelStore(feed.sparkSession, model_folder).save(add_counts(model.counts, added))
-    Screened(screened.rows, screened.rejected.drop("text", "arrived"), screened.reason).quarantine(model_folder)
+    replace(screened, rejected=screened.rejected.drop("text", "arrived")).quarantine(model_folder)
     return load_model(feed.sparkSession, model_folder)
 
 

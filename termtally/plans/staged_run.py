@@ -8,7 +8,6 @@ output is never read.
 
 import json
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +33,8 @@ class Stage(NamedTuple):
     needs: tuple[str, ...] = ()
 
 
+_COUNTING_STAGES = ("doc_counts", "term_counts")
+
 STAGES = {
     "doc_counts": Stage("label string, n_docs bigint", layouts.DOC_COUNTS),
     "term_counts": Stage("label string, term string, n bigint", layouts.TERM_COUNTS),
@@ -41,7 +42,7 @@ STAGES = {
     "predictions": Stage(
         "path string, label string, doc_name string, predicted string, log_score double",
         layouts.PREDICTIONS,
-        needs=("doc_counts", "term_counts", "documents"),
+        needs=(*_COUNTING_STAGES, "documents"),
     ),
 }
 
@@ -66,34 +67,24 @@ class StagedRun:
         self._output = output
         self._strict = strict
         self._progress = Location(spark, f"{output}/_progress.json")
-        self._compute: dict[str, Callable[[], DataFrame]] = {
-            "doc_counts": lambda: class_doc_counts(self._corpus("train").files()),
-            "term_counts": lambda: class_term_counts(line_terms(self._corpus("train").lines())),
-            "documents": lambda: prepare_documents(self._corpus("test").texts()),
-            "predictions": self._predict,
-        }
-        self._corpora: dict[str, Corpus] = {}
+        self._checked_model: CountModel | None = None
 
     def run(self, resume: bool = False, stop_after: str | None = None) -> None:
         """Run the stages in order, skipping finished ones if ``resume``. The first failure ends the run."""
-        if not resume:
-            self._record([])
+        finished = self.finished() if resume else []
         for stage in STAGES:
-            if stage in self.finished():
+            if stage in finished:
                 log.info("stage %s is already finished", stage)
             else:
-                self.run_stage(stage)
+                finished = self._run_stage(stage, finished)
+            if stage == "term_counts":
+                self.model()
             if stage == stop_after:
                 return
 
     def run_stage(self, stage: str) -> None:
         """Run one stage from the stored output of those it needs. Stages that need it are no longer finished."""
-        log.info("running stage %s", stage)
-        rows = self._compute[stage]()
-        unaffected = [other for other in self.finished() if stage not in (other, *STAGES[other].needs)]
-        self._record(unaffected)
-        write_lines(write_parquet(rows, self._table_path(stage)), STAGES[stage].layout, f"{self._output}/{stage}")
-        self._record([*unaffected, stage])
+        self._run_stage(stage, self.finished())
 
     def finished(self) -> list[str]:
         """The stages whose output is complete and comes from this run's inputs."""
@@ -109,19 +100,43 @@ class StagedRun:
             raise StorageError(f"stage {stage} has not finished in {self._output}")
         return read_parquet(self._spark, self._table_path(stage), STAGES[stage].schema)
 
+    def model(self) -> CountModel:
+        """The model of the two counting stages. An unusable one is an error."""
+        if self._checked_model is None:
+            counts = count_table(self.result("doc_counts"), self.result("term_counts"))
+            self._checked_model = CountModel(counts).validate(self._strict)
+        return self._checked_model
+
     def report(self) -> DataFrame:
         """``scope, label, metric, value`` for the stored predictions."""
         return evaluation_report(self.result("predictions"))
 
-    def _predict(self) -> DataFrame:
-        model = CountModel(count_table(self.result("doc_counts"), self.result("term_counts"))).validate(self._strict)
-        documents = self.result("documents").withColumnRenamed("terms", "text")
-        return scorer_for(model).predict(tokenize(documents, "path", "label", "doc_name"))
+    def _run_stage(self, stage: str, finished: list[str]) -> list[str]:
+        log.info("running stage %s", stage)
+        rows = self._compute(stage)
+        unaffected = [other for other in finished if stage not in (other, *STAGES[other].needs)]
+        self._record(unaffected)
+        if stage in _COUNTING_STAGES:
+            self._checked_model = None
+        write_lines(write_parquet(rows, self._table_path(stage)), STAGES[stage].layout, f"{self._output}/{stage}")
+        self._record([*unaffected, stage])
+        return [*unaffected, stage]
+
+    def _compute(self, stage: str) -> DataFrame:
+        match stage:
+            case "doc_counts":
+                return class_doc_counts(self._corpus("train").files())
+            case "term_counts":
+                return class_term_counts(line_terms(self._corpus("train").texts()))
+            case "documents":
+                return prepare_documents(self._corpus("test").texts())
+            case "predictions":
+                documents = self.result("documents").withColumnRenamed("terms", "text")
+                return scorer_for(self.model()).predict(tokenize(documents, "path", "label", "doc_name"))
+        raise ValueError(f"no stage is named {stage!r}")
 
     def _corpus(self, role: str) -> Corpus:
-        if role not in self._corpora:
-            self._corpora[role] = Corpus.open(self._spark, self._inputs[role], self._inputs["files_table"])
-        return self._corpora[role]
+        return Corpus.open(self._spark, self._inputs[role], self._inputs["files_table"])
 
     def _table_path(self, stage: str) -> str:
         return f"{self._output}/tables/{stage}"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.functions.text import split_terms
 from termtally.operators.counting import count_documents
 from termtally.operators.documents import tokenize
 from termtally.operators.model import CountModel
@@ -57,5 +56,6 @@ def classify_job(
     """
     require_columns(table, {id_column: None, text_column: "string"})
     carried = [name for name in (id_column, label_column) if name in table.columns]
-    docs = table.select(*carried, split_terms(text_column).alias("tokens"))
-    return write_parquet(scorer_for(load_model(table.sparkSession, model_folder)).predict(docs), output)
+    texts = table.select(text_column, *carried).toDF("text", *("doc_id", "label")[: len(carried)])
+    predictions = scorer_for(load_model(table.sparkSession, model_folder)).predict(tokenize(texts, *texts.columns[1:]))
+    return write_parquet(predictions.toDF(*carried, "predicted", "log_score"), output)

@@ -8,17 +8,18 @@ from typing import TextIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.operators.audits import audit_model_lines
 from termtally.operators.counting import class_doc_counts, class_term_counts
-from termtally.operators.documents import line_terms, prepare_documents
+from termtally.operators.documents import line_terms, prepare_documents, tokenize
 from termtally.operators.evaluation import METRICS, evaluation_report
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.operators.top_k import top_k
 from termtally.sources import layouts
 from termtally.sources.corpus import Corpus
-from termtally.sources.scratch import materialize
-from termtally.sources.stored_outputs import read_documents, read_text_model, screen_predictions
-from termtally.sources.text_files import read_run_lines, write_lines
+from termtally.sources.scratch import materialize, scratch_folder
+from termtally.sources.stored_outputs import read_documents, read_predictions, read_text_model
+from termtally.sources.text_files import read_lines, write_lines
 
 
 def _store(rows: DataFrame, layout: layouts.Layout, output: str) -> DataFrame:
@@ -34,7 +35,7 @@ def count_documents_job(train: Corpus, output: str) -> DataFrame:
 
 def count_terms_job(train: Corpus, output: str) -> DataFrame:
     """Count the terms of each class in files that hold one per line: ``label, term, n``."""
-    return _store(class_term_counts(line_terms(train.lines())), layouts.TERM_COUNTS, output)
+    return _store(class_term_counts(line_terms(train.texts())), layouts.TERM_COUNTS, output)
 
 
 def prepare_job(test: Corpus, output: str) -> DataFrame:
@@ -52,7 +53,7 @@ def predict_job(
     counts = read_text_model(spark, doc_counts, term_counts).check(strict)
     lines = read_documents(spark, documents).check(strict)
     model = CountModel(materialize(counts.rows)).validate(strict)
-    per_line = scorer_for(model).predict(lines.rows.withColumn("digest", F.md5(F.array_join("tokens", " "))))
+    per_line = scorer_for(model).predict(tokenize(lines.rows, "label", "doc_name", F.md5("text").alias("digest")))
     best = top_k(per_line, ["label", "doc_name"], 1, F.desc("log_score"), "predicted").drop("digest", "rank")
     predictions = _store(best, layouts.PREDICTIONS, output)
     counts.quarantine(output)
@@ -61,13 +62,19 @@ def predict_job(
 
 
 def evaluate_job(
-    spark: SparkSession, predictions: str, quarantine: str, strict: bool = False, print_to: TextIO | None = None
+    spark: SparkSession,
+    predictions: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    print_to: TextIO | None = None,
 ) -> DataFrame:
     """Report on every run in a folder of predictions: ``run_name, scope, label, metric, value``.
 
-    A run without a valid line still gets its averages, as NaN.
+    Invalid lines go to ``quarantine``, by default a scratch folder. A run without a valid line still gets its
+    averages, as NaN.
     """
-    lines = screen_predictions(read_run_lines(spark, predictions)).check(strict).quarantine(quarantine)
+    lines = read_predictions(spark, predictions).check(strict)
+    lines = lines.quarantine(quarantine or scratch_folder(spark, "evaluation"))
     every_run = lines.rows.unionByName(lines.rejected.select("run_name"), allowMissingColumns=True)
     report = evaluation_report(every_run, ["run_name"])
     if print_to is not None:
@@ -83,6 +90,12 @@ def print_report(report: DataFrame, out: TextIO) -> None:
         print(*("" if value is None else value for value in row), sep="\t", file=out)
 
 
+def audit_text_model(spark: SparkSession, doc_counts: str, term_counts: str) -> DataFrame:
+    """``label, issue, n`` for whatever is wrong in the two folders of a model stored as text."""
+    doc_lines, term_lines = read_lines(spark, doc_counts), read_lines(spark, term_counts)
+    return audit_model_lines(layouts.parse_doc_counts(doc_lines), layouts.parse_term_counts(term_lines))
+
+
 def export_model(model: CountModel, output: str, single_file: bool = False) -> None:
     """Write a model to ``doc_counts`` and ``term_counts`` under ``output``, sorted by key, for readers of text."""
     write_lines(model.doc_counts, layouts.DOC_COUNTS, f"{output}/doc_counts", sort=True, single_file=single_file)

@@ -4,26 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators.documents import labelled, tokenize
 from termtally.operators.model import CountModel
-from termtally.sources.corpus import FILES_SCHEMA, Corpus
+from termtally.sources import schemas
+from termtally.sources.corpus import Corpus
 from termtally.sources.stored_outputs import screen_predictions
 from termtally.sources.tables import read_parquet, read_texts, stream_parquet
-from termtally.sources.text_files import LINES_SCHEMA, RUN_LINES_SCHEMA
-
-_LABELLED_TEXTS = "doc_id bigint, label string, text string, source string, written_at timestamp"
 
 SCHEMAS = {
-    "corpus_files": FILES_SCHEMA,
-    "shipped_lines": "path string, byte_offset bigint, line string",
-    "doc_count_lines": LINES_SCHEMA,
-    "term_count_lines": LINES_SCHEMA,
-    "prepared_lines": LINES_SCHEMA,
-    "prediction_lines": RUN_LINES_SCHEMA,
-    "train_docs": _LABELLED_TEXTS,
-    "test_docs": _LABELLED_TEXTS,
-    "train_changes": "change_id bigint, doc_id bigint, deleted boolean, label string, text string, changed_at timestamp",
-    "incoming_docs": "doc_id bigint, text string, written_at timestamp, received_at timestamp",
-    "label_reviews": "review_id bigint, doc_id bigint, label string, reviewed_at timestamp",
-    "documents": "doc_id bigint, text string, lang string",
+    "corpus_files": schemas.FILES,
+    "shipped_lines": schemas.SHIPPED_LINES,
+    "doc_count_lines": schemas.TEXT_LINES,
+    "term_count_lines": schemas.TEXT_LINES,
+    "prepared_lines": schemas.TEXT_LINES,
+    "prediction_lines": schemas.RUN_LINES,
+    "train_docs": schemas.LABELLED_TEXTS,
+    "test_docs": schemas.LABELLED_TEXTS,
+    "train_changes": schemas.CHANGES,
+    "incoming_docs": schemas.FEED,
+    "label_reviews": schemas.REVIEWS,
+    "documents": schemas.PROSE,
 }
 
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators import counting, model
-from termtally.operators.audits import audit_model_lines
 from termtally.operators.documents import labelled, whitespace_terms
 from termtally.plans.table_jobs import train_job
-from termtally.plans.text_jobs import export_model
+from termtally.plans.text_jobs import audit_text_model, export_model
 from termtally.queries.dataset import Dataset
-from termtally.sources.layouts import parse_doc_counts, parse_term_counts
 from termtally.sources.models import with_kind
 from termtally.sources.scratch import scratch_folder
-from termtally.sources.text_files import read_lines, read_numbered_lines
+from termtally.sources.text_files import read_numbered_lines
 
 
 def class_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,4 @@ def export_sorted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, the malformed lines, repeated keys, unusable terms and missing halves of a model stored as text."""
     data = Dataset(spark, data_dir)
-    return audit_model_lines(
-        parse_doc_counts(read_lines(spark, data.path("doc_count_lines"))),
-        parse_term_counts(read_lines(spark, data.path("term_count_lines"))),
-    )
+    return audit_text_model(spark, data.path("doc_count_lines"), data.path("term_count_lines"))

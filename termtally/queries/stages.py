@@ -51,5 +51,4 @@ def predict_from_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per-class, macro and micro precision, recall and F1 for each stored run, setting bad lines aside."""
-    predictions = Dataset(spark, data_dir).path("prediction_lines")
-    return text_jobs.evaluate_job(spark, predictions, scratch_folder(spark, "evaluation"))
+    return text_jobs.evaluate_job(spark, Dataset(spark, data_dir).path("prediction_lines"))

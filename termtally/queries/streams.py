@@ -24,7 +24,8 @@ def stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_classify_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each feed document with the model that the edits before its day of receipt had made."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "feed")
-    history = refresh_history(data.texts("train_docs"), data.table("train_changes"), f"{folder}/history")
+    corpus, changes = data.table("train_docs"), data.table("train_changes")
+    history = refresh_history(data.model().counts, corpus, changes, f"{folder}/history")
     return DailyModelClassifier(history, folder).catch_up(data.stream("incoming_docs"))
 
 

@@ -4,20 +4,19 @@ A file's class is the name of its parent folder and its identity is its path, so
 hidden segment below the root are not part of the corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.paths import file_name, is_hidden, parent_name
-from termtally.functions.text import decode_file, split_lines
+from termtally.functions.text import decode_utf8, is_packed, split_lines, unpack
+from termtally.sources import schemas
 from termtally.sources.filesystem import Location
-from termtally.sources.tables import read_texts, require_columns
+from termtally.sources.tables import read_parquet, require_columns, spread_if_small
 from termtally.sources.trees import TreeListing
 
-FILES_SCHEMA = "path string, content binary"
-
 
 def path_labels(rows: DataFrame, path: str = "path") -> DataFrame:
     """Add ``label``, the name of the parent folder, and ``doc_name``, the name of the file."""
@@ -32,8 +31,9 @@ def manifest(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """The ``(path, content)`` of a corpus's files, and the paths that were left out for being hidden."""
+    """The ``path`` of a corpus's files, the same with their ``content``, and the paths left out for being hidden."""
 
+    paths: DataFrame
     contents: DataFrame
     hidden_paths: DataFrame
 
@@ -47,7 +47,8 @@ class Corpus:
         prefix = folder.strip("/") + "/" if folder else ""
         rows = table.where(F.col("path").startswith(prefix)) if prefix else table
         hidden = is_hidden(F.substr("path", F.lit(len(prefix) + 1)))
-        return cls(rows.where(~hidden).select("path", "content"), rows.where(hidden).select("path"))
+        visible = rows.where(~hidden)
+        return cls(visible.select("path"), visible.select("path", "content"), rows.where(hidden).select("path"))
 
     @classmethod
     def from_tree(cls, spark: SparkSession, folder: str, with_root: bool = True) -> Self:
@@ -58,24 +59,26 @@ class Corpus:
         listing = TreeListing(spark, folder)
         root_name = Location(spark, folder).absolute().rpartition("/")[2]
         path = F.concat(F.lit(f"{root_name}/" if with_root else ""), "path").alias("path")
-        contents = listing.read(listing.paths.where(~is_hidden("path")))
-        return cls(contents.select(path, "content"), listing.paths.where(is_hidden("path")).select(path))
+        visible, hidden = listing.paths.where(~is_hidden("path")), listing.paths.where(is_hidden("path"))
+        return cls(visible.select(path), listing.read(visible).select(path, "content"), hidden.select(path))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, files_table: str | None = None) -> Self:
         """The real ``folder``, or the folder of that name within the Parquet table at ``files_table``."""
         if files_table is None:
             return cls.from_tree(spark, folder)
-        return cls.from_table(read_texts(spark, files_table, FILES_SCHEMA), folder)
+        corpus = cls.from_table(read_parquet(spark, files_table, schemas.FILES), folder)
+        return replace(corpus, contents=spread_if_small(corpus.contents, files_table, "path"))
 
     def files(self) -> DataFrame:
         """``path, label, doc_name, content``: one row per file, empty ones included, the bytes as stored."""
         return path_labels(self.contents).select("path", "label", "doc_name", "content")
 
     def texts(self) -> DataFrame:
-        """``path, label, doc_name, text``: one row per file, decoded."""
-        text = decode_file(F.col("doc_name"), F.col("content"))
-        return self.files().select("path", "label", "doc_name", text.alias("text"))
+        """``path, label, doc_name, text``: one row per file, decoded. Python workers start only if a file is packed."""
+        any_packed = self.paths.where(is_packed("path")).limit(1).count()
+        content = unpack("path", F.col("content")) if any_packed else F.col("content")
+        return self.files().select("path", "label", "doc_name", decode_utf8(content).alias("text"))
 
     def lines(self) -> DataFrame:
         """``path, label, doc_name, line``: one row per line, blank ones included."""

@@ -11,15 +11,22 @@ Parsers take any table with a ``line`` column. They keep every row and add the l
 so that the caller decides whether a bad line is skipped, set aside or fatal.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtally.functions.text import split_terms, trim_ascii
+from termtally.functions.numeric import evaluated_once
+from termtally.functions.text import trim_ascii
 
-_COUNT_PATTERN = r"\A[0-9]{1,18}\z"
-_SCORE_PATTERN = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
+_COUNT_PATTERN = r"\A(?!0+\z)[0-9]{1,18}\z"
+_SCORE_PATTERN = r"\A\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*\z"
+
+
+def _all_filled(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null or empty."""
+    return F.expr(" AND ".join(f"coalesce({name}, '') != ''" for name in columns))
 
 
 @dataclass(frozen=True)
@@ -38,10 +45,7 @@ class Layout:
 
     def can_hold(self) -> Column:
         """Whether a row's line would read back as the same row."""
-        fits = F.lit(True)
-        for name in self.names:
-            fits &= F.col(name).isNotNull() & F.col(name).rlike(r"\A[^\t\r\n]+\z")
-        return fits
+        return _all_filled(self.names) & ~F.concat_ws("", *self.names).rlike(r"[\t\r\n]")
 
 
 DOC_COUNTS = Layout(("label", "n_docs"), names=("label",))
@@ -52,55 +56,40 @@ UNSCORED_PREDICTIONS = Layout(PREDICTIONS.names, PREDICTIONS.names)
 
 
 def _positive_count(field: Column) -> Column:
-    return F.nullif(F.when(field.rlike(_COUNT_PATTERN), field).cast("bigint"), F.lit(0))
+    return evaluated_once(F.when(field.rlike(_COUNT_PATTERN), field).cast("bigint"))
 
 
-def _flag_valid(rows: DataFrame, *required: str) -> DataFrame:
-    """Add ``valid``: whether none of the required fields is missing or empty."""
-    valid = F.lit(True)
-    for name in required:
-        valid &= F.coalesce(F.col(name).cast("string") != "", F.lit(False))
-    return rows.withColumn("valid", valid)
+def _with_fields(lines: DataFrame, *names: str, n_required: int) -> DataFrame:
+    """Add the named fields, the last of which takes the rest of the line, and whether the first few are filled."""
+    split = lines.withColumn("fields", evaluated_once(F.split("line", "\t", len(names))))
+    fields = split.selectExpr(*lines.columns, *(f"get(fields, {i}) AS {name}" for i, name in enumerate(names)))
+    return fields.withColumn("valid", _all_filled(names[:n_required]))
 
 
 def parse_doc_counts(lines: DataFrame) -> DataFrame:
     """Add ``label`` and ``n_docs``, a positive count of at most 18 digits."""
-    fields = F.split("line", "\t", 2)
-    parsed = lines.withColumns({"label": F.get(fields, 0), "n_docs": _positive_count(F.get(fields, 1))})
-    return _flag_valid(parsed, "label", "n_docs")
+    parsed = _with_fields(lines, "label", "n_docs", n_required=1).withColumn("n_docs", _positive_count(F.col("n_docs")))
+    return parsed.withColumn("valid", F.col("valid") & F.col("n_docs").isNotNull())
 
 
 def parse_term_counts(lines: DataFrame) -> DataFrame:
     """Add ``label``, ``term`` and ``n``. The term runs from the first tab to the last, so it may hold tabs itself."""
-    parsed = lines.withColumns(
-        {
-            "label": F.substring_index("line", "\t", 1),
-            "term": trim_ascii(F.regexp_extract("line", r"(?s)\t(.*)\t", 1)),
-            "n": _positive_count(F.substring_index("line", "\t", -1)),
-        }
+    count = F.substring_index("rest", "\t", -1)
+    parsed = (
+        _with_fields(lines, "label", "rest", n_required=2)
+        .withColumn("n", _positive_count(count))
+        .withColumn("term", evaluated_once(trim_ascii(F.left("rest", F.length("rest") - F.length(count)))))
     )
-    return _flag_valid(parsed, "label", "term", "n")
+    return parsed.withColumn("valid", F.col("valid") & F.col("n").isNotNull() & (F.col("term") != "")).drop("rest")
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
-    """Add ``label``, ``doc_name`` and ``tokens``, the terms in their given order."""
-    fields = F.split("line", "\t", 3)
-    parsed = lines.withColumns(
-        {"label": F.get(fields, 0), "doc_name": F.get(fields, 1), "tokens": split_terms(F.get(fields, 2))}
-    )
-    return _flag_valid(parsed, "label", "doc_name")
+    """Add ``label``, ``doc_name`` and ``text``, which holds the terms and is null if the line ends before them."""
+    return _with_fields(lines, "label", "doc_name", "text", n_required=2)
 
 
 def parse_predictions(lines: DataFrame) -> DataFrame:
     """Add ``label``, ``doc_name``, ``predicted`` and ``log_score``, which is null unless it reads as a number."""
-    fields = F.split("line", "\t", 5)
-    score = trim_ascii(F.get(fields, 3))
-    parsed = lines.withColumns(
-        {
-            "label": F.get(fields, 0),
-            "doc_name": F.get(fields, 1),
-            "predicted": F.get(fields, 2),
-            "log_score": F.when(score.rlike(_SCORE_PATTERN), score).cast("double"),
-        }
-    )
-    return _flag_valid(parsed, "label", "doc_name", "predicted")
+    parsed = _with_fields(lines, "label", "doc_name", "predicted", "log_score", "rest", n_required=3)
+    score = F.when(F.col("log_score").rlike(_SCORE_PATTERN), F.col("log_score")).cast("double")
+    return parsed.withColumn("log_score", score).drop("rest")

@@ -25,9 +25,9 @@ def read_text_model(spark: SparkSession, doc_counts_folder: str, term_counts_fol
 
 
 def read_documents(spark: SparkSession, folder: str) -> Screened:
-    """``label, doc_name, tokens`` for each line of prepared documents, repeats included."""
+    """``label, doc_name, text`` for each line of prepared documents, repeats included."""
     parsed = parse_documents(read_lines(spark, folder))
-    return _screen(parsed, ["file_name"], ["label", "doc_name", "tokens"], "invalid_document_lines")
+    return _screen(parsed, ["file_name"], ["label", "doc_name", "text"], "invalid_document_lines")
 
 
 def screen_predictions(lines: DataFrame) -> Screened:

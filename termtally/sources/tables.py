@@ -6,8 +6,13 @@ from pyspark.sql.types import StructType
 from termtally.errors import InvalidInputError
 from termtally.sources.filesystem import Location, check_replaceable
 
+FILES_PER_BATCH_SETTING = "spark.termtally.filesPerBatch"
+
+_DEFAULT_FILES_PER_BATCH = 1000
+
 # Spark does not cut a file into pieces smaller than this, so a small file occupies few cores.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_SHARE_BYTES = 128 << 10
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -15,24 +20,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def read_texts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a table whose rows cost far more to tokenize than to read.
+def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal the rows of a single small file out over the cores, by ``keys`` if given. Anything else stays as it lies."""
+    location = Location(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = location.size() if location.is_file() else 0
+    if 2 * _SMALLEST_SHARE_BYTES <= n_bytes < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(min(cores, n_bytes // _SMALLEST_SHARE_BYTES), *keys)
+    return rows
 
-    A single small file is dealt out over all cores first. Anything larger is read as it lies, without a shuffle.
-    """
+
+def read_texts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a table whose rows cost far more to tokenize than to read, so that even a small one should use all cores."""
     rows = read_parquet(spark, path, schema)
-    location = Location(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    if location.is_file() and location.size() < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    return spread_if_small(rows, path, *(["doc_id"] if "doc_id" in rows.columns else []))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Follow a folder of Parquet files, or read a single file, as a stream. A backlog is taken in bounded batches."""
+    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     location = Location(spark, path)
     if location.is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern with one choice.

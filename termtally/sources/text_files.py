@@ -3,19 +3,18 @@
 Wherever a folder is read, a Parquet table of its lines will do as well, if its path ends in ``.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.paths import percent_decode
+from termtally.joins import small_side
+from termtally.sources import schemas
 from termtally.sources.filesystem import Location, check_replaceable
 from termtally.sources.layouts import Layout
 from termtally.sources.quarantine import Screened
 from termtally.sources.scratch import materialize
 from termtally.sources.tables import read_parquet
 
-LINES_SCHEMA = "file_name string, line string"
-RUN_LINES_SCHEMA = f"run_name string, {LINES_SCHEMA}"
-
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -29,7 +28,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, line`` for every line of every file that is not hidden. Names are relative to the folder."""
     if _is_table(folder):
-        return read_parquet(spark, folder, LINES_SCHEMA)
+        return read_parquet(spark, folder, schemas.TEXT_LINES)
     location = Location(spark, folder)
     root = location.absolute().rpartition("/")[0] if location.is_file() else location.absolute()
     relative = F.substr(percent_decode("_metadata.file_path"), F.lit(len(root) + 2))
@@ -42,7 +41,7 @@ def read_run_lines(spark: SparkSession, folder: str) -> DataFrame:
     Files that lie directly in the folder form a run named after it.
     """
     if _is_table(folder):
-        return read_parquet(spark, folder, RUN_LINES_SCHEMA)
+        return read_parquet(spark, folder, schemas.RUN_LINES)
     segments = F.split("file_name", "/", 2)
     subfolder, partition_prefix = F.get(segments, 0), "run_name="
     run_name = (
@@ -69,7 +68,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines_so_far = F.sum("n_lines").over(Window.orderBy(F.length("file_path"), *split))
     shifts = splits.select(*split, (lines_so_far - F.col("last_serial")).alias("shift"))
     line_no = F.col("serial") + F.col("shift")
-    return lines.join(F.broadcast(shifts), split).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    return lines.join(small_side(shifts), split).select(line_no.alias("line_no"), F.col("value").alias("line"))
 
 
 def write_lines(rows: DataFrame, layout: Layout, folder: str, sort: bool = False, single_file: bool = False) -> None:
@@ -79,12 +78,13 @@ def write_lines(rows: DataFrame, layout: Layout, folder: str, sort: bool = False
     ``single_file`` also sorts, but sends everything through one task: it is for readers that can open no more.
     """
     check_replaceable(rows.sparkSession, folder)
-    screened = Screened.split(rows, layout.can_hold(), "unwritable_names")
-    fitting = screened.rows
+    ordered = rows
     if single_file:
-        fitting = fitting.repartition(1).sortWithinPartitions(layout.sort_key())
+        ordered = rows.repartition(1).sortWithinPartitions(layout.sort_key())
     elif sort:
-        fitting = fitting.orderBy(layout.sort_key())
-    fitting.select(layout.line()).write.mode("overwrite").text(folder)
-    if screened.rejected.count():
-        screened.quarantine(folder)
+        ordered = rows.orderBy(layout.sort_key())
+    fits, seen = layout.can_hold(), Observation()
+    lines = ordered.observe(seen, F.count_if(~fits).alias("n_unfit")).where(fits).select(layout.line())
+    lines.write.mode("overwrite").text(folder)
+    if seen.get["n_unfit"]:
+        Screened.split(rows, fits, "unwritable_names").quarantine(folder)

@@ -22,6 +22,8 @@ from termtally.sources.tables import read_parquet
 _COMPACTION_FAN_IN = 8
 _REPLACES_ALL = 0
 _MAX_BROADCAST_KEY_BYTES = 32 << 20
+_KEY_OVERHEAD_BYTES = 32
+_MAX_LISTED_FILES = 50_000
 
 
 class _Commit(NamedTuple):
@@ -50,6 +52,22 @@ def _spans(commits: list[_Commit], after: int) -> list[tuple[int, int]]:
     return spans
 
 
+class _KeyMatcher:
+    """Finds keys in a large table without shuffling it, provided that they are measured to be few."""
+
+    def __init__(self, keys: DataFrame):
+        leading = keys.columns[0]
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _KEY_OVERHEAD_BYTES)
+        low, high, n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes).first()
+        self.keys_are_few = (n_bytes or 0) <= _MAX_BROADCAST_KEY_BYTES
+        self._keys = F.broadcast(keys) if self.keys_are_few else keys.distinct()
+        self._in_range = F.col(leading).between(low, high)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The range of the first key column reaches the scan, which skips the row groups outside it."""
+        return rows.where(self._in_range).join(self._keys, self._keys.columns, "left_semi")
+
+
 class VersionedTable:
     """A table to which commits only add rows. Subclasses say how rows of several commits combine."""
 
@@ -70,27 +88,33 @@ class VersionedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that the commit named ``before`` was or will be applied to."""
-        return self._read(self._commits(before))
+        commits = self._commits(before)
+        return self._merged(self._unmerged(commits), commits)
 
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+    def lookup(self, keys: DataFrame, before: str | None = None, wide: bool = False) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all its columns.
 
-        The range of the first column is pushed down to the scan, and keys that are measured to be few are
-        broadcast, so that the table itself is not shuffled.
+        For ``wide`` rows, a scan of the key columns alone first finds the files that need to be read in full.
         """
         commits = self._commits(before)
-        if not commits:
-            return self._read(commits)
-        leading = keys.columns[0]
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + 32)
-        low, high, n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes).first()
-        wanted = F.broadcast(keys) if (n_bytes or 0) <= _MAX_BROADCAST_KEY_BYTES else keys.distinct()
-        in_range = F.col(leading).between(low, high)
-        return self._read(commits, narrow=lambda rows: rows.where(in_range).join(wanted, keys.columns, "left_semi"))
+        rows = self._unmerged(commits)
+        if commits:
+            matcher = _KeyMatcher(keys)
+            if wide:
+                files = matcher.matching(rows).select("file").distinct().limit(_MAX_LISTED_FILES + 1).collect()
+                if len(files) <= _MAX_LISTED_FILES:
+                    rows = rows.where(F.col("file").isin([file for (file,) in files]))
+            rows = matcher.matching(rows)
+        return self._merged(rows, commits)
 
     def unseen(self, rows: DataFrame, keys: list[str], before: str | None = None) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` the table does not hold."""
-        return rows.join(self.lookup(rows.select(keys), before), keys, "left_anti")
+        """Those of ``rows`` whose ``keys`` no commit has brought."""
+        commits = self._commits(before)
+        if not commits:
+            return rows
+        matcher = _KeyMatcher(rows.select(keys))
+        seen = matcher.matching(self._unmerged(commits)).select(keys).distinct()
+        return rows.join(F.broadcast(seen) if matcher.keys_are_few else seen, keys, "left_anti")
 
     def commit(self, name: str, rows: DataFrame) -> DataFrame:
         """Apply ``rows`` unless a commit of that name is in effect; either way, return its rows as stored.
@@ -133,19 +157,22 @@ class VersionedTable:
             width *= _COMPACTION_FAN_IN
         after = max(number - width, _last_replacement(commits))
         if after + 1 < number:
-            self._write(self._read(commits, after), after + 1, number)
+            self._write(self._merge(self._unmerged(commits, after)), after + 1, number)
         return after + 1
 
-    def _read(
-        self, commits: list[_Commit], after: int = 0, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        spans = _spans(commits, after)
-        if not spans:
+    def _unmerged(self, commits: list[_Commit], after: int = 0) -> DataFrame:
+        """The rows of all folders that cover the commits, with their ``commit_number`` and ``file``."""
+        segments = [
+            self._segment(first, last).withColumns({"commit_number": F.lit(last), "file": F.col("_metadata.file_name")})
+            for first, last in _spans(commits, after)
+        ]
+        if not segments:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        segments = (self._segment(first, last).withColumn("commit_number", F.lit(last)) for first, last in spans)
-        rows = narrow(reduce(DataFrame.union, segments))
-        return (self._merge(rows) if len(spans) > 1 else rows).select(self._schema.names)
+        return reduce(DataFrame.union, segments)
+
+    def _merged(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        return (self._merge(rows) if len(_spans(commits, 0)) > 1 else rows).select(self._schema.names)
 
     def _folder(self, first: int, last: int) -> str:
         return f"{self.path}/{first:08d}-{last:08d}"

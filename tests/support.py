@@ -7,7 +7,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def _same(actual: object, expected: object) -> bool:
@@ -57,6 +59,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+
+
+def texts_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return table_of(spark, "doc_id bigint, label string, text string", rows)
+
+
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     """Create files by relative path, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,0 +1,92 @@
+import pytest
+
+from termtally.errors import StorageError
+from termtally.sources import versioned
+from termtally.sources.models import ModelStore
+from termtally.sources.versioned import CounterTable, KeyedTable, VersionedTable
+from tests.support import assert_rows, table_of, write_files
+
+SCHEMA = "key string, n bigint"
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda **values: table_of(spark, SCHEMA, values.items())
+
+
+def test_counters_add_up_and_vanish_at_zero(spark, tmp_path, rows):
+    table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert_rows(table.read(), [])
+    table.commit("first", rows(a=1, b=2))
+    table.commit("a name/with: anything", rows(a=-1, b=1, c=5))
+    assert_rows(table.read(), [("b", 3), ("c", 5)])
+    assert_rows(table.read(before="a name/with: anything"), [("a", 1), ("b", 2)])
+
+
+def test_a_repeated_commit_changes_nothing(spark, tmp_path, rows):
+    table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.commit("first", rows(a=1))
+    table.commit("second", rows(a=1))
+    assert_rows(table.commit("first", rows(a=100)), [("a", 1)])
+    assert_rows(table.read(), [("a", 2)])
+
+
+def test_a_half_written_commit_is_invisible_and_written_over(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    table.commit("first", rows(a=1))
+    # Made up for the test: what a writer that was killed might leave behind.
+    write_files(tmp_path / "00000002-00000002", {"part-0.parquet": "torn"})
+    assert_rows(table.read(), [("a", 1)])
+    table.commit("second", rows(b=1))
+    assert_rows(table.read(), [("a", 1), ("b", 1)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_lookups_see_the_newest_row_of_a_key(spark, tmp_path, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(versioned, "_MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.commit("first", rows(a=1, b=1, c=1))
+    table.commit("second", rows(a=2))
+    keys = table_of(spark, "key string", [("a",), ("a",), ("c",), ("d",)])
+    assert_rows(table.lookup(keys), [("a", 2), ("c", 1)])
+    assert_rows(table.lookup(keys, before="second"), [("a", 1), ("c", 1)])
+    assert_rows(table.lookup(keys, wide=True), [("a", 2), ("c", 1)])
+    assert_rows(table.lookup(keys.limit(0), wide=True), [])
+    assert_rows(table.unseen(keys, ["key"]), [("d",)])
+
+
+def test_a_wide_lookup_opens_only_the_files_that_hold_its_keys(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.commit("first", rows(b=1))
+    table.commit("second", rows(a=1, c=1))
+    found = table.lookup(table_of(spark, "key string", [("a",), ("c",)]), wide=True)
+    for file in tmp_path.glob("00000001-00000001/part-*"):
+        file.write_text("damaged for the test, so that opening it would fail")
+    assert_rows(found, [("a", 1), ("c", 1)])
+
+
+def test_compaction_keeps_every_state_and_reads_few_folders(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMPACTION_FAN_IN", 2)
+    table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for i in range(1, 10):
+        table.commit(str(i), rows(a=i))
+    for i in (2, 5, 8, 9):
+        assert_rows(table.read(before=str(i)), [("a", sum(range(i)))])
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_replacement_ends_the_effect_of_earlier_commits(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMPACTION_FAN_IN", 2)
+    table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.commit("batch", rows(a=1))
+    earlier = table.read()
+    table.replace(rows(b=10))
+    table.commit("batch", rows(b=1))
+    table.commit("another", rows(b=1))
+    assert_rows(table.read(), [("b", 12)])
+    assert_rows(earlier, [("a", 1)])
+
+
+def test_loading_from_an_empty_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(StorageError, match="no model"):
+        ModelStore(spark, str(tmp_path)).load()

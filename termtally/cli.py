@@ -17,6 +17,7 @@ log = logging.getLogger("termtally")
 _OPTIONS = {
     "files_table": {"help": "read the folders from this table of (path, content) instead of the file system"},
     "strict": {"help": "fail on rows or classes that would otherwise be set aside with a warning"},
+    "sort": {"help": "order the lines of each text output by key"},
     "resume": {"help": "skip the stages that an earlier start has finished"},
     "stop_after": {"help": "end the run after this stage", "choices": list(STAGES)},
     "only": {"help": "run just this stage, from the stored output of the others", "choices": list(STAGES)},

@@ -31,12 +31,13 @@ def run(
     *,
     files_table: str | None = None,
     strict: bool = False,
+    sort: bool = False,
     resume: bool = False,
     stop_after: str | None = None,
     only: str | None = None,
 ) -> None:
     """Train on one folder tree, classify another, store every stage and print the report."""
-    staged = StagedRun(spark, train, test, output, files_table, strict)
+    staged = StagedRun(spark, train, test, output, files_table, strict, sort)
     if only is None:
         staged.run(resume, stop_after)
     else:

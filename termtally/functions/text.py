@@ -38,12 +38,6 @@ def has_whitespace(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(r"\s"))
 
 
-def adjacent_pairs(tokens: Column | str) -> Column:
-    """Each two neighbouring terms joined by a space, which no single term can hold."""
-    n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, n_pairs), F.slice(tokens, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
-
-
 def is_packed(name: Column | str) -> Column:
     """Whether a file's name says that it is compressed."""
     return F.endswith(name, F.lit(".gz"))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_KEY_BYTES = 32 << 20
+_KEY_OVERHEAD_BYTES = 32
 
 
 def small_side(rows: DataFrame, limit: int = _MAX_BROADCAST_ROWS) -> DataFrame:
@@ -12,3 +14,19 @@ def small_side(rows: DataFrame, limit: int = _MAX_BROADCAST_ROWS) -> DataFrame:
     if head.num_rows > limit:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+class KeyMatcher:
+    """Finds keys in a large table. If they are measured to be few, they are broadcast and the table is not shuffled."""
+
+    def __init__(self, keys: DataFrame):
+        leading = keys.columns[0]
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _KEY_OVERHEAD_BYTES)
+        low, high, n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes).first()
+        self.keys_are_few = (n_bytes or 0) <= _MAX_BROADCAST_KEY_BYTES
+        self._keys = F.broadcast(keys) if self.keys_are_few else keys.distinct()
+        self._in_range = F.col(leading).between(low, high)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. The range of the first key column reaches the scan and prunes it."""
+        return rows.where(self._in_range).join(self._keys, self._keys.columns, "left_semi")

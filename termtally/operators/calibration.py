@@ -15,9 +15,11 @@ from termtally.functions.scores import array_sum, below_best, best_slot, normali
 from termtally.operators.classes import collect_per_class
 from termtally.operators.scoring import Scorer
 from termtally.sources.scratch import materialize
+from termtally.sources.tables import literal_rows
 
 _FIRST_PASS_POINTS = 9
 _RELATIVE_TOLERANCE = 1e-9
+_SMALLEST_SHARE = 1e-12
 
 
 def calibration_bins(docs: DataFrame, scorer: Scorer, n_bins: int) -> DataFrame:
@@ -29,8 +31,11 @@ def calibration_bins(docs: DataFrame, scorer: Scorer, n_bins: int) -> DataFrame:
         F.round(F.array_max(posteriors("scores")), 9).alias("confidence"),
         (scorer.label_at(best_slot("scores")) == F.col("label")).alias("correct"),
     )
-    bins = judged.groupBy(F.least(F.floor(n_bins * F.col("confidence")), F.lit(n_bins - 1)).cast("int").alias("bin")).agg(
-        F.count("*").alias("n_docs"), F.avg("confidence").alias("mean_confidence"), F.count_if("correct").alias("n_correct")
+    bin_number = F.least(F.floor(n_bins * F.col("confidence")), F.lit(n_bins - 1)).cast("int")
+    bins = judged.groupBy(bin_number.alias("bin")).agg(
+        F.count("*").alias("n_docs"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.count_if("correct").alias("n_correct"),
     )
     # These windows see at most n_bins rows.
     all_bins = Window.partitionBy(F.lit(0))
@@ -120,10 +125,11 @@ def fit_temperature(docs: DataFrame, scorer: Scorer, lowest: float, highest: flo
     return TemperatureFit(best.n_docs, 1 / best.beta, points[1.0].loss, best.loss)
 
 
-def estimate_priors(docs: DataFrame, scorer: Scorer, n_iterations: int) -> dict[str, float]:
-    """The class mix of unlabelled documents, by expectation maximization of the priors alone (Saerens et al., 2002).
+def estimate_priors(docs: DataFrame, scorer: Scorer, n_iterations: int) -> DataFrame:
+    """``label, train_prior, feed_prior``: each class's share in training, and as estimated for unlabelled documents.
 
-    Other priors only rescale a document's posteriors, so those under the training priors are all that is kept.
+    This is expectation maximization of the priors alone (Saerens et al., 2002). Other priors only rescale a
+    document's posteriors, so those under the training priors are all that is kept.
     """
     stored = materialize(scorer.score(docs).select(posteriors("scores").alias("posteriors")))
     trained = [c.share for c in scorer.classes.candidates]
@@ -133,4 +139,9 @@ def estimate_priors(docs: DataFrame, scorer: Scorer, n_iterations: int) -> dict[
         rescaled = normalize(F.zip_with("posteriors", factors, lambda p, factor: p * factor))
         means = collect_per_class(stored.select(F.posexplode(rescaled).alias("slot", "p")).groupBy("slot").avg("p"))
         shares = [share for _, share in sorted(means)] or shares
-    return dict(zip(scorer.labels, shares))
+    classes = literal_rows(docs.sparkSession, F.posexplode(constant(shares, "array<double>")).alias("slot", "share"))
+    return classes.select(
+        scorer.label_at("slot").alias("label"),
+        F.get(constant(trained, "array<double>"), "slot").alias("train_prior"),
+        F.when(F.col("share") < _SMALLEST_SHARE, 0.0).otherwise(F.col("share")).alias("feed_prior"),
+    )

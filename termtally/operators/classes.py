@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termtally.errors import InvalidInputError
 from termtally.functions.numeric import constant
+from termtally.sources.tables import literal_rows
 
 # A document's scores lie in one row, so the classes must be few beside the documents and the terms.
 MAX_CLASSES = 100_000
@@ -71,7 +72,7 @@ class ClassStats:
 
 @dataclass(frozen=True)
 class Classes:
-    """The classes of a model, or of several models that a ``version`` column tells apart."""
+    """The classes of a model, or of several that a ``version`` column tells apart: never more than ``MAX_CLASSES``."""
 
     stats: Sequence[ClassStats]
 
@@ -99,7 +100,7 @@ class Classes:
         """Add the ``n_docs`` and ``n_tokens`` of each row's class, for a model without versions."""
         figures = [{"label": c.label, "n_docs": c.n_docs, "n_tokens": c.n_tokens} for c in self.stats]
         table = constant(figures, "array<struct<label string, n_docs double, n_tokens double>>")
-        return rows.join(F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(table))), "label")
+        return rows.join(F.broadcast(literal_rows(rows.sparkSession, F.inline(table))), "label")
 
     def vector(self, value: Callable[[ClassStats], float]) -> Column:
         """An array with one value per slot. With versions it follows the row's, and is null for classes it lacks."""

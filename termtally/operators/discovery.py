@@ -3,7 +3,7 @@
 Plain EM hardly moves from its start on text, because a document's rare terms tie it to whichever class it was put
 in. Here each document is judged by the counts of all the others, and the classes form within a few iterations. Terms
 count once per document, so that a burst of one word does not make a class. Likelihoods are smoothed towards those of
-the whole corpus: even smoothing would favour large classes until they had swallowed the small ones.
+the whole corpus: uniform smoothing would favour large classes until they had swallowed the small ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -87,4 +87,4 @@ def discover_classes(docs: DataFrame, n_classes: int, n_iterations: int, n_terms
         "doc_id", best_slot("weights").alias("class_id"), F.array_max("weights").alias("probability")
     )
     described = assigned.join(small_side(_typical_terms(model, n_terms)), "class_id", "left")
-    return described.select("doc_id", "class_id", "probability", F.coalesce("typical_terms", F.lit("")).alias("typical_terms"))
+    return described.select("doc_id", "class_id", "probability", "typical_terms").fillna({"typical_terms": ""})

@@ -58,6 +58,23 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     ).drop("tokens", "run_ends", "run_end")
 
 
+def terms_and_pairs(docs: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``position`` and ``term`` for each term and each two adjacent terms, plus one null row.
+
+    A pair is joined by a space, which no single term can hold.
+    """
+    terms = docs.select("*", F.posexplode(F.array_append("tokens", F.lit(None).cast("string"))).alias("i", "single"))
+    pair = F.concat("single", F.lit(" "), F.get("tokens", F.col("i") + 1))
+    both = terms.select("*", F.posexplode(F.array("single", pair)).alias("j", "term"))
+    complete = both.where((F.col("j") == 0) | F.col("term").isNotNull())
+    return complete.withColumn("position", 2 * F.col("i") + F.col("j")).drop("tokens", "single", "i", "j")
+
+
+def first_of_row() -> Column:
+    """True on exactly one of the term rows that were made of a document's row."""
+    return F.coalesce("position", F.lit(0)) == 0
+
+
 def prepare_documents(texts: DataFrame) -> DataFrame:
     """``path, label, doc_name, n_terms, terms`` for every file that has a line, its terms sorted and joined."""
     with_lines = texts.withColumn("text", evaluated_once(F.col("text"))).where(F.col("text") != "")
@@ -76,11 +93,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("path", "byte_offset", "line").distinct()
 
 
-def first_of_row() -> Column:
-    """True on exactly one of the rows that :func:`occurrences` or :func:`term_frequencies` made of an input row."""
-    return F.coalesce("position", F.lit(0)) == 0
-
-
 def assemble_documents(lines: DataFrame) -> DataFrame:
     """Gather ``(path, byte_offset, line)`` rows into ``path, label, doc_name, n_lines, n_terms, terms``.
 

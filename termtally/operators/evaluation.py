@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.numeric import or_nan, ratio
+from termtally.sources.tables import literal_rows
 
 METRICS = ("precision", "recall", "f1")
 
@@ -81,7 +82,7 @@ def evaluation_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
     tally = _tally(predictions, by)
     if not by:
         # A row without a class, so that the averages are reported even if there are no predictions.
-        tally = tally.unionByName(predictions.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+        tally = tally.unionByName(literal_rows(predictions.sparkSession), allowMissingColumns=True)
     scope, macro, micro = F.col("scope"), _macro(), _micro()
     scoped = class_metrics(tally).withColumn("scope", F.explode(F.lit(["class", "macro", "micro"])))
     averaged = (

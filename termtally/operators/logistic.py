@@ -4,6 +4,8 @@ The features are the presence of the most widespread terms, scaled to unit lengt
 MLlib keeps one coefficient per class and feature in a single process.
 """
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexerModel
@@ -23,29 +25,41 @@ _BIAS_FEATURE = " "
 _MIN_DOCS_PER_TERM = 3
 _TINY_CORPUS = 100
 
+# The L2 penalty up to a modest number of documents. Beyond that it falls with their square root.
+_REGULARIZATION = 0.2
+_MODEST_CORPUS = 50_000
+
 
 def _with_bias(docs: DataFrame) -> DataFrame:
     return docs.withColumn("tokens", F.array_append("tokens", _BIAS_FEATURE))
 
 
-def fit_logistic(
-    docs: DataFrame, n_features: int = 1 << 14, regularization: float = 0.2, n_iterations: int = 10
-) -> PipelineModel:
+def fit_logistic(docs: DataFrame, n_features: int = 1 << 14, n_iterations: int = 10) -> PipelineModel:
     """Fit on a labelled document table."""
     classes = sorted(collect_per_class(class_doc_counts(docs)), key=lambda row: (-row.n_docs, row.label))
     if not classes:
         raise InvalidInputError("the training set is empty")
-    labels = [row.label for row in classes]
-    min_docs = _MIN_DOCS_PER_TERM if sum(row.n_docs for row in classes) > _TINY_CORPUS else 1
+    labels, n_docs = [row.label for row in classes], sum(row.n_docs for row in classes)
     docs = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="target").transform(_with_bias(docs))
-    presence = CountVectorizer(inputCol="tokens", outputCol="presence", vocabSize=n_features, minDF=min_docs, binary=True)
+    presence = CountVectorizer(
+        inputCol="tokens",
+        outputCol="presence",
+        binary=True,
+        vocabSize=n_features,
+        minDF=_MIN_DOCS_PER_TERM if n_docs > _TINY_CORPUS else 1,
+    )
     featurizers = [presence.fit(docs), Normalizer(inputCol="presence", outputCol="features")]
     regression = LogisticRegression(
-        labelCol="target", family="multinomial", fitIntercept=False, regParam=regularization, maxIter=n_iterations
+        labelCol="target",
+        family="multinomial",
+        fitIntercept=False,
+        regParam=_REGULARIZATION * min(1, math.sqrt(_MODEST_CORPUS / n_docs)),
+        maxIter=n_iterations,
     )
     # The fit reads its input twice before it caches it.
     fitted = regression.fit(materialize(PipelineModel(featurizers).transform(docs).select("target", "features")))
-    return PipelineModel([*featurizers, fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return PipelineModel([*featurizers, fitted, naming])
 
 
 def predict_logistic(model: PipelineModel, docs: DataFrame) -> DataFrame:

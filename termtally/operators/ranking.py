@@ -24,9 +24,10 @@ def margin_curves(docs: DataFrame, scorer: Scorer) -> DataFrame:
     are cut into bands of width 1, which hold at most a million distinct values. Running sums are taken within
     bands, and the totals of the higher bands are added.
     """
-    scored = materialize(scorer.score(docs).select(scorer.slot_of("label").alias("own"), margins("scores").alias("all")))
+    own = scorer.slot_of("label").alias("own")
+    scored = materialize(scorer.score(docs).select(own, margins("scores").alias("margins")))
     is_own = F.col("own") == F.col("slot")
-    marks = scored.select("own", F.posexplode("all").alias("slot", "exact")).select(
+    marks = scored.select("own", F.posexplode("margins").alias("slot", "exact")).select(
         "slot", F.round("exact", _MARGIN_DECIMALS).alias("margin"), is_own.alias("is_own")
     )
     marks = marks.withColumn("band", F.floor("margin"))

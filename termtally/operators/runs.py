@@ -108,10 +108,11 @@ def bootstrap_intervals(predictions: DataFrame, level: float = 0.95, n_resamples
         n_rows, random = observed.sum(), np.random.default_rng(zlib.crc32(run_name.encode()))
         draws = [figures(random.multinomial(n_rows, observed / n_rows)) for _ in range(n_resamples)]
         low, high = np.quantile(draws, tails, axis=0, method="inverted_cdf")
-        names = ["accuracy", "macro_recall"]
-        return pa.table({"run_name": [run_name] * 2, "metric": names, "value": figures(observed), "low": low, "high": high})
+        keys = {"run_name": [run_name] * 2, "metric": ["accuracy", "macro_recall"]}
+        return pa.table({**keys, "value": figures(observed), "low": low, "high": high})
 
     hit = F.col("label") == F.col("predicted")
-    cells = predictions.groupBy("run_name", "label").agg(F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses"))
+    per_class = predictions.groupBy("run_name", "label")
+    cells = per_class.agg(F.count_if(hit).alias("hits"), F.count_if(~hit).alias("misses"))
     schema = "run_name string, metric string, value double, low double, high double"
     return cells.groupBy("run_name").applyInArrow(resample, schema)

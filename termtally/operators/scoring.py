@@ -157,7 +157,7 @@ def top_classes(docs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
 
 
 def leading_pair(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """Replace ``tokens`` by the slots ``first`` and ``second`` and the ``margin`` between them, null without a second."""
+    """Replace ``tokens`` by the slots ``first`` and ``second`` and their ``margin``, which is null without a second."""
     ranked = scorer.score(docs).withColumn("ranking", evaluated_once(ranked_slots("scores")))
     pair = ranked.withColumns({"first": F.get("ranking", 0), "second": F.get("ranking", 1)})
     return pair.withColumn("margin", F.get("scores", "first") - F.get("scores", "second")).drop("scores", "ranking")

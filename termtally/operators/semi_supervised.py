@@ -126,7 +126,7 @@ def memberships(docs: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def expectation_maximization(texts: DataFrame, docs: DataFrame, n_iterations: int, alpha: float) -> SoftModel:
-    """Train on labelled ``texts`` and on documents shared among the classes by their probabilities (Nigam et al., 2000)."""
+    """Train on labelled ``texts`` and on ``docs``, shared among the classes by probability (Nigam et al., 2000)."""
     labels = sorted(label for (label,) in collect_per_class(labelled(texts).select("label").distinct()))
     known = tokenize(labelled(texts), slot_of(labels, F.col("label")).alias("slot"))
     known = known.select("tokens", whole_membership(F.col("slot"), len(labels)).alias("weights"))

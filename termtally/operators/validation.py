@@ -20,32 +20,32 @@ from termtally.operators.model import CountModel
 from termtally.operators.scoring import TERM_FREQUENCY, Scorer, add_one_scorer, scorer_for
 from termtally.operators.weights import WeightTable, weight_at
 from termtally.sources.scratch import materialize
+from termtally.sources.tables import literal_rows
 
 
 def _each(values: Sequence[float], name: str) -> Column:
     return F.explode(F.lit(list(values))).alias(name)
 
 
-def _settings(docs: DataFrame, *generators: Column) -> DataFrame:
-    """One row per combination of settings, so that each is reported even without test documents."""
-    return docs.sparkSession.range(1, numPartitions=1).select(*generators)
+def _fold_scorer(counts: DataFrame, n_folds: int) -> Scorer:
+    """From counts by fold, the classifier whose every ``version`` knows all folds but the one of that number."""
+    in_fold = [F.col("by_part")[i] for i in range(n_folds)]
+
+    def without_each_fold(rows: DataFrame) -> DataFrame:
+        folds = rows.select("*", F.posexplode("by_part").alias("version", "n_in_fold"))
+        return folds.withColumn("n", sum(in_fold) - F.col("n_in_fold")).where(F.col("n") > 0)
+
+    # A fold needs weights only for the terms that it holds. That spares most, since most terms are in few folds.
+    held = F.array(*(F.max(n).over(Window.partitionBy("term")) > 0 for n in in_fold))
+    cells = without_each_fold(counts.where(F.col("term").isNotNull()).withColumn("held", held))
+    return add_one_scorer(cells.where(F.get("held", "version")), CountModel(without_each_fold(counts)).classes)
 
 
 def cross_validate(docs: DataFrame, n_folds: int) -> DataFrame:
     """``fold, n_test, n_correct, accuracy, macro_f1``, each fold classified by a model of all the others."""
     fold = F.pmod("doc_id", F.lit(n_folds)).cast("int")
-    counts = materialize(count_parts(docs, fold, n_folds))
-
-    def leave_each_out(rows: DataFrame) -> DataFrame:
-        each = rows.select("*", F.posexplode("by_part").alias("version", "n_in_fold"))
-        return each.withColumn("n", sum(F.col("by_part")[i] for i in range(n_folds)) - F.col("n_in_fold"))
-
-    classes = CountModel(leave_each_out(counts).where(F.col("n") > 0)).classes
-    # A fold needs weights only for the terms that it holds. That spares most, since most terms are in few folds.
-    in_any_class = F.array(*(F.max(F.col("by_part")[i]).over(Window.partitionBy("term")) for i in range(n_folds)))
-    cells = leave_each_out(counts.where(F.col("term").isNotNull()).withColumn("in_any_class", in_any_class))
-    wanted = cells.where((F.col("n") > 0) & (F.get("in_any_class", "version") > 0))
-    predictions = add_one_scorer(wanted, classes).predict(docs.withColumn("version", fold))
+    scorer = _fold_scorer(materialize(count_parts(docs, fold, n_folds)), n_folds)
+    predictions = scorer.predict(docs.withColumn("version", fold))
     n_test, n_correct = F.sum(F.col("tp") + F.col("fn")), F.sum("tp")
     return (
         class_metrics(confusion_counts(predictions, ["version"]))
@@ -91,7 +91,7 @@ def leave_one_out(docs: DataFrame, model: CountModel) -> DataFrame:
 
 
 def monthly_backtest(docs: DataFrame) -> DataFrame:
-    """``year_month, n_train, n_test, n_correct, accuracy``, each month of ``written_at`` classified by the earlier ones."""
+    """``year_month, n_train, n_test, n_correct, accuracy``, each month of ``written_at`` judged by the earlier ones."""
     dated = docs.where(F.col("written_at").isNotNull())
     dated = dated.select("doc_id", "label", utc_month("written_at").alias("version"), "tokens")
     monthly = materialize(count_documents(dated, by=["version"]))
@@ -114,7 +114,7 @@ def learning_curve(train: DataFrame, test: DataFrame, n_parts: int, sizes: Seque
     models = CountModel(counts.select("label", "term", by_size).where(F.col("n") > 0))
     predictions = scorer_for(models).predict(test.select("*", _each(sizes, "version")))
     n_train = models.classes.total(lambda c: c.n_docs)
-    return accuracy(predictions, ["version"], _settings(test, _each(sizes, "version"))).select(
+    return accuracy(predictions, ["version"], literal_rows(test.sparkSession, _each(sizes, "version"))).select(
         F.col("version").alias("parts"), n_train.alias("n_train"), "n_test", "n_correct", "accuracy"
     )
 
@@ -130,7 +130,7 @@ def pruning_curve(model: CountModel, test: DataFrame, min_counts: Sequence[int])
     scorer = replace(add_one_scorer(model.term_counts, classes), weight="if({w} >= cutoff, {w}, 0d)")
     predictions = scorer.predict(test.select("*", versions).withColumn("cutoff", F.log1p("version")))
     model_rows = classes.total(lambda c: c.vocab_size)
-    return accuracy(predictions, ["version"], _settings(test, versions)).select(
+    return accuracy(predictions, ["version"], literal_rows(test.sparkSession, versions)).select(
         F.col("version").alias("min_count"), model_rows.alias("model_rows"), "n_test", "n_correct", "accuracy"
     )
 
@@ -158,5 +158,6 @@ def smoothing_grid(model: CountModel, test: DataFrame, alphas: Sequence[float])
         size = F.when(F.col("vocabulary") == "class", class_sizes[slot]).otherwise(model.vocabulary_size)
         return total - F.col("length") * F.log(n_tokens[slot] / F.col("alpha") + size)
 
-    predictions = scorer.with_winner(summed.select("*", each_vocabulary).withColumn("scores", F.transform("scores", score)))
-    return accuracy(predictions, ["alpha", "vocabulary"], _settings(test, each_alpha, each_vocabulary))
+    scored = summed.select("*", each_vocabulary).withColumn("scores", F.transform("scores", score))
+    grid = literal_rows(test.sparkSession, each_alpha, each_vocabulary)
+    return accuracy(scorer.with_winner(scored), grid.columns, grid)

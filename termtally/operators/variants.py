@@ -6,10 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termtally.functions.text import adjacent_pairs
 from termtally.operators.classes import ClassStats, collect_per_class
-from termtally.operators.counting import class_doc_counts, count_documents, count_table
-from termtally.operators.documents import labelled, occurrences, term_frequencies, tokenize
+from termtally.operators.counting import class_doc_counts, class_term_counts, count_documents, count_table
+from termtally.operators.documents import labelled, occurrences, term_frequencies, terms_and_pairs, tokenize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import KNOWN_TERMS, Scorer, scorer_for
 from termtally.operators.weights import WeightTable
@@ -81,7 +80,10 @@ def bernoulli_scorer(texts: DataFrame, alpha: float) -> Scorer:
 
 
 def tfidf_scorer(texts: DataFrame) -> Scorer:
-    """The standard formula over (1 + ln tf) * (1 + ln((1 + D) / (1 + df))) in place of counts. Unknown terms are ignored."""
+    """The standard formula with the weights (1 + ln tf) * (1 + ln((1 + D) / (1 + df))) in place of counts.
+
+    D counts the training documents and df those that hold the term. Unknown terms are ignored.
+    """
     texts = labelled(texts)
     doc_counts = class_doc_counts(texts)
     damped = (
@@ -103,15 +105,11 @@ def tfidf_scorer(texts: DataFrame) -> Scorer:
 
 def phrase_scorer(texts: DataFrame, min_count: int) -> Scorer:
     """The standard formula over single terms and the two-term phrases seen ``min_count`` times or more in training."""
-
-    def with_pairs(docs: DataFrame) -> DataFrame:
-        return docs.withColumn("tokens", F.concat("tokens", adjacent_pairs("tokens")))
-
-    counts = count_documents(with_pairs(tokenize(labelled(texts), "label"))).withColumn("total", _in_all_classes("n"))
-    is_rare_pair = F.coalesce(F.col("term").contains(" "), F.lit(False)) & (F.col("total") < min_count)
-    model = CountModel(materialize(counts.where(~is_rare_pair).drop("total")))
+    counts = class_term_counts(terms_and_pairs(tokenize(labelled(texts), "label")))
+    is_pair = F.coalesce(F.col("term").contains(" "), F.lit(False))
+    kept = counts.withColumn("total", _in_all_classes("n")).where(~is_pair | (F.col("total") >= min_count))
     return replace(
-        scorer_for(model),
-        features=lambda docs: occurrences(with_pairs(docs)),
+        scorer_for(CountModel(materialize(kept.drop("total")))),
+        features=terms_and_pairs,
         amount="if(weights IS NOT NULL OR NOT contains(term, ' '), 1d, 0d)",
     )

@@ -68,7 +68,7 @@ def class_similarity(model: CountModel) -> DataFrame:
     """
     labels = model.classes.labels
     shares = model.classes.attach(model.term_counts).withColumn("weight", F.col("n") / F.col("n_tokens"))
-    vectors = term_vectors(shares, labels)
+    vectors = term_vectors(shares, model.classes)
     each_class = F.posexplode if dict(vectors.dtypes)["weights"].startswith("array") else F.explode
     cells = vectors.select("weights", each_class("weights").alias("a", "share")).where(F.col("share") > 0)
     sums = class_sums(cells, ["a"], len(labels), {"shared": "sign({w})", "mass": _shared_mass("share", "{w}")})

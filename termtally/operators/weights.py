@@ -20,6 +20,7 @@ from pyspark.sql.types import MapType
 from termtally.functions.numeric import constant
 from termtally.operators.classes import Classes
 from termtally.sources.scratch import materialize
+from termtally.sources.tables import literal_rows
 
 BROADCAST_BYTES_SETTING = "spark.termtally.broadcastBytes"
 DENSE_CLASSES_SETTING = "spark.termtally.maxDenseClasses"
@@ -56,15 +57,15 @@ def weight_at(slot: Column) -> Column:
     return F.coalesce(F.col("weights")[slot], F.lit(0.0))
 
 
-def term_vectors(cells: DataFrame, labels: Sequence[str], attributes: Sequence[str] = ()) -> DataFrame:
+def term_vectors(cells: DataFrame, classes: Classes, attributes: Sequence[str] = ()) -> DataFrame:
     """Gather ``(label, term, n, weight)`` rows into ``term, weights, frequency``, keeping per-term ``attributes``."""
-    spark = cells.sparkSession
+    spark, labels = cells.sparkSession, classes.labels
     if _is_dense(spark, len(labels)):
         cells = cells.withColumn("slot", slot_of(labels, F.col("label")))
         sums = (f"sum(if(slot = {slot}, weight, 0d))" for slot in range(len(labels)))
         weights = F.expr(f"cast(array({', '.join(sums)}) AS array<double>)")
     else:
-        slots = spark.range(1, numPartitions=1).select(F.posexplode(label_array(labels)).alias("slot", "label"))
+        slots = literal_rows(spark, F.posexplode(label_array(labels)).alias("slot", "label"))
         cells = cells.join(F.broadcast(slots), "label")
         weights = F.map_from_entries(F.collect_list(F.struct("slot", "weight")))
     frequency = F.sum(F.col("n").cast("double"))
@@ -81,7 +82,7 @@ class WeightTable:
     @classmethod
     def from_cells(cls, cells: DataFrame, classes: Classes, weight: Column, attributes: Sequence[str] = ()) -> Self:
         """From the ``(label, term, n)`` rows that ``classes`` describes, each with the given ``weight``."""
-        vectors = term_vectors(cells.withColumn("weight", weight.cast("double")), classes.labels, attributes)
+        vectors = term_vectors(cells.withColumn("weight", weight.cast("double")), classes, attributes)
         cell_bytes = 8 * len(classes.labels) if _is_dense(cells.sparkSession, len(classes.labels)) else 16
         # At worst no two classes share a term, and every cell becomes a row of its own.
         most_bytes = sum(c.term_bytes + c.vocab_size * (cell_bytes + ROW_OVERHEAD_BYTES) for c in classes.stats)
@@ -151,11 +152,12 @@ def _sparse_class_sums(
     is_map = isinstance(rows.schema["weights"].dataType, MapType)
     entries = F.col("weights") if is_map else F.map_from_arrays(all_slots, "weights")
     is_first_entry = F.coalesce("entry", F.lit(0)) == 0
+    per_entry = {name: F.expr(sql.format(w="entry_weight", slot="entry_slot")) for name, sql in per_class.items()}
     by_slot = (
         rows.select("*", F.posexplode_outer(entries).alias("entry", "entry_slot", "entry_weight"))
         .groupBy(*keys, "entry_slot")
         .agg(
-            *(F.sum(F.expr(sql.format(w="entry_weight", slot="entry_slot"))).alias(name) for name, sql in per_class.items()),
+            *(F.sum(value).alias(name) for name, value in per_entry.items()),
             *(F.sum(F.when(is_first_entry, value)).alias(name) for name, value in totals.items()),
         )
     )

@@ -30,7 +30,7 @@ def import_text_model(
 
 
 def merge_corpus(table: DataFrame, model_folder: str, batch: str, strict: bool = False) -> None:
-    """Add a ``(label, text)`` table to a saved model, whose own corpus is not needed. A known ``batch`` adds nothing."""
+    """Add a ``(label, text)`` table to a saved model, without that model's corpus. A known ``batch`` adds nothing."""
     counts = count_table_rows(table).check(strict)
     ModelStore(table.sparkSession, model_folder).add(batch, counts.quarantine(model_folder, batch).rows)
 

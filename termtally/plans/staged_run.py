@@ -50,7 +50,7 @@ STAGES = {
 class StagedRun:
     """Trains on the folder ``train`` and classifies the folder ``test``: real ones, or ones in ``files_table``.
 
-    ``strict`` makes a class without terms an error instead of a warning.
+    ``strict`` makes a class without terms an error instead of a warning. ``sort`` orders each text output by key.
     """
 
     def __init__(
@@ -61,11 +61,13 @@ class StagedRun:
         output: str,
         files_table: str | None = None,
         strict: bool = False,
+        sort: bool = False,
     ):
         self._spark = spark
         self._inputs = {"train": train, "test": test, "files_table": files_table}
         self._output = output
         self._strict = strict
+        self._sort = sort
         self._progress = Location(spark, f"{output}/_progress.json")
         self._checked_model: CountModel | None = None
 
@@ -118,7 +120,8 @@ class StagedRun:
         self._record(unaffected)
         if stage in _COUNTING_STAGES:
             self._checked_model = None
-        write_lines(write_parquet(rows, self._table_path(stage)), STAGES[stage].layout, f"{self._output}/{stage}")
+        stored = write_parquet(rows, self._table_path(stage))
+        write_lines(stored, STAGES[stage].layout, f"{self._output}/{stage}", self._sort)
         self._record([*unaffected, stage])
         return [*unaffected, stage]
 

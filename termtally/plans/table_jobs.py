@@ -51,11 +51,12 @@ def classify_job(
 ) -> DataFrame:
     """Classify every document of a table and store the predictions in place of earlier ones.
 
-    They have the id, the label if the table has that column, ``predicted`` and ``log_score``. The id must identify
-    a document: rows that share one are taken for copies.
+    They have the id, the label if the table has that column, ``predicted`` and ``log_score``. Copies of a row give one
+    prediction; different texts under one id give one each.
     """
     require_columns(table, {id_column: None, text_column: "string"})
     carried = [name for name in (id_column, label_column) if name in table.columns]
     texts = table.select(text_column, *carried).toDF("text", *("doc_id", "label")[: len(carried)])
-    predictions = scorer_for(load_model(table.sparkSession, model_folder)).predict(tokenize(texts, *texts.columns[1:]))
+    docs = tokenize(texts, *texts.columns[1:], F.xxhash64("text").alias("digest"))
+    predictions = scorer_for(load_model(table.sparkSession, model_folder)).predict(docs).drop("digest")
     return write_parquet(predictions.toDF(*carried, "predicted", "log_score"), output)

@@ -24,13 +24,15 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every fifth prose document, by a model of all the others."""
     texts = Dataset(spark, data_dir).texts("documents").withColumnRenamed("lang", "label")
     held_out = F.col("doc_id") % HELD_OUT_EVERY == 0
-    return scorer_for(CountModel.fit(texts.where(~held_out))).predict(tokenize(texts.where(held_out), "doc_id", "label"))
+    model = CountModel.fit(texts.where(~held_out))
+    return scorer_for(model).predict(tokenize(texts.where(held_out), "doc_id", "label"))
 
 
 def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that compete for each held-out document, with the log prior from which each starts."""
     data = Dataset(spark, data_dir)
-    return scoring.candidate_classes(data.table("test_docs").select("doc_id", "label"), data.model().classes).drop("slot")
+    held_out = data.table("test_docs").select("doc_id", "label")
+    return scoring.candidate_classes(held_out, data.model().classes).drop("slot")
 
 
 def lookup_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ IDENTIFY_LANGUAGE = f"""
     WITH prose AS (SELECT doc_id, lang AS label, {sql.tokens()} AS tokens FROM documents),
     known AS (SELECT * FROM prose WHERE doc_id % 5 != 0 AND label IS NOT NULL),
     held_out AS (SELECT * FROM prose WHERE doc_id % 5 = 0)
-    SELECT doc_id, label, predicted, log_score FROM prose JOIN {sql.winners(sql.scores("known", "held_out"))} USING (doc_id)
+    SELECT doc_id, label, predicted, log_score
+    FROM prose JOIN {sql.winners(sql.scores("known", "held_out"))} USING (doc_id)
 """
 
 SCORE_DOCUMENTS = f"SELECT doc_id, label, candidate, log_prior, log_score FROM test_docs JOIN {_SCORES} USING (doc_id)"
@@ -19,7 +20,8 @@ LOOKUP_LIKELIHOODS = f"""
     WITH counts AS (SELECT label AS candidate, term, n FROM {sql.term_counts(sql.TRAIN)})
     SELECT doc_id, candidate, term, tf, n IS NOT NULL AS seen, (coalesce(n, 0) + 1) / denominator AS p
     FROM (
-        SELECT * FROM {sql.frequencies(sql.TEST)}, (SELECT candidate, sum(n + 1) AS denominator FROM counts GROUP BY ALL)
+        SELECT * FROM {sql.frequencies(sql.TEST)},
+               (SELECT candidate, sum(n + 1) AS denominator FROM counts GROUP BY ALL)
     ) LEFT JOIN counts USING (candidate, term)
 """
 

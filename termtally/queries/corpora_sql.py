@@ -23,14 +23,18 @@ VALIDATE_CORPUS_TREE = f"""
     WITH checked AS (
         SELECT 'train' AS root, * FROM {sql.files("train")} UNION ALL SELECT 'test', * FROM {sql.files("test")}
     ),
-    each_line AS (SELECT *, {sql.trimmed("line")} AS core FROM (SELECT root, path, label, unnest(lines) AS line FROM checked))
+    each_line AS (
+        SELECT *, {sql.trimmed("line")} AS core FROM (SELECT root, path, label, unnest(lines) AS line FROM checked)
+    )
     SELECT path, issue, count(*) AS n FROM (
-        SELECT path, 'hidden' AS issue FROM corpus_files WHERE regexp_matches(path, '^(train|test)/') AND {sql.IS_HIDDEN}
+        SELECT path, 'hidden' AS issue
+        FROM corpus_files WHERE regexp_matches(path, '^(train|test)/') AND {sql.IS_HIDDEN}
         UNION ALL SELECT path, 'blank_line' FROM each_line WHERE core = ''
         UNION ALL SELECT path, 'padded_line' FROM each_line WHERE core != '' AND core != line
         UNION ALL SELECT path, 'multiword_line' FROM each_line WHERE len({sql.tokens("line")}) > 1
         UNION ALL SELECT path, 'empty' FROM checked WHERE len(lines) = 0
-        UNION ALL SELECT path, 'space_in_name' FROM checked WHERE regexp_matches(label || doc_name, '[{sql.WHITESPACE}]')
+        UNION ALL SELECT path, 'space_in_name'
+                  FROM checked WHERE regexp_matches(label || doc_name, '[{sql.WHITESPACE}]')
         UNION ALL SELECT path, 'name_clash' FROM checked QUALIFY count(*) OVER (PARTITION BY root, label, doc_name) > 1
         UNION ALL SELECT path, 'untrained_class' FROM checked
                   WHERE label NOT IN (SELECT label FROM each_line WHERE root = 'train' AND core != '')

@@ -39,6 +39,7 @@ AUDIT_STORED_MODEL = f"""
         UNION ALL SELECT label, 'multiword_term', count(DISTINCT term) FROM t
                   WHERE valid AND len({sql.tokens("term")}) > 1 GROUP BY label
         UNION ALL (SELECT label, 'no_terms', 1 FROM d WHERE valid EXCEPT SELECT label, 'no_terms', 1 FROM t WHERE valid)
-        UNION ALL (SELECT label, 'no_documents', 1 FROM t WHERE valid EXCEPT SELECT label, 'no_documents', 1 FROM d WHERE valid)
+        UNION ALL (SELECT label, 'no_documents', 1 FROM t WHERE valid
+                   EXCEPT SELECT label, 'no_documents', 1 FROM d WHERE valid)
     ) WHERE n > 0
 """

@@ -7,6 +7,7 @@ from termtally.functions.times import utc_date, year_month
 from termtally.operators import calibration, evaluation, ranking, validation
 from termtally.operators.scoring import scorer_for
 from termtally.queries.dataset import Dataset
+from termtally.sources.tables import literal_rows
 
 CONFIDENCE_BINS = 10
 TEMPERATURE_RANGE = (0.1, 1000.0)
@@ -45,7 +46,7 @@ def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one divisor of the scores that best corrects overconfidence, with the log loss before and after."""
     data = Dataset(spark, data_dir)
     fit = calibration.fit_temperature(data.labelled_docs("test_docs"), scorer_for(data.model()), *TEMPERATURE_RANGE)
-    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in fit._asdict().items()))
+    row = literal_rows(spark, *(F.lit(value).alias(name) for name, value in fit._asdict().items()))
     return row.withColumn("n_docs", F.col("n_docs").cast("bigint"))
 
 

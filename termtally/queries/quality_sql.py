@@ -16,7 +16,8 @@ ACCURACY_BY_SLICE = f"""
         SELECT t.label, predicted, unnest(['all', 'source', 'month', 'length']) AS dimension,
                unnest([
                    'all', source, strftime({sql.utc("written_at")}, '%Y-%m'),
-                   if(len(tokens) = 0, '0', ['1-9', '10-99', '100-999', '1000+'][least(length(len(tokens)::VARCHAR), 4)])
+                   if(len(tokens) = 0, '0',
+                      ['1-9', '10-99', '100-999', '1000+'][least(length(len(tokens)::VARCHAR), 4)])
                ]) AS slice
         FROM {sql.LABELLED_TEST} t JOIN {sql.winners(_SCORES)} USING (doc_id)
     ) GROUP BY dimension, slice
@@ -24,7 +25,8 @@ ACCURACY_BY_SLICE = f"""
 
 CONFIDENCE_CALIBRATION = f"""
     WITH judged AS MATERIALIZED (
-        SELECT round(posterior, 9) AS confidence, least(floor(10 * confidence), 9)::INT AS bin, (candidate = label)::INT AS hit
+        SELECT round(posterior, 9) AS confidence, least(floor(10 * confidence), 9)::INT AS bin,
+               (candidate = label)::INT AS hit
         FROM {sql.ranked(sql.with_posterior(_SCORES))} JOIN test_docs USING (doc_id) WHERE rank = 1
     )
     SELECT b.bin, count(*) FILTER (j.bin = b.bin) AS n_docs, avg(confidence) FILTER (j.bin = b.bin) AS mean_confidence,
@@ -98,8 +100,8 @@ LEAVE_ONE_OUT_PREDICTIONS = f"""
     ),
     scored AS (
         SELECT 0 AS m, r.doc_id, r.label AS candidate,
-               ln(share) + coalesce(fsum(tf * ln((coalesce(n, 0) - if(own.label = r.label, tf, 0) + 1) / denominator)), 0)
-               AS log_score
+               coalesce(fsum(tf * ln((coalesce(n, 0) - if(own.label = r.label, tf, 0) + 1) / denominator)), 0)
+               + ln(share) AS log_score
         FROM remaining r LEFT JOIN own USING (doc_id) LEFT JOIN counts c ON c.label = r.label AND c.term = own.term
         GROUP BY r.doc_id, r.label, share
     )
@@ -108,8 +110,12 @@ LEAVE_ONE_OUT_PREDICTIONS = f"""
 """
 
 MONTHLY_BACKTEST = f"""
-    WITH dated AS (SELECT strftime({sql.utc("written_at")}, '%Y-%m') AS m, * FROM {sql.TRAIN} WHERE written_at IS NOT NULL),
-    earlier AS (SELECT months.m, label, tokens FROM (SELECT DISTINCT m FROM dated) months JOIN dated ON dated.m < months.m)
+    WITH dated AS (
+        SELECT strftime({sql.utc("written_at")}, '%Y-%m') AS m, * FROM {sql.TRAIN} WHERE written_at IS NOT NULL
+    ),
+    earlier AS (
+        SELECT months.m, label, tokens FROM (SELECT DISTINCT m FROM dated) months JOIN dated ON dated.m < months.m
+    )
     SELECT m AS year_month, n_train, {_ACCURACY}
     FROM train_docs JOIN {sql.winners(sql.scores_by_model("earlier", "(FROM dated)"))} USING (doc_id)
     JOIN (SELECT m, count(*) AS n_train FROM earlier GROUP BY m) USING (m) GROUP BY m, n_train

@@ -28,7 +28,8 @@ TRAIN = f"(SELECT *, {tokens()} AS tokens FROM train_docs WHERE label IS NOT NUL
 TEST = f"(SELECT *, {tokens()} AS tokens FROM test_docs)"
 LABELLED_TEST = f"(SELECT * FROM {TEST} WHERE label IS NOT NULL)"
 FEED = f"""(
-    SELECT *, {tokens()} AS tokens, {utc("received_at")}::DATE AS received_on FROM (SELECT DISTINCT * FROM incoming_docs)
+    SELECT *, {tokens()} AS tokens, {utc("received_at")}::DATE AS received_on
+    FROM (SELECT DISTINCT * FROM incoming_docs)
 )"""
 REVIEWED = """(
     SELECT doc_id, label FROM label_reviews WHERE label IS NOT NULL
@@ -42,7 +43,9 @@ IS_HIDDEN = "regexp_matches(path, '(^|/)[._]')"
 def files(root: str) -> str:
     """The files under a root with their ``text`` and ``lines``. SQL cannot unpack or repair, so they must be UTF-8."""
     return rf"""(
-        WITH visible AS MATERIALIZED (SELECT * FROM corpus_files WHERE starts_with(path, '{root}/') AND NOT {IS_HIDDEN}),
+        WITH visible AS MATERIALIZED (
+            SELECT * FROM corpus_files WHERE starts_with(path, '{root}/') AND NOT {IS_HIDDEN}
+        ),
         texts AS (SELECT path, {PATH_LABELS}, regexp_replace(decode(content), '^\x{{FEFF}}', '') AS text FROM visible)
         SELECT *, CASE WHEN text = '' THEN []
                        ELSE string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END AS lines
@@ -164,7 +167,8 @@ def winners(scored: str) -> str:
 
 def leading_pairs(scored: str) -> str:
     return f"""(
-        SELECT doc_id, any_value(candidate) FILTER (rank = 1) AS predicted, any_value(candidate) FILTER (rank = 2) AS runner_up,
+        SELECT doc_id, any_value(candidate) FILTER (rank = 1) AS predicted,
+               any_value(candidate) FILTER (rank = 2) AS runner_up,
                any_value(log_score) FILTER (rank = 1) - any_value(log_score) FILTER (rank = 2) AS margin
         FROM {ranked(scored)} GROUP BY ALL
     )"""
@@ -194,7 +198,9 @@ def _metrics(counts: str) -> str:
 def metrics_by_run(predictions: str) -> str:
     """``run_name, label, tp, fp, fn, precision, recall, f1``."""
     return _metrics(f"""(
-        WITH judged AS MATERIALIZED (SELECT run_name, label AS truth, predicted FROM {predictions} WHERE label IS NOT NULL),
+        WITH judged AS MATERIALIZED (
+            SELECT run_name, label AS truth, predicted FROM {predictions} WHERE label IS NOT NULL
+        ),
         seen AS (SELECT run_name, truth AS label FROM judged UNION SELECT run_name, predicted FROM judged)
         SELECT run_name, label, count(*) FILTER (truth = label AND predicted = label) AS tp,
                count(*) FILTER (truth != label AND predicted = label) AS fp,
@@ -216,7 +222,8 @@ def micro_by_run(metrics: str) -> str:
 def report_by_run(predictions: str, runs: str) -> str:
     return f"""(
         WITH per_class AS MATERIALIZED (SELECT * FROM {runs} LEFT JOIN {metrics_by_run(predictions)} USING (run_name))
-        SELECT run_name, scope, label, unnest(['precision', 'recall', 'f1']) AS metric, unnest(["precision", recall, f1]) AS value
+        SELECT run_name, scope, label, unnest(['precision', 'recall', 'f1']) AS metric,
+               unnest(["precision", recall, f1]) AS value
         FROM (
             SELECT 'class' AS scope, * FROM per_class WHERE label IS NOT NULL
             UNION ALL BY NAME SELECT 'macro' AS scope, * FROM {macro_by_run("per_class")}

@@ -13,7 +13,7 @@ def _staged_run(spark: SparkSession, data_dir: str, output: str) -> StagedRun:
 
 
 def train_classify_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the ``train`` tree, classify the ``test`` tree, store every stage and report precision, recall and F1."""
+    """Train on the ``train`` tree, classify the ``test`` tree, store every stage, report precision, recall and F1."""
     run = _staged_run(spark, data_dir, scratch_folder(spark, "run"))
     run.run()
     return run.report()

@@ -45,8 +45,9 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_term_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of receipt, how much of the feed the model has never seen. Such terms favour small classes."""
     data = Dataset(spark, data_dir)
-    feed = tokenize(data.table("incoming_docs").dropDuplicates(["doc_id"]), utc_date("received_at").alias("received_on"))
-    return vocabulary.unknown_term_rates(feed, _training_terms(data), by="received_on")
+    feed = data.table("incoming_docs").dropDuplicates(["doc_id"])
+    docs = tokenize(feed, utc_date("received_at").alias("received_on"))
+    return vocabulary.unknown_term_rates(docs, _training_terms(data), by="received_on")
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

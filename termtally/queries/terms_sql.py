@@ -61,9 +61,12 @@ MODEL_DRIFT = f"""
 
 UNKNOWN_TERM_RATES = f"""
     WITH occurrences AS (
-        SELECT *, term NOT IN (SELECT term FROM {_COUNTS}) AS unseen FROM (SELECT doc_id, unnest(tokens) AS term FROM {sql.FEED})
+        SELECT *, term NOT IN (SELECT term FROM {_COUNTS}) AS unseen
+        FROM (SELECT doc_id, unnest(tokens) AS term FROM {sql.FEED})
     )
-    SELECT received_on, count(DISTINCT doc_id) AS n_docs, count(term) AS n_tokens, count(*) FILTER (unseen) AS unknown_tokens,
-           count(DISTINCT term) FILTER (unseen) AS unknown_terms, {sql.ratio("unknown_tokens", "n_tokens")} AS unknown_rate
+    SELECT received_on, count(DISTINCT doc_id) AS n_docs, count(term) AS n_tokens,
+           count(*) FILTER (unseen) AS unknown_tokens,
+           count(DISTINCT term) FILTER (unseen) AS unknown_terms,
+           {sql.ratio("unknown_tokens", "n_tokens")} AS unknown_rate
     FROM {sql.FEED} LEFT JOIN occurrences USING (doc_id) GROUP BY received_on
 """

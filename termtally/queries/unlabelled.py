@@ -1,9 +1,7 @@
 """What can be learnt from the feed without labels."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termtally.functions.numeric import constant
 from termtally.operators import discovery
 from termtally.operators.calibration import estimate_priors
 from termtally.operators.scoring import scorer_for
@@ -15,7 +13,6 @@ from termtally.sources.tables import write_parquet
 
 ADOPTION_MARGIN = 10.0
 SOFT_ALPHA = 0.1
-SMALLEST_SHARE = 1e-12
 
 
 def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +36,7 @@ def semi_supervised_em(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_feed_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's share of the training table beside its estimated share of the feed."""
     data = Dataset(spark, data_dir)
-    scorer = scorer_for(data.model())
-    estimated = estimate_priors(data.docs("incoming_docs"), scorer, n_iterations=10)
-    shares = [{"label": c.label, "train_prior": c.share, "feed_prior": estimated[c.label]} for c in scorer.classes.candidates]
-    table = constant(shares, "array<struct<label string, train_prior double, feed_prior double>>")
-    feed_prior = F.when(F.col("feed_prior") < SMALLEST_SHARE, 0.0).otherwise(F.col("feed_prior"))
-    return spark.range(1, numPartitions=1).select(F.inline(table)).withColumn("feed_prior", feed_prior)
+    return estimate_priors(data.docs("incoming_docs"), scorer_for(data.model()), n_iterations=10)
 
 
 def discover_classes(spark: SparkSession, data_dir: str) -> DataFrame:

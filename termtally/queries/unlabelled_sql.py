@@ -7,7 +7,8 @@ def _adoption(i: int) -> str:
     return f"""
         corpus_{i + 1} AS MATERIALIZED (
             FROM corpus_0 UNION ALL
-            SELECT predicted, tokens FROM feed JOIN {sql.leading_pairs(sql.scores(f"corpus_{i}", "feed"))} USING (doc_id)
+            SELECT predicted, tokens
+            FROM feed JOIN {sql.leading_pairs(sql.scores(f"corpus_{i}", "feed"))} USING (doc_id)
             WHERE margin >= 10 OR runner_up IS NULL
         )
     """
@@ -36,7 +37,8 @@ def _soft_scores(i: int) -> str:
             SELECT 0 AS m, doc_id, label AS candidate,
                    ln(share) + coalesce(fsum(tf * ln((coalesce(n, 0) + 0.1) / denominator)), 0) AS log_score
             FROM (SELECT true AS in_feed, doc_id, classes_{i}.* FROM {sql.FEED}, classes_{i})
-            LEFT JOIN bags USING (in_feed, doc_id) LEFT JOIN counts_{i} USING (label, term) GROUP BY doc_id, label, share
+            LEFT JOIN bags USING (in_feed, doc_id) LEFT JOIN counts_{i} USING (label, term)
+            GROUP BY doc_id, label, share
         ),
         shared_{i + 1} AS MATERIALIZED {sql.with_posterior(f"scores_{i}")}
     """
@@ -62,14 +64,19 @@ def _next_shares(i: int) -> str:
         FROM fits JOIN shares_{i} USING (candidate)
     )"""
     return f"""
-        shares_{i + 1} AS MATERIALIZED (SELECT candidate, avg(posterior) AS share FROM {sql.with_posterior(rescored)} GROUP BY ALL)
+        shares_{i + 1} AS MATERIALIZED (
+            SELECT candidate, avg(posterior) AS share FROM {sql.with_posterior(rescored)} GROUP BY ALL
+        )
     """
 
 
 ESTIMATE_FEED_PRIORS = f"""
-    WITH fits AS MATERIALIZED (SELECT doc_id, candidate, log_prior, log_score - log_prior AS fit FROM {sql.scores(sql.TRAIN, sql.FEED)}),
+    WITH fits AS MATERIALIZED (
+        SELECT doc_id, candidate, log_prior, log_score - log_prior AS fit FROM {sql.scores(sql.TRAIN, sql.FEED)}
+    ),
     shares_0 AS MATERIALIZED (SELECT DISTINCT candidate, exp(log_prior) AS share FROM fits),
     {", ".join(map(_next_shares, range(10)))}
-    SELECT candidate AS label, shares_0.share AS train_prior, if(shares_10.share < 1e-12, 0, shares_10.share) AS feed_prior
+    SELECT candidate AS label, shares_0.share AS train_prior,
+           if(shares_10.share < 1e-12, 0, shares_10.share) AS feed_prior
     FROM shares_0 JOIN shares_10 USING (candidate)
 """

@@ -15,7 +15,8 @@ APPLY_TRAINING_CHANGES = f"""
 """
 
 RECLASSIFY_AFTER_CHANGES = f"""
-    SELECT doc_id, a.predicted AS old_predicted, a.log_score AS old_score, b.predicted AS new_predicted, b.log_score AS new_score
+    SELECT doc_id, a.predicted AS old_predicted, a.log_score AS old_score, b.predicted AS new_predicted,
+           b.log_score AS new_score
     FROM {sql.PREDICTIONS} a JOIN {sql.winners(sql.scores(sql.EDITED_TRAIN, sql.TEST))} b USING (doc_id)
     WHERE a.predicted != b.predicted
 """
@@ -26,7 +27,8 @@ RETRAIN_FROM_REVIEWS = f"""
     ),
     enlarged AS (SELECT label, tokens FROM {sql.TRAIN} UNION ALL FROM added)
     SELECT label, (SELECT count(*) FROM added WHERE added.label = a.label) AS n_added, count(*) AS n_test,
-           count(*) FILTER (a.predicted = label) AS correct_before, count(*) FILTER (b.predicted = label) AS correct_after
+           count(*) FILTER (a.predicted = label) AS correct_before,
+           count(*) FILTER (b.predicted = label) AS correct_after
     FROM {sql.PREDICTIONS} a JOIN {sql.winners(sql.scores("enlarged", sql.TEST))} b USING (doc_id)
     WHERE label IS NOT NULL GROUP BY label
 """

@@ -34,7 +34,8 @@ TEXTBOOK_CLASSIFY = f"""
 COMPLEMENT_CLASSIFY = f"""
     WITH {_CLASSES},
     parts AS (
-        SELECT doc_id, label, -ln((total - coalesce(n, 0) + 1) / ((SELECT sum(total + 1) FROM vocabulary) - n_tokens)) AS part
+        SELECT doc_id, label,
+               -ln((total - coalesce(n, 0) + 1) / ((SELECT sum(total + 1) FROM vocabulary) - n_tokens)) AS part
         FROM (SELECT * FROM (SELECT doc_id, unnest(tokens) AS term FROM {sql.TEST}), trained)
         JOIN vocabulary USING (term) LEFT JOIN counts USING (label, term)
     )
@@ -49,8 +50,10 @@ BERNOULLI_CLASSIFY = f"""
         FROM (SELECT * FROM trained, vocabulary) LEFT JOIN holding USING (label, term)
     ),
     parts AS (
-        SELECT doc_id, lacking.* FROM test_docs, (SELECT label, fsum(ln(1 - p)) AS part FROM chances GROUP BY label) lacking
-        UNION ALL SELECT doc_id, chances.label, ln(p) - ln(1 - p) FROM {sql.frequencies(sql.TEST)} JOIN chances USING (term)
+        SELECT doc_id, lacking.*
+        FROM test_docs, (SELECT label, fsum(ln(1 - p)) AS part FROM chances GROUP BY label) lacking
+        UNION ALL SELECT doc_id, chances.label, ln(p) - ln(1 - p)
+                  FROM {sql.frequencies(sql.TEST)} JOIN chances USING (term)
     )
     SELECT * FROM {_winners_of("log_prior")}
 """
@@ -62,7 +65,8 @@ TFIDF_CLASSIFY = f"""
         FROM {sql.frequencies(sql.TRAIN)} GROUP BY term
     ),
     weights AS MATERIALIZED (
-        SELECT label, term, fsum((1 + ln(tf)) * idf) AS w FROM {sql.frequencies(sql.TRAIN)} JOIN rarity USING (term) GROUP BY ALL
+        SELECT label, term, fsum((1 + ln(tf)) * idf) AS w
+        FROM {sql.frequencies(sql.TRAIN)} JOIN rarity USING (term) GROUP BY ALL
     ),
     parts AS (
         SELECT doc_id, label, (1 + ln(tf)) * idf * ln((coalesce(w, 0) + 1) / denominator) AS part
@@ -76,14 +80,16 @@ TFIDF_CLASSIFY = f"""
 
 
 def _pairs(docs: str) -> str:
-    return f"(SELECT doc_id, unnest([tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))]) AS pair FROM {docs})"
+    pairs = "[tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))]"
+    return f"(SELECT doc_id, unnest({pairs}) AS pair FROM {docs})"
 
 
 def _with_phrases(docs: str) -> str:
     return f"""(
         SELECT doc_id, label, list_concat(tokens, found) AS tokens FROM {docs}
-        LEFT JOIN (SELECT doc_id, list(pair) AS found FROM {_pairs(docs)} SEMI JOIN phrases USING (pair) GROUP BY doc_id)
-        USING (doc_id)
+        LEFT JOIN (
+            SELECT doc_id, list(pair) AS found FROM {_pairs(docs)} SEMI JOIN phrases USING (pair) GROUP BY doc_id
+        ) USING (doc_id)
     )"""
 
 

@@ -4,12 +4,16 @@ from pyspark.sql import SparkSession
 
 from termtally.errors import StorageError
 
+# How the entries of an output folder begin. Their checksum files have a dot in front.
+_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_rejected")
+
 
 class Location:
     """A file or folder, reached with the credentials of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
@@ -29,7 +33,10 @@ class Location:
         """The sorted names in this folder, none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # Fetched as one string, because every element of a JVM array would take calls of its own.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -51,6 +58,6 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     location = Location(spark, path)
     if location.is_file():
         raise StorageError(f"{path} is a file, not an output folder")
-    foreign = [name for name in location.names() if not name.startswith(("part-", ".part-", "_", "._"))]
+    foreign = [name for name in location.names() if not name.removeprefix(".").startswith(_OUTPUT_NAMES)]
     if foreign:
         raise StorageError(f"{path} is not an earlier output and will not be replaced: it holds {foreign[0]!r}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termtally.sources.layouts import parse_doc_counts, parse_documents, parse_predictions, parse_term_counts
 from termtally.sources.quarantine import Screened
+from termtally.sources.tables import spread_if_small
 from termtally.sources.text_files import read_lines, read_run_lines
 
 
@@ -26,7 +27,7 @@ def read_text_model(spark: SparkSession, doc_counts_folder: str, term_counts_fol
 
 def read_documents(spark: SparkSession, folder: str) -> Screened:
     """``label, doc_name, text`` for each line of prepared documents, repeats included."""
-    parsed = parse_documents(read_lines(spark, folder))
+    parsed = parse_documents(spread_if_small(read_lines(spark, folder), folder, "line"))
     return _screen(parsed, ["file_name"], ["label", "doc_name", "text"], "invalid_document_lines")
 
 

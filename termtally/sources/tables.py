@@ -1,6 +1,6 @@
 """Parquet tables: reading, checking and replacing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termtally.errors import InvalidInputError
@@ -15,6 +15,11 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _SMALLEST_SHARE_BYTES = 128 << 10
 
 
+def literal_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """One row of constant columns, or as many as the generators among them give."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Declaring its schema saves the job that would infer it."""
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)

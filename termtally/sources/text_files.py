@@ -43,10 +43,10 @@ def read_run_lines(spark: SparkSession, folder: str) -> DataFrame:
     if _is_table(folder):
         return read_parquet(spark, folder, schemas.RUN_LINES)
     segments = F.split("file_name", "/", 2)
-    subfolder, partition_prefix = F.get(segments, 0), "run_name="
+    subfolder = F.get(segments, 0)
     run_name = (
         F.when(F.size(segments) == 1, Location(spark, folder).absolute().rpartition("/")[2])
-        .when(subfolder.startswith(partition_prefix), percent_decode(F.substr(subfolder, F.lit(len(partition_prefix) + 1))))
+        .when(subfolder.startswith("run_name="), percent_decode(F.get(F.split(subfolder, "=", 2), 1)))
         .otherwise(subfolder)
     )
     lines = read_lines(spark, folder)

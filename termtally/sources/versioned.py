@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtally.joins import KeyMatcher
 from termtally.sources.filesystem import Location
-from termtally.sources.tables import read_parquet
+from termtally.sources.tables import literal_rows, read_parquet
 
 _COMPACTION_FAN_IN = 8
 _REPLACES_ALL = 0
-_MAX_BROADCAST_KEY_BYTES = 32 << 20
-_KEY_OVERHEAD_BYTES = 32
 _MAX_LISTED_FILES = 50_000
 
 
@@ -52,22 +51,6 @@ def _spans(commits: list[_Commit], after: int) -> list[tuple[int, int]]:
     return spans
 
 
-class _KeyMatcher:
-    """Finds keys in a large table without shuffling it, provided that they are measured to be few."""
-
-    def __init__(self, keys: DataFrame):
-        leading = keys.columns[0]
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _KEY_OVERHEAD_BYTES)
-        low, high, n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes).first()
-        self.keys_are_few = (n_bytes or 0) <= _MAX_BROADCAST_KEY_BYTES
-        self._keys = F.broadcast(keys) if self.keys_are_few else keys.distinct()
-        self._in_range = F.col(leading).between(low, high)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The range of the first key column reaches the scan, which skips the row groups outside it."""
-        return rows.where(self._in_range).join(self._keys, self._keys.columns, "left_semi")
-
-
 class VersionedTable:
     """A table to which commits only add rows. Subclasses say how rows of several commits combine."""
 
@@ -99,7 +82,7 @@ class VersionedTable:
         commits = self._commits(before)
         rows = self._unmerged(commits)
         if commits:
-            matcher = _KeyMatcher(keys)
+            matcher = KeyMatcher(keys)
             if wide:
                 files = matcher.matching(rows).select("file").distinct().limit(_MAX_LISTED_FILES + 1).collect()
                 if len(files) <= _MAX_LISTED_FILES:
@@ -112,7 +95,7 @@ class VersionedTable:
         commits = self._commits(before)
         if not commits:
             return rows
-        matcher = _KeyMatcher(rows.select(keys))
+        matcher = KeyMatcher(rows.select(keys))
         seen = matcher.matching(self._unmerged(commits)).select(keys).distinct()
         return rows.join(F.broadcast(seen) if matcher.keys_are_few else seen, keys, "left_anti")
 
@@ -146,7 +129,8 @@ class VersionedTable:
         return rows
 
     def _commits(self, before: str | None = None) -> list[_Commit]:
-        markers = (name.split("-", 2) for name in Location(self.spark, f"{self.path}/_commits").names() if name[0] != ".")
+        entries = Location(self.spark, f"{self.path}/_commits").names()
+        markers = (entry.split("-", 2) for entry in entries if not entry.startswith("."))
         commits = [_Commit(int(number), int(merged_from), unquote(name)) for number, merged_from, name in markers]
         return next((commits[: commit.number - 1] for commit in _in_effect(commits) if commit.name == before), commits)
 
@@ -168,7 +152,7 @@ class VersionedTable:
         ]
         if not segments:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return literal_rows(self.spark, *nulls).where(F.lit(False))
         return reduce(DataFrame.union, segments)
 
     def _merged(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:

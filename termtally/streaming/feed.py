@@ -58,7 +58,8 @@ class DailyModelClassifier(StreamJob):
         self.predictions.commit(batch, dated_scorer(self._history.read(), wanted).predict(docs))
 
     def result(self) -> DataFrame:
-        return self.predictions.read().select("doc_id", F.col("received_on").alias("model_date"), "predicted", "log_score")
+        model_date = F.col("received_on").alias("model_date")
+        return self.predictions.read().select("doc_id", model_date, "predicted", "log_score")
 
 
 class ClassVolume(FeedClassifier):
@@ -74,15 +75,33 @@ class ClassVolume(FeedClassifier):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         super().process(rows, batch)
-        new = self.predictions.rows_of(batch).withColumn("hour_start", utc_hour(F.coalesce("written_at", "received_at")))
-        is_late = utc_hour("received_at") > F.col("hour_start")
-        counts = new.groupBy("hour_start", "predicted").agg(F.count("*").alias("n_docs"), F.count_if(is_late).alias("n_late"))
-        self.volume.commit(batch, counts)
+        hour = utc_hour(F.coalesce("written_at", "received_at"))
+        hourly = self.predictions.rows_of(batch).groupBy(hour.alias("hour_start"), "predicted")
+        n_late = F.count_if(utc_hour("received_at") > hour)
+        self.volume.commit(batch, hourly.agg(F.count("*").alias("n_docs"), n_late.alias("n_late")))
 
     def result(self) -> DataFrame:
         return self.volume.read()
 
 
+def _daily_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What the daily figures gain when cases go from one state to another."""
+
+    def net_count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("sign")).otherwise(0))
+
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return (
+        signed.where(F.col("received_on").isNotNull())
+        .groupBy("received_on")
+        .agg(
+            F.sum("sign").alias("n_docs"),
+            net_count(F.col("verdict").isNotNull()).alias("n_reviewed"),
+            net_count(F.col("verdict.label") == F.col("predicted")).alias("n_correct"),
+        )
+    )
+
+
 class ReviewAccuracy(StreamJob):
     """Daily accuracy of the predictions against the newest review of each document.
 
@@ -108,28 +127,16 @@ class ReviewAccuracy(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         is_review = F.col("review_id").isNotNull()
         docs = tokenize(rows.where(~is_review), "doc_id", utc_date("received_at").alias("received_on"))
-        verdicts = rows.where(is_review).select("doc_id", F.struct("reviewed_at", "review_id", "label").alias("verdict"))
+        verdict = F.struct("reviewed_at", "review_id", "label")
+        verdicts = rows.where(is_review).select("doc_id", verdict.alias("verdict"))
         before = self.cases.lookup(rows.select("doc_id"), before=batch)
         known = before.unionByName(verdicts, allowMissingColumns=True).unionByName(
             self._scorer.predict(docs), allowMissingColumns=True
         )
-        merged = known.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in ("received_on", "predicted", "verdict")))
-        after = self.cases.commit(batch, merged)
-
-        def net_count(condition: Column) -> Column:
-            return F.sum(F.when(condition, F.col("sign")).otherwise(0))
-
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        difference = (
-            signed.where(F.col("received_on").isNotNull())
-            .groupBy("received_on")
-            .agg(
-                F.sum("sign").alias("n_docs"),
-                net_count(F.col("verdict").isNotNull()).alias("n_reviewed"),
-                net_count(F.col("verdict.label") == F.col("predicted")).alias("n_correct"),
-            )
-        )
-        self.daily.commit(batch, difference)
+        # Copies of a document agree, and the greatest verdict is the newest.
+        newest = (F.max(name).alias(name) for name in ("received_on", "predicted", "verdict"))
+        after = self.cases.commit(batch, known.groupBy("doc_id").agg(*newest))
+        self.daily.commit(batch, _daily_difference(before, after))
 
     def result(self) -> DataFrame:
         return self.daily.read().withColumn("accuracy", ratio("n_correct", "n_reviewed"))

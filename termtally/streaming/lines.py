@@ -27,7 +27,8 @@ class LineClassifier(StreamJob):
         self.files = KeyedTable(spark, f"{folder}/files", _FILES_SCHEMA, ["path"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        new_lines = self.lines.commit(batch, self.lines.unseen(distinct_lines(rows), ["path", "byte_offset"], before=batch))
+        unseen = self.lines.unseen(distinct_lines(rows), ["path", "byte_offset"], before=batch)
+        new_lines = self.lines.commit(batch, unseen)
         added = self._scorer.evidence(
             tokenize(new_lines.withColumnRenamed("line", "text"), "path"),
             {"new_lines": first_of_row().cast("int"), "new_terms": F.col("term").isNotNull().cast("int")},

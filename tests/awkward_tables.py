@@ -12,12 +12,15 @@ import pyarrow.parquet as pq
 
 from tests.support import instant
 
-WORDS = ["x", "X", "y", "z", "é", "e\u0301", "no\u00a0break", "词", "\U0001f600", "\uffee", '"q"', "a\\b", "%20", "\x01", "0"]
+ASCII_WORDS = ["x", "X", "y", "z", '"q"', "a\\b", "%20", "\x01", "0"]
+# These two sort one way by UTF-8 bytes and the other way by UTF-16 units.
+ODD_ORDER = ["\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
+WORDS = [*ASCII_WORDS, "é", "e\N{COMBINING ACUTE ACCENT}", "no\N{NO-BREAK SPACE}break", "词", *ODD_ORDER]
 GAPS = [" ", " ", "  ", "\t", "\n", "\r\n", "\r", "\x0b", "\f"]
 FOLDER_LABELS = ["a", "A", "a b", "c++", "007", "词", "a\x01"]
-LABELS = [*FOLDER_LABELS, "\U0001f600", "\uffee", "it's \"\\\"", "tab\tbed", ""]
+LABELS = [*FOLDER_LABELS, *ODD_ORDER, "it's \"\\\"", "tab\tbed", ""]
 COUNTS = ["1", "2", "3", "007", "5000000000", "0", "-1", "+1", " 1", "1.0", "many", "", "1" * 19, "١"]
-SCORES = ["\t-1.5", "\t-2", "\t -3.25E1 ", "\t+.5", "\t1.", "\tNaN", "\t-Infinity", "\tnan", "\t1f", "\t", "", "\t-4\tmore"]
+SCORES = ["-1.5", "-2", " -3.25E1 ", "+.5", "1.", "NaN", "-Infinity", "nan", "1f", "", "-4\tmore"]
 
 _INSTANT = pa.timestamp("us", "UTC")
 _TYPES = {
@@ -35,82 +38,104 @@ def write_table(path: Path, columns: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
 
 
-def awkward_tables(seed: int) -> dict[str, tuple[str, list[tuple]]]:
-    """The columns and rows of each table by name."""
-    rng = random.Random(seed)
-    pick = rng.choice
+class _Dice(random.Random):
+    """Random values and rows for each table."""
 
-    def text(gaps: list[str] = GAPS) -> str:
-        words = rng.choices(rng.sample(WORDS, pick([1, 2, 5, 9])), k=pick([0, 1, 1, 2, 3, 5, 12, 40]))
-        return pick(["", "", pick(gaps)]) + "".join(word + pick(gaps) for word in words)[: pick([None, -1])]
+    def text(self, gaps: list[str] = GAPS) -> str:
+        words = self.choices(self.sample(WORDS, self.choice([1, 2, 5, 9])), k=self.choice([0, 1, 1, 2, 3, 5, 12, 40]))
+        body = "".join(word + self.choice(gaps) for word in words)
+        return self.choice(["", "", self.choice(gaps)]) + self.choice([body, body[:-1]])
 
-    def maybe(value: object) -> object:
-        return None if rng.random() < 0.1 else value
+    def line(self) -> str:
+        return self.text([" ", "  ", "\t", "\x0b"])
 
-    def january() -> datetime.datetime:
-        return instant("2025-01-01") + datetime.timedelta(hours=12 * rng.randrange(8), microseconds=pick([-1, 0, 0]))
+    def maybe(self, *values: object) -> object:
+        return None if self.random() < 0.1 else self.choice(values)
 
-    def with_copies(rows: list[tuple]) -> list[tuple]:
-        rows = rows + rng.choices(rows, k=len(rows) // 4) + [rows[0]] * (len(rows) // 2)
-        return rng.sample(rows, len(rows))
+    def fields(self, *choices: list[str]) -> str:
+        """A tab-separated line with one pick per field, now and then cut short."""
+        line = "\t".join(map(self.choice, choices))
+        return line[: self.randrange(len(line) + 1)] if self.random() < 0.1 else line
 
-    def texts(ids: range, labels: list[str]) -> list[tuple]:
-        months = ["1969-12-31T23:59:59", "2024-01-31T23:59:59.999999", "2024-02-01", "2024-05-05", "2024-12-31T23:00"]
-        return [(i, maybe(pick(labels)), maybe(text()), maybe(pick(["s", "all"])), maybe(instant(pick(months)))) for i in ids]
+    def january(self) -> datetime.datetime:
+        offset = datetime.timedelta(hours=12 * self.randrange(8), microseconds=self.choice([-1, 0, 0]))
+        return instant("2025-01-01") + offset
 
-    def cut(line: str) -> str:
-        return line[: rng.randrange(len(line) + 1)] if rng.random() < 0.1 else line
+    def with_copies(self, rows: list[tuple]) -> list[tuple]:
+        """The rows shuffled, some of them twice and the first very often."""
+        rows = rows + self.choices(rows, k=len(rows) // 4) + [rows[0]] * (len(rows) // 2)
+        return self.sample(rows, len(rows))
 
-    in_line = [" ", "  ", "\t", "\x0b"]
-    paths = {
-        f"{pick(['train', 'train', 'test', 'training'])}/{pick(['', '', 'old/', '_tmp/', 'a/'])}"
-        f"{pick(FOLDER_LABELS)}/{pick(['1', '2', 'my doc', '3%+', '.swap', '_log'])}"
-        for _ in range(150)
-    }
-    files = [(path, (pick(["", "", "\ufeff"]) + text(["\n"] * 6 + GAPS)).encode()) for path in sorted(paths)]
-    files += [("loose", b"x"), ("train/loose", b"x\ny"), ("train/mute/1", b"\n \n"), ("test/stranger/1", b"new\n")]
-    stored_labels = [*FOLDER_LABELS, ""]
-    doc_lines = [cut(f"{pick(stored_labels)}\t{pick(COUNTS[:4] + COUNTS)}") for _ in range(30)]
-    terms = [*WORDS, " x", "y ", "x y", "x\ty", "", " "]
-    term_lines = [cut(f"{pick(stored_labels)}\t{pick(terms)}\t{pick(COUNTS[:4] * 4 + COUNTS)}") for _ in range(120)]
-    judged = [
-        (pick(["r", "R", "a/b=%+"]), "part-0", cut(f"{pick('abc')}\td{rng.randrange(12)}\t{pick('aabz')}{pick(SCORES)}"))
-        for _ in range(120)
-    ]
-    train = texts(range(-30, 60), LABELS) + [(70, "mute", " ", None, None), (71, "single", "only", None, None)]
+    def files(self) -> list[tuple]:
+        roots, folders = ["train", "train", "test", "training"], ["", "", "old/", "_tmp/", "a/"]
+        names = ["1", "2", "my doc", "3%+", ".swap", "_log"]
+        files = {"loose": "x", "train/loose": "x\ny", "train/mute/1": "\n \n", "test/stranger/1": "new\n"}
+        for _ in range(150):
+            path = f"{self.choice(roots)}/{self.choice(folders)}{self.choice(FOLDER_LABELS)}/{self.choice(names)}"
+            files[path] = self.choice(["", "", "\N{BYTE ORDER MARK}"]) + self.text(["\n"] * 6 + GAPS)
+        return [(path, text.encode()) for path, text in files.items()]
+
+    def shipped_lines(self) -> list[tuple]:
+        lines = [(self.choice(["t/a/1", "t/b/1", "a/2", "loose"]), offset, self.line()) for offset in range(30)]
+        return self.with_copies([*lines, ("t/blank", 0, "")])
+
+    def doc_count_lines(self) -> list[tuple]:
+        lines = [self.fields([*FOLDER_LABELS, ""], COUNTS[:4] + COUNTS) for _ in range(30)]
+        return [("part-0", line) for line in [*lines, "mute\t4", "a\t1\t1"]]
+
+    def term_count_lines(self) -> list[tuple]:
+        terms = [*WORDS, " x", "y ", "x y", "x\ty", "", " "]
+        lines = [self.fields([*FOLDER_LABELS, ""], terms, COUNTS[:4] * 4 + COUNTS) for _ in range(120)]
+        return [(self.choice(["part-0", "part-1"]), line) for line in [*lines, "orphan\tx\t1", "a\t3"]]
+
+    def prepared_lines(self) -> list[tuple]:
+        lines = [self.fields([*FOLDER_LABELS, ""], ["1", "2 2", ""], [self.line()]) for _ in range(50)]
+        return self.with_copies([("part-0", line) for line in lines])
+
+    def prediction_lines(self) -> list[tuple]:
+        names = [f"d{i}" for i in range(12)]
+        lines = [self.fields(list("abc"), names, list("aabz"), SCORES).removesuffix("\t") for _ in range(120)]
+        rows = [(self.choice(["r", "R", "a/b=%+"]), "part-0", line) for line in lines]
+        return [*self.with_copies(rows), ("broken", "part-0", "a\t\tb")]
+
+    def document(self, doc_id: int, labels: list[str]) -> tuple:
+        times = ["1969-12-31T23:59:59", "2024-01-31T23:59:59.999999", "2024-02-01", "2024-05-05", "2024-12-31T23:00"]
+        written_at = self.maybe(*map(instant, times))
+        return doc_id, self.maybe(*labels), self.maybe(self.text()), self.maybe("s", "all"), written_at
+
+    def change(self, change_id: int) -> tuple:
+        label, text = self.maybe(*LABELS, "late"), self.maybe(self.text())
+        return change_id, self.randrange(50, 80), self.random() < 0.3, label, text, self.january()
+
+    def arrival(self, doc_id: int) -> tuple:
+        return doc_id, self.maybe(self.text(), self.text() + " new"), self.maybe(self.january()), self.january()
+
+    def review(self, review_id: int) -> tuple:
+        return review_id, self.randrange(15, 45), self.maybe(*LABELS, "stranger", "mute"), self.january()
+
+
+def awkward_tables(seed: int) -> dict[str, tuple[str, list[tuple]]]:
+    """The columns and rows of each table by name."""
+    dice, labelled = _Dice(seed), "doc_id label text source written_at"
+    train = [dice.document(doc_id, LABELS) for doc_id in range(-30, 60)]
+    train += [(70, "mute", " ", None, None), (71, "single", "only", None, None)]
+    test = [dice.document(doc_id, [*LABELS, "stranger", "mute"]) for doc_id in range(-10, 50)]
+    changes = dice.with_copies([dice.change(change_id) for change_id in range(60)])
+    feed = dice.with_copies([dice.arrival(doc_id) for doc_id in range(40)])
+    reviews = dice.with_copies([dice.review(review_id) for review_id in range(60)])
     return {
-        "corpus_files": ("path content", files),
-        "shipped_lines": (
-            "path byte_offset line",
-            with_copies([(pick(["t/a/1", "t/b/1", "a/2", "loose"]), i, text(in_line)) for i in range(30)] + [("t/blank", 0, "")]),
-        ),
-        "doc_count_lines": ("file_name line", [("part-0", line) for line in [*doc_lines, "mute\t4", "a\t1\t1"]]),
-        "term_count_lines": ("file_name line", [(pick("pq"), line) for line in [*term_lines, "orphan\tx\t1", "a\t3"]]),
-        "prepared_lines": (
-            "file_name line",
-            with_copies([("part-0", cut(f"{pick(stored_labels)}\t{pick(['1', '2 2', ''])}\t{text(in_line)}")) for _ in range(50)]),
-        ),
-        "prediction_lines": ("run_name file_name line", with_copies(judged) + [("broken", "part-0", "a\t\tb")]),
-        "train_docs": ("doc_id label text source written_at", train),
-        "test_docs": (
-            "doc_id label text source written_at",
-            texts(range(-10, 50), [*LABELS, "stranger", "mute"]) + [(99, "a", "x new " * 600, None, None)],
-        ),
+        "corpus_files": ("path content", dice.files()),
+        "shipped_lines": ("path byte_offset line", dice.shipped_lines()),
+        "doc_count_lines": ("file_name line", dice.doc_count_lines()),
+        "term_count_lines": ("file_name line", dice.term_count_lines()),
+        "prepared_lines": ("file_name line", dice.prepared_lines()),
+        "prediction_lines": ("run_name file_name line", dice.prediction_lines()),
+        "train_docs": (labelled, train),
+        "test_docs": (labelled, [*test, (99, "a", "x new " * 600, None, None)]),
         "documents": ("doc_id lang text", [row[:3] for row in train]),
-        "train_changes": (
-            "change_id doc_id deleted label text changed_at",
-            with_copies(
-                [(i, rng.randrange(50, 80), rng.random() < 0.3, maybe(pick([*LABELS, "late"])), maybe(text()), january()) for i in range(60)]
-            ),
-        ),
-        "incoming_docs": (
-            "doc_id text written_at received_at",
-            with_copies([(i, maybe(text() + pick(["", " new"])), maybe(january()), january()) for i in range(40)]),
-        ),
-        "label_reviews": (
-            "review_id doc_id label reviewed_at",
-            with_copies([(i, rng.randrange(15, 45), maybe(pick([*LABELS, "stranger", "mute"])), january()) for i in range(60)]),
-        ),
+        "train_changes": ("change_id doc_id deleted label text changed_at", changes),
+        "incoming_docs": ("doc_id text written_at received_at", feed),
+        "label_reviews": ("review_id doc_id label reviewed_at", reviews),
     }
 
 

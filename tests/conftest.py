@@ -13,9 +13,12 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder()
-        .master("local[3]")
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tiny jobs end before the optimizing compiler pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         # Far from UTC on purpose: no result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
 
 
@@ -62,7 +63,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of literal rows."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
 
 
 def texts_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -80,7 +82,8 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
 
 def written_lines(folder: str | Path) -> list[str]:
     """The lines of a text output, through its files in name order."""
-    return [line for file in sorted(Path(folder).glob("part-*")) for line in file.read_bytes().decode().split("\n")[:-1]]
+    files = sorted(Path(folder).glob("part-*"))
+    return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]
 
 
 def instant(text: str) -> datetime.datetime:

@@ -67,7 +67,8 @@ def test_edits_by_batch_and_again_by_stream(spark, tmp_path, cli, awkward_dir):
     cli(f"init-training-set {awkward_dir}/train_docs.parquet @set")
     cli(f"apply-changes {awkward_dir}/train_changes.parquet @set january")
     cli(f"stream-changes {awkward_dir}/train_changes.parquet @set")
-    assert_matches_sql(ModelStore(spark, str(tmp_path / "set/model")).read(), updates_sql.APPLY_TRAINING_CHANGES, awkward_dir)
+    model = ModelStore(spark, str(tmp_path / "set/model"))
+    assert_matches_sql(model.read(), updates_sql.APPLY_TRAINING_CHANGES, awkward_dir)
 
 
 def test_a_ready_made_query(spark, tmp_path, cli, awkward_dir):
@@ -75,7 +76,9 @@ def test_a_ready_made_query(spark, tmp_path, cli, awkward_dir):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "priors")), models_sql.CLASS_PRIORS, awkward_dir)
 
 
-@pytest.mark.parametrize("command", ["run @nowhere @nowhere @out", "query no_such_query @tables @out"])
+@pytest.mark.parametrize(
+    "command", ["run @nowhere @nowhere @out", "query no_such_query @tables @out", "predict @in_use @b @c @in_use"]
+)
 def test_a_failure_gives_a_failing_status(tmp_path, caplog, command):
     assert main(command.replace("@", f"{tmp_path}/").split()) == 1
     assert command.split()[1].lstrip("@") in caplog.text

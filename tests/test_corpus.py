@@ -76,9 +76,12 @@ def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
 
 
 def test_an_ingested_tree_reads_back_with_the_same_digests(spark, tmp_path):
-    stored = ingest_job(spark, write_files(tmp_path / "tree", VISIBLE | HIDDEN | {"top": b"t"}), str(tmp_path / "table"))
-    expected = [(path, *path.split("/")[-2:], len(raw), hashlib.sha256(raw).hexdigest()) for path, raw in VISIBLE.items()]
-    assert_rows(manifest(stored), [*expected, ("top", None, "top", 1, hashlib.sha256(b"t").hexdigest())])
+    files = VISIBLE | {"top": b"t"}
+    stored = ingest_job(spark, write_files(tmp_path / "tree", files | HIDDEN), str(tmp_path / "table"))
+    expected = [
+        (path, *[None, *path.split("/")][-2:], len(raw), hashlib.sha256(raw).hexdigest()) for path, raw in files.items()
+    ]
+    assert_rows(manifest(stored), expected)
 
 
 def test_an_unreadable_file_fails_even_a_count(spark, tmp_path):
@@ -105,9 +108,9 @@ def test_a_missing_folder_or_column_is_named(spark, tmp_path):
 def test_audit_of_real_trees(spark, tmp_path):
     train = {"a/clean": "x\n", "a/odd": " x y\n\nz \n", "old/a/clean": "x", "a/.swp": "\n", "b/void": ""}
     test = {"a/clean": "x", "a/my doc": "x", "b/1": "x"}
-    corpora = [Corpus.from_tree(spark, write_files(tmp_path / root, f)) for root, f in [("train", train), ("test", test)]]
+    folders = write_files(tmp_path / "train", train), write_files(tmp_path / "test", test)
     assert_rows(
-        audit_corpus(*corpora),
+        audit_corpus(*(Corpus.from_tree(spark, folder) for folder in folders)),
         [
             ("train/a/.swp", "hidden", 1),
             ("train/a/clean", "name_clash", 1),

@@ -127,8 +127,8 @@ def test_temperature_at_the_ends_of_its_range(spark, label, text, temperature):
 
 def test_temperature_without_documents(spark):
     scorer = scorer_for(CountModel.fit(texts_of(spark, [(1, "a", "x")])))
-    fit = calibration.fit_temperature(tokenize(texts_of(spark, [(1, "other", "x")]), "doc_id", "label"), scorer, 0.1, 1000)
-    assert_rows([fit], [(0, 1.0, math.nan, math.nan)])
+    docs = tokenize(texts_of(spark, [(1, "other", "x")]), "doc_id", "label")
+    assert_rows([calibration.fit_temperature(docs, scorer, 0.1, 1000)], [(0, 1.0, math.nan, math.nan)])
 
 
 def test_the_fixed_size_model_is_exact_while_the_vocabulary_fits(spark, data_dir):
@@ -151,7 +151,8 @@ def test_the_fixed_size_model_keeps_the_frequent_terms(spark, sample_dir):
 
 
 def test_logistic_regression_keeps_up_with_counting(spark, sample_dir):
-    rows, exact = variants.logistic_baseline(spark, sample_dir).collect(), select(classification_sql.PREDICT, sample_dir)
+    rows = variants.logistic_baseline(spark, sample_dir).collect()
+    exact = select(classification_sql.PREDICT, sample_dir)
     assert_rows([row[:2] for row in rows], [row[:2] for row in exact])
     assert accuracy(rows) >= accuracy(exact) - 0.05
 

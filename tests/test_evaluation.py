@@ -9,7 +9,7 @@ NAN = math.nan
 
 
 def report_rows(*groups):
-    return [(scope, label, metric, value) for scope, label, *values in groups for metric, value in zip(evaluation.METRICS, values)]
+    return [(scope, label, *figure) for scope, label, *values in groups for figure in zip(evaluation.METRICS, values)]
 
 
 @pytest.mark.parametrize(
@@ -63,7 +63,8 @@ def test_unlabelled_rows_count_nowhere(spark):
 
 def test_a_run_that_contradicts_itself_has_no_verdict(spark):
     lines = ["r a 1 a", "r a 1 a", "s a 1 b", "t a 1 a", "t a 1 b", "r a 2 b", "s a 2 b", "t a 2 a", "t b 1 a"]
-    predictions = table_of(spark, "run_name string, label string, doc_name string, predicted string", map(str.split, lines))
+    schema = "run_name string, label string, doc_name string, predicted string"
+    predictions = table_of(spark, schema, map(str.split, lines))
     assert_rows(runs.majority_vote(predictions), [("a", "1", "a", 1, 2), ("a", "2", "b", 2, 3), ("b", "1", "a", 1, 1)])
     assert_rows(
         runs.compare_runs(predictions),

@@ -37,11 +37,6 @@ def test_whitespace_constant_is_what_patterns_match():
     assert set(text.ASCII_WHITESPACE) == set(re.findall(r"\s", "".join(map(chr, range(256))), re.ASCII))
 
 
-def test_adjacent_pairs_overlap_and_cross_lines(spark):
-    texts = table_of(spark, "text string", [("a a\na b",), ("a",), (None,)])
-    assert_rows(texts.select(text.adjacent_pairs(text.split_terms("text"))), [(["a a", "a a", "a b"],), ([],), ([],)])
-
-
 def test_path_parts(spark):
     expected = [
         ("train/c++/my doc.txt", "c++", "my doc.txt", False),
@@ -51,7 +46,8 @@ def test_path_parts(spark):
         (".git/1", ".git", "1", True),
     ]
     table = table_of(spark, "path string", [row[:1] for row in expected])
-    assert_rows(table.select("path", paths.parent_name("path"), paths.file_name("path"), paths.is_hidden("path")), expected)
+    parts = paths.parent_name("path"), paths.file_name("path"), paths.is_hidden("path")
+    assert_rows(table.select("path", *parts), expected)
 
 
 def test_calendar_units_are_utc_and_floor_before_1970(spark):

@@ -1,6 +1,7 @@
 """Every query that SQL can state must give exactly what its SQL gives."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,7 +10,10 @@ from termtally.queries.catalog import all_queries
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
-SQL = {name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+SQL = {
+    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    for name, query in QUERIES.items()
+}
 EXACT = [name for name in QUERIES if SQL[name]]
 
 # One query for each way in which weights are built, attached or summed.
@@ -25,19 +29,32 @@ WEIGHT_USERS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """The outcomes of the selected comparisons. They run side by side, since each leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {(name, tables): pool.submit(compare, spark, name, folders[tables]) for name, tables in cases}
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", WEIGHT_USERS)
 def test_many_classes_and_a_vocabulary_beyond_the_budget_change_nothing(spark, awkward_dir, configure, name):
     configure(BROADCAST_BYTES_SETTING, 1500)
     configure(DENSE_CLASSES_SETTING, 2)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+    compare(spark, name, awkward_dir)
 
 
 def test_only_estimates_lack_sql():

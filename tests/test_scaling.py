@@ -26,7 +26,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["score_documents", "lookup_likelihoods", "class_priors", "class_similarity", "compare_runs", "tune_smoothing"]
+    "name",
+    ["score_documents", "lookup_likelihoods", "class_priors", "class_similarity", "compare_runs", "tune_smoothing"],
 )
 def test_plans_stay_in_the_jvm_without_cross_joins(spark, awkward_dir, plan_of, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(all_queries()[name](spark, awkward_dir)))
@@ -48,7 +49,7 @@ def test_scoring_with_a_small_model_shuffles_one_row_per_document(spark, sample_
     plan = plan_of(scorer_for(data.model()).predict(tokenize(data.table("test_docs"), "doc_id")))
     documents_side = plan.split("BroadcastExchange")[0]
     assert re.findall(r"Exchange \w+\((\w+)", documents_side) == ["doc_id"]
-    assert documents_side.index("Exchange") < documents_side.index("partial_sum") < documents_side.index("BroadcastHashJoin")
+    assert re.search("Exchange.*partial_sum.*BroadcastHashJoin", documents_side, re.DOTALL)
 
 
 def test_a_large_vocabulary_broadcasts_only_its_most_frequent_terms(spark, sample_dir, configure):
@@ -69,7 +70,7 @@ def test_a_hot_term_outside_the_broadcast_is_split_over_tasks(spark, awkward_dir
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
-    docs = spark.range(30_000, numPartitions=6).select(F.col("id").alias("doc_id"), F.lit(["x", "viral"]).alias("tokens"))
+    docs = spark.range(30_000, numPartitions=6).toDF("doc_id").withColumn("tokens", F.lit(["x", "viral"]))
     winners = scorer_for(Dataset(spark, awkward_dir).model()).predict(docs).groupBy("predicted").count()
     assert [row["count"] for row in winners.collect()] == [30_000]
     assert "skew=true" in plan_of(winners)

@@ -10,7 +10,7 @@ from termtally.errors import InvalidInputError
 from termtally.joins import small_side
 from termtally.operators import model as estimates
 from termtally.operators.classes import collect_per_class
-from termtally.operators.documents import term_frequencies
+from termtally.operators.documents import term_frequencies, terms_and_pairs
 from termtally.operators.scoring import lookup_likelihoods, score_documents, top_classes
 from tests import worked_example as example
 from tests.support import assert_rows, texts_of
@@ -67,7 +67,8 @@ def test_documents_without_terms_are_scored_on_priors(spark, model):
 
 
 def test_copies_of_a_document_give_one_prediction(spark, model):
-    docs = tokenize(texts_of(spark, [(1, None, "Chinese Beijing")] * 7 + [(2, None, None)] * 2).repartition(3), "doc_id")
+    texts = texts_of(spark, [(1, None, "Chinese Beijing")] * 7 + [(2, None, None)] * 2)
+    docs = tokenize(texts.repartition(3), "doc_id")
     assert_rows(scorer_for(model).predict(docs), [(1, "china", math.log(1 / 16)), (2, "china", math.log(3 / 4))])
 
 
@@ -107,6 +108,12 @@ def test_term_frequencies_match_a_counter(spark):
     assert_rows(term_frequencies(docs).drop("position"), expected)
 
 
+def test_pairs_overlap_and_cross_lines(spark):
+    docs = tokenize(texts_of(spark, [(1, None, "a a\na b"), (2, None, None)]), "doc_id")
+    expected = [(1, term) for term in ("a", "a", "a", "b", "a a", "a a", "a b", None)] + [(2, None)]
+    assert_rows(terms_and_pairs(docs).drop("position"), expected)
+
+
 def test_per_class_tables_are_measured_before_they_leave_the_cluster(spark):
     with pytest.raises(InvalidInputError, match="more than 5 classes"):
         collect_per_class(spark.range(6), limit=5)

@@ -14,23 +14,23 @@ def folders(tmp_path):
 
 
 def test_a_run_stores_every_stage_and_a_second_run_replaces_them(spark, tmp_path, folders):
-    run = StagedRun(spark, *folders)
+    run = StagedRun(spark, *folders, sort=True)
     run.run()
     assert_rows(run.report(), example.REPORT)
-    assert sorted(written_lines(tmp_path / "out/doc_counts")) == example.DOC_COUNT_LINES
-    assert sorted(written_lines(tmp_path / "out/term_counts")) == example.TERM_COUNT_LINES
+    assert written_lines(tmp_path / "out/doc_counts") == example.DOC_COUNT_LINES
+    assert written_lines(tmp_path / "out/term_counts") == example.TERM_COUNT_LINES
     assert "china\tt2\tBeijing Chinese" in written_lines(tmp_path / "out/documents")
     stored = [line.split("\t") for line in written_lines(tmp_path / "out/predictions")]
     assert_rows([(*fields[:3], float(fields[3])) for fields in stored], example.PREDICTIONS)
 
     write_files(tmp_path / "train", {"japan/d5": ""})
     run.run(stop_after="doc_counts")
-    assert sorted(written_lines(tmp_path / "out/doc_counts")) == ["china\t3", "japan\t2"]
+    assert written_lines(tmp_path / "out/doc_counts") == ["china\t3", "japan\t2"]
     assert run.finished() == ["doc_counts"]
 
 
 def test_a_resumed_run_skips_finished_stages_and_redoes_a_broken_one(spark, tmp_path, folders, monkeypatch):
-    def stop_halfway(rows, layout, folder):
+    def stop_halfway(*_):
         write_files(tmp_path / "out/documents", {"part-0": "half a li"})
         raise OSError("stopped")
 

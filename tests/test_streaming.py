@@ -37,6 +37,14 @@ def change_follower(spark, data, folder):
     return follower
 
 
+def file_trainer(spark, data, folder):
+    return FileTrainer(spark, folder, "train")
+
+
+def running_metrics(spark, data, folder):
+    return RunningMetrics(spark, folder)
+
+
 def with_model(job_class):
     return lambda spark, data, folder: job_class(data.model(), folder)
 
@@ -47,9 +55,9 @@ JOBS = {
     "volume": (with_model(ClassVolume), ["incoming_docs"], streams_sql.STREAM_CLASS_VOLUME),
     "accuracy": (with_model(ReviewAccuracy), ["incoming_docs", "label_reviews"], streams_sql.STREAM_REVIEW_ACCURACY),
     "lines": (with_model(LineClassifier), ["shipped_lines"], streams_sql.STREAM_ASSEMBLE_AND_CLASSIFY),
-    "train": (lambda spark, _, folder: FileTrainer(spark, folder, "train"), ["corpus_files"], streams_sql.STREAM_TRAIN_COUNTS),
+    "train": (file_trainer, ["corpus_files"], streams_sql.STREAM_TRAIN_COUNTS),
     "changes": (change_follower, ["train_changes"], updates_sql.APPLY_TRAINING_CHANGES),
-    "metrics": (lambda spark, _, folder: RunningMetrics(spark, folder), ["prediction_lines"], streams_sql.STREAM_CLASS_METRICS),
+    "metrics": (running_metrics, ["prediction_lines"], streams_sql.STREAM_CLASS_METRICS),
 }
 
 
@@ -88,8 +96,8 @@ def test_batches_stops_and_restarts_do_not_matter(spark, tmp_path, awkward_dir,
 
 def test_the_model_is_usable_while_its_stream_runs(spark, tmp_path):
     write_table(tmp_path / "corpus_files.parquet/0.parquet", "path content", [("train/a/1", b"x\n")])
-    folder = str(tmp_path / "model")
-    query = FileTrainer(spark, folder, "train").start(Dataset(spark, str(tmp_path)).stream("corpus_files"), "100 milliseconds")
+    folder, stream = str(tmp_path / "model"), Dataset(spark, str(tmp_path)).stream("corpus_files")
+    query = FileTrainer(spark, folder, "train").start(stream, "100 milliseconds")
     try:
         query.processAllAvailable()
         assert_rows(load_model(spark, folder).validate(strict=True).counts, [("a", None, 1), ("a", "x", 1)])
@@ -100,7 +108,8 @@ def test_the_model_is_usable_while_its_stream_runs(spark, tmp_path):
 def test_invalid_prediction_lines_of_every_batch_are_kept(spark, tmp_path, configure):
     configure(FILES_PER_BATCH_SETTING, 1)
     for part in "01":
-        write_table(tmp_path / f"prediction_lines.parquet/{part}.parquet", "run_name file_name line", [("r", part, "cut")])
+        file = tmp_path / f"prediction_lines.parquet/{part}.parquet"
+        write_table(file, "run_name file_name line", [("r", part, "cut")])
     job = RunningMetrics(spark, str(tmp_path / "job"))
     assert_rows(job.catch_up(Dataset(spark, str(tmp_path)).stream("prediction_lines")), [])
     assert_rows(spark.read.parquet(f"{job.folder}/_rejected/*"), [("r", "0", "cut"), ("r", "1", "cut")])

@@ -21,12 +21,20 @@ def test_any_table_can_be_trained_on_and_classified(spark, tmp_path):
     assert_rows(spark.read.parquet(rejected_path(model, "unlabelled_rows")), [(9, None, "Osaka")])
 
     # The id column has a name that the library also uses internally.
-    test = table_of(spark, "term string, body string", [(path.split("/")[1], text) for path, text in example.TEST.items()])
+    rows = [(path.split("/")[1], text) for path, text in example.TEST.items()]
+    test = table_of(spark, "term string, body string", rows)
     for _ in range(2):
         classify_job(model, test, output, id_column="term", text_column="body")
     assert_rows(spark.read.parquet(output), [row[1:] for row in example.PREDICTIONS])
 
 
+def test_different_texts_under_one_id_are_classified_apart(spark, tmp_path):
+    train_job(texts_of(spark, [(1, "a", "x"), (2, "b", "y")]), str(tmp_path / "model"))
+    texts = texts_of(spark, [(1, None, "x"), (1, None, "x"), (1, None, "y")])
+    predictions = classify_job(str(tmp_path / "model"), texts, str(tmp_path / "predictions"))
+    assert_rows(predictions.select("doc_id", "predicted"), [(1, "a"), (1, "b")])
+
+
 @pytest.mark.parametrize(
     ("schema", "rows", "message"),
     [
@@ -56,7 +64,7 @@ def test_old_and_repeated_changes_have_no_effect(spark, tmp_path):
     training_set = maintenance.TrainingSet(spark, str(tmp_path))
     training_set.initialize(texts_of(spark, [(1, "a", "x"), (2, "a", "y"), (3, "b", "z")]))
     first = [change(1, 1, 5, deleted=True), change(2, 3, 5, "a", "z z"), change(3, 7, 5, deleted=True)]
-    late = [change(4, 1, 4, "a", "ghost"), change(0, 3, 5, "c", "w"), change(5, 7, 1, "c", "w"), change(6, 8, 1, None, "w")]
+    late = [change(4, 1, 4, "a", "w"), change(0, 3, 5, "c", "w"), change(5, 7, 1, "c", "w"), change(6, 8, 1, None, "w")]
     for batch, changes in [("first", first), ("first", first), ("again", first), ("late", late)]:
         training_set.apply(table_of(spark, schemas.CHANGES, changes), batch)
     assert_rows(training_set.documents(), [(2, "a", "y"), (3, "a", "z z"), (8, None, "w")])

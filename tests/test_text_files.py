@@ -49,11 +49,20 @@ def test_documents_may_lack_terms_or_trail_spaces(spark, tmp_path):
 
 
 def test_predictions_are_read_per_run(spark, tmp_path):
-    files = {"top": "a\t1\tb\n", "first/p": "a\t1\ta\t-1.5E1\tmore\na\t2\n", "run_name=a%2Fb/p": "a\t1\ta\tNaN\na\t2\ta\t?"}
+    files = {
+        "top": "a\t1\tb\n",
+        "first/p": "a\t1\ta\t-1.5E1\tmore\na\t2\n",
+        "run_name=a%2Fb/p": "a\t1\ta\tNaN\na\t2\ta\t?",
+    }
     predictions = read_predictions(spark, write_files(tmp_path / "runs", files))
     assert_rows(
         predictions.rows,
-        [("runs", "a", "1", "b", None), ("first", "a", "1", "a", -15.0), ("a/b", "a", "1", "a", math.nan), ("a/b", "a", "2", "a", None)],
+        [
+            ("runs", "a", "1", "b", None),
+            ("first", "a", "1", "a", -15.0),
+            ("a/b", "a", "1", "a", math.nan),
+            ("a/b", "a", "2", "a", None),
+        ],
     )
     assert_rows(predictions.rejected, [("first", "p", "a\t2")])
 
@@ -80,7 +89,8 @@ def test_sorted_lines_are_in_byte_order_across_files(spark, tmp_path, configure,
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     labels = ["a", "a\x01", "a b", "B", "\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"]
     rows = [(label, str(term), 1) for label in labels for term in random.Random(0).sample(range(9999), 200)]
-    write_lines(table_of(spark, TERM_COUNTS, rows), layouts.TERM_COUNTS, str(tmp_path), sort=True, single_file=single_file)
+    counts = table_of(spark, TERM_COUNTS, rows)
+    write_lines(counts, layouts.TERM_COUNTS, str(tmp_path), sort=True, single_file=single_file)
 
     expected = [f"{key}\t1" for key in sorted((f"{label}\t{term}" for label, term, _ in rows), key=str.encode)]
     assert written_lines(tmp_path) == expected
@@ -91,8 +101,8 @@ def test_sorted_lines_are_in_byte_order_across_files(spark, tmp_path, configure,
 
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     rows = table_of(spark, TERM_COUNTS, [])
-    write_files(tmp_path, {"thesis.txt": "precious"})
-    for path in (tmp_path, tmp_path / "thesis.txt"):
+    write_files(tmp_path, {"_thesis.txt": "precious"})
+    for path in (tmp_path, tmp_path / "_thesis.txt"):
         with pytest.raises(StorageError, match="thesis.txt"):
             write_lines(rows, layouts.TERM_COUNTS, str(path))
-    assert (tmp_path / "thesis.txt").read_text() == "precious"
+    assert (tmp_path / "_thesis.txt").read_text() == "precious"

@@ -1,5 +1,6 @@
 import pytest
 
+from termtally import joins
 from termtally.errors import StorageError
 from termtally.sources import versioned
 from termtally.sources.models import ModelStore
@@ -43,7 +44,7 @@ def test_a_half_written_commit_is_invisible_and_written_over(spark, tmp_path, ro
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_lookups_see_the_newest_row_of_a_key(spark, tmp_path, rows, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(versioned, "_MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit("first", rows(a=1, b=1, c=1))
     table.commit("second", rows(a=2))

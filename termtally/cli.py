@@ -24,6 +24,7 @@ _OPTIONS = {
     "quarantine": {"help": "the folder for invalid lines; by default a new one under spark.checkpoint.dir"},
     "single_file": {"help": "write one file per layout, through a single task"},
     "interval": {"help": "keep polling at this interval, such as '1 minute', instead of ending when caught up"},
+    "snapshot": {"help": "once caught up, also write the job's result to this folder as a plain table"},
 }
 
 
@@ -35,26 +36,35 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]
         action = "store_true" if parameter.default is False else "store"
         details = _OPTIONS.get(name, {"help": "default: %(default)s"})
         parser.add_argument(f"--{name.replace('_', '-')}", action=action, default=parameter.default, **details)
-    parser.set_defaults(command=command)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termtally", description="Naive Bayes text classification on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, command in vars(commands).items():
-        if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_"):
-            summary = command.__doc__
-            _add_arguments(subparsers.add_parser(name.replace("_", "-"), help=summary, description=summary), command)
+        if inspect.isfunction(command) and command.__module__ == commands.__name__:
+            subparser = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+            subparser.set_defaults(command=command)
+            _add_arguments(subparser, command)
+            if inspect.signature(command).return_annotation is commands.Following:
+                _add_arguments(subparser, commands.Following.run)
     return parser
 
 
+def _execute(command: Callable[..., commands.Following | None], **arguments: str | bool | None) -> None:
+    stream_options = {name: arguments.pop(name) for name in ("interval", "snapshot") if name in arguments}
+    following = command(SparkSession.getActiveSession() or session_builder().getOrCreate(), **arguments)
+    if following is not None:
+        following.run(**stream_options)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        arguments.pop("command")(SparkSession.getActiveSession() or session_builder().getOrCreate(), **arguments)
+        _execute(**arguments)
     except TermTallyError as error:
         log.error("%s", error)
         return 1

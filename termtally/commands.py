@@ -4,6 +4,7 @@ After ``spark``, a function's plain parameters are the command's arguments and i
 """
 
 import sys
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from termtally.queries.catalog import all_queries
 from termtally.sources import schemas
 from termtally.sources.corpus import Corpus
 from termtally.sources.tables import read_parquet, read_texts, stream_parquet, write_parquet
+from termtally.sources.text_files import stream_run_lines
 from termtally.streaming.base import StreamJob
 from termtally.streaming.feed import ClassVolume, DailyModelClassifier, FeedClassifier, ReviewAccuracy
 from termtally.streaming.lines import LineClassifier
@@ -23,6 +25,18 @@ from termtally.streaming.metrics import RunningMetrics
 from termtally.streaming.training import ChangeFollower, FileTrainer
 
 
+class Following(NamedTuple):
+    """What a streaming command returns. The options of :meth:`run` become options of that command."""
+
+    job: StreamJob
+    stream: DataFrame
+
+    def run(self, *, interval: str | None = None, snapshot: str | None = None) -> None:
+        self.job.start(self.stream, interval).awaitTermination()
+        if snapshot is not None:
+            write_parquet(self.job.result(), snapshot)
+
+
 def run(
     spark: SparkSession,
     train: str,
@@ -148,55 +162,47 @@ def refresh_history(spark: SparkSession, model: str, table: str, changes: str, h
     maintenance.refresh_history(counts, read_parquet(spark, table), read_parquet(spark, changes), history)
 
 
-def _follow(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
-    job.start(stream, interval).awaitTermination()
-
-
-def stream_classify(spark: SparkSession, model: str, feed: str, output: str, *, interval: str | None = None) -> None:
+def stream_classify(spark: SparkSession, model: str, feed: str, output: str) -> Following:
     """Classify the documents that arrive in a folder, each once."""
-    _follow(FeedClassifier(load_model(spark, model), output), stream_parquet(spark, feed, schemas.FEED), interval)
+    return Following(FeedClassifier(load_model(spark, model), output), stream_parquet(spark, feed, schemas.FEED))
 
 
-def stream_daily(spark: SparkSession, history: str, feed: str, output: str, *, interval: str | None = None) -> None:
+def stream_daily(spark: SparkSession, history: str, feed: str, output: str) -> Following:
     """Classify arriving documents with the model of their day of receipt."""
     job = DailyModelClassifier(maintenance.history_table(spark, history), output)
-    _follow(job, stream_parquet(spark, feed, schemas.FEED), interval)
+    return Following(job, stream_parquet(spark, feed, schemas.FEED))
 
 
-def stream_volume(spark: SparkSession, model: str, feed: str, output: str, *, interval: str | None = None) -> None:
+def stream_volume(spark: SparkSession, model: str, feed: str, output: str) -> Following:
     """Count arriving documents per predicted class and hour."""
-    _follow(ClassVolume(load_model(spark, model), output), stream_parquet(spark, feed, schemas.FEED), interval)
+    return Following(ClassVolume(load_model(spark, model), output), stream_parquet(spark, feed, schemas.FEED))
 
 
-def stream_accuracy(
-    spark: SparkSession, model: str, feed: str, reviews: str, output: str, *, interval: str | None = None
-) -> None:
+def stream_accuracy(spark: SparkSession, model: str, feed: str, reviews: str, output: str) -> Following:
     """Track daily accuracy from arriving documents and their reviews."""
     streams = stream_parquet(spark, feed, schemas.FEED), stream_parquet(spark, reviews, schemas.REVIEWS)
-    _follow(ReviewAccuracy(load_model(spark, model), output), ReviewAccuracy.events(*streams), interval)
+    return Following(ReviewAccuracy(load_model(spark, model), output), ReviewAccuracy.events(*streams))
 
 
-def stream_lines(spark: SparkSession, model: str, lines: str, output: str, *, interval: str | None = None) -> None:
+def stream_lines(spark: SparkSession, model: str, lines: str, output: str) -> Following:
     """Classify files that arrive line by line."""
     job = LineClassifier(load_model(spark, model), output)
-    _follow(job, stream_parquet(spark, lines, schemas.SHIPPED_LINES), interval)
+    return Following(job, stream_parquet(spark, lines, schemas.SHIPPED_LINES))
 
 
-def stream_train(
-    spark: SparkSession, files: str, model: str, *, root: str = "train", interval: str | None = None
-) -> None:
+def stream_train(spark: SparkSession, files: str, model: str, *, root: str = "train") -> Following:
     """Add arriving rows of training files to a saved model."""
-    _follow(FileTrainer(spark, model, root), stream_parquet(spark, files, schemas.FILES), interval)
+    return Following(FileTrainer(spark, model, root), stream_parquet(spark, files, schemas.FILES))
 
 
-def stream_changes(spark: SparkSession, changes: str, training_set: str, *, interval: str | None = None) -> None:
+def stream_changes(spark: SparkSession, changes: str, training_set: str) -> Following:
     """Apply arriving edits to a stored training set and its model."""
-    _follow(ChangeFollower(spark, training_set), stream_parquet(spark, changes, schemas.CHANGES), interval)
+    return Following(ChangeFollower(spark, training_set), stream_parquet(spark, changes, schemas.CHANGES))
 
 
-def stream_metrics(spark: SparkSession, lines: str, output: str, *, interval: str | None = None) -> None:
-    """Keep per-class metrics current from arriving prediction lines."""
-    _follow(RunningMetrics(spark, output), stream_parquet(spark, lines, schemas.RUN_LINES), interval)
+def stream_metrics(spark: SparkSession, predictions: str, output: str) -> Following:
+    """Keep per-class metrics current while runs add prediction files to a folder."""
+    return Following(RunningMetrics(spark, output), stream_run_lines(spark, predictions))
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:

@@ -17,12 +17,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _gaps(scores: Column | str) -> Column:
-    """How far each score lies below the best, in whole steps of noise."""
-    return _let(
-        F.array_max(scores),
-        lambda top: F.transform(scores, lambda score: F.rint((top - score) / ((F.abs(top) + 1) * _RELATIVE_NOISE))),
-    )
+def _noise(best: Column) -> Column:
+    return (F.abs(best) + 1) * _RELATIVE_NOISE
 
 
 def array_sum(values: Column | str) -> Column:
@@ -32,13 +28,20 @@ def array_sum(values: Column | str) -> Column:
 
 def best_slot(scores: Column | str) -> Column:
     """The slot of the winner, or -1 if there is no candidate."""
-    return (F.array_position(_gaps(scores), 0.0) - 1).cast("int")
+    best = F.array_max(scores)
+    is_tied = _let(best - _noise(best) / 2, lambda lowest: F.transform(scores, lambda score: score >= lowest))
+    return (F.array_position(is_tied, True) - 1).cast("int")
 
 
 def ranked_slots(scores: Column | str) -> Column:
     """The slots of all candidates, best first."""
-    entries = F.transform(_gaps(scores), lambda gap, slot: F.struct(gap.alias("gap"), slot.alias("slot")))
-    return F.sort_array(F.filter(entries, lambda entry: entry["gap"].isNotNull()))["slot"]
+
+    def steps_below(best: Column) -> Column:
+        return F.transform(scores, lambda score: F.rint((best - score) / _noise(best)))
+
+    steps = _let(F.array_max(scores), steps_below)
+    entries = F.transform(steps, lambda n, slot: F.struct(n.alias("steps"), slot.alias("slot")))
+    return F.sort_array(F.filter(entries, lambda entry: entry["steps"].isNotNull()))["slot"]
 
 
 def below_best(scores: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Broadcasting only what has been measured."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_BROADCAST_ROWS = 100_000
@@ -16,15 +16,23 @@ def small_side(rows: DataFrame, limit: int = _MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def key_bytes(*columns: str) -> Column:
+    """An aggregate: about how much memory the rows' values in these columns take as a hash table."""
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + _KEY_OVERHEAD_BYTES), F.lit(0))
+
+
+def broadcast_if_small(keys: DataFrame, n_bytes: int) -> DataFrame:
+    """Ready keys for a join, given that :func:`key_bytes` has measured at most ``n_bytes`` for them."""
+    return F.broadcast(keys) if n_bytes <= _MAX_BROADCAST_KEY_BYTES else keys
+
+
 class KeyMatcher:
     """Finds keys in a large table. If they are measured to be few, they are broadcast and the table is not shuffled."""
 
     def __init__(self, keys: DataFrame):
         leading = keys.columns[0]
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _KEY_OVERHEAD_BYTES)
-        low, high, n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes).first()
-        self.keys_are_few = (n_bytes or 0) <= _MAX_BROADCAST_KEY_BYTES
-        self._keys = F.broadcast(keys) if self.keys_are_few else keys.distinct()
+        low, high, self.n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes(*keys.columns)).first()
+        self._keys = F.broadcast(keys) if self.n_bytes <= _MAX_BROADCAST_KEY_BYTES else keys.distinct()
         self._in_range = F.col(leading).between(low, high)
 
     def matching(self, rows: DataFrame) -> DataFrame:

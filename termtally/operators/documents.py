@@ -16,6 +16,11 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isNotNull())
 
 
+def key_columns(docs: DataFrame) -> list[str]:
+    """The columns of a document table that identify a document."""
+    return [name for name in docs.columns if name != "tokens"]
+
+
 def tokenize(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """A document table of the columns in ``keep`` and the whitespace-separated terms of ``text``."""
     return rows.select(*keep, split_terms("text").alias("tokens"))

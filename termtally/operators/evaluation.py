@@ -19,20 +19,16 @@ def _judged() -> Column:
     return F.col("label").isNotNull() & F.col("predicted").isNotNull()
 
 
-def _outcome_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("tp", "fp", "fn")]
-
-
 def _tally(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Outcomes per class. Rows that count nowhere leave a null class, so that their group does not vanish."""
     sides = F.expr(
-        """inline_outer(array(
-            struct(label AS class, int(label = predicted) AS tp, 0 AS fp, int(label != predicted) AS fn),
-            struct(predicted AS class, 0 AS tp, int(label != predicted) AS fp, 0 AS fn)
+        """inline(array(
+            struct(label, int(label = predicted) AS tp, 0 AS fp, int(label != predicted) AS fn),
+            struct(predicted AS label, 0 AS tp, int(label != predicted) AS fp, 0 AS fn)
         ))"""
     )
     judged = predictions.select(*by, *(F.when(_judged(), F.col(name)).alias(name) for name in ("label", "predicted")))
-    return judged.select(*by, sides).groupBy(*by, F.col("class").alias("label")).agg(*_outcome_sums())
+    return sum_outcomes(judged.select(*by, sides), by)
 
 
 def _metrics(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
@@ -62,6 +58,11 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
     return _tally(predictions.where(_judged()), by)
 
 
+def sum_outcomes(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the confusion counts of each class."""
+    return confusion.groupBy(*by, "label").agg(*(F.sum(name).alias(name) for name in ("tp", "fp", "fn")))
+
+
 def class_metrics(confusion: DataFrame) -> DataFrame:
     """Add ``precision, recall, f1`` to confusion counts."""
     return confusion.withColumns(_metrics(F.col("tp"), F.col("fp"), F.col("fn")))

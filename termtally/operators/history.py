@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.numeric import constant
+from termtally.joins import broadcast_if_small, key_bytes
 from termtally.operators.classes import CLASS_FIGURES, Classes, collect_per_class, summarize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import Scorer, add_one_scorer
@@ -46,11 +47,13 @@ def dated_scorer(history: DataFrame, wanted: DataFrame) -> Scorer:
     ``wanted`` lists the distinct ``(version, term)`` pairs that will be asked for, with a null term for each date.
     Only those get weights, so their number follows the documents and not dates times vocabulary.
     """
-    days = [day for (day,) in collect_per_class(wanted.where(F.col("term").isNull()).select(F.unix_date("version")))]
+    bytes_by_day = dict(collect_per_class(wanted.groupBy(F.unix_date("version")).agg(key_bytes("term"))))
+    days = list(bytes_by_day)
     first, last = (F.date_from_unix_date(F.lit(pick(days, default=0))) for pick in (min, max))
     history = history.where(_holds_between(first, last))
     in_force = _holds_between(F.col("version"), F.col("version"))
     each_date = F.explode(F.transform(constant(days, "array<int>"), F.date_from_unix_date))
     periods = summarize(history, ["valid_from", "valid_to"]).withColumn("version", each_date).where(in_force)
     summary = periods.groupBy("version", "label").agg(*(F.sum(name).alias(name) for name in CLASS_FIGURES))
-    return add_one_scorer(history.join(wanted, "term").where(in_force), Classes.collect(summary))
+    cells = history.join(broadcast_if_small(wanted, sum(bytes_by_day.values())), "term").where(in_force)
+    return add_one_scorer(cells, Classes.collect(summary))

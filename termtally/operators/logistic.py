@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from termtally.errors import InvalidInputError
 from termtally.operators.classes import collect_per_class
 from termtally.operators.counting import class_doc_counts
+from termtally.operators.documents import key_columns
 from termtally.sources.scratch import materialize
 
 # Every document gets this feature, which no term can equal. It is an intercept that is regularized like the rest.
@@ -64,6 +65,5 @@ def fit_logistic(docs: DataFrame, n_features: int = 1 << 14, n_iterations: int =
 
 def predict_logistic(model: PipelineModel, docs: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``predicted`` and its ``probability``."""
-    keys = [name for name in docs.columns if name != "tokens"]
     probability = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(_with_bias(docs)).select(*keys, "predicted", probability.alias("probability"))
+    return model.transform(_with_bias(docs)).select(*key_columns(docs), "predicted", probability.alias("probability"))

@@ -9,24 +9,29 @@ the rest is a constant per class. Every classifier in the library has this shape
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import attrgetter
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.errors import InvalidInputError
 from termtally.functions.numeric import evaluated_once
 from termtally.functions.scores import best_slot, posteriors, ranked_slots
+from termtally.joins import KeyMatcher
 from termtally.operators.classes import Classes, ClassStats
-from termtally.operators.documents import first_of_row, occurrences, term_frequencies
+from termtally.operators.documents import first_of_row, key_columns, occurrences, term_frequencies
 from termtally.operators.model import CountModel
 from termtally.operators.weights import WeightTable, class_sums, label_array, slot_of, weight_at
 
+# Choices for Scorer.amount.
 EVERY_TERM = "if(term IS NULL, 0d, 1d)"
 KNOWN_TERMS = "if(weights IS NULL, 0d, 1d)"
 TERM_FREQUENCY = "coalesce(double(tf), 0d)"
 
 _SMALLEST_POSTERIOR = 1e-300
+_WORKING_COLUMNS = {"position", "term", "tf", "weights", "amount", "evidence", "scores", "best", "ranking"}
 
 
 @dataclass(frozen=True)
@@ -65,12 +70,21 @@ class Scorer:
     def slot_of(self, label: str) -> Column:
         return slot_of(self.labels, F.col(label))
 
+    def narrowed_to(self, docs: DataFrame) -> Self:
+        """The classifier for a small batch alone. A vocabulary too large to broadcast is then scanned, not shuffled."""
+        if self.table.tail is None:
+            return self
+        terms = KeyMatcher(self.features(docs).select("term").distinct())
+        return replace(self, table=replace(self.table, tail=terms.matching(self.table.tail)))
+
     def evidence(self, docs: DataFrame, totals: Mapping[str, Column] | None = None) -> DataFrame:
         """Replace ``tokens`` by ``evidence``: the scores without the intercepts.
 
         Rows that agree in all other columns are parts of one document. ``totals`` are summed over its term rows.
         """
-        keys = [name for name in docs.columns if name != "tokens"]
+        keys = key_columns(docs)
+        if clashes := sorted(_WORKING_COLUMNS.intersection(map(str.lower, keys))):
+            raise InvalidInputError(f"scoring needs these column names for itself: {', '.join(clashes)}")
         terms = self.table.attach(self.features(docs)).withColumn("amount", F.expr(self.amount))
         own_totals = {"total_amount": F.col("amount"), "total_shared": F.expr(f"amount * ({self.shared})")}
         per_class = {"evidence": f"amount * ({self.weight})"}
@@ -128,19 +142,17 @@ def score_documents(docs: DataFrame, model: CountModel) -> DataFrame:
 
 def lookup_likelihoods(docs: DataFrame, model: CountModel) -> DataFrame:
     """Replace ``tokens`` by one row of ``candidate, term, tf, seen, p`` per class and distinct term."""
-    keys = [name for name in docs.columns if name != "tokens"]
     counts = WeightTable.from_cells(model.term_counts, model.classes, F.col("n"))
     terms = counts.attach(term_frequencies(docs).where(F.col("position").isNotNull()))
     n = weight_at(F.col("slot"))
     p = (n + 1) / F.get(model.classes.vector(lambda c: c.denominator), "slot")
     return terms.select("*", _each_candidate(model.classes)).select(
-        *keys, "candidate", "term", "tf", (n > 0).alias("seen"), p.alias("p")
+        *key_columns(docs), "candidate", "term", "tf", (n > 0).alias("seen"), p.alias("p")
     )
 
 
 def top_classes(docs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
     """Replace ``tokens`` by one row of ``rank, candidate, log_score, posterior`` for each of the ``k`` best classes."""
-    keys = [name for name in docs.columns if name != "tokens"]
     ranked = (
         scorer.score(docs)
         .withColumn("posteriors", posteriors("scores"))
@@ -148,7 +160,7 @@ def top_classes(docs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
     )
     posterior = F.get("posteriors", "slot")
     return ranked.select(
-        *keys,
+        *key_columns(docs),
         (F.col("place") + 1).alias("rank"),
         scorer.label_at("slot").alias("candidate"),
         F.get("scores", "slot").alias("log_score"),

@@ -22,6 +22,8 @@ from termtally.operators.scoring import Scorer, leading_pair, scorer_for
 from termtally.operators.weights import ROW_OVERHEAD_BYTES, WeightTable, class_sums, label_array, slot_of
 from termtally.sources.scratch import materialize
 
+_SPARE_PARTITIONS_FACTOR = 3
+
 
 @contextmanager
 def cached_documents(texts: DataFrame) -> Iterator[DataFrame]:
@@ -29,7 +31,13 @@ def cached_documents(texts: DataFrame) -> Iterator[DataFrame]:
 
     The texts are shuffled this once. After that, scoring them and joining the scores back need no shuffle.
     """
-    distinct = texts.select("doc_id", "text").dropDuplicates(["doc_id"]).persist()
+    distinct = texts.select("doc_id", "text").dropDuplicates(["doc_id"])
+    spark = texts.sparkSession
+    n_partitions = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    # Adaptive execution does not merge cached partitions, so tiny ones would cost every iteration their tasks.
+    if _SPARE_PARTITIONS_FACTOR * n_partitions < int(spark.conf.get("spark.sql.shuffle.partitions")):
+        distinct = distinct.repartition(n_partitions, "doc_id")
+    distinct.persist()
     try:
         yield tokenize(distinct, "doc_id")
     finally:

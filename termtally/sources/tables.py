@@ -1,6 +1,7 @@
 """Parquet tables: reading, checking and replacing them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from termtally.errors import InvalidInputError
@@ -41,16 +42,20 @@ def read_texts(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return spread_if_small(rows, path, *(["doc_id"] if "doc_id" in rows.columns else []))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream. A backlog is taken in bounded batches."""
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that takes a backlog in bounded batches."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Follow a folder of Parquet files, or read a single file, as a stream."""
     location = Location(spark, path)
     if location.is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern with one choice.
         folder, _, name = location.absolute().rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    return stream_reader(spark).schema(schema).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -3,8 +3,11 @@
 Wherever a folder is read, a Parquet table of its lines will do as well, if its path ends in ``.parquet``.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from termtally.functions.paths import percent_decode
 from termtally.joins import small_side
@@ -13,26 +16,44 @@ from termtally.sources.filesystem import Location, check_replaceable
 from termtally.sources.layouts import Layout
 from termtally.sources.quarantine import Screened
 from termtally.sources.scratch import materialize
-from termtally.sources.tables import read_parquet
+from termtally.sources.tables import read_parquet, stream_parquet, stream_reader
+
+_SCHEME_AND_HOST = r"^[^:]*:(//[^/]*)?"
 
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    return reader.text(folder)
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False).text(folder)
+
+
+def _with_file_names(scan: DataFrame, folder: str) -> DataFrame:
+    location = Location(scan.sparkSession, folder)
+    root = location.absolute().rpartition("/")[0] if location.is_file() else location.absolute()
+    # The scheme is cut off first, because it has several spellings, such as file:/ and file:///.
+    path = F.regexp_replace(percent_decode("_metadata.file_path"), _SCHEME_AND_HOST, "")
+    relative = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
+    return scan.select(relative.alias("file_name"), F.make_valid_utf8("value").alias("line"))
+
+
+def _with_run_names(lines: DataFrame, folder: str) -> DataFrame:
+    segments = F.split("file_name", "/", 2)
+    subfolder = F.get(segments, 0)
+    run_name = (
+        F.when(F.size(segments) == 1, Location(lines.sparkSession, folder).absolute().rpartition("/")[2])
+        .when(subfolder.startswith("run_name="), percent_decode(F.get(F.split(subfolder, "=", 2), 1)))
+        .otherwise(subfolder)
+    )
+    return lines.select(run_name.alias("run_name"), F.element_at(segments, -1).alias("file_name"), "line")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, line`` for every line of every file that is not hidden. Names are relative to the folder."""
     if _is_table(folder):
         return read_parquet(spark, folder, schemas.TEXT_LINES)
-    location = Location(spark, folder)
-    root = location.absolute().rpartition("/")[0] if location.is_file() else location.absolute()
-    relative = F.substr(percent_decode("_metadata.file_path"), F.lit(len(root) + 2))
-    return _scan(spark, folder).select(relative.alias("file_name"), F.make_valid_utf8("value").alias("line"))
+    return _with_file_names(_scan(spark.read, folder), folder)
 
 
 def read_run_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +63,14 @@ def read_run_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     if _is_table(folder):
         return read_parquet(spark, folder, schemas.RUN_LINES)
-    segments = F.split("file_name", "/", 2)
-    subfolder = F.get(segments, 0)
-    run_name = (
-        F.when(F.size(segments) == 1, Location(spark, folder).absolute().rpartition("/")[2])
-        .when(subfolder.startswith("run_name="), percent_decode(F.get(F.split(subfolder, "=", 2), 1)))
-        .otherwise(subfolder)
-    )
-    lines = read_lines(spark, folder)
-    return lines.select(run_name.alias("run_name"), F.element_at(segments, -1).alias("file_name"), "line")
+    return _with_run_names(read_lines(spark, folder), folder)
+
+
+def stream_run_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`read_run_lines` as a stream, which takes up each file as it appears."""
+    if _is_table(folder):
+        return stream_parquet(spark, folder, schemas.RUN_LINES)
+    return _with_run_names(_with_file_names(_scan(stream_reader(spark), folder), folder), folder)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +80,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
-        _scan(spark, folder).select(
+        _scan(spark.read, folder).select(
             *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("serial"), "value"
         )
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from termtally.errors import StorageError
 from termtally.sources.filesystem import Location
 from termtally.sources.scratch import materialize
+from termtally.sources.tables import literal_rows
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -41,17 +42,17 @@ class TreeListing:
         if self._fs.get_file_info(self._root).type != arrow_fs.FileType.Directory:
             raise StorageError(f"{folder} is not a folder")
         cores = spark.sparkContext.defaultParallelism
-        pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-        passes, n_pending, n_tasks = [], 1, 0.0
+        pending, n_pending = literal_rows(spark, F.lit("").alias("path")), 1
+        found, n_files, n_bytes = [], 0, 0
         while n_pending:
             entries = materialize(self._walk(pending, entries_per_walk))
-            load = F.sum(1 / _FILES_PER_TASK + F.col("size") / _BYTES_PER_TASK)
-            n_pending, more_tasks = entries.agg(F.count_if("is_folder"), load).first()
-            n_tasks += more_tasks or 0
-            passes.append(entries.where(~F.col("is_folder")).select("path"))
-            pending = entries.where("is_folder").select("path").repartition(cores, "path")
-        self.paths = reduce(DataFrame.union, passes)
-        self._n_tasks = max(cores, int(n_tasks))
+            totals = entries.agg(F.count_if("is_folder"), F.count("size"), F.sum("size"))
+            n_pending, new_files, new_bytes = totals.first()
+            n_files, n_bytes = n_files + new_files, n_bytes + (new_bytes or 0)
+            found.append(entries.where(~F.col("is_folder")).select("path"))
+            pending = entries.where("is_folder").select("path").repartition(min(cores, n_pending + 1), "path")
+        self.paths = reduce(DataFrame.union, found)
+        self._n_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
 
     def read(self, paths: DataFrame) -> DataFrame:
         """``path`` and ``content`` for some of the listed paths. A file that cannot be read fails the job."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtally.joins import KeyMatcher
+from termtally.joins import KeyMatcher, broadcast_if_small
 from termtally.sources.filesystem import Location
 from termtally.sources.tables import literal_rows, read_parquet
 
@@ -97,7 +97,7 @@ class VersionedTable:
             return rows
         matcher = KeyMatcher(rows.select(keys))
         seen = matcher.matching(self._unmerged(commits)).select(keys).distinct()
-        return rows.join(F.broadcast(seen) if matcher.keys_are_few else seen, keys, "left_anti")
+        return rows.join(broadcast_if_small(seen, matcher.n_bytes), keys, "left_anti")
 
     def commit(self, name: str, rows: DataFrame) -> DataFrame:
         """Apply ``rows`` unless a commit of that name is in effect; either way, return its rows as stored.

@@ -10,6 +10,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# A batch of few files would leave most cores idle, so it is dealt out over more tasks.
+_MAX_TASKS_PER_SPLIT = 16
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint share one folder, so that they are kept or given up together."""
@@ -37,5 +40,6 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.process(rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows, f"stream-{batch_id}")
+        n_splits = rows.rdd.getNumPartitions()
+        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS_PER_SPLIT * n_splits)
+        self.process(rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows, f"stream-{batch_id}")

@@ -35,7 +35,8 @@ class FeedClassifier(StreamJob):
         self.predictions = VersionedTable(model.counts.sparkSession, f"{folder}/predictions", _PREDICTIONS_SCHEMA)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.predictions.commit(batch, self._scorer.predict(_new_documents(rows, self.predictions, batch)))
+        docs = _new_documents(rows, self.predictions, batch)
+        self.predictions.commit(batch, self._scorer.narrowed_to(docs).predict(docs))
 
     def result(self) -> DataFrame:
         return self.predictions.read().select("doc_id", "predicted", "log_score")
@@ -131,7 +132,7 @@ class ReviewAccuracy(StreamJob):
         verdicts = rows.where(is_review).select("doc_id", verdict.alias("verdict"))
         before = self.cases.lookup(rows.select("doc_id"), before=batch)
         known = before.unionByName(verdicts, allowMissingColumns=True).unionByName(
-            self._scorer.predict(docs), allowMissingColumns=True
+            self._scorer.narrowed_to(docs).predict(docs), allowMissingColumns=True
         )
         # Copies of a document agree, and the greatest verdict is the newest.
         newest = (F.max(name).alias(name) for name in ("received_on", "predicted", "verdict"))

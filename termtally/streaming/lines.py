@@ -29,10 +29,9 @@ class LineClassifier(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         unseen = self.lines.unseen(distinct_lines(rows), ["path", "byte_offset"], before=batch)
         new_lines = self.lines.commit(batch, unseen)
-        added = self._scorer.evidence(
-            tokenize(new_lines.withColumnRenamed("line", "text"), "path"),
-            {"new_lines": first_of_row().cast("int"), "new_terms": F.col("term").isNotNull().cast("int")},
-        )
+        parts = tokenize(new_lines.withColumnRenamed("line", "text"), "path")
+        sizes = {"new_lines": first_of_row().cast("int"), "new_terms": F.col("term").isNotNull().cast("int")}
+        added = self._scorer.narrowed_to(parts).evidence(parts, sizes)
         so_far = self.files.lookup(new_lines.select("path").distinct(), before=batch)
         scores = F.zip_with(F.coalesce("scores", self._scorer.intercepts), "evidence", lambda old, new: old + new)
         revised = added.join(so_far, "path", "left").select(

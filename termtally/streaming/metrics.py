@@ -1,14 +1,12 @@
 """Per-class metrics of runs whose predictions are still being written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termtally.operators.evaluation import class_metrics, confusion_counts
+from termtally.operators.evaluation import class_metrics, confusion_counts, sum_outcomes
 from termtally.sources.stored_outputs import screen_predictions
 from termtally.sources.versioned import KeyedTable
 from termtally.streaming.base import StreamJob
 
-_KEYS = ["run_name", "label"]
 _SCHEMA = "run_name string, label string, tp bigint, fp bigint, fn bigint, precision double, recall double, f1 double"
 
 
@@ -17,13 +15,12 @@ class RunningMetrics(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.metrics = KeyedTable(spark, f"{folder}/metrics", _SCHEMA, _KEYS)
+        self.metrics = KeyedTable(spark, f"{folder}/metrics", _SCHEMA, ["run_name", "label"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
         added = confusion_counts(screen_predictions(rows).quarantine(self.folder, batch).rows, ["run_name"])
         so_far = self.metrics.lookup(rows.select("run_name").distinct(), before=batch).select(added.columns)
-        totals = added.union(so_far).groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in ("tp", "fp", "fn")))
-        self.metrics.commit(batch, class_metrics(totals))
+        self.metrics.commit(batch, class_metrics(sum_outcomes(added.union(so_far), ["run_name"])))
 
     def result(self) -> DataFrame:
         return self.metrics.read()

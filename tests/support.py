@@ -6,16 +6,20 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_RELATIVE_ERROR = 1e-9
+_ABSOLUTE_ERROR = 1e-11
+
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
+        return both_nan or math.isclose(actual, expected, rel_tol=_RELATIVE_ERROR, abs_tol=_ABSOLUTE_ERROR)
     return actual == expected
 
 
@@ -57,7 +61,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
-    assert_rows(rows_of(actual), rows_of(expected))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.column_names if name not in doubles]
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in exact:
+        if not actual[name].equals(expected[name].cast(actual[name].type)):
+            assert_rows(rows_of(actual), rows_of(expected))
+    for name in doubles:
+        assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in other rows"
+        np.testing.assert_allclose(actual[name], expected[name], _RELATIVE_ERROR, _ABSOLUTE_ERROR, err_msg=name)
 
 
 def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

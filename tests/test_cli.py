@@ -2,7 +2,7 @@ import pytest
 
 from termtally.cli import main
 from termtally.plans.table_jobs import load_model
-from termtally.queries import models_sql, updates_sql
+from termtally.queries import models_sql, streams_sql, updates_sql
 from termtally.sources.models import ModelStore
 from tests import worked_example as example
 from tests.support import assert_matches_sql, assert_rows, write_files, written_lines
@@ -71,6 +71,35 @@ def test_edits_by_batch_and_again_by_stream(spark, tmp_path, cli, awkward_dir):
     assert_matches_sql(model.read(), updates_sql.APPLY_TRAINING_CHANGES, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def trained(spark, tmp_path_factory, awkward_dir):
+    """A folder with the saved ``model`` of the training table and its daily ``history``."""
+    folder, table = tmp_path_factory.mktemp("trained"), f"{awkward_dir}/train_docs.parquet"
+    assert main(["train", table, f"{folder}/model"]) == 0
+    changes = f"{awkward_dir}/train_changes.parquet"
+    assert main(["refresh-history", f"{folder}/model", table, changes, f"{folder}/history"]) == 0
+    return folder
+
+
+STREAM_COMMANDS = {
+    "stream-classify model incoming_docs": streams_sql.STREAM_CLASSIFY,
+    "stream-daily history incoming_docs": streams_sql.STREAM_CLASSIFY_DAILY_MODEL,
+    "stream-volume model incoming_docs": streams_sql.STREAM_CLASS_VOLUME,
+    "stream-accuracy model incoming_docs label_reviews": streams_sql.STREAM_REVIEW_ACCURACY,
+    "stream-lines model shipped_lines": streams_sql.STREAM_ASSEMBLE_AND_CLASSIFY,
+    "stream-train corpus_files": streams_sql.STREAM_TRAIN_COUNTS,
+    "stream-metrics prediction_lines": streams_sql.STREAM_CLASS_METRICS,
+}
+
+
+@pytest.mark.parametrize("command", STREAM_COMMANDS)
+def test_a_streaming_command_leaves_a_snapshot(spark, tmp_path, cli, awkward_dir, trained, command):
+    name, *inputs = command.split()
+    paths = [str(trained / word) if (trained / word).exists() else f"{awkward_dir}/{word}.parquet" for word in inputs]
+    cli(f"{name} {' '.join(paths)} @job --snapshot @snapshot")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "snapshot")), STREAM_COMMANDS[command], awkward_dir)
+
+
 def test_a_ready_made_query(spark, tmp_path, cli, awkward_dir):
     cli(f"query class_priors {awkward_dir} @priors")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "priors")), models_sql.CLASS_PRIORS, awkward_dir)

@@ -26,6 +26,7 @@ WEIGHT_USERS = [
     "prune_model",
     "class_similarity",
     "semi_supervised_em",
+    "stream_classify",
 ]
 
 

@@ -87,6 +87,11 @@ def test_a_model_without_terms_predicts_nothing(spark):
     assert_rows(predict(spark, [("mute", "")], "x"), [(0, None, None)])
 
 
+def test_a_carried_column_is_never_overwritten(model, held_out):
+    with pytest.raises(InvalidInputError, match="amount"):
+        scorer_for(model).predict(held_out.withColumn("Amount", F.lit(9.99)))
+
+
 def test_validation_names_classes_without_terms(spark, caplog):
     model = CountModel.fit(texts_of(spark, [(1, "a", "x"), (2, "mute", " ")]))
     with caplog.at_level(logging.WARNING):

@@ -12,13 +12,14 @@ from termtally.queries import streams_sql, updates_sql
 from termtally.queries.dataset import Dataset
 from termtally.sources.models import with_kind
 from termtally.sources.tables import FILES_PER_BATCH_SETTING
+from termtally.sources.text_files import stream_run_lines
 from termtally.sources.versioned import VersionedTable
 from termtally.streaming.feed import ClassVolume, DailyModelClassifier, FeedClassifier, ReviewAccuracy
 from termtally.streaming.lines import LineClassifier
 from termtally.streaming.metrics import RunningMetrics
 from termtally.streaming.training import ChangeFollower, FileTrainer
 from tests.awkward_tables import awkward_tables, write_table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, write_files
 
 N_DELIVERIES = 3
 
@@ -105,14 +106,13 @@ def test_the_model_is_usable_while_its_stream_runs(spark, tmp_path):
         query.stop()
 
 
-def test_invalid_prediction_lines_of_every_batch_are_kept(spark, tmp_path, configure):
-    configure(FILES_PER_BATCH_SETTING, 1)
-    for part in "01":
-        file = tmp_path / f"prediction_lines.parquet/{part}.parquet"
-        write_table(file, "run_name file_name line", [("r", part, "cut")])
+def test_text_files_are_followed_and_the_invalid_lines_of_every_batch_kept(spark, tmp_path):
     job = RunningMetrics(spark, str(tmp_path / "job"))
-    assert_rows(job.catch_up(Dataset(spark, str(tmp_path)).stream("prediction_lines")), [])
-    assert_rows(spark.read.parquet(f"{job.folder}/_rejected/*"), [("r", "0", "cut"), ("r", "1", "cut")])
+    for part in "01":
+        folder = write_files(tmp_path / "my runs", {f"first run/{part}": "a\td\ta\ncut\n"})
+        metrics = job.catch_up(stream_run_lines(spark, folder))
+    assert_rows(metrics, [("first run", "a", 2, 0, 0, 1.0, 1.0, 1.0)])
+    assert_rows(spark.read.parquet(f"{job.folder}/_rejected/*"), [("first run", "0", "cut"), ("first run", "1", "cut")])
 
 
 def test_a_history_holds_the_first_and_the_last_model(spark, tmp_path, awkward_dir):

@@ -40,9 +40,16 @@ def count_terms_job(train: Corpus, output: str) -> DataFrame:
     return _store(class_term_counts(line_terms(train.texts())), layouts.TERM_COUNTS, output)
 
 
-def prepare_job(test: Corpus, output: str) -> DataFrame:
-    """Turn each file that has a line into one row: ``path, label, doc_name, n_terms, terms``."""
-    return _store(prepare_documents(test.texts()), layouts.DOCUMENTS, output)
+def prepare_job(test: Corpus, output: str, keep_rows: bool = False) -> DataFrame:
+    """Turn each file that has a line into one row: ``path, label, doc_name, n_terms, terms``.
+
+    These rows are as large as the corpus, so they are materialized only with ``keep_rows``, for callers that read them.
+    """
+    documents = prepare_documents(test.texts())
+    if keep_rows:
+        documents = materialize(documents)
+    write_lines(documents, layouts.DOCUMENTS, output)
+    return documents
 
 
 def predict_job(

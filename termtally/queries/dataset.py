@@ -24,6 +24,8 @@ SCHEMAS = {
     "documents": schemas.PROSE,
 }
 
+UNIQUE_KEYS = {"corpus_files": ["path"], "train_docs": ["doc_id"], "test_docs": ["doc_id"], "documents": ["doc_id"]}
+
 
 class Dataset:
     """Access to the tables of one folder."""
@@ -40,7 +42,7 @@ class Dataset:
 
     def texts(self, name: str) -> DataFrame:
         """A table that is about to be tokenized."""
-        return read_texts(self._spark, self.path(name), SCHEMAS[name])
+        return read_texts(self._spark, self.path(name), SCHEMAS[name], UNIQUE_KEYS.get(name, ()))
 
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self._spark, self.path(name), SCHEMAS[name])

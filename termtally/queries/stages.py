@@ -40,7 +40,8 @@ def count_class_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_test_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each test file as one row of class, name and sorted terms, ready to be classified."""
-    return text_jobs.prepare_job(Dataset(spark, data_dir).corpus("test"), scratch_folder(spark, "documents"))
+    test = Dataset(spark, data_dir).corpus("test")
+    return text_jobs.prepare_job(test, scratch_folder(spark, "documents"), keep_rows=True)
 
 
 def predict_from_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ class Corpus:
         if files_table is None:
             return cls.from_tree(spark, folder)
         corpus = cls.from_table(read_parquet(spark, files_table, schemas.FILES), folder)
-        return replace(corpus, contents=spread_if_small(corpus.contents, files_table, "path"))
+        return replace(corpus, contents=spread_if_small(corpus.contents, files_table, ["path"]))
 
     def files(self) -> DataFrame:
         """``path, label, doc_name, content``: one row per file, empty ones included, the bytes as stored."""

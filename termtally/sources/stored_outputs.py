@@ -27,7 +27,7 @@ def read_text_model(spark: SparkSession, doc_counts_folder: str, term_counts_fol
 
 def read_documents(spark: SparkSession, folder: str) -> Screened:
     """``label, doc_name, text`` for each line of prepared documents, repeats included."""
-    parsed = parse_documents(spread_if_small(read_lines(spark, folder), folder, "line"))
+    parsed = parse_documents(spread_if_small(read_lines(spark, folder), folder))
     return _screen(parsed, ["file_name"], ["label", "doc_name", "text"], "invalid_document_lines")
 
 

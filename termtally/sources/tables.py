@@ -1,5 +1,7 @@
 """Parquet tables: reading, checking and replacing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -26,20 +28,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def spread_if_small(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Deal the rows of a single small file out over the cores, by ``keys`` if given. Anything else stays as it lies."""
+def spread_if_small(rows: DataFrame, path: str, key: Sequence[str] = ()) -> DataFrame:
+    """Deal the rows of a single small file out over the cores. Anything else stays as it lies, without a shuffle.
+
+    Dealing them by a unique ``key`` spares a later grouping by that key its own shuffle.
+    """
     location = Location(rows.sparkSession, path)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_bytes = location.size() if location.is_file() else 0
     if 2 * _SMALLEST_SHARE_BYTES <= n_bytes < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(min(cores, n_bytes // _SMALLEST_SHARE_BYTES), *keys)
+        return rows.repartition(min(cores, n_bytes // _SMALLEST_SHARE_BYTES), *key)
     return rows
 
 
-def read_texts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_texts(spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()) -> DataFrame:
     """Read a table whose rows cost far more to tokenize than to read, so that even a small one should use all cores."""
-    rows = read_parquet(spark, path, schema)
-    return spread_if_small(rows, path, *(["doc_id"] if "doc_id" in rows.columns else []))
+    return spread_if_small(read_parquet(spark, path, schema), path, key)
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:

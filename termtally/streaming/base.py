@@ -10,10 +10,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# A batch of few files would leave most cores idle, so it is dealt out over more tasks.
 _MAX_TASKS_PER_SPLIT = 16
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a batch of few files out over more tasks, where tokenizing it would leave most cores idle."""
+    n_splits = rows.rdd.getNumPartitions()
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS_PER_SPLIT * n_splits)
+    return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint share one folder, so that they are kept or given up together."""
 
@@ -40,6 +46,4 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        n_splits = rows.rdd.getNumPartitions()
-        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS_PER_SPLIT * n_splits)
-        self.process(rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows, f"stream-{batch_id}")
+        self.process(rows, f"stream-{batch_id}")

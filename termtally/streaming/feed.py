@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtally.errors import StorageError
 from termtally.functions.numeric import ratio
 from termtally.functions.times import utc_date, utc_hour
 from termtally.operators.counting import terms_and_document
@@ -12,7 +13,7 @@ from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.sources.scratch import materialize
 from termtally.sources.versioned import CounterTable, KeyedTable, VersionedTable
-from termtally.streaming.base import StreamJob
+from termtally.streaming.base import StreamJob, spread
 
 _PREDICTIONS_SCHEMA = """
     received_on date, doc_id bigint, written_at timestamp, received_at timestamp, predicted string, log_score double
@@ -21,7 +22,7 @@ _PREDICTIONS_SCHEMA = """
 
 def _new_documents(rows: DataFrame, predictions: VersionedTable, batch: str) -> DataFrame:
     """The documents that no earlier batch has classified. Copies share their date, so only those days are searched."""
-    dated = rows.withColumn("received_on", utc_date("received_at"))
+    dated = spread(rows).withColumn("received_on", utc_date("received_at"))
     unseen = predictions.unseen(dated, ["received_on", "doc_id"], before=batch)
     return tokenize(unseen, "received_on", "doc_id", "written_at", "received_at")
 
@@ -50,6 +51,8 @@ class DailyModelClassifier(StreamJob):
 
     def __init__(self, history: VersionedTable, folder: str):
         super().__init__(folder)
+        if not history.commit_names():
+            raise StorageError(f"no model history is saved in {history.path}")
         self._history = history
         self.predictions = VersionedTable(history.spark, f"{folder}/predictions", _PREDICTIONS_SCHEMA)
 
@@ -127,7 +130,7 @@ class ReviewAccuracy(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         is_review = F.col("review_id").isNotNull()
-        docs = tokenize(rows.where(~is_review), "doc_id", utc_date("received_at").alias("received_on"))
+        docs = tokenize(spread(rows.where(~is_review)), "doc_id", utc_date("received_at").alias("received_on"))
         verdict = F.struct("reviewed_at", "review_id", "label")
         verdicts = rows.where(is_review).select("doc_id", verdict.alias("verdict"))
         before = self.cases.lookup(rows.select("doc_id"), before=batch)

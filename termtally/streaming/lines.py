@@ -1,17 +1,31 @@
 """Classifying files that arrive line by line."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termtally.errors import StorageError
 from termtally.operators.documents import distinct_lines, first_of_row, tokenize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
+from termtally.sources.filesystem import Location
 from termtally.sources.versioned import KeyedTable, VersionedTable
 from termtally.streaming.base import StreamJob
 
 _FILES_SCHEMA = "path string, n_lines bigint, n_terms bigint, predicted string, log_score double, scores array<double>"
 
 
+def _require_same_model(model: CountModel, folder: str) -> None:
+    """Note the model's totals per class at the first start, and refuse other ones at a restart."""
+    totals = json.dumps(sorted((c.label, c.n_docs, c.n_tokens, c.vocab_size) for c in model.classes.stats))
+    record = Location(model.counts.sparkSession, f"{folder}/_model.json")
+    if not record.exists() or not record.size():
+        record.write_text(totals)
+    elif record.read_text() != totals:
+        raise StorageError(f"the running scores in {folder} come from another model")
+
+
 class LineClassifier(StreamJob):
     """Revises each file's prediction as its ``(path, byte_offset, line)`` rows come in, late or repeated.
 
@@ -22,6 +36,7 @@ class LineClassifier(StreamJob):
 
     def __init__(self, model: CountModel, folder: str):
         super().__init__(folder)
+        _require_same_model(model, folder)
         spark, self._scorer = model.counts.sparkSession, scorer_for(model)
         self.lines = VersionedTable(spark, f"{folder}/lines", "path string, byte_offset bigint, line string")
         self.files = KeyedTable(spark, f"{folder}/files", _FILES_SCHEMA, ["path"])

@@ -1,5 +1,7 @@
 """Keeping a saved model current from a stream. It can be loaded at any time and is always a whole model."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators.counting import count_documents
@@ -7,7 +9,7 @@ from termtally.operators.documents import tokenize_lines
 from termtally.plans.maintenance import TrainingSet
 from termtally.sources.corpus import Corpus
 from termtally.sources.models import ModelStore
-from termtally.streaming.base import StreamJob
+from termtally.streaming.base import StreamJob, spread
 
 
 class FileTrainer(StreamJob):
@@ -19,7 +21,9 @@ class FileTrainer(StreamJob):
         self.model = ModelStore(spark, model_folder)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.model.add(batch, count_documents(tokenize_lines(Corpus.from_table(rows, self._root).texts(), "label")))
+        corpus = Corpus.from_table(rows, self._root)
+        texts = replace(corpus, contents=spread(corpus.contents)).texts()
+        self.model.add(batch, count_documents(tokenize_lines(texts, "label")))
 
     def result(self) -> DataFrame:
         return self.model.read()

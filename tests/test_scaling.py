@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from termtally import scorer_for, tokenize
 from termtally.errors import StorageError
 from termtally.operators.weights import BROADCAST_BYTES_SETTING, ROW_OVERHEAD_BYTES
-from termtally.queries import classification_sql
+from termtally.queries import classification_sql, models_sql
 from termtally.queries.catalog import all_queries
 from termtally.queries.dataset import Dataset
 from termtally.sources.scratch import scratch_folder
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -76,6 +76,19 @@ def test_a_hot_term_outside_the_broadcast_is_split_over_tasks(spark, awkward_dir
     assert "skew=true" in plan_of(winners)
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [("predict", classification_sql.PREDICT), ("export_sorted_model", models_sql.EXPORT_SORTED_MODEL)],
+    ids=["scores", "line numbers"],
+)
+def test_results_survive_the_loss_of_all_shuffle_output(spark, awkward_dir, name, sql):
+    result = all_queries()[name](spark, awkward_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result.collect(), rows_of(run_sql(sql, awkward_dir)))
+
+
 def test_scratch_space_is_under_the_shared_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

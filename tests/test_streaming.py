@@ -5,8 +5,10 @@ import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termtally import CountModel
+from termtally.errors import StorageError
 from termtally.operators.history import model_on
-from termtally.plans.maintenance import refresh_history
+from termtally.plans.maintenance import history_table, refresh_history
 from termtally.plans.table_jobs import load_model
 from termtally.queries import streams_sql, updates_sql
 from termtally.queries.dataset import Dataset
@@ -19,7 +21,7 @@ from termtally.streaming.lines import LineClassifier
 from termtally.streaming.metrics import RunningMetrics
 from termtally.streaming.training import ChangeFollower, FileTrainer
 from tests.awkward_tables import awkward_tables, write_table
-from tests.support import assert_matches_sql, assert_rows, write_files
+from tests.support import assert_matches_sql, assert_rows, texts_of, write_files
 
 N_DELIVERIES = 3
 
@@ -115,6 +117,17 @@ def test_text_files_are_followed_and_the_invalid_lines_of_every_batch_kept(spark
     assert_rows(spark.read.parquet(f"{job.folder}/_rejected/*"), [("first run", "0", "cut"), ("first run", "1", "cut")])
 
 
+def test_running_scores_are_never_continued_with_another_model(spark, tmp_path):
+    LineClassifier(CountModel.fit(texts_of(spark, [(1, "a", "x")])), str(tmp_path))
+    with pytest.raises(StorageError, match="another model"):
+        LineClassifier(CountModel.fit(texts_of(spark, [(1, "a", "x y")])), str(tmp_path))
+
+
+def test_a_missing_history_is_an_error(spark, tmp_path):
+    with pytest.raises(StorageError, match="no model history"):
+        DailyModelClassifier(history_table(spark, str(tmp_path / "mistyped")), str(tmp_path))
+
+
 def test_a_history_holds_the_first_and_the_last_model(spark, tmp_path, awkward_dir):
     data = Dataset(spark, awkward_dir)
     history = stored_history(data, str(tmp_path)).read()

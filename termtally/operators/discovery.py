@@ -31,12 +31,13 @@ def _seed_memberships(docs: DataFrame, n_classes: int) -> DataFrame:
     return slots.select("doc_id", whole_membership(F.col("slot"), n_classes).alias("weights"))
 
 
-def _next_memberships(members: DataFrame, model: SoftModel) -> DataFrame:
+def _next_memberships(docs: DataFrame, memberships: DataFrame, model: SoftModel) -> DataFrame:
     """Each document's class probabilities under the model minus the document's own share of it."""
     stats = model.classes.stats
     added_tokens = _ALPHA * max((c.vocab_size for c in stats), default=0)
     added = F.nullif("total", F.lit(0)) * added_tokens / (sum(c.n_tokens for c in stats) or 1)
-    terms = model.table(lambda n: n).attach(occurrences(members.withColumnRenamed("weights", "own")))
+    members = docs.join(memberships.withColumnRenamed("weights", "own"), "doc_id")
+    terms = model.table(lambda n: n).attach(occurrences(members))
     sums = class_sums(
         terms.withColumn("added", added),
         ["doc_id"],
@@ -51,7 +52,7 @@ def _next_memberships(members: DataFrame, model: SoftModel) -> DataFrame:
         own_tokens = F.col("weights")[slot] * F.col("length")
         return F.log1p(n_docs[slot]) + total - F.col("length") * F.log(denominators[slot] - own_tokens)
 
-    scored = sums.join(members.select("doc_id", "weights"), "doc_id").withColumn("scores", F.transform("sums", score))
+    scored = sums.join(memberships, "doc_id").withColumn("scores", F.transform("sums", score))
     return materialize(scored.select("doc_id", posteriors("scores").alias("weights")))
 
 
@@ -81,7 +82,7 @@ def discover_classes(docs: DataFrame, n_classes: int, n_iterations: int, n_terms
     memberships = _seed_memberships(docs, n_classes)
     model = SoftModel.fit(labels, docs.join(memberships, "doc_id"))
     for _ in range(n_iterations):
-        memberships = _next_memberships(docs.join(memberships, "doc_id"), model)
+        memberships = _next_memberships(docs, memberships, model)
         model = SoftModel.fit(labels, docs.join(memberships, "doc_id"))
     assigned = memberships.select(
         "doc_id", best_slot("weights").alias("class_id"), F.array_max("weights").alias("probability")

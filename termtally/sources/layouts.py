@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from termtally.functions.numeric import evaluated_once
 from termtally.functions.text import trim_ascii
 
+# A count is positive and fits 64 bits. A score is a decimal number or one of the three special values of a double.
 _COUNT_PATTERN = r"\A(?!0+\z)[0-9]{1,18}\z"
 _SCORE_PATTERN = r"\A\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*\z"
 

@@ -6,7 +6,9 @@ the worker has not met before go to the tokenizer, and the ids of all others are
 
 import os
 import string
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -24,9 +26,12 @@ END_ID = 2
 ENCODING_BYTES = 4 << 20
 
 _MEMORY_BYTES = 48 << 20
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 512
 _ID_LISTS = pa.list_(pa.uint32())
 
+# How BPE vocabularies spell the space before a word, or the end of one.
+_WORD_START, _WORD_END = "Ġ", "</w>"
+
 # Made-up text with every kind of cut. A tokenizer whose ids the cuts would change gets whole texts instead.
 _PROBE = 'It\'s one, two.\nThree!  "Four"; five?\n\nsix: 7 8.9 café é (x) *a* b### c%\n d \n' * 2
 
@@ -56,6 +61,12 @@ def _cuts(content: bytes) -> np.ndarray:
     return cuts
 
 
+def _calls(pieces: pa.Array, chosen: np.ndarray) -> Iterator[list[str]]:
+    """The chosen pieces as strings, in lists that are short enough for one call of the tokenizer."""
+    strings = pieces.take(chosen).view(pa.large_string()).to_numpy(zero_copy_only=False)
+    return map(list, batched(strings, _PIECES_PER_CALL))
+
+
 class TextEncoder:
     """A tokenizer with a bounded memory of the pieces that it has encoded."""
 
@@ -63,6 +74,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word, self._closes_word = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self._opens_word[[i for token, i in vocabulary.items() if token.startswith(_WORD_START)]] = True
+        self._closes_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self._forget()
         self._may_cut = True
         probed = self.encode(pa.array([_PROBE]), END_ID)[0][:-1].tolist()
@@ -88,17 +103,26 @@ class TextEncoder:
         places = np.full(len(pieces), -1)
         places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
         unknown = np.flatnonzero(places < 0)
+        is_word = np.array(pc.match_substring_regex(pieces.take(unknown).view(pa.large_string()), r"^ \pL+$"))
+        words, others = unknown[is_word], unknown[~is_word]
+        unknown = np.concatenate([words, others])
         places[unknown] = len(self._pieces) + np.arange(len(unknown))
-        self._remember(pieces.take(unknown))
+        id_lists = [*map(self._encode_words, _calls(pieces, words)), *map(self._encode_each, _calls(pieces, others))]
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(unknown)])
+        self._id_lists = pa.concat_arrays([self._id_lists, *id_lists])
         return self._id_lists.take(places)
 
-    def _remember(self, pieces: pa.Array) -> None:
-        strings, id_lists = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [self._id_lists]
-        for start in range(0, len(strings), _PIECES_PER_CALL):
-            some = strings[start : start + _PIECES_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            id_lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        self._pieces, self._id_lists = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(id_lists)
+    def _encode_each(self, pieces: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode words as one text, which takes half the time, if their tokens show where each of them starts."""
+        ids = self._encode_each(["".join(words)]).values.to_numpy()
+        starts = np.flatnonzero(self._closes_word[ids[:-1]] | self._opens_word[ids[1:]]) + 1
+        if len(starts) + 1 != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.concatenate([[0], starts, [len(ids)]]), ids)
 
     def _forget(self) -> None:
         self._pieces, self._id_lists = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)

@@ -22,3 +22,9 @@ def is_hidden(path: Column | str) -> Column:
 def percent_decode(uri: Column | str) -> Column:
     """Undo the escaping of a file URI. Unlike in a web form, ``+`` stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(uri: Column | str, root: str) -> Column:
+    """The path of a file URI below ``root``, an absolute path without a scheme."""
+    # The scheme is cut off first, because it has several spellings, such as file:/ and file:///.
+    return F.substr(F.regexp_replace(percent_decode(uri), r"^[^:]*:(//[^/]*)?", ""), F.lit(len(root) + 2))

@@ -78,20 +78,32 @@ def micro_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return confusion.groupBy(*by).agg(*_named(_micro()))
 
 
-def evaluation_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``scope, label, metric, value``: three rows per class, then three ``macro`` and three ``micro`` rows."""
+def metrics_by_scope(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``scope, label, tp, fp, fn`` and the metrics: a row per class, then ``macro`` and ``micro`` with summed counts."""
     tally = _tally(predictions, by)
     if not by:
         # A row without a class, so that the averages are reported even if there are no predictions.
         tally = tally.unionByName(literal_rows(predictions.sparkSession), allowMissingColumns=True)
     scope, macro, micro = F.col("scope"), _macro(), _micro()
     scoped = class_metrics(tally).withColumn("scope", F.explode(F.lit(["class", "macro", "micro"])))
-    averaged = (
+    return (
         scoped.where((scope != "class") | F.col("label").isNotNull())
         .groupBy(*by, "scope", F.when(scope == "class", F.col("label")).alias("label"))
-        .agg(*(F.when(scope == "micro", micro[name]).otherwise(macro[name]).alias(name) for name in METRICS))
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("tp", "fp", "fn")),
+            *(F.when(scope == "micro", micro[name]).otherwise(macro[name]).alias(name) for name in METRICS),
+        )
     )
-    return averaged.unpivot([*by, "scope", "label"], list(METRICS), "metric", "value")
+
+
+def metric_rows(scoped: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The output of :func:`metrics_by_scope` as ``scope, label, metric, value``."""
+    return scoped.unpivot([*by, "scope", "label"], list(METRICS), "metric", "value")
+
+
+def evaluation_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``scope, label, metric, value``: three rows per class, then three ``macro`` and three ``micro`` rows."""
+    return metric_rows(metrics_by_scope(predictions, by), by)
 
 
 def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

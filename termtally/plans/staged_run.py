@@ -3,7 +3,7 @@
 Under the output folder, each stage leaves its tab-separated text in ``<stage>`` and its typed rows in
 ``tables/<stage>``. Later stages read the tables, because the text cannot tell namesakes apart. ``_progress.json``
 lists the finished stages. A stage is struck from it before it starts and entered after it ends, so half-written
-output is never read.
+output is never read. That file also shows that the folder belongs to a run: one that holds anything else is refused.
 """
 
 import json
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtally.errors import StorageError
+from termtally.errors import InvalidInputError, StorageError
 from termtally.operators.counting import class_doc_counts, class_term_counts, count_table
 from termtally.operators.documents import line_terms, prepare_documents, tokenize
 from termtally.operators.evaluation import evaluation_report
@@ -20,7 +20,7 @@ from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.sources import layouts
 from termtally.sources.corpus import Corpus
-from termtally.sources.filesystem import Location
+from termtally.sources.filesystem import Location, check_apart, mark_output
 from termtally.sources.tables import read_parquet, write_parquet
 from termtally.sources.text_files import write_lines
 
@@ -70,9 +70,11 @@ class StagedRun:
         self._sort = sort
         self._progress = Location(spark, f"{output}/_progress.json")
         self._checked_model: CountModel | None = None
+        self._corpora: dict[str, Corpus] = {}
 
     def run(self, resume: bool = False, stop_after: str | None = None) -> None:
         """Run the stages in order, skipping finished ones if ``resume``. The first failure ends the run."""
+        self._begin()
         finished = self.finished() if resume else []
         for stage in STAGES:
             if stage in finished:
@@ -86,6 +88,7 @@ class StagedRun:
 
     def run_stage(self, stage: str) -> None:
         """Run one stage from the stored output of those it needs. Stages that need it are no longer finished."""
+        self._begin()
         self._run_stage(stage, self.finished())
 
     def finished(self) -> list[str]:
@@ -113,6 +116,13 @@ class StagedRun:
         """``scope, label, metric, value`` for the stored predictions."""
         return evaluation_report(self.result("predictions"))
 
+    def _begin(self) -> None:
+        train, test, files_table = self._inputs.values()
+        check_apart(self._spark, self._output, [train, test] if files_table is None else [files_table])
+        if Location(self._spark, self._output).names() and not self._progress.exists():
+            raise StorageError(f"{self._output} is not the output of an earlier run and will not be written")
+        self._corpora.clear()
+
     def _run_stage(self, stage: str, finished: list[str]) -> list[str]:
         log.info("running stage %s", stage)
         rows = self._compute(stage)
@@ -120,15 +130,19 @@ class StagedRun:
         self._record(unaffected)
         if stage in _COUNTING_STAGES:
             self._checked_model = None
-        stored = write_parquet(rows, self._table_path(stage))
-        write_lines(stored, STAGES[stage].layout, f"{self._output}/{stage}", self._sort)
+        table, text, layout = self._table_path(stage), f"{self._output}/{stage}", STAGES[stage].layout
+        for folder, kind in ((table, stage), (text, layout.kind)):
+            # What a stopped stage has left is this run's to replace, although it never got its mark.
+            if Location(self._spark, folder).exists():
+                mark_output(self._spark, folder, kind)
+        write_lines(write_parquet(rows, table, stage), layout, text, self._sort)
         self._record([*unaffected, stage])
         return [*unaffected, stage]
 
     def _compute(self, stage: str) -> DataFrame:
         match stage:
             case "doc_counts":
-                return class_doc_counts(self._corpus("train").files())
+                return class_doc_counts(self._corpus("train").names())
             case "term_counts":
                 return class_term_counts(line_terms(self._corpus("train").texts()))
             case "documents":
@@ -139,7 +153,13 @@ class StagedRun:
         raise ValueError(f"no stage is named {stage!r}")
 
     def _corpus(self, role: str) -> Corpus:
-        return Corpus.open(self._spark, self._inputs[role], self._inputs["files_table"])
+        """A corpus, listed once per run. An empty training set is refused here, before anything is written."""
+        if role not in self._corpora:
+            corpus = Corpus.open(self._spark, self._inputs[role], self._inputs["files_table"])
+            if role == "train" and corpus.paths.isEmpty():
+                raise InvalidInputError("the training set is empty")
+            self._corpora[role] = corpus
+        return self._corpora[role]
 
     def _table_path(self, stage: str) -> str:
         return f"{self._output}/tables/{stage}"

@@ -1,21 +1,30 @@
-"""Packing a tree into a table, training on any table of labelled texts, and classifying any table of texts."""
+"""Packing a tree into a table, training on any table of labelled texts, classifying, and judging the predictions."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.errors import InvalidInputError
+from termtally.functions.numeric import evaluated_once
 from termtally.operators.counting import count_documents
 from termtally.operators.documents import tokenize
+from termtally.operators.evaluation import metrics_by_scope
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.sources.corpus import Corpus
+from termtally.sources.filesystem import check_apart
 from termtally.sources.models import ModelStore
 from termtally.sources.quarantine import Screened
-from termtally.sources.tables import require_columns, write_parquet
+from termtally.sources.tables import is_parquet, read_parquet, require_columns, write_parquet
+
+log = logging.getLogger(__name__)
 
 
 def ingest_job(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pack a tree of many small files into one table of ``path, label, doc_name, content``, and return it as stored."""
-    return write_parquet(Corpus.from_tree(spark, folder, with_root=False).files(), output)
+    check_apart(spark, output, [folder])
+    return write_parquet(Corpus.from_tree(spark, folder, with_root=False).files(), output, "files")
 
 
 def load_model(spark: SparkSession, model_folder: str) -> CountModel:
@@ -59,4 +68,35 @@ def classify_job(
     texts = table.select(text_column, *carried).toDF("text", *("doc_id", "label")[: len(carried)])
     docs = tokenize(texts, *texts.columns[1:], F.xxhash64("text").alias("digest"))
     predictions = scorer_for(load_model(table.sparkSession, model_folder)).predict(docs).drop("digest")
-    return write_parquet(predictions.toDF(*carried, "predicted", "log_score"), output)
+    return write_parquet(predictions.toDF(*carried, "predicted", "log_score"), output, "predictions")
+
+
+def classify_files_job(model_folder: str, corpus: Corpus, output: str) -> DataFrame:
+    """Classify every file that has any text, wherever it lies, and store the predictions in place of earlier ones.
+
+    They have ``path, n_terms, predicted, log_score``. Folder names play no part.
+    """
+    texts = corpus.texts().withColumn("text", evaluated_once(F.col("text"))).where(F.col("text") != "")
+    docs = tokenize(texts, "path").withColumn("n_terms", F.size("tokens").cast("bigint"))
+    predictions = scorer_for(load_model(docs.sparkSession, model_folder)).predict(docs)
+    return write_parquet(predictions, output, "file_predictions")
+
+
+def evaluate_table_job(
+    spark: SparkSession, table: str, report: str, label_column: str = "label", predicted_column: str = "predicted"
+) -> DataFrame:
+    """Judge a stored table of true and predicted labels, and store the report in place of an earlier one.
+
+    It has ``scope, label, tp, fp, fn, precision, recall, f1``. Rows that lack either label are skipped, and their
+    number is logged.
+    """
+    if not is_parquet(spark, table):
+        raise InvalidInputError(f"{table} is not a Parquet table")
+    check_apart(spark, report, [table])
+    rows = read_parquet(spark, table)
+    require_columns(rows, dict.fromkeys([label_column, predicted_column]))
+    labels = (rows[name].cast("string") for name in (label_column, predicted_column))
+    predictions = rows.select(*labels).toDF("label", "predicted")
+    n_skipped = predictions.where(F.col("label").isNull() | F.col("predicted").isNull()).count()
+    log.log(logging.WARNING if n_skipped else logging.INFO, "skipped %d rows that lack a label", n_skipped)
+    return write_parquet(metrics_by_scope(predictions), report, "report")

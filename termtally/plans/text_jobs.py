@@ -8,7 +8,6 @@ from typing import TextIO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.errors import StorageError
 from termtally.operators.audits import audit_model_lines
 from termtally.operators.counting import class_doc_counts, class_term_counts
 from termtally.operators.documents import line_terms, prepare_documents, tokenize
@@ -18,7 +17,7 @@ from termtally.operators.scoring import scorer_for
 from termtally.operators.top_k import top_k
 from termtally.sources import layouts
 from termtally.sources.corpus import Corpus
-from termtally.sources.filesystem import Location
+from termtally.sources.filesystem import check_apart
 from termtally.sources.scratch import materialize, scratch_folder
 from termtally.sources.stored_outputs import read_documents, read_predictions, read_text_model
 from termtally.sources.text_files import read_lines, write_lines
@@ -32,7 +31,7 @@ def _store(rows: DataFrame, layout: layouts.Layout, output: str) -> DataFrame:
 
 def count_documents_job(train: Corpus, output: str) -> DataFrame:
     """Count the files of each class, empty ones included: ``label, n_docs``."""
-    return _store(class_doc_counts(train.files()), layouts.DOC_COUNTS, output)
+    return _store(class_doc_counts(train.names()), layouts.DOC_COUNTS, output)
 
 
 def count_terms_job(train: Corpus, output: str) -> DataFrame:
@@ -59,9 +58,7 @@ def predict_job(
 
     Lines that share a class and a name are scored apart, and the best score among them stands for that name.
     """
-    inputs = {Location(spark, folder).absolute() for folder in (doc_counts, term_counts, documents)}
-    if Location(spark, output).absolute() in inputs:
-        raise StorageError(f"{output} is an input of this job and will not be replaced")
+    check_apart(spark, output, [doc_counts, term_counts, documents])
     counts = read_text_model(spark, doc_counts, term_counts).check(strict)
     lines = read_documents(spark, documents).check(strict)
     model = CountModel(materialize(counts.rows)).validate(strict)

@@ -7,12 +7,11 @@ from termtally.operators import explanations, scoring
 from termtally.operators.documents import labelled, tokenize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
-from termtally.plans.table_jobs import classify_job, train_job
+from termtally.plans.table_jobs import classify_files_job, classify_job, train_job
 from termtally.queries.dataset import Dataset
 from termtally.sources import layouts
 from termtally.sources.scratch import materialize, scratch_folder
-from termtally.sources.stored_outputs import read_predictions
-from termtally.sources.text_files import write_lines
+from termtally.sources.text_files import read_lines, write_lines
 
 HELD_OUT_EVERY = 5
 SUGGESTED_CLASSES = 3
@@ -60,15 +59,19 @@ def classify_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_job(f"{folder}/model", data.texts("test_docs"), f"{folder}/predictions")
 
 
+def classify_folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model, classify every file that has any text with the saved copy, and return the stored predictions."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "classification")
+    train_job(data.texts("train_docs"), f"{folder}/model")
+    return classify_files_job(f"{folder}/model", data.corpus(), f"{folder}/predictions")
+
+
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the held-out predictions to readers of sorted tab-separated text, and return what they will read.
-
-    The layout needs a true class, so the predictions for unlabelled documents are set aside.
-    """
-    folder = scratch_folder(spark, "predictions")
-    predictions = materialize(predict(spark, data_dir).withColumn("doc_name", F.col("doc_id").cast("string")))
-    write_lines(predictions, layouts.PREDICTIONS, folder, sort=True)
-    return read_predictions(spark, folder).rows.drop("run_name")
+    """Hand every held-out prediction to readers of sorted tab-separated text, and return what they will read."""
+    folder, layout = scratch_folder(spark, "predictions"), layouts.KEYED_PREDICTIONS
+    escaped = {name: layouts.escape_field(name) for name in ("label", "predicted")}
+    write_lines(materialize(predict(spark, data_dir).withColumns(escaped)), layout, folder, sort=True)
+    return layouts.parse_keyed_predictions(read_lines(spark, folder)).select(*layout.fields)
 
 
 def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:

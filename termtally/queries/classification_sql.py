@@ -29,10 +29,7 @@ PREDICT = f"SELECT * FROM {sql.PREDICTIONS}"
 
 CLASSIFY_TABLE = PREDICT
 
-WRITE_TABLE = rf"""
-    SELECT label, doc_id::VARCHAR AS doc_name, predicted, log_score FROM {sql.PREDICTIONS}
-    WHERE regexp_full_match(label, '[^\t\r\n]+') AND regexp_full_match(predicted, '[^\t\r\n]+')
-"""
+WRITE_TABLE = PREDICT
 
 TOP_CLASSES = f"""
     SELECT doc_id, rank, candidate, log_score, if(posterior < 1e-300, 0, posterior) AS posterior

@@ -33,4 +33,5 @@ def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_corpus_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return what is wrong with the files of the ``train`` and ``test`` trees."""
     data = Dataset(spark, data_dir)
-    return write_parquet(audit_corpus(data.corpus("train"), data.corpus("test")), scratch_folder(spark, "findings"))
+    findings = audit_corpus(data.corpus("train"), data.corpus("test"))
+    return write_parquet(findings, scratch_folder(spark, "findings"), "corpus_findings")

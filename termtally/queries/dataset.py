@@ -6,8 +6,9 @@ from termtally.operators.documents import labelled, tokenize
 from termtally.operators.model import CountModel
 from termtally.sources import schemas
 from termtally.sources.corpus import Corpus
+from termtally.sources.filesystem import Location
 from termtally.sources.stored_outputs import screen_predictions
-from termtally.sources.tables import read_parquet, read_texts, stream_parquet
+from termtally.sources.tables import read_parquet, read_texts, require_stored_columns, stream_parquet
 
 SCHEMAS = {
     "corpus_files": schemas.FILES,
@@ -37,6 +38,12 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 
+    def check(self) -> None:
+        """Fail if one of the tables that the folder has lacks a standard column."""
+        for name, schema in SCHEMAS.items():
+            if Location(self._spark, self.path(name)).exists():
+                require_stored_columns(self._spark, self.path(name), schema)
+
     def table(self, name: str) -> DataFrame:
         return read_parquet(self._spark, self.path(name), SCHEMAS[name])
 

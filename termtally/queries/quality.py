@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from termtally.functions.times import utc_date, year_month
 from termtally.operators import calibration, evaluation, ranking, validation
 from termtally.operators.scoring import scorer_for
+from termtally.plans.table_jobs import classify_job, evaluate_table_job, train_job
 from termtally.queries.dataset import Dataset
+from termtally.sources.scratch import scratch_folder
 from termtally.sources.tables import literal_rows
 
 CONFIDENCE_BINS = 10
@@ -23,6 +25,14 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluation_report(scorer_for(data.model()).predict(data.labelled_docs("test_docs")))
 
 
+def evaluate_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, classify and evaluate in turn, each from what the step before stored, and return the stored report."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "evaluation")
+    train_job(data.texts("train_docs"), f"{folder}/model")
+    classify_job(f"{folder}/model", data.texts("test_docs"), f"{folder}/predictions")
+    return evaluate_table_job(spark, f"{folder}/predictions", f"{folder}/report")
+
+
 def accuracy_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy overall and by source, month and length, to show where the classifier is weak."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,18 @@ _ACCURACY = f"""
 
 EVALUATION_REPORT = f"SELECT * FROM {sql.report(sql.PREDICTIONS)}"
 
+_PER_CLASS = sql.metrics_by_run(f"(SELECT '' AS run_name, * FROM {sql.PREDICTIONS})")
+
+EVALUATE_PREDICTION_TABLE = f"""
+    WITH per_class AS MATERIALIZED (SELECT * FROM (SELECT '' AS run_name) LEFT JOIN {_PER_CLASS} USING (run_name)),
+    summed AS (SELECT {", ".join(f"coalesce(sum({n}), 0)::BIGINT AS {n}" for n in ("tp", "fp", "fn"))} FROM per_class)
+    SELECT scope, label, tp, fp, fn, "precision", recall, f1 FROM (
+        SELECT 'class' AS scope, * FROM per_class WHERE label IS NOT NULL
+        UNION ALL BY NAME SELECT 'macro' AS scope, * FROM {sql.macro_by_run("per_class")}, summed
+        UNION ALL BY NAME SELECT 'micro' AS scope, * FROM {sql.micro_by_run("per_class")}, summed
+    )
+"""
+
 ACCURACY_BY_SLICE = f"""
     SELECT dimension, slice, {_ACCURACY} FROM (
         SELECT t.label, predicted, unnest(['all', 'source', 'month', 'length']) AS dimension,

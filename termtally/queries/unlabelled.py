@@ -29,7 +29,7 @@ def semi_supervised_em(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with cached_documents(data.table("incoming_docs")) as feed:
         model = expectation_maximization(data.texts("train_docs"), feed, n_iterations=3, alpha=SOFT_ALPHA)
-    write_parquet(with_kind(model.counts()), scratch_folder(spark, "weighted-model"))
+    write_parquet(with_kind(model.counts()), scratch_folder(spark, "weighted-model"), "weighted_model")
     return model.scorer(SOFT_ALPHA).predict(data.docs("incoming_docs"))
 
 

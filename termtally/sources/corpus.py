@@ -14,8 +14,8 @@ from termtally.functions.paths import file_name, is_hidden, parent_name
 from termtally.functions.text import decode_utf8, is_packed, split_lines, unpack
 from termtally.sources import schemas
 from termtally.sources.filesystem import Location
-from termtally.sources.tables import read_parquet, require_columns, spread_if_small
-from termtally.sources.trees import TreeListing
+from termtally.sources.tables import read_checked, require_columns, spread_if_small
+from termtally.sources.trees import open_tree
 
 
 def path_labels(rows: DataFrame, path: str = "path") -> DataFrame:
@@ -31,9 +31,13 @@ def manifest(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """The ``path`` of a corpus's files, the same with their ``content``, and the paths left out for being hidden."""
+    """The ``path`` of a corpus's files, the same with their ``content``, and the paths left out for being hidden.
+
+    ``readable_paths`` are the ``paths`` again, but fail the job if a file cannot be opened.
+    """
 
     paths: DataFrame
+    readable_paths: DataFrame
     contents: DataFrame
     hidden_paths: DataFrame
 
@@ -48,7 +52,8 @@ class Corpus:
         rows = table.where(F.col("path").startswith(prefix)) if prefix else table
         hidden = is_hidden(F.substr("path", F.lit(len(prefix) + 1)))
         visible = rows.where(~hidden)
-        return cls(visible.select("path"), visible.select("path", "content"), rows.where(hidden).select("path"))
+        paths = visible.select("path")
+        return cls(paths, paths, visible.select("path", "content"), rows.where(hidden).select("path"))
 
     @classmethod
     def from_tree(cls, spark: SparkSession, folder: str, with_root: bool = True) -> Self:
@@ -56,20 +61,25 @@ class Corpus:
 
         Paths start with the folder's own name, as in ``train/sport/1.txt``, or below it if ``with_root`` is off.
         """
-        listing = TreeListing(spark, folder)
+        listing = open_tree(spark, folder)
         root_name = Location(spark, folder).absolute().rpartition("/")[2]
         path = F.concat(F.lit(f"{root_name}/" if with_root else ""), "path").alias("path")
         visible, hidden = listing.paths.where(~is_hidden("path")), listing.paths.where(is_hidden("path"))
-        return cls(visible.select(path), listing.read(visible).select(path, "content"), hidden.select(path))
+        contents = listing.read(visible).select(path, "content")
+        return cls(visible.select(path), listing.readable(visible).select(path), contents, hidden.select(path))
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, files_table: str | None = None) -> Self:
+    def open(cls, spark: SparkSession, folder: str, files_table: str | None = None, with_root: bool = True) -> Self:
         """The real ``folder``, or the folder of that name within the Parquet table at ``files_table``."""
         if files_table is None:
-            return cls.from_tree(spark, folder)
-        corpus = cls.from_table(read_parquet(spark, files_table, schemas.FILES), folder)
+            return cls.from_tree(spark, folder, with_root)
+        corpus = cls.from_table(read_checked(spark, files_table, schemas.FILES), folder)
         return replace(corpus, contents=spread_if_small(corpus.contents, files_table, ["path"]))
 
+    def names(self) -> DataFrame:
+        """``path, label, doc_name``: one row per file, empty ones included, without reading any."""
+        return path_labels(self.readable_paths)
+
     def files(self) -> DataFrame:
         """``path, label, doc_name, content``: one row per file, empty ones included, the bytes as stored."""
         return path_labels(self.contents).select("path", "label", "doc_name", "content")

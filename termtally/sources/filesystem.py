@@ -1,11 +1,19 @@
 """Metadata calls on whichever Hadoop file system holds a path. Data itself is only ever moved by Spark jobs."""
 
-from pyspark.sql import SparkSession
+import os
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 from termtally.errors import StorageError
 
+_MARK = "_output-"
+
 # How the entries of an output folder begin. Their checksum files have a dot in front.
-_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_rejected")
+_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_rejected", _MARK)
 
 
 class Location:
@@ -20,6 +28,18 @@ class Location:
         """The path with its scheme, unescaped."""
         return self._fs.makeQualified(self._path).toString()
 
+    def path(self) -> str:
+        """The absolute path within its file system, unescaped."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
+    def pattern(self) -> str:
+        """The path for a Spark reader, which would take some of its characters for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.absolute())
+
+    def resolved(self) -> str:
+        """The path with its scheme, and without the symbolic links of a mounted file system."""
+        return f"file:{os.path.realpath(self.path())}" if self.absolute().startswith("file:") else self.absolute()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -38,10 +58,22 @@ class Location:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def first_file(self) -> str | None:
+        """This file, or some file in or below this folder that is not hidden."""
+        files, n_skipped = self._fs.listFiles(self._path, True) if self.exists() else None, len(self.absolute())
+        while files is not None and files.hasNext():
+            path = files.next().getPath().toString()
+            if not re.search("/[._]", path[n_skipped:]):
+                return path
+        return None
+
     def read_text(self) -> str:
+        return self.read_bytes(self.size()).decode()
+
+    def read_bytes(self, n_bytes: int) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
@@ -56,11 +88,37 @@ class Location:
             stream.close()
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier output, so that a mistyped path destroys nothing."""
+def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an output that is one of the inputs, holds one or lies in one."""
+    written = Location(spark, output).resolved().rstrip("/") + "/"
+    for path in inputs:
+        read = Location(spark, path).resolved().rstrip("/") + "/"
+        if written.startswith(read) or read.startswith(written):
+            raise StorageError(f"{output} overlaps {path}, which is an input of this job, and will not be written")
+
+
+def mark_output(spark: SparkSession, path: str, kind: str) -> None:
+    """Note that a folder is an output of some kind, which a later one of that kind may replace."""
+    Location(spark, f"{path}/{_MARK}{kind}").write_text("")
+
+
+@contextmanager
+def replacing(rows: DataFrame, path: str, kind: str) -> Iterator[None]:
+    """Guard a block that writes ``rows`` over ``path``, so that a mistyped path destroys nothing.
+
+    The folder must hold no data, or an earlier output of the same ``kind`` and nothing else, and must not be read by
+    ``rows``. Afterwards it is marked as such an output.
+    """
+    spark = rows.sparkSession
     location = Location(spark, path)
     if location.is_file():
         raise StorageError(f"{path} is a file, not an output folder")
-    foreign = [name for name in location.names() if not name.removeprefix(".").startswith(_OUTPUT_NAMES)]
-    if foreign:
-        raise StorageError(f"{path} is not an earlier output and will not be replaced: it holds {foreign[0]!r}")
+    if names := [name for name in location.names() if name != "_temporary"]:
+        foreign = [name for name in names if not name.removeprefix(".").startswith(_OUTPUT_NAMES)]
+        if foreign or _MARK + kind not in names:
+            found = (foreign or names)[-1]
+            raise StorageError(f"{path} is no earlier output of {kind} and will not be replaced: it holds {found!r}")
+        one_per_folder = {uri.rpartition("/")[0]: unquote(uri) for uri in rows.inputFiles()}
+        check_apart(spark, path, one_per_folder.values())
+    yield
+    mark_output(spark, path, kind)

@@ -7,6 +7,9 @@ documents         class, name, terms separated by spaces
 predictions       true class, name, predicted class, log score (optional)
 ================  ==========================================================
 
+A fifth, for predictions on tables, has the document's id, its label, the predicted class and the log score. It holds
+any row, because both classes are escaped and may be null.
+
 Parsers take any table with a ``line`` column. They keep every row and add the layout's fields and a ``valid`` flag,
 so that the caller decides whether a bad line is skipped, set aside or fatal.
 """
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.numeric import evaluated_once
+from termtally.functions.paths import percent_decode
 from termtally.functions.text import trim_ascii
 
 # A count is positive and fits 64 bits. A score is a decimal number or one of the three special values of a double.
@@ -32,8 +36,9 @@ def _all_filled(columns: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a line in order, and those among them that are names and so must fill exactly one field."""
+    """A ``kind`` of output, the columns of its lines, and those among them that must fill exactly one field."""
 
+    kind: str
     fields: tuple[str, ...]
     names: tuple[str, ...]
 
@@ -49,11 +54,22 @@ class Layout:
         return _all_filled(self.names) & ~F.concat_ws("", *self.names).rlike(r"[\t\r\n]")
 
 
-DOC_COUNTS = Layout(("label", "n_docs"), names=("label",))
-TERM_COUNTS = Layout(("label", "term", "n"), names=("label",))
-DOCUMENTS = Layout(("label", "doc_name", "terms"), names=("label", "doc_name"))
-PREDICTIONS = Layout(("label", "doc_name", "predicted", "log_score"), names=("label", "doc_name", "predicted"))
-UNSCORED_PREDICTIONS = Layout(PREDICTIONS.names, PREDICTIONS.names)
+_VERDICT = ("label", "doc_name", "predicted")
+
+DOC_COUNTS = Layout("doc_count_lines", ("label", "n_docs"), names=("label",))
+TERM_COUNTS = Layout("term_count_lines", ("label", "term", "n"), names=("label",))
+DOCUMENTS = Layout("document_lines", ("label", "doc_name", "terms"), names=("label", "doc_name"))
+PREDICTIONS = Layout("prediction_lines", (*_VERDICT, "log_score"), names=_VERDICT)
+UNSCORED_PREDICTIONS = Layout(PREDICTIONS.kind, _VERDICT, names=_VERDICT)
+KEYED_PREDICTIONS = Layout("keyed_prediction_lines", ("doc_id", "label", "predicted", "log_score"), names=("doc_id",))
+
+
+def escape_field(name: str) -> Column:
+    """Any string as one field: with ``%``, tab, CR and LF percent-encoded, and a lone ``%`` for null."""
+    field = F.col(name)
+    for character in "%\t\r\n":
+        field = F.replace(field, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.coalesce(field, F.lit("%"))
 
 
 def _positive_count(field: Column) -> Column:
@@ -94,3 +110,11 @@ def parse_predictions(lines: DataFrame) -> DataFrame:
     parsed = _with_fields(lines, "label", "doc_name", "predicted", "log_score", "rest", n_required=3)
     score = F.when(F.col("log_score").rlike(_SCORE_PATTERN), F.col("log_score")).cast("double")
     return parsed.withColumn("log_score", score).drop("rest")
+
+
+def parse_keyed_predictions(lines: DataFrame) -> DataFrame:
+    """Add ``doc_id``, the unescaped ``label`` and ``predicted``, and ``log_score``."""
+    parsed = _with_fields(lines, *KEYED_PREDICTIONS.fields, n_required=1)
+    classes = {name: percent_decode(F.nullif(name, F.lit("%"))) for name in ("label", "predicted")}
+    numbers = {"doc_id": F.col("doc_id").try_cast("bigint"), "log_score": F.col("log_score").try_cast("double")}
+    return parsed.withColumns({**classes, **numbers, "valid": numbers["doc_id"].isNotNull()})

@@ -43,7 +43,7 @@ class Screened:
     def quarantine(self, folder: str, batch: str | None = None) -> Self:
         """Store the rejected rows under ``folder``, apart from those of other batches, and warn if there are any."""
         path, written = rejected_path(folder, self.reason, batch), Observation()
-        stored = write_parquet(self.rejected.observe(written, F.count("*").alias("n")), path)
+        stored = write_parquet(self.rejected.observe(written, F.count("*").alias("n")), path, "rejected_rows")
         if written.get["n"]:
             log.warning("set aside %d %s in %s", written.get["n"], self.reason.replace("_", " "), path)
         return replace(self, rejected=stored)

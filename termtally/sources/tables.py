@@ -1,5 +1,6 @@
 """Parquet tables: reading, checking and replacing them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,14 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from termtally.errors import InvalidInputError
-from termtally.sources.filesystem import Location, check_replaceable
+from termtally.sources.filesystem import Location, replacing
+
+log = logging.getLogger(__name__)
 
 FILES_PER_BATCH_SETTING = "spark.termtally.filesPerBatch"
 
 _DEFAULT_FILES_PER_BATCH = 1000
+_PARQUET_MAGIC = b"PAR1"
 
 # Spark does not cut a file into pieces smaller than this, so a small file occupies few cores.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -28,6 +32,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or the first one in a folder, is Parquet, whatever its name."""
+    file = Location(spark, path).first_file()
+    return file is not None and Location(spark, file).read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+
+def require_stored_columns(spark: SparkSession, path: str, schema: StructType | str) -> None:
+    """Check that a stored table has the columns of ``schema``. Spark would read one that it lacks as null."""
+    if not is_parquet(spark, path):
+        raise InvalidInputError(f"{path} is not a Parquet table")
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    require_columns(read_parquet(spark, path), dict.fromkeys(names))
+
+
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the columns of ``schema`` from a table that someone else has written, and fail if it lacks one."""
+    require_stored_columns(spark, path, schema)
+    return read_parquet(spark, path, schema)
+
+
 def spread_if_small(rows: DataFrame, path: str, key: Sequence[str] = ()) -> DataFrame:
     """Deal the rows of a single small file out over the cores. Anything else stays as it lies, without a shuffle.
 
@@ -52,9 +76,13 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Follow a folder of Parquet files, or read a single file, as a stream. What is there must have the columns."""
     location = Location(spark, path)
+    if location.first_file() is None:
+        log.warning("%s holds no files yet, so their columns cannot be checked", path)
+    else:
+        require_stored_columns(spark, path, schema)
     if location.is_file():
         # A file stream takes folders and patterns only, so name the file by a pattern with one choice.
         folder, _, name = location.absolute().rpartition("/")
@@ -62,10 +90,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stream_reader(spark).schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in place of any earlier output and return them as stored."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, kind: str) -> DataFrame:
+    """Store ``rows`` in place of any earlier output of the same ``kind``, and return them as stored."""
+    with replacing(rows, path, kind):
+        rows.write.mode("overwrite").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -1,28 +1,24 @@
 """Folders of text files: reading them as lines and writing rows to them in one of the layouts.
 
-Wherever a folder is read, a Parquet table of its lines will do as well, if its path ends in ``.parquet``.
+Wherever a folder is read, a Parquet table of its lines will do as well.
 """
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from termtally.functions.paths import percent_decode
+from termtally.functions.paths import percent_decode, relative_path
 from termtally.joins import small_side
 from termtally.sources import schemas
-from termtally.sources.filesystem import Location, check_replaceable
+from termtally.sources.filesystem import Location, replacing
 from termtally.sources.layouts import Layout
 from termtally.sources.quarantine import Screened
 from termtally.sources.scratch import materialize
-from termtally.sources.tables import read_parquet, stream_parquet, stream_reader
-
-_SCHEME_AND_HOST = r"^[^:]*:(//[^/]*)?"
+from termtally.sources.tables import is_parquet, read_checked, stream_parquet, stream_reader
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _is_table(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or is_parquet(spark, path)
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -31,10 +27,8 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
 
 def _with_file_names(scan: DataFrame, folder: str) -> DataFrame:
     location = Location(scan.sparkSession, folder)
-    root = location.absolute().rpartition("/")[0] if location.is_file() else location.absolute()
-    # The scheme is cut off first, because it has several spellings, such as file:/ and file:///.
-    path = F.regexp_replace(percent_decode("_metadata.file_path"), _SCHEME_AND_HOST, "")
-    relative = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
+    root = location.path().rpartition("/")[0] if location.is_file() else location.path()
+    relative = relative_path("_metadata.file_path", root)
     return scan.select(relative.alias("file_name"), F.make_valid_utf8("value").alias("line"))
 
 
@@ -51,8 +45,8 @@ def _with_run_names(lines: DataFrame, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, line`` for every line of every file that is not hidden. Names are relative to the folder."""
-    if _is_table(folder):
-        return read_parquet(spark, folder, schemas.TEXT_LINES)
+    if _is_table(spark, folder):
+        return read_checked(spark, folder, schemas.TEXT_LINES)
     return _with_file_names(_scan(spark.read, folder), folder)
 
 
@@ -61,14 +55,14 @@ def read_run_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Files that lie directly in the folder form a run named after it.
     """
-    if _is_table(folder):
-        return read_parquet(spark, folder, schemas.RUN_LINES)
+    if _is_table(spark, folder):
+        return read_checked(spark, folder, schemas.RUN_LINES)
     return _with_run_names(read_lines(spark, folder), folder)
 
 
 def stream_run_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of :func:`read_run_lines` as a stream, which takes up each file as it appears."""
-    if _is_table(folder):
+    if _is_table(spark, folder):
         return stream_parquet(spark, folder, schemas.RUN_LINES)
     return _with_run_names(_with_file_names(_scan(stream_reader(spark), folder), folder), folder)
 
@@ -92,12 +86,11 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, layout: Layout, folder: str, sort: bool = False, single_file: bool = False) -> None:
-    """Write one line per row in place of any earlier output. Rows that the layout cannot hold are set aside.
+    """Write one line per row in place of an earlier output in that layout. Rows that it cannot hold are set aside.
 
     ``sort`` orders the lines by key across the files in name order, and scales like any range partitioning.
     ``single_file`` also sorts, but sends everything through one task: it is for readers that can open no more.
     """
-    check_replaceable(rows.sparkSession, folder)
     ordered = rows
     if single_file:
         ordered = rows.repartition(1).sortWithinPartitions(layout.sort_key())
@@ -105,6 +98,7 @@ def write_lines(rows: DataFrame, layout: Layout, folder: str, sort: bool = False
         ordered = rows.orderBy(layout.sort_key())
     fits, seen = layout.can_hold(), Observation()
     lines = ordered.observe(seen, F.count_if(~fits).alias("n_unfit")).where(fits).select(layout.line())
-    lines.write.mode("overwrite").text(folder)
+    with replacing(rows, folder, layout.kind):
+        lines.write.mode("overwrite").text(folder)
     if seen.get["n_unfit"]:
         Screened.split(rows, fits, "unwritable_names").quarantine(folder)

@@ -1,94 +1,133 @@
-"""Reading a folder tree into a table of files, with both the listing and the reading done by executors.
+"""Reading a folder tree into a table of files.
 
-Spark's ``binaryFile`` source does not serve here. It drops empty files, which count as training documents; it
-cannot show hidden ones, which validation reports; and it keeps the listing of the whole tree in one process.
+A tree on a mounted file system is listed and read by the executors themselves. Spark's ``binaryFile`` source would drop
+its empty files, which count as training documents, hide its hidden ones, which validation reports, and keep the whole
+listing in one process. A tree in any other store is reached through that source after all, because only it has the
+session's credentials and endpoints.
 """
 
+import os
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import quote
+from itertools import batched
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import StorageError
+from termtally.functions.paths import relative_path
 from termtally.sources.filesystem import Location
 from termtally.sources.scratch import materialize
 from termtally.sources.tables import literal_rows
 
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 _ENTRIES_PER_WALK = 100_000
-_FILES_PER_TASK = 10_000
-_BYTES_PER_TASK = 128 << 20
+_ENTRIES_PER_BATCH = 10_000
+_FILES_PER_TASK = 2000
 _BYTES_PER_BATCH = 16 << 20
 
 
-def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system that holds ``path``, in a form that tasks can use, and the path within it."""
-    scheme, _, rest = Location(spark, path).absolute().partition(":")
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
-
-
-class TreeListing:
-    """All files under a folder at the time of the call. Their ``path`` is relative to the folder."""
+class MountedTree:
+    """All files under a folder that every executor sees, at the time of the call. Paths are relative to the folder."""
 
     def __init__(self, spark: SparkSession, folder: str, entries_per_walk: int = _ENTRIES_PER_WALK):
-        self._fs, self._root = arrow_location(spark, folder)
-        if self._fs.get_file_info(self._root).type != arrow_fs.FileType.Directory:
-            raise StorageError(f"{folder} is not a folder")
+        self._root = Location(spark, folder).path()
         cores = spark.sparkContext.defaultParallelism
         pending, n_pending = literal_rows(spark, F.lit("").alias("path")), 1
-        found, n_files, n_bytes = [], 0, 0
+        found, n_files = [], 0
         while n_pending:
             entries = materialize(self._walk(pending, entries_per_walk))
-            totals = entries.agg(F.count_if("is_folder"), F.count("size"), F.sum("size"))
-            n_pending, new_files, new_bytes = totals.first()
-            n_files, n_bytes = n_files + new_files, n_bytes + (new_bytes or 0)
+            n_pending, n_entries = entries.agg(F.count_if("is_folder"), F.count("*")).first()
+            n_files += n_entries - n_pending
             found.append(entries.where(~F.col("is_folder")).select("path"))
             pending = entries.where("is_folder").select("path").repartition(min(cores, n_pending + 1), "path")
         self.paths = reduce(DataFrame.union, found)
-        self._n_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
+        self._n_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK)
 
     def read(self, paths: DataFrame) -> DataFrame:
         """``path`` and ``content`` for some of the listed paths. A file that cannot be read fails the job."""
-        file_system, root = self._fs, self._root
+        return self._read(paths, n_bytes=-1)
+
+    def readable(self, paths: DataFrame) -> DataFrame:
+        """The same paths, after opening each file. Nothing is read, but a file that cannot be opened fails the job."""
+        return self._read(paths, n_bytes=0).select("path")
+
+    def _read(self, paths: DataFrame, n_bytes: int) -> DataFrame:
+        root = self._root
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, contents, n_bytes = [], [], 0
+            names, contents, n_held = [], [], 0
             for path in (path for batch in batches for path in batch["path"].to_pylist()):
-                with file_system.open_input_file(f"{root}/{path}") as file:
-                    contents.append(file.read())
+                if not os.path.isfile(f"{root}/{path}"):
+                    raise FileNotFoundError(f"{root}/{path} is gone, a dangling link or no regular file")
+                with open(f"{root}/{path}", "rb") as file:
+                    contents.append(file.read(n_bytes))
                 names.append(path)
-                n_bytes += len(contents[-1])
-                if n_bytes >= _BYTES_PER_BATCH:
+                n_held += len(path) + len(contents[-1])
+                if n_held >= _BYTES_PER_BATCH:
                     yield pa.record_batch({"path": names, "content": contents})
-                    names, contents, n_bytes = [], [], 0
+                    names, contents, n_held = [], [], 0
             if names:
                 yield pa.record_batch({"path": names, "content": contents})
 
         return paths.repartition(self._n_tasks, "path").mapInArrow(read_files, "path string, content binary")
 
     def _walk(self, folders: DataFrame, budget: int) -> DataFrame:
-        """List below each folder until ``budget`` entries are seen; hand back the folders not reached by then."""
-        file_system, root = self._fs, self._root
-        schema = pa.schema({"path": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
+        """List below each folder, and hand back the folders that turn up once ``budget`` entries have been seen.
+
+        Names are passed on as the operating system gives them, so a flat folder of any size takes bounded memory.
+        """
+        root = self._root
+
+        def entries_below(start: str) -> Iterator[tuple[str, bool]]:
+            queue, n_seen = deque([start]), 0
+            while queue and n_seen < budget:
+                folder = queue.popleft()
+                with os.scandir(f"{root}/{folder}") as entries:
+                    for entry in entries:
+                        n_seen += 1
+                        if not entry.is_dir():
+                            yield folder + entry.name, False
+                        elif n_seen < budget:
+                            queue.append(f"{folder}{entry.name}/")
+                        else:
+                            yield f"{folder}{entry.name}/", True
+            yield from ((folder, True) for folder in queue)
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in (path for batch in batches for path in batch["path"].to_pylist()):
-                queue, n_seen = deque([start]), 0
-                while queue and n_seen < budget:
-                    folder = queue.popleft()
-                    entries = file_system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}"))
-                    n_seen += len(entries)
-                    queue.extend(f"{folder}{e.base_name}/" for e in entries if e.type == arrow_fs.FileType.Directory)
-                    files = [e for e in entries if e.is_file]
-                    columns = [[folder + e.base_name for e in files], [e.size for e in files], [False] * len(files)]
-                    yield pa.record_batch(columns, schema=schema)
-                yield pa.record_batch([list(queue), [None] * len(queue), [True] * len(queue)], schema=schema)
-
-        return folders.mapInArrow(walk, "path string, size bigint, is_folder boolean")
+                for entries in batched(entries_below(start), min(budget, _ENTRIES_PER_BATCH)):
+                    yield pa.record_batch(list(map(list, zip(*entries))), names=["path", "is_folder"])
+
+        return folders.mapInArrow(walk, "path string, is_folder boolean")
+
+
+class StoredTree:
+    """The files under a folder in any store that the session can read, except hidden ones, which Spark does not list."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        location = Location(spark, folder)
+        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        scan, root = reader.format("binaryFile").load(location.pattern()), location.path()
+        listed = [unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in scan.inputFiles()]
+        self.paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+        self._filled = scan.select(relative_path("_metadata.file_path", root).alias("path"), "content")
+
+    def read(self, paths: DataFrame) -> DataFrame:
+        """``path`` and ``content`` for all the listed paths. A file that cannot be read fails the job."""
+        empty = paths.join(self._filled.select("path"), "path", "left_anti")
+        return self._filled.union(empty.select("path", F.lit(b"")))
+
+    def readable(self, paths: DataFrame) -> DataFrame:
+        """The same paths. The source cannot open a file without reading it, so this reads them all."""
+        return self.read(paths).where(F.octet_length("content") >= 0).select("path")
+
+
+def open_tree(spark: SparkSession, folder: str) -> MountedTree | StoredTree:
+    """List a folder in the way that its file system allows."""
+    location = Location(spark, folder)
+    if not location.exists() or location.is_file():
+        raise StorageError(f"{folder} is not a folder")
+    return (MountedTree if location.absolute().startswith("file:") else StoredTree)(spark, folder)

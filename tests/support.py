@@ -94,6 +94,11 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def snapshot(folder: str | Path) -> dict[Path, bytes]:
+    """The content of every file below a folder."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def written_lines(folder: str | Path) -> list[str]:
     """The lines of a text output, through its files in name order."""
     files = sorted(Path(folder).glob("part-*"))

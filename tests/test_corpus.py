@@ -1,6 +1,9 @@
 import gzip
 import hashlib
+import math
+import os
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -8,10 +11,10 @@ from termtally.errors import InvalidInputError, StorageError
 from termtally.operators.audits import audit_corpus
 from termtally.operators.counting import class_doc_counts
 from termtally.operators.documents import line_terms, prepare_documents
-from termtally.plans.table_jobs import ingest_job
+from termtally.plans.table_jobs import classify_files_job, ingest_job, train_job
 from termtally.sources.corpus import Corpus, manifest
-from termtally.sources.trees import TreeListing
-from tests.support import assert_rows, table_of, write_files
+from termtally.sources.trees import MountedTree
+from tests.support import assert_rows, table_of, texts_of, write_files
 
 # The bad byte in latin.txt is put there for the test.
 VISIBLE = {
@@ -71,10 +74,59 @@ def test_prepared_documents_keep_blank_files_and_namesakes(corpus):
 
 
 def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
-    listing = TreeListing(spark, write_files(tmp_path, VISIBLE | HIDDEN), entries_per_walk=1)
+    listing = MountedTree(spark, write_files(tmp_path, VISIBLE | HIDDEN), entries_per_walk=1)
     assert_rows(listing.paths, [(path,) for path in VISIBLE | HIDDEN])
 
 
+def test_a_flat_folder_is_listed_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    walks, frame = [], type(spark.range(1))
+    monkeypatch.setattr(frame, "mapInArrow", lambda *args, run=frame.mapInArrow: walks.append(args[1]) or run(*args))
+    listing = MountedTree(spark, write_files(tmp_path, {str(i): "" for i in range(95)}), entries_per_walk=10)
+    assert listing.paths.count() == 95
+    assert max(map(len, walks[0]([pa.record_batch({"path": [""]})]))) == 10
+
+
+def test_a_tree_is_read_with_the_file_system_settings_of_the_session(spark, tmp_path, configure):
+    files = {"a/1": b"x", "a/empty": b"", "c++/deep/my 50%.txt": b"y", "top": b"z"}
+    write_files(tmp_path / "my [tree]", files | HIDDEN)
+    configure("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    corpus = Corpus.from_tree(spark, "viewfs://store/data/my [tree]", with_root=False)
+    assert_rows(corpus.files().select("path", "content"), files.items())
+    assert_rows(class_doc_counts(corpus.names()), [("a", 2), ("deep", 1), (None, 1)])
+
+
+def test_counting_reads_no_content(spark, tmp_path):
+    write_files(tmp_path, {"a/huge": ""})
+    # A file with a hole, which takes no space and is far too large to be read.
+    os.truncate(tmp_path / "a/huge", 1 << 40)
+    try:
+        assert_rows(class_doc_counts(Corpus.from_tree(spark, str(tmp_path)).names()), [("a", 1)])
+    finally:
+        os.truncate(tmp_path / "a/huge", 0)
+
+
+def test_a_dangling_link_fails_counting_and_reading(spark, tmp_path):
+    write_files(tmp_path, {"a/1": "x"})
+    (tmp_path / "a/link").symlink_to(tmp_path / "nowhere")
+    corpus = Corpus.from_tree(spark, str(tmp_path))
+    for rows in (class_doc_counts(corpus.names()), corpus.lines()):
+        with pytest.raises(PythonException, match="a/link"):
+            rows.collect()
+
+
+def test_every_file_with_text_is_classified(spark, corpus, tmp_path):
+    train_job(texts_of(spark, [(1, "first", "x"), (2, "second", "g")]), str(tmp_path / "model"))
+    found = classify_files_job(str(tmp_path / "model"), corpus, str(tmp_path / "predictions")).collect()
+    expected = []
+    for path, raw in VISIBLE.items():
+        terms = (gzip.decompress(raw) if path.endswith(".gz") else raw).split()
+        probability = 0.5 * 0.5 ** (len(terms) - terms.count(b"x") - terms.count(b"g"))
+        winner = "second" if b"g" in terms else "first"
+        if raw:
+            expected.append((f"train/{path}", len(terms), winner, math.log(probability)))
+    assert_rows(found, expected)
+
+
 def test_an_ingested_tree_reads_back_with_the_same_digests(spark, tmp_path):
     files = VISIBLE | {"top": b"t"}
     stored = ingest_job(spark, write_files(tmp_path / "tree", files | HIDDEN), str(tmp_path / "table"))

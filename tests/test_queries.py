@@ -58,12 +58,13 @@ def test_many_classes_and_a_vocabulary_beyond_the_budget_change_nothing(spark, a
     compare(spark, name, awkward_dir)
 
 
-def test_only_estimates_lack_sql():
+def test_only_estimates_and_the_unpacking_of_files_lack_sql():
     assert QUERIES.keys() - EXACT == {
         "approx_frequent_terms",
         "approx_score_quantiles",
         "approx_vocabulary_sizes",
         "bootstrap_metric_intervals",
+        "classify_folder_tree",
         "discover_classes",
         "fit_temperature",
         "fixed_size_model_classify",

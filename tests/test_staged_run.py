@@ -3,8 +3,9 @@ import pytest
 from termtally.errors import InvalidInputError, StorageError
 from termtally.plans import staged_run
 from termtally.plans.staged_run import STAGES, StagedRun
+from termtally.sources import corpus
 from tests import worked_example as example
-from tests.support import assert_rows, write_files, written_lines
+from tests.support import assert_rows, snapshot, write_files, written_lines
 
 
 @pytest.fixture
@@ -69,3 +70,25 @@ def test_an_unusable_training_set_stops_the_run(spark, tmp_path, folders, files,
     with pytest.raises(InvalidInputError, match=message):
         run.run()
     assert not (tmp_path / "out/documents").exists()
+
+
+def test_an_empty_training_folder_leaves_the_earlier_run(spark, tmp_path, folders):
+    StagedRun(spark, *folders).run(stop_after="term_counts")
+    before = snapshot(folders[2])
+    with pytest.raises(InvalidInputError, match="training set is empty"):
+        StagedRun(spark, write_files(tmp_path / "empty", {}), *folders[1:]).run()
+    assert snapshot(folders[2]) == before
+
+
+def test_a_run_refuses_a_folder_that_is_not_its_own(spark, tmp_path, folders):
+    write_files(tmp_path / "out", {"documents/part-0": "precious"})
+    with pytest.raises(StorageError, match="not the output of an earlier run"):
+        StagedRun(spark, *folders).run()
+    assert list(snapshot(folders[2]).values()) == [b"precious"]
+
+
+def test_a_run_lists_the_training_tree_once(spark, folders, monkeypatch):
+    listed = []
+    monkeypatch.setattr(corpus, "open_tree", lambda *args, run=corpus.open_tree: listed.append(args[1]) or run(*args))
+    StagedRun(spark, *folders).run(stop_after="term_counts")
+    assert listed == [folders[0]]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termtally.functions.numeric import constant
 from termtally.functions.scores import array_sum, best_slot, posteriors
 from termtally.joins import small_side
-from termtally.operators.documents import occurrences
+from termtally.operators.documents import occurrences, term_frequencies
 from termtally.operators.semi_supervised import SoftModel, whole_membership
 from termtally.operators.top_k import top_k
 from termtally.operators.weights import class_sums
@@ -21,14 +21,22 @@ from termtally.sources.scratch import materialize
 # The mean count that smoothing adds to a term.
 _ALPHA = 0.3
 
-# Random classes of a large corpus would all be alike, so only about this many documents start in each.
-_SEEDS_PER_CLASS = 100
+# What a term that occurs once counts for as a repeat: just enough to rank such terms by their rarity.
+_SINGLE_OCCURRENCE = 0.01
 
 
 def _seed_memberships(docs: DataFrame, n_classes: int) -> DataFrame:
-    n_slots = max(docs.count() // _SEEDS_PER_CLASS, n_classes)
-    slots = docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(n_slots)).alias("slot"))
-    return slots.select("doc_id", whole_membership(F.col("slot"), n_classes).alias("weights"))
+    """Start every document in the class that its most telling term hashes to: the rare one that it repeats most.
+
+    Random classes of a large corpus would all be alike. These differ at any size, since they follow the content.
+    """
+    distinct = docs.select(F.array_distinct("tokens").alias("tokens"), F.array(F.lit(1.0)).alias("weights"))
+    corpus = SoftModel.fit(["all"], distinct)
+    rarity = F.log(sum(c.n_docs for c in corpus.classes.stats) / F.col("total")) ** 2
+    telling = F.max(F.struct((F.col("tf") - 1 + _SINGLE_OCCURRENCE) * rarity, "term"))["term"]
+    terms = corpus.table(lambda n: n).attach(term_frequencies(docs))
+    slots = terms.groupBy("doc_id").agg(F.pmod(F.xxhash64(telling), F.lit(n_classes)).alias("slot"))
+    return materialize(slots.select("doc_id", whole_membership(F.col("slot"), n_classes).alias("weights")))
 
 
 def _next_memberships(docs: DataFrame, memberships: DataFrame, model: SoftModel) -> DataFrame:
@@ -75,11 +83,11 @@ def _typical_terms(model: SoftModel, k: int) -> DataFrame:
 def discover_classes(docs: DataFrame, n_classes: int, n_iterations: int, n_terms: int) -> DataFrame:
     """``doc_id, class_id, probability, typical_terms`` for a document table with a unique ``doc_id``.
 
-    There are at most ``n_classes`` classes. The start depends only on the ids, so a rerun finds the same ones.
+    There are at most ``n_classes`` classes. The start depends only on the texts, so a rerun finds the same ones.
     """
+    memberships = _seed_memberships(docs.select("doc_id", "tokens"), n_classes)
     docs = docs.select("doc_id", F.array_distinct("tokens").alias("tokens"))
     labels = [str(class_id) for class_id in range(n_classes)]
-    memberships = _seed_memberships(docs, n_classes)
     model = SoftModel.fit(labels, docs.join(memberships, "doc_id"))
     for _ in range(n_iterations):
         memberships = _next_memberships(docs, memberships, model)

@@ -1,20 +1,21 @@
 """A model whose size does not grow with the vocabulary.
 
 Each class keeps its exact totals and its most frequent terms, each under a 64-bit hash so that entries have a fixed
-size too. A dropped term is scored as unseen. Unlike hashing into buckets, this never lends a rare term the count of a
-frequent one, and it is exact for as long as the vocabulary fits.
+size too. All other terms share one *residual* weight: what the dropped ones would add to such a term on average.
+Scoring them as unseen would hold the cut against the classes that lose most. Unlike hashing into buckets, this never
+lends a rare term the count of a frequent one, and it is exact for as long as the vocabulary fits.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtally.functions.numeric import constant
 from termtally.joins import small_side
-from termtally.operators.classes import Classes, summarize
+from termtally.operators.classes import Classes, collect_per_class, summarize
 from termtally.operators.documents import occurrences
 from termtally.operators.model import CountModel
-from termtally.operators.scoring import Scorer, add_one_scorer
+from termtally.operators.scoring import Scorer
+from termtally.operators.weights import WeightTable
 
 _LEVELS_PER_DOUBLING = 8
 _SHARDS_PER_LEVEL = 1024
@@ -24,8 +25,8 @@ def _hashed_term() -> Column:
     return F.when(F.col("term").isNotNull(), F.xxhash64("term"))
 
 
-def _most_frequent(entries: DataFrame, k: int) -> DataFrame:
-    """At most ``k`` entries per class, the frequent ones first.
+def _mark_frequent(entries: DataFrame, k: int) -> DataFrame:
+    """Add ``is_kept``, which holds for at most ``k`` entries per class, the frequent ones first.
 
     The cut is found in a histogram of bounded size, because ranking would sort a class's vocabulary in one task.
     """
@@ -34,20 +35,43 @@ def _most_frequent(entries: DataFrame, k: int) -> DataFrame:
     n_so_far = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("priority")))
     histogram = ranked.groupBy("label", "priority").count().withColumn("n_so_far", n_so_far)
     cuts = histogram.where(F.col("n_so_far") <= k).groupBy("label").agg(F.min("priority").alias("cut"))
-    return ranked.join(small_side(cuts), "label").where(F.col("priority") >= F.col("cut")).select(entries.columns)
+    is_kept = F.coalesce(F.col("priority") >= F.col("cut"), F.lit(False)).alias("is_kept")
+    return ranked.join(small_side(cuts), "label", "left").select(*entries.columns, is_kept)
+
+
+def _residuals(marked: DataFrame, n_tokens: float) -> DataFrame:
+    """``label, residual``: the mean weight, over all training tokens that a class keeps no entry for.
+
+    Each token is weighed without itself, as a token of a new document would be.
+    """
+    n, everywhere = F.col("n"), F.col("n_everywhere")
+    with_totals = marked.withColumn("n_everywhere", F.sum("n").over(Window.partitionBy("term")))
+    dropped = F.sum(F.when(~F.col("is_kept"), (everywhere - n) * F.log1p(n) + n * F.log(n)))
+    n_without_entry = n_tokens - F.sum(F.when(F.col("is_kept"), everywhere).otherwise(0))
+    return with_totals.groupBy("label").agg(F.try_divide(dropped, n_without_entry).alias("residual"))
 
 
 def shrink(model: CountModel, entries_per_class: int) -> DataFrame:
     """The fixed-size form of a model: per class one row of totals, with a null ``term``, and hashed term counts."""
     entries = model.term_counts.withColumn("term", _hashed_term())
+    totals = summarize(model.counts).withColumn("residual", F.lit(0.0))
     if any(c.vocab_size >= entries_per_class for c in model.classes.stats):
-        entries = _most_frequent(entries, entries_per_class - 1)
-    return entries.unionByName(summarize(model.counts), allowMissingColumns=True)
+        marked = _mark_frequent(entries, entries_per_class - 1)
+        residuals = _residuals(marked, sum(c.n_tokens for c in model.classes.stats))
+        entries = marked.where("is_kept").drop("is_kept")
+        totals = totals.drop("residual").join(residuals, "label", "left").fillna({"residual": 0.0})
+    return entries.unionByName(totals, allowMissingColumns=True)
 
 
 def fixed_size_scorer(shrunk: DataFrame) -> Scorer:
     """The classifier of a table that :func:`shrink` made."""
     is_entry = F.col("term").isNotNull()
-    classes = Classes.collect(shrunk.where(~is_entry).drop("term", "n"))
-    scorer = add_one_scorer(shrunk.where(is_entry).select("label", "term", "n"), classes)
-    return replace(scorer, features=lambda docs: occurrences(docs).withColumn("term", _hashed_term()))
+    classes = Classes.collect(shrunk.where(~is_entry).drop("term", "n", "residual"))
+    residuals = dict(collect_per_class(shrunk.where(~is_entry).select("label", "residual")))
+    weight = F.log1p("n") - constant(residuals, "map<string, double>")[F.col("label")]
+    return Scorer(
+        classes,
+        WeightTable.from_cells(shrunk.where(is_entry).select("label", "term", "n"), classes, weight),
+        slope=lambda c: c.log_unseen + residuals[c.label],
+        features=lambda docs: occurrences(docs).withColumn("term", _hashed_term()),
+    )

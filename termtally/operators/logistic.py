@@ -1,69 +1,109 @@
-"""A discriminative baseline: multinomial logistic regression from Spark MLlib on the same terms.
+"""A discriminative baseline: multinomial logistic regression on the same terms.
 
-The features are the presence of the most widespread terms, scaled to unit length. Their number is fixed, because
-MLlib keeps one coefficient per class and feature in a single process.
+The features are the presence of each term, scaled to unit length. The coefficients are a table with a row per term,
+like the counts, so every term takes part however large the vocabulary is.
+
+Each iteration scores all documents and takes a damped Newton step with momentum for every coefficient at once. Its
+curvature is bounded as if all terms of a document moved together, which keeps those simultaneous steps from
+overshooting. The damping holds back rare terms, and together with the few iterations does most of the regularizing.
 """
 
-import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import InvalidInputError
-from termtally.operators.classes import collect_per_class
+from termtally.functions.scores import posteriors
+from termtally.operators.classes import Classes, ClassStats, collect_per_class
 from termtally.operators.counting import class_doc_counts
-from termtally.operators.documents import key_columns
+from termtally.operators.documents import key_columns, occurrences
+from termtally.operators.scoring import Scorer
+from termtally.operators.weights import ROW_OVERHEAD_BYTES, WeightTable, class_sums, slot_of
 from termtally.sources.scratch import materialize
+from termtally.sources.tables import read_parquet, write_parquet
+
+_PENALTY = 0.01
+_DAMPING = 0.25
+_MOMENTUM = 0.7
+
+# Finer than any use of a probability, and coarser than the noise of summing a text's terms in another order.
+_PROBABILITY_DIGITS = 10
+
+
+def _presence(docs: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by a row per distinct term, with the feature's value as ``tf``."""
+    distinct = docs.withColumn("tokens", F.array_distinct("tokens"))
+    return occurrences(distinct.withColumn("tf", 1 / F.sqrt(F.greatest(F.size("tokens"), F.lit(1)))))
+
+
+def _classes(doc_counts: DataFrame) -> Classes:
+    """Every class is a candidate, also one without terms."""
+    sizes = dict(collect_per_class(doc_counts.select("label", "n_docs")))
+    n_docs = sum(sizes.values())
+    return Classes([ClassStats(label, n, 0, 1, 0, n / n_docs) for label, n in sizes.items()])
+
+
+def _stepped(scored: DataFrame, labels: Sequence[str], earlier: DataFrame | None) -> DataFrame:
+    """The coefficients after one more step, from the ``(label, tokens, scores)`` under the ``earlier`` ones."""
+    rows = scored.select("tokens", slot_of(labels, F.col("label")).alias("own"), posteriors("scores").alias("weights"))
+    errors = F.transform("weights", lambda probability, slot: (slot == F.col("own")).cast("double") - probability)
+    slopes = {"gradient": "tf * {w}", "curvature": "abs({w}) * (1 - abs({w}))"}
+    terms = _presence(rows.select("tokens", errors.alias("weights"))).where(F.col("term").isNotNull())
+    sums = class_sums(terms, ["term"], len(labels), slopes, {"frequency": F.lit(1.0)})
+    if earlier is None:
+        known = sums.withColumns(dict.fromkeys(("weights", "step"), F.array_repeat(F.lit(0.0), len(labels))))
+    else:
+        known = sums.join(earlier.select("term", "weights", "step"), "term")
+
+    def next_step(last: Column, slot: Column) -> Column:
+        pull = F.col("gradient")[slot] - _PENALTY * F.col("weights")[slot]
+        return _MOMENTUM * last + pull / (F.col("curvature")[slot] + _DAMPING)
+
+    moved = known.withColumn("step", F.transform("step", next_step))
+    return moved.select("term", F.zip_with("weights", "step", lambda a, b: a + b).alias("weights"), "frequency", "step")
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """``label, n_docs``, whose log shares are the intercepts, and the ``term, weights, frequency`` of every term."""
+
+    doc_counts: DataFrame
+    coefficients: DataFrame
+
+    @classmethod
+    def fit(cls, docs: DataFrame, n_iterations: int = 4) -> Self:
+        """Fit on a labelled document table with a unique ``doc_id``."""
+        doc_counts = materialize(class_doc_counts(docs))
+        classes = _classes(doc_counts)
+        if not classes.labels:
+            raise InvalidInputError("the training set is empty")
+        by_priors = docs.withColumn("scores", classes.vector(lambda c: c.log_prior))
+        coefficients = materialize(_stepped(by_priors, classes.labels, None))
+        for _ in range(n_iterations - 1):
+            scores = cls(doc_counts, coefficients).scorer().score(docs.select("doc_id", "tokens"))
+            coefficients = materialize(_stepped(docs.join(scores, "doc_id"), classes.labels, coefficients))
+        return cls(doc_counts, coefficients.drop("step"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(*(read_parquet(spark, f"{folder}/{name}") for name in ("doc_counts", "coefficients")))
+
+    def save(self, folder: str) -> None:
+        for name, rows in vars(self).items():
+            write_parquet(rows, f"{folder}/{name}", f"logistic_{name}")
+
+    def scorer(self) -> Scorer:
+        classes, vectors = _classes(self.doc_counts), self.coefficients.select("term", "weights", "frequency")
+        row_bytes = F.octet_length("term") + 8 * len(classes.labels) + ROW_OVERHEAD_BYTES
+        table = WeightTable.from_vectors(vectors, vectors.agg(F.sum(row_bytes)).first()[0] or 0)
+        return Scorer(classes, table, slope=lambda _: 0.0, features=_presence, amount="tf")
 
-# Every document gets this feature, which no term can equal. It is an intercept that is regularized like the rest.
-_BIAS_FEATURE = " "
-
-# MLlib standardizes features, which magnifies the noise in very rare ones. A tiny corpus has no others.
-_MIN_DOCS_PER_TERM = 3
-_TINY_CORPUS = 100
-
-# The L2 penalty up to a modest number of documents. Beyond that it falls with their square root.
-_REGULARIZATION = 0.2
-_MODEST_CORPUS = 50_000
-
-
-def _with_bias(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("tokens", F.array_append("tokens", _BIAS_FEATURE))
-
-
-def fit_logistic(docs: DataFrame, n_features: int = 1 << 14, n_iterations: int = 10) -> PipelineModel:
-    """Fit on a labelled document table."""
-    classes = sorted(collect_per_class(class_doc_counts(docs)), key=lambda row: (-row.n_docs, row.label))
-    if not classes:
-        raise InvalidInputError("the training set is empty")
-    labels, n_docs = [row.label for row in classes], sum(row.n_docs for row in classes)
-    docs = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="target").transform(_with_bias(docs))
-    presence = CountVectorizer(
-        inputCol="tokens",
-        outputCol="presence",
-        binary=True,
-        vocabSize=n_features,
-        minDF=_MIN_DOCS_PER_TERM if n_docs > _TINY_CORPUS else 1,
-    )
-    featurizers = [presence.fit(docs), Normalizer(inputCol="presence", outputCol="features")]
-    regression = LogisticRegression(
-        labelCol="target",
-        family="multinomial",
-        fitIntercept=False,
-        regParam=_REGULARIZATION * min(1, math.sqrt(_MODEST_CORPUS / n_docs)),
-        maxIter=n_iterations,
-    )
-    # The fit reads its input twice before it caches it.
-    fitted = regression.fit(materialize(PipelineModel(featurizers).transform(docs).select("target", "features")))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([*featurizers, fitted, naming])
-
-
-def predict_logistic(model: PipelineModel, docs: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``predicted`` and its ``probability``."""
-    probability = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(_with_bias(docs)).select(*key_columns(docs), "predicted", probability.alias("probability"))
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by ``predicted`` and its ``probability``."""
+        scorer = self.scorer()
+        rounded = F.round(F.array_max(posteriors("scores")), _PROBABILITY_DIGITS)
+        probability = F.greatest(rounded, F.lit(1 / len(scorer.labels))).alias("probability")
+        return scorer.with_winner(scorer.score(docs)).select(*key_columns(docs), "predicted", probability)

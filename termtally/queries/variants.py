@@ -1,11 +1,10 @@
 """The held-out documents as other classifiers see them."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators import variants
 from termtally.operators.fixed_size import fixed_size_scorer, shrink
-from termtally.operators.logistic import fit_logistic, predict_logistic
+from termtally.operators.logistic import LogisticModel
 from termtally.queries.dataset import Dataset
 from termtally.sources.scratch import scratch_folder
 from termtally.sources.tables import write_parquet
@@ -48,13 +47,13 @@ def bigram_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_size_model_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of at most 262,144 entries per class, whatever the vocabulary, and classify from it alone."""
-    data = Dataset(spark, data_dir)
-    saved = write_parquet(shrink(data.model(), ENTRIES_PER_CLASS), scratch_folder(spark, "fixed-size-model"))
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "fixed-size-model")
+    saved = write_parquet(shrink(data.model(), ENTRIES_PER_CLASS), folder, "fixed_size_model")
     return fixed_size_scorer(saved).predict(data.docs("test_docs", "label")).drop("log_score")
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a logistic regression, and classify with the saved copy, to see whether it beats counting."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "logistic-model")
-    fit_logistic(data.labelled_docs("train_docs")).save(folder)
-    return predict_logistic(PipelineModel.load(folder), data.docs("test_docs", "label"))
+    LogisticModel.fit(data.labelled_docs("train_docs")).save(folder)
+    return LogisticModel.load(spark, folder).predict(data.docs("test_docs", "label"))

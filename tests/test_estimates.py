@@ -1,6 +1,7 @@
 """The queries whose results SQL cannot state, against brute force or held-out accuracy."""
 
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,8 +10,10 @@ import pytest
 from termtally import CountModel, scorer_for, tokenize
 from termtally.operators import calibration, discovery, sketches
 from termtally.operators.fixed_size import fixed_size_scorer, shrink
+from termtally.operators.logistic import LogisticModel
 from termtally.queries import classification_sql, quality, sql_parts, stored_runs, terms, unlabelled, variants
 from termtally.queries.dataset import Dataset
+from termtally.sources.scratch import materialize
 from tests.support import assert_rows, rows_of, run_sql, texts_of
 
 
@@ -150,6 +153,33 @@ def test_the_fixed_size_model_keeps_the_frequent_terms(spark, sample_dir):
     assert accuracy(predictions) >= accuracy(select(classification_sql.PREDICT, sample_dir)) - 0.05
 
 
+def test_the_fixed_size_model_rarely_disagrees_with_a_vocabulary_far_beyond_its_budget(spark):
+    data = Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    model, docs = data.model(), data.docs("test_docs")
+    exact = dict(scorer_for(model).predict(docs).select("doc_id", "predicted").collect())
+    shrunk = materialize(shrink(model, max(c.vocab_size for c in model.classes.stats) // 10))
+    found = fixed_size_scorer(shrunk).predict(docs).collect()
+    assert len(found) == len(exact)
+    assert 0 < np.mean([row.predicted != exact[row.doc_id] for row in found]) <= 0.05
+
+
+def pairs_of_documents():
+    """102 documents whose terms each occur twice."""
+    return [(i, "ab"[i // 2 % 2], f"term{i // 2}") for i in range(102)]
+
+
+def rare_signal_in_common_noise():
+    """20,000 noise terms in ten documents each, evenly in both classes, and telling terms in five each."""
+    noise = [" ".join(f"noise{block}-{i}" for i in range(100)) for block in range(200)]
+    return [(i, "ab"[i % 2], f"{noise[i // 10]} telling{i % 400}") for i in range(2000)]
+
+
+@pytest.mark.parametrize("corpus", [pairs_of_documents, rare_signal_in_common_noise])
+def test_logistic_regression_uses_every_term(spark, corpus):
+    docs = tokenize(texts_of(spark, corpus()), "doc_id", "label")
+    assert accuracy(LogisticModel.fit(docs).predict(docs).collect()) == 1
+
+
 def test_logistic_regression_keeps_up_with_counting(spark, sample_dir):
     rows = variants.logistic_baseline(spark, sample_dir).collect()
     exact = select(classification_sql.PREDICT, sample_dir)
@@ -177,11 +207,12 @@ def test_discovered_classes_resemble_the_ones_that_people_gave(spark, sample_dir
     assert purity > 0.5
 
 
-def test_discovery_separates_two_plain_topics(spark):
+@pytest.mark.parametrize("n", [60, 6000])
+def test_discovery_separates_two_plain_topics(spark, n):
     topics = [["goal", "match", "team", "coach"], ["bank", "loan", "rate", "bond"]]
     random = np.random.default_rng(0)
-    rows = [(i, None, " ".join(["the", *random.choice(topics[i % 2], 3, replace=False)])) for i in range(60)]
-    docs = tokenize(texts_of(spark, [*rows, (60, None, None)]), "doc_id")
+    rows = [(i, None, " ".join(["the", *random.choice(topics[i % 2], 3, replace=False)])) for i in range(n)]
+    docs = tokenize(texts_of(spark, [*rows, (n, None, None)]), "doc_id")
     found = discovery.discover_classes(docs, n_classes=2, n_iterations=6, n_terms=4).collect()
-    assert len(found) == 61
-    assert all(set(row.typical_terms.split()) == set(topics[row.doc_id % 2]) for row in found if row.doc_id < 60)
+    assert len(found) == n + 1
+    assert all(set(row.typical_terms.split()) == set(topics[row.doc_id % 2]) for row in found if row.doc_id < n)

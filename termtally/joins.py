@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 1000
+
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_KEY_BYTES = 32 << 20
 _KEY_OVERHEAD_BYTES = 32
@@ -30,11 +32,20 @@ class KeyMatcher:
     """Finds keys in a large table. If they are measured to be few, they are broadcast and the table is not shuffled."""
 
     def __init__(self, keys: DataFrame):
-        leading = keys.columns[0]
-        low, high, self.n_bytes = keys.agg(F.min(leading), F.max(leading), key_bytes(*keys.columns)).first()
-        self._keys = F.broadcast(keys) if self.n_bytes <= _MAX_BROADCAST_KEY_BYTES else keys.distinct()
-        self._in_range = F.col(leading).between(low, high)
+        leading = F.col(keys.columns[0])
+        measures = F.min(leading), F.max(leading), F.approx_count_distinct(leading), key_bytes(*keys.columns)
+        low, high, n_values, n_bytes = keys.agg(*measures).first()
+        self.is_broadcast = n_bytes <= _MAX_BROADCAST_KEY_BYTES
+        self._keys = F.broadcast(keys) if self.is_broadcast else keys.distinct()
+        self._may_match = leading.between(low, high)
+        if n_values <= MAX_LISTED_KEYS:
+            listed = keys.select(leading).distinct().limit(MAX_LISTED_KEYS + 1).collect()
+            if len(listed) <= MAX_LISTED_KEYS:
+                self._may_match = leading.isin([value for (value,) in listed if value is not None])
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. The range of the first key column reaches the scan and prunes it."""
-        return rows.where(self._in_range).join(self._keys, self._keys.columns, "left_semi")
+        """The rows that have one of the keys.
+
+        The values of the first key column reach the scan and prune it: as a list if they are few, else as a range.
+        """
+        return rows.where(self._may_match).join(self._keys, self._keys.columns, "left_semi")

@@ -1,7 +1,9 @@
 """Every past state of a model in one table.
 
-A *history* is a count table whose rows hold from ``valid_from`` until before ``valid_to``; null leaves an end open.
-A count is stored again only when it changes, so a year of daily models costs far less than 365 copies.
+A *history* has ``kind, since, label, term, n`` rows that add up to the model of any date: each counts from ``since``,
+or from the start if that is null. So a year of daily models costs far less than 365 copies, and a correction is one
+more row. Rows of the kind ``counts`` are those of a count table. Those of the kind ``totals`` hold the figures of each
+class, named by ``term``, so that nobody has to sum a whole vocabulary to use a day's model.
 """
 
 import datetime
@@ -15,30 +17,44 @@ from termtally.operators.classes import CLASS_FIGURES, Classes, collect_per_clas
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import Scorer, add_one_scorer
 
-HISTORY_SCHEMA = "label string, term string, n bigint, valid_from date, valid_to date"
+HISTORY_SCHEMA = "kind string, since date, label string, term string, n bigint"
 
 
-def count_history(changes: DataFrame) -> DataFrame:
-    """The history that ``(since, label, term, n)`` rows add up to. A null ``since`` means from the start."""
-    in_order = Window.partitionBy("label", "term").orderBy(F.asc_nulls_first("since"))
-    states = changes.select(
-        "label",
-        "term",
-        F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
-        F.col("since").alias("valid_from"),
-        F.lead("since").over(in_order).alias("valid_to"),
-    )
-    return states.where(F.col("n") != 0)
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
 
-def _holds_between(first: Column, last: Column) -> Column:
-    start, end = F.col("valid_from"), F.col("valid_to")
-    return (start.isNull() | (start <= last)) & (end.isNull() | (end > first))
+def _figure_changes(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each date's ``changes`` add to the figures of each class. Only the changed counts are looked at."""
+    so_far = Window.partitionBy("label", "term").orderBy("since")
+    started = changes.join(counts.withColumnRenamed("n", "n_at_start"), ["label", "term"], "left")
+    states = started.withColumn("n_after", F.coalesce("n_at_start", F.lit(0)) + F.sum("n").over(so_far))
+    is_term, n = F.col("term").isNotNull(), F.col("n")
+    appears = F.when(is_term, (F.col("n_after") != 0).cast("int") - (F.col("n_after") != n).cast("int"))
+    figures = F.when(~is_term, n), F.when(is_term, n), appears, appears * F.octet_length("term")
+    return states.groupBy("since", "label").agg(*(F.sum(x).alias(name) for name, x in zip(CLASS_FIGURES, figures)))
+
+
+def count_history(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history of a count table under ``(since, label, term, n)`` changes, at most one per date and count."""
+    figures = _figure_changes(counts, changes).unionByName(summarize(counts), allowMissingColumns=True)
+    totals = figures.unpivot(["since", "label"], list(CLASS_FIGURES), "term", "n")
+    totals = totals.withColumns({"n": F.col("n").cast("bigint"), "kind": F.lit("totals")})
+    return changes.unionByName(counts, allowMissingColumns=True).withColumn("kind", F.lit("counts")).unionByName(totals)
+
+
+def history_corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows to append to one history so that it adds up to another."""
+    return _summed(current.unionByName(stored.withColumn("n", -F.col("n"))), "kind", "since", "label", "term")
+
+
+def _in_force(kind: str, date: Column) -> Column:
+    return (F.col("kind") == kind) & (F.col("since").isNull() | (F.col("since") <= date))
 
 
 def model_on(history: DataFrame, date: datetime.date) -> CountModel:
     """The model that was in force on a date."""
-    return CountModel(history.where(_holds_between(F.lit(date), F.lit(date))).select("label", "term", "n"))
+    return CountModel(_summed(history.where(_in_force("counts", F.lit(date))), "label", "term"))
 
 
 def dated_scorer(history: DataFrame, wanted: DataFrame) -> Scorer:
@@ -48,12 +64,9 @@ def dated_scorer(history: DataFrame, wanted: DataFrame) -> Scorer:
     Only those get weights, so their number follows the documents and not dates times vocabulary.
     """
     bytes_by_day = dict(collect_per_class(wanted.groupBy(F.unix_date("version")).agg(key_bytes("term"))))
-    days = list(bytes_by_day)
-    first, last = (F.date_from_unix_date(F.lit(pick(days, default=0))) for pick in (min, max))
-    history = history.where(_holds_between(first, last))
-    in_force = _holds_between(F.col("version"), F.col("version"))
-    each_date = F.explode(F.transform(constant(days, "array<int>"), F.date_from_unix_date))
-    periods = summarize(history, ["valid_from", "valid_to"]).withColumn("version", each_date).where(in_force)
-    summary = periods.groupBy("version", "label").agg(*(F.sum(name).alias(name) for name in CLASS_FIGURES))
-    cells = history.join(broadcast_if_small(wanted, sum(bytes_by_day.values())), "term").where(in_force)
-    return add_one_scorer(cells, Classes.collect(summary))
+    each_date = F.explode(F.transform(constant(list(bytes_by_day), "array<int>"), F.date_from_unix_date))
+    totals = history.withColumn("version", each_date).where(_in_force("totals", F.col("version")))
+    figures = (F.sum(F.when(F.col("term") == name, F.col("n")).otherwise(0)).alias(name) for name in CLASS_FIGURES)
+    matched = history.join(broadcast_if_small(wanted, sum(bytes_by_day.values())), "term")
+    cells = _summed(matched.where(_in_force("counts", F.col("version"))), "version", "label", "term")
+    return add_one_scorer(cells, Classes.collect(totals.groupBy("version", "label").agg(*figures)))

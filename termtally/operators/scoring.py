@@ -71,10 +71,16 @@ class Scorer:
         return slot_of(self.labels, F.col(label))
 
     def narrowed_to(self, docs: DataFrame) -> Self:
-        """The classifier for a small batch alone. A vocabulary too large to broadcast is then scanned, not shuffled."""
+        """The classifier for a small batch alone. A vocabulary too large to broadcast is then scanned, not shuffled.
+
+        A batch with too many terms to broadcast gets the whole classifier. Narrowing would take a shuffle of its own,
+        after which Spark could no longer split a hot term over tasks.
+        """
         if self.table.tail is None:
             return self
         terms = KeyMatcher(self.features(docs).select("term").distinct())
+        if not terms.is_broadcast:
+            return self
         return replace(self, table=replace(self.table, tail=terms.matching(self.table.tail)))
 
     def evidence(self, docs: DataFrame, totals: Mapping[str, Column] | None = None) -> DataFrame:

@@ -1,24 +1,26 @@
 """Keeping saved models and predictions current as labelled data is added and edited."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.functions.numeric import constant, ratio
 from termtally.operators.changes import count_changes, latest_changes, nightly_count_changes, reviewed_labels
 from termtally.operators.counting import add_counts, count_documents
 from termtally.operators.documents import labelled, tokenize
-from termtally.operators.history import HISTORY_SCHEMA, count_history
+from termtally.operators.history import HISTORY_SCHEMA, count_history, history_corrections
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.operators.weights import label_array
-from termtally.plans.table_jobs import count_table_rows, load_model
+from termtally.plans.table_jobs import count_table_rows, load_model, train_job
 from termtally.sources.models import ModelStore
 from termtally.sources.quarantine import Screened
+from termtally.sources.scratch import materialize
 from termtally.sources.stored_outputs import read_text_model
+from termtally.sources.tables import literal_rows, require_columns
 from termtally.sources.versioned import KeyedTable, VersionedTable
 
 _CORPUS_SCHEMA = "doc_id bigint, label string, text string, deleted boolean, changed_at timestamp, change_id bigint"
+_DECISION_SCHEMA = "model string, n_test bigint, n_correct bigint, accuracy double, in_use boolean"
 
 
 def import_text_model(
@@ -76,13 +78,17 @@ class TrainingSet:
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored history of a model."""
-    return VersionedTable(spark, folder, HISTORY_SCHEMA)
+    return VersionedTable(spark, folder, HISTORY_SCHEMA, partition_by=["kind"])
 
 
 def refresh_history(counts: DataFrame, corpus: DataFrame, changes: DataFrame, folder: str) -> VersionedTable:
-    """Store the model of every day: the ``counts`` of ``corpus`` after the ``changes`` made before that day."""
+    """Store the model of every day: the ``counts`` of ``corpus`` after the ``changes`` made before that day.
+
+    Only what differs from the stored history is written: the last night, and any day that a late change corrects.
+    """
     table = history_table(corpus.sparkSession, folder)
-    table.replace(count_history(nightly_count_changes(corpus, changes).unionByName(counts, allowMissingColumns=True)))
+    current = count_history(counts, materialize(nightly_count_changes(corpus, changes)))
+    table.commit(f"refresh-{len(table.commit_names()) + 1}", history_corrections(table.read(), current))
     return table
 
 
@@ -98,15 +104,16 @@ def refresh_predictions(model: CountModel, docs: DataFrame, folder: str, batch:
 
 
 def retrain_with_reviews(model: CountModel, feed: DataFrame, reviews: DataFrame, model_folder: str) -> CountModel:
-    """Save ``model`` plus the reviewed feed documents. Verdicts on unknown documents or classes are set aside."""
-    documents = feed.select("doc_id", "text").dropDuplicates(["doc_id"]).withColumn("arrived", F.lit(True))
-    verdicts = reviewed_labels(reviews).join(documents, "doc_id", "left")
+    """Save ``model`` plus the reviewed feed documents. Every review of an unknown document or class is set aside."""
     is_known = F.array_contains(label_array([c.label for c in model.classes.stats]), F.col("label"))
-    problem = F.when(F.col("arrived").isNull(), "unknown document").when(~is_known, "unknown class")
-    screened = Screened.split(verdicts.withColumn("problem", problem), F.col("problem").isNull(), "unusable_reviews")
-    added = count_documents(tokenize(screened.rows, "label"))
+    documents = feed.select("doc_id", "text").dropDuplicates(["doc_id"])
+    added = count_documents(tokenize(reviewed_labels(reviews).where(is_known).join(documents, "doc_id"), "label"))
     ModelStore(feed.sparkSession, model_folder).save(add_counts(model.counts, added))
-    replace(screened, rejected=screened.rejected.drop("text", "arrived")).quarantine(model_folder)
+    # Stored, so that Spark can split the join for a document with very many reviews.
+    arrivals = materialize(feed.select("doc_id", F.lit(True).alias("arrived")).distinct())
+    problem = F.when(F.col("arrived").isNull(), "unknown document").when(~is_known, "unknown class")
+    judged = reviews.distinct().join(arrivals, "doc_id", "left").withColumn("problem", problem).drop("arrived")
+    Screened.split(judged, F.col("problem").isNull(), "unusable_reviews").quarantine(model_folder)
     return load_model(feed.sparkSession, model_folder)
 
 
@@ -130,3 +137,37 @@ def compare_models(before: CountModel, after: CountModel, test: DataFrame) -> Da
     added = both.doc_counts.groupBy("label").agg(F.sum(signed_docs).alias("n_added"))
     compared = per_label.join(added, "label", "left").fillna({"n_added": 0})
     return compared.select("label", "n_added", "n_test", "correct_before", "correct_after")
+
+
+def decisions_table(spark: SparkSession, model_folder: str) -> VersionedTable:
+    """The figures behind the promotions in a model folder, one commit for each."""
+    return VersionedTable(spark, f"{model_folder}/decisions", _DECISION_SCHEMA)
+
+
+def promote_if_better(
+    doc_counts: str, term_counts: str, train: DataFrame, test: DataFrame, model_folder: str, strict: bool = False
+) -> DataFrame:
+    """Put a model of ``train`` into ``model_folder`` if it gets more of ``test`` right than one stored as text.
+
+    Otherwise the stored one goes there. The switch is one commit, so a stop leaves the old or the new model in use.
+    Both stay loadable from ``candidates/stored`` and ``candidates/retrained`` in that folder. Returns the decision as
+    stored: ``model, n_test, n_correct, accuracy, in_use``.
+    """
+    spark, stored_folder = train.sparkSession, f"{model_folder}/candidates/stored"
+    require_columns(test, {"doc_id": None, "label": "string", "text": "string"})
+    counts = read_text_model(spark, doc_counts, term_counts).check(strict)
+    ModelStore(spark, stored_folder).save(counts.quarantine(stored_folder).rows)
+    models = {
+        "stored": load_model(spark, stored_folder),
+        "retrained": train_job(train, f"{model_folder}/candidates/retrained", strict=strict),
+    }
+    totals = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_test", "correct_before", "correct_after"))
+    n_test, n_before, n_after = compare_models(*models.values(), test).agg(*totals).first()
+    chosen = "retrained" if n_after > n_before else "stored"
+    ModelStore(spark, model_folder).save(models[chosen].counts)
+
+    n_correct = constant({"stored": n_before, "retrained": n_after}, "map<string, bigint>")
+    figures = literal_rows(spark, F.explode(n_correct).alias("model", "n_correct"), F.lit(n_test).alias("n_test"))
+    decision = figures.withColumns({"accuracy": ratio("n_correct", "n_test"), "in_use": F.col("model") == chosen})
+    decisions = decisions_table(spark, model_folder)
+    return decisions.commit(f"promotion-{len(decisions.commit_names()) + 1}", decision)

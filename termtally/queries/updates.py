@@ -41,3 +41,11 @@ def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     before = data.model()
     after = maintenance.retrain_with_reviews(before, data.table("incoming_docs"), data.table("label_reviews"), folder)
     return maintenance.compare_models(before, after, data.texts("test_docs"))
+
+
+def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, put the new model into use only if it beats the stored one on held-out data, and give the figures."""
+    data = Dataset(spark, data_dir)
+    stored = data.path("doc_count_lines"), data.path("term_count_lines")
+    tables = data.texts("train_docs"), data.texts("test_docs")
+    return maintenance.promote_if_better(*stored, *tables, scratch_folder(spark, "model"))

@@ -32,3 +32,15 @@ RETRAIN_FROM_REVIEWS = f"""
     FROM {sql.PREDICTIONS} a JOIN {sql.winners(sql.scores("enlarged", sql.TEST))} b USING (doc_id)
     WHERE label IS NOT NULL GROUP BY label
 """
+
+_STORED_SCORES = sql.scores_from_counts(*map(sql.only_model, (sql.STORED_DOC_COUNTS, sql.STORED_TERM_COUNTS, sql.TEST)))
+_HITS = "count(label) AS n_test, count(*) FILTER (predicted = label) AS n_correct"
+
+PROMOTE_BETTER_MODEL = f"""
+    SELECT *, {sql.ratio("n_correct", "n_test")} AS accuracy,
+           row_number() OVER (ORDER BY n_correct DESC, model != 'stored') = 1 AS in_use
+    FROM (
+        SELECT 'stored' AS model, {_HITS} FROM {sql.held_out_predictions(_STORED_SCORES)}
+        UNION ALL SELECT 'retrained', {_HITS} FROM {sql.PREDICTIONS}
+    )
+"""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from termtally.joins import MAX_LISTED_KEYS
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs checkpoint every iteration; let Spark remove what is no longer in use.
@@ -11,6 +13,13 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every key that they have seen. This store keeps them on disk and saves only what a batch adds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parquet skips pages by each value of a list up to this length, and beyond it only by their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
 }
 
 

@@ -7,22 +7,26 @@ rows of the last 8, 64, ... commits, so the number of folders to read grows with
 A table takes one writer at a time. Nothing is ever deleted, so every earlier state stays readable.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtally.joins import KeyMatcher, broadcast_if_small
+from termtally.joins import KeyMatcher
 from termtally.sources.filesystem import Location
 from termtally.sources.tables import literal_rows, read_parquet
 
+log = logging.getLogger(__name__)
+
 _COMPACTION_FAN_IN = 8
 _REPLACES_ALL = 0
 _MAX_LISTED_FILES = 50_000
+_KEYED_PAGE_ROWS = 1000
 
 
 class _Commit(NamedTuple):
@@ -59,6 +63,7 @@ class VersionedTable:
         self.path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
+        self._listed: list[_Commit] = []
 
     def commit_names(self) -> list[str]:
         """The names of the commits that make up the current rows, oldest first."""
@@ -90,15 +95,6 @@ class VersionedTable:
             rows = matcher.matching(rows)
         return self._merged(rows, commits)
 
-    def unseen(self, rows: DataFrame, keys: list[str], before: str | None = None) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` no commit has brought."""
-        commits = self._commits(before)
-        if not commits:
-            return rows
-        matcher = KeyMatcher(rows.select(keys))
-        seen = matcher.matching(self._unmerged(commits)).select(keys).distinct()
-        return rows.join(broadcast_if_small(seen, matcher.n_bytes), keys, "left_anti")
-
     def commit(self, name: str, rows: DataFrame) -> DataFrame:
         """Apply ``rows`` unless a commit of that name is in effect; either way, return its rows as stored.
 
@@ -106,6 +102,7 @@ class VersionedTable:
         """
         commits = self._commits()
         if any(commit.name == name for commit in _in_effect(commits)):
+            log.warning("skipped the batch %r, because %s already holds one of that name", name, self.path)
             return self.rows_of(name)
         number = len(commits) + 1
         self._write(rows, number, number)
@@ -123,15 +120,20 @@ class VersionedTable:
     def _mark(self, commit: _Commit) -> None:
         marker = f"{commit.number:08d}-{commit.merged_from:08d}-{quote(commit.name, safe='')}"
         Location(self.spark, f"{self.path}/_commits/{marker}").write_text("")
+        self._listed = [*self._listed[: commit.number - 1], commit]
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Combine rows of several commits, which ``commit_number`` tells apart."""
         return rows
 
     def _commits(self, before: str | None = None) -> list[_Commit]:
-        entries = Location(self.spark, f"{self.path}/_commits").names()
-        markers = (entry.split("-", 2) for entry in entries if not entry.startswith("."))
-        commits = [_Commit(int(number), int(merged_from), unquote(name)) for number, merged_from, name in markers]
+        """The markers are listed again only if the folder of a commit that this object does not know has appeared."""
+        following = len(self._listed) + 1
+        if Location(self.spark, self._folder(following, following)).exists():
+            entries = Location(self.spark, f"{self.path}/_commits").names()
+            markers = (entry.split("-", 2) for entry in entries if not entry.startswith("."))
+            self._listed = [_Commit(int(number), int(first), unquote(name)) for number, first, name in markers]
+        commits = self._listed
         return next((commits[: commit.number - 1] for commit in _in_effect(commits) if commit.name == before), commits)
 
     def _compact(self, commits: list[_Commit]) -> int:
@@ -166,11 +168,29 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.write.mode("overwrite").partitionBy(*self._partition_by).parquet(self._folder(first, last))
+        writer = self._writer(typed, is_compaction=first < last)
+        writer.mode("overwrite").partitionBy(*self._partition_by).parquet(self._folder(first, last))
+
+    def _writer(self, rows: DataFrame, is_compaction: bool) -> DataFrameWriter:
+        return rows.write
+
+
+class LogTable(VersionedTable):
+    """Commits only add rows, and never read or rewrite earlier ones."""
+
+    def read(self, before: str | None = None) -> DataFrame:
+        folders = [self._folder(*span) for span in _spans(self._commits(before), 0)]
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _compact(self, commits: list[_Commit]) -> int:
+        return len(commits)
 
 
 class KeyedTable(VersionedTable):
-    """Commits upsert: the newest row of a key replaces the others. A commit holds each key at most once."""
+    """Commits upsert: the newest row of a key replaces the others. A commit holds each key at most once.
+
+    Rows are stored in the order of their keys, in small Parquet pages, so a lookup of few keys reads few rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -180,6 +200,10 @@ class KeyedTable(VersionedTable):
         newest_first = Window.partitionBy(self._keys).orderBy(F.desc("commit_number"))
         return rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
 
+    def _writer(self, rows: DataFrame, is_compaction: bool) -> DataFrameWriter:
+        ranges = rows.repartitionByRange(*self._keys) if is_compaction else rows
+        return ranges.sortWithinPartitions(*self._keys).write.option("parquet.page.row.count.limit", _KEYED_PAGE_ROWS)
+
 
 class CounterTable(VersionedTable):
     """Commits add to the counters of a key, or subtract. A key whose counters are all 0 has no row."""

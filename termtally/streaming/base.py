@@ -1,16 +1,21 @@
 """The frame of a streaming job that merges each micro-batch into stored tables exactly once.
 
-Rows may come late or twice without any bound, so a watermark would lose some. What a job must remember therefore
-lies in its tables and not in executors' state. A batch reads them as they were before it and commits under its own
-name, so a batch that Spark repeats after a stop reaches the same result and changes nothing twice.
+Rows may come late or twice without any bound, so a watermark would lose some. Spark's state store drops the copies, by
+key and without a time limit, and all else that a job must remember lies in its tables. A batch reads them as they were
+before it and commits under its own name, so a batch that Spark repeats after a stop changes nothing twice.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termtally.sources.scratch import scratch_folder
+from termtally.sources.tables import read_parquet
+
 _MAX_TASKS_PER_SPLIT = 16
+_SALTS_PER_KEY = 64
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -20,8 +25,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
 
 
+def _without_copies(stream: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The first row of each key. A salted pass comes first, so that a flood of copies does not meet in one task."""
+    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS_PER_KEY).dropDuplicates([*key, "salt"])
+    return salted.drop("salt").dropDuplicates(list(key))
+
+
 class StreamJob(ABC):
-    """A job whose tables and checkpoint share one folder, so that they are kept or given up together."""
+    """A job whose tables and checkpoint share one folder, so that they are kept or given up together.
+
+    If it names an ``identity``, rows that agree in those columns are copies, and only the first is ever processed.
+    """
+
+    identity: tuple[str, ...] = ()
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -37,13 +53,21 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. It polls at ``interval``, such as ``"1 minute"``, or ends once it has caught up."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        spark = stream.sparkSession
+        staging = scratch_folder(spark, "batch")
+
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            if self.identity:
+                # The state must advance exactly once, and the session that holds it runs without adaptive execution.
+                rows.write.mode("overwrite").parquet(staging)
+                rows = read_parquet(spark, staging, rows.schema)
+            self.process(rows, f"stream-{batch_id}")
+
+        firsts = _without_copies(stream, self.identity) if self.identity else stream
+        writer = firsts.writeStream.foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.process(rows, f"stream-{batch_id}")

@@ -12,31 +12,26 @@ from termtally.operators.history import dated_scorer
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.sources.scratch import materialize
-from termtally.sources.versioned import CounterTable, KeyedTable, VersionedTable
+from termtally.sources.versioned import CounterTable, KeyedTable, LogTable, VersionedTable
 from termtally.streaming.base import StreamJob, spread
 
-_PREDICTIONS_SCHEMA = """
-    received_on date, doc_id bigint, written_at timestamp, received_at timestamp, predicted string, log_score double
-"""
-
-
-def _new_documents(rows: DataFrame, predictions: VersionedTable, batch: str) -> DataFrame:
-    """The documents that no earlier batch has classified. Copies share their date, so only those days are searched."""
-    dated = spread(rows).withColumn("received_on", utc_date("received_at"))
-    unseen = predictions.unseen(dated, ["received_on", "doc_id"], before=batch)
-    return tokenize(unseen, "received_on", "doc_id", "written_at", "received_at")
+_PREDICTION_FIELDS = "predicted string, log_score double"
 
 
 class FeedClassifier(StreamJob):
-    """Stores one prediction per document, however often or late it comes."""
+    """Stores one prediction per document, however often or late it comes. It needs only ``doc_id`` and ``text``."""
+
+    identity = ("doc_id",)
+    carried_times: tuple[str, ...] = ()
 
     def __init__(self, model: CountModel, folder: str):
         super().__init__(folder)
         self._scorer = scorer_for(model)
-        self.predictions = VersionedTable(model.counts.sparkSession, f"{folder}/predictions", _PREDICTIONS_SCHEMA)
+        schema = ", ".join(["doc_id bigint", *(f"{name} timestamp" for name in self.carried_times), _PREDICTION_FIELDS])
+        self.predictions = LogTable(model.counts.sparkSession, f"{folder}/predictions", schema)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        docs = _new_documents(rows, self.predictions, batch)
+        docs = tokenize(rows, "doc_id", *self.carried_times)
         self.predictions.commit(batch, self._scorer.narrowed_to(docs).predict(docs))
 
     def result(self) -> DataFrame:
@@ -49,21 +44,23 @@ class DailyModelClassifier(StreamJob):
     ``history`` is read anew for every batch, so a nightly refresh takes effect without a restart.
     """
 
+    identity = ("doc_id",)
+
     def __init__(self, history: VersionedTable, folder: str):
         super().__init__(folder)
         if not history.commit_names():
             raise StorageError(f"no model history is saved in {history.path}")
         self._history = history
-        self.predictions = VersionedTable(history.spark, f"{folder}/predictions", _PREDICTIONS_SCHEMA)
+        schema = f"doc_id bigint, version date, {_PREDICTION_FIELDS}"
+        self.predictions = LogTable(history.spark, f"{folder}/predictions", schema)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        docs = _new_documents(rows, self.predictions, batch).withColumn("version", F.col("received_on"))
+        docs = tokenize(rows, "doc_id", utc_date("received_at").alias("version"))
         wanted = materialize(docs.select("version", terms_and_document()).distinct())
         self.predictions.commit(batch, dated_scorer(self._history.read(), wanted).predict(docs))
 
     def result(self) -> DataFrame:
-        model_date = F.col("received_on").alias("model_date")
-        return self.predictions.read().select("doc_id", model_date, "predicted", "log_score")
+        return self.predictions.read().withColumnRenamed("version", "model_date")
 
 
 class ClassVolume(FeedClassifier):
@@ -72,6 +69,8 @@ class ClassVolume(FeedClassifier):
     A late document corrects its hour, however long ago that was, and counts in ``n_late`` too.
     """
 
+    carried_times = ("written_at", "received_at")
+
     def __init__(self, model: CountModel, folder: str):
         super().__init__(model, folder)
         schema = "hour_start timestamp, predicted string, n_docs bigint, n_late bigint"

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.errors import StorageError
-from termtally.operators.documents import distinct_lines, first_of_row, tokenize
+from termtally.operators.documents import first_of_row, tokenize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
 from termtally.sources.filesystem import Location
-from termtally.sources.versioned import KeyedTable, VersionedTable
+from termtally.sources.versioned import KeyedTable
 from termtally.streaming.base import StreamJob
 
 _FILES_SCHEMA = "path string, n_lines bigint, n_terms bigint, predicted string, log_score double, scores array<double>"
@@ -34,20 +34,19 @@ class LineClassifier(StreamJob):
     resumed with the model that it began with.
     """
 
+    identity = ("path", "byte_offset")
+
     def __init__(self, model: CountModel, folder: str):
         super().__init__(folder)
         _require_same_model(model, folder)
         spark, self._scorer = model.counts.sparkSession, scorer_for(model)
-        self.lines = VersionedTable(spark, f"{folder}/lines", "path string, byte_offset bigint, line string")
         self.files = KeyedTable(spark, f"{folder}/files", _FILES_SCHEMA, ["path"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        unseen = self.lines.unseen(distinct_lines(rows), ["path", "byte_offset"], before=batch)
-        new_lines = self.lines.commit(batch, unseen)
-        parts = tokenize(new_lines.withColumnRenamed("line", "text"), "path")
+        parts = tokenize(rows.withColumnRenamed("line", "text"), "path")
         sizes = {"new_lines": first_of_row().cast("int"), "new_terms": F.col("term").isNotNull().cast("int")}
         added = self._scorer.narrowed_to(parts).evidence(parts, sizes)
-        so_far = self.files.lookup(new_lines.select("path").distinct(), before=batch)
+        so_far = self.files.lookup(rows.select("path").distinct(), before=batch)
         scores = F.zip_with(F.coalesce("scores", self._scorer.intercepts), "evidence", lambda old, new: old + new)
         revised = added.join(so_far, "path", "left").select(
             "path",

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from termtally import scorer_for, tokenize
+from termtally import joins, scorer_for, tokenize
 from termtally.errors import StorageError
 from termtally.operators.weights import BROADCAST_BYTES_SETTING, ROW_OVERHEAD_BYTES
 from termtally.queries import classification_sql, models_sql
@@ -65,14 +65,21 @@ def test_a_large_vocabulary_broadcasts_only_its_most_frequent_terms(spark, sampl
     assert_matches_sql(scorer.predict(data.docs("test_docs", "label")), classification_sql.PREDICT, sample_dir)
 
 
-def test_a_hot_term_outside_the_broadcast_is_split_over_tasks(spark, awkward_dir, configure, plan_of):
+@pytest.mark.parametrize("key_bytes", [None, 0, 1 << 20], ids=["whole", "many batch terms", "few batch terms"])
+def test_a_hot_term_outside_the_broadcast_is_split(spark, awkward_dir, configure, plan_of, monkeypatch, key_bytes):
     configure(BROADCAST_BYTES_SETTING, 1500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
-    docs = spark.range(30_000, numPartitions=6).toDF("doc_id").withColumn("tokens", F.lit(["x", "viral"]))
-    winners = scorer_for(Dataset(spark, awkward_dir).model()).predict(docs).groupBy("predicted").count()
-    assert [row["count"] for row in winners.collect()] == [30_000]
+    scorer = scorer_for(Dataset(spark, awkward_dir).model())
+    rare = [row.term for row in scorer.table.tail.collect()]
+    tokens = F.when(F.col("doc_id") < 10, F.lit(rare)).otherwise(F.lit(["x", "viral"]))
+    docs = spark.range(30_000, numPartitions=6).toDF("doc_id").withColumn("tokens", tokens)
+    if key_bytes is not None:
+        monkeypatch.setattr(joins, "_MAX_BROADCAST_KEY_BYTES", key_bytes)
+        scorer = scorer.narrowed_to(docs)
+    winners = scorer.predict(docs).groupBy("predicted", "log_score").count()
+    assert sorted(row["count"] for row in winners.collect()) == [10, 29_990]
     assert "skew=true" in plan_of(winners)
 
 

@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from termtally import CountModel
 from termtally.errors import StorageError
@@ -21,7 +22,7 @@ from termtally.streaming.lines import LineClassifier
 from termtally.streaming.metrics import RunningMetrics
 from termtally.streaming.training import ChangeFollower, FileTrainer
 from tests.awkward_tables import awkward_tables, write_table
-from tests.support import assert_matches_sql, assert_rows, texts_of, write_files
+from tests.support import assert_matches_sql, assert_rows, instant, texts_of, write_files
 
 N_DELIVERIES = 3
 
@@ -97,6 +98,42 @@ def test_batches_stops_and_restarts_do_not_matter(spark, tmp_path, awkward_dir,
     assert_matches_sql(restarted.catch_up(stream()), expected, awkward_dir)
 
 
+def rows_read(spark, query):
+    """The rows that all tasks of a streaming query have read from files, once it has ended."""
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def keyed_rows(source, keys):
+    time = instant("2025-01-02")
+    return {
+        "incoming_docs": [(key, "x", time, time) for key in keys],
+        "label_reviews": [(key, key, "a", time) for key in keys],
+        "shipped_lines": [(f"a/{key:06d}", 0, "x") for key in keys],
+        "train_changes": [(key, key, False, "a", "x", time) for key in keys],
+    }[source]
+
+
+@pytest.mark.parametrize("name", ["classify", "daily model", "volume", "accuracy", "lines", "changes"])
+def test_a_batch_with_late_copies_reads_no_more_as_history_grows(spark, tmp_path, awkward_dir, name):
+    make_job, sources, _ = JOBS[name]
+    job, costs, n_keys = make_job(spark, Dataset(spark, awkward_dir), str(tmp_path / "job")), [], 0
+    for part, n_new in enumerate([4000, 20, 40_000, 20]):
+        keys, n_keys = [*range(n_keys, n_keys + n_new), 0, n_keys // 2], n_keys + n_new
+        for source in sources:
+            columns = awkward_tables(seed=1)[source][0]
+            write_table(tmp_path / f"{source}.parquet/{part}.parquet", columns, keyed_rows(source, keys))
+        streams = [Dataset(spark, str(tmp_path)).stream(source) for source in sources]
+        costs.append(rows_read(spark, job.start(ReviewAccuracy.events(*streams) if len(streams) > 1 else streams[0])))
+    # History has grown by 40,000 rows. A lookup may touch a few more pages of 1,000, but never scans it.
+    assert costs[2] >= 40_000
+    assert costs[3] <= costs[1] + (0 if job.identity == ("doc_id",) else 8000)
+
+
 def test_the_model_is_usable_while_its_stream_runs(spark, tmp_path):
     write_table(tmp_path / "corpus_files.parquet/0.parquet", "path content", [("train/a/1", b"x\n")])
     folder, stream = str(tmp_path / "model"), Dataset(spark, str(tmp_path)).stream("corpus_files")
@@ -134,3 +171,13 @@ def test_a_history_holds_the_first_and_the_last_model(spark, tmp_path, awkward_d
     assert_rows(model_on(history, datetime.date(2024, 12, 31)).counts, data.model().counts)
     last = model_on(history, datetime.date(2030, 1, 1))
     assert_matches_sql(with_kind(last.counts), updates_sql.APPLY_TRAINING_CHANGES, awkward_dir)
+
+
+def test_a_refresh_appends_only_the_new_nights(spark, tmp_path, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    early = data.table("train_changes").where(F.col("changed_at") < instant("2025-01-03"))
+    refresh_history(data.model().counts, data.table("train_docs"), early, f"{tmp_path}/history")
+    history = stored_history(data, f"{tmp_path}/history")
+    assert min(row.since for row in history.rows_of("refresh-2").collect()) == datetime.date(2025, 1, 4)
+    predictions = DailyModelClassifier(history, f"{tmp_path}/job").catch_up(data.stream("incoming_docs"))
+    assert_matches_sql(predictions, streams_sql.STREAM_CLASSIFY_DAILY_MODEL, awkward_dir)

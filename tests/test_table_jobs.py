@@ -1,7 +1,7 @@
 import pytest
 
 from termtally import CountModel, ModelStore, tokenize
-from termtally.errors import InvalidInputError
+from termtally.errors import InvalidInputError, StorageError
 from termtally.plans import maintenance
 from termtally.plans.table_jobs import classify_job, load_model, train_job
 from termtally.sources import schemas
@@ -33,6 +33,9 @@ def test_different_texts_under_one_id_are_classified_apart(spark, tmp_path):
     texts = texts_of(spark, [(1, None, "x"), (1, None, "x"), (1, None, "y")])
     predictions = classify_job(str(tmp_path / "model"), texts, str(tmp_path / "predictions"))
     assert_rows(predictions.select("doc_id", "predicted"), [(1, "a"), (1, "b")])
+    with pytest.raises(StorageError, match="is an input"):
+        classify_job(str(tmp_path / "model"), predictions, str(tmp_path / "predictions"), text_column="predicted")
+    assert predictions.count() == 2
 
 
 @pytest.mark.parametrize(
@@ -52,12 +55,13 @@ def test_a_rejected_training_set_leaves_the_saved_model(spark, tmp_path, schema,
     assert_rows(load_model(spark, str(tmp_path)).counts, [("a", None, 1)])
 
 
-def test_training_replaces_and_merging_adds_once(spark, tmp_path):
+def test_training_replaces_and_merging_adds_once(spark, tmp_path, caplog):
     train_job(texts_of(spark, [(1, "old", "o")]), str(tmp_path))
     train_job(texts_of(spark, [(1, "a", "x")]), str(tmp_path))
     for _ in range(2):
         maintenance.merge_corpus(texts_of(spark, [(1, "a", "x y"), (2, "b", None)]), str(tmp_path), "january")
     assert_rows(load_model(spark, str(tmp_path)).counts, [("a", None, 2), ("a", "x", 2), ("a", "y", 1), ("b", None, 1)])
+    assert caplog.text.count("skipped the batch 'january'") == 1
 
 
 def test_old_and_repeated_changes_have_no_effect(spark, tmp_path):
@@ -99,8 +103,10 @@ def test_reviews_of_unknown_documents_or_classes_are_set_aside(spark, tmp_path):
     early, late = instant("2025-01-01"), instant("2025-01-02")
     feed = table_of(spark, schemas.FEED, [(1, "y", None, early), (1, "y", None, early), (2, "z", None, early)])
     verdicts = [(1, 1, "a", early), (2, 1, None, late), (3, 2, "a", early), (4, 2, "stranger", late), (5, 3, "a", late)]
+    verdicts += [(0, 1, "stranger", early), (6, 3, "a", early), (6, 3, "a", early), (7, 3, None, early)]
     model = CountModel.fit(texts_of(spark, [(1, "a", "x")]))
     retrained = maintenance.retrain_with_reviews(model, feed, table_of(spark, schemas.REVIEWS, verdicts), str(tmp_path))
     assert_rows(retrained.counts, [("a", None, 2), ("a", "x", 1), ("a", "y", 1)])
     rejected = spark.read.parquet(rejected_path(str(tmp_path), "unusable_reviews"))
-    assert_rows(rejected.select("review_id", "problem"), [(4, "unknown class"), (5, "unknown document")])
+    problems = dict.fromkeys((0, 4), "unknown class") | dict.fromkeys((5, 6, 7), "unknown document")
+    assert_rows(rejected.select("review_id", "problem"), problems.items())

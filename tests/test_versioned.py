@@ -4,7 +4,7 @@ from termtally import joins
 from termtally.errors import StorageError
 from termtally.sources import versioned
 from termtally.sources.models import ModelStore
-from termtally.sources.versioned import CounterTable, KeyedTable, VersionedTable
+from termtally.sources.versioned import CounterTable, KeyedTable, LogTable, VersionedTable
 from tests.support import assert_rows, table_of, write_files
 
 SCHEMA = "key string, n bigint"
@@ -53,7 +53,15 @@ def test_lookups_see_the_newest_row_of_a_key(spark, tmp_path, rows, monkeypatch,
     assert_rows(table.lookup(keys, before="second"), [("a", 1), ("c", 1)])
     assert_rows(table.lookup(keys, wide=True), [("a", 2), ("c", 1)])
     assert_rows(table.lookup(keys.limit(0), wide=True), [])
-    assert_rows(table.unseen(keys, ["key"]), [("d",)])
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 1)
+    assert_rows(table.lookup(keys), [("a", 2), ("c", 1)])
+
+
+def test_a_reader_sees_the_commits_of_another_object(spark, tmp_path, rows):
+    writer, reader = (LogTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for n in range(3):
+        assert_rows(reader.read(), [("a", earlier) for earlier in range(n)])
+        writer.commit(str(n), rows(a=n))
 
 
 def test_a_wide_lookup_opens_only_the_files_that_hold_its_keys(spark, tmp_path, rows):

@@ -11,9 +11,13 @@ from termtally import commands
 from termtally.errors import TermTallyError
 from termtally.plans.staged_run import STAGES
 from termtally.session import session_builder
+from termtally.sources.filesystem import check_apart
 
 log = logging.getLogger("termtally")
 
+_NOT_PATHS = ("batch", "name")
+_OUTPUT_OPTIONS = ("snapshot", "quarantine", "report")
+
 _OPTIONS = {
     "files_table": {"help": "read the folders from this table of (path, content) instead of the file system"},
     "strict": {"help": "fail on rows or classes that would otherwise be set aside with a warning"},
@@ -22,6 +26,7 @@ _OPTIONS = {
     "stop_after": {"help": "end the run after this stage", "choices": list(STAGES)},
     "only": {"help": "run just this stage, from the stored output of the others", "choices": list(STAGES)},
     "quarantine": {"help": "the folder for invalid lines; by default a new one under spark.checkpoint.dir"},
+    "report": {"help": "for a table of predictions, also keep the report as a table in this folder"},
     "single_file": {"help": "write one file per layout, through a single task"},
     "interval": {"help": "keep polling at this interval, such as '1 minute', instead of ending when caught up"},
     "snapshot": {"help": "once caught up, also write the job's result to this folder as a plain table"},
@@ -42,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termtally", description="Naive Bayes text classification on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, command in vars(commands).items():
-        if inspect.isfunction(command) and command.__module__ == commands.__name__:
+        if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_"):
             subparser = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
             subparser.set_defaults(command=command)
             _add_arguments(subparser, command)
@@ -51,9 +56,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_paths(spark: SparkSession, command: Callable[..., object], arguments: dict[str, str | bool | None]) -> None:
+    """Refuse to write where the command reads. Of several paths, the last is the one that it writes."""
+    plain = inspect.getfullargspec(command).args[1:]
+    inputs = [arguments[name] for name in plain if name not in _NOT_PATHS]
+    outputs = [inputs.pop()] if len(inputs) > 1 else []
+    if files_table := arguments.get("files_table"):
+        inputs = [files_table, arguments.get("model")]
+    for output in filter(None, [*outputs, *map(arguments.get, _OUTPUT_OPTIONS)]):
+        check_apart(spark, output, filter(None, inputs))
+
+
 def _execute(command: Callable[..., commands.Following | None], **arguments: str | bool | None) -> None:
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    _check_paths(spark, command, arguments)
     stream_options = {name: arguments.pop(name) for name in ("interval", "snapshot") if name in arguments}
-    following = command(SparkSession.getActiveSession() or session_builder().getOrCreate(), **arguments)
+    following = command(spark, **arguments)
     if following is not None:
         following.run(**stream_options)
 

@@ -7,16 +7,21 @@ import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from termtally.errors import InvalidInputError
 from termtally.operators.audits import audit_corpus
+from termtally.operators.evaluation import metric_rows
 from termtally.plans import maintenance, table_jobs, text_jobs
 from termtally.plans.staged_run import StagedRun
 from termtally.plans.table_jobs import load_model
 from termtally.queries.catalog import all_queries
+from termtally.queries.dataset import Dataset
 from termtally.sources import schemas
 from termtally.sources.corpus import Corpus
-from termtally.sources.tables import read_parquet, read_texts, stream_parquet, write_parquet
+from termtally.sources.scratch import scratch_folder
+from termtally.sources.stored_outputs import read_predictions
+from termtally.sources.tables import is_parquet, read_parquet, read_texts, stream_parquet, write_parquet
 from termtally.sources.text_files import stream_run_lines
 from termtally.streaming.base import StreamJob
 from termtally.streaming.feed import ClassVolume, DailyModelClassifier, FeedClassifier, ReviewAccuracy
@@ -34,7 +39,7 @@ class Following(NamedTuple):
     def run(self, *, interval: str | None = None, snapshot: str | None = None) -> None:
         self.job.start(self.stream, interval).awaitTermination()
         if snapshot is not None:
-            write_parquet(self.job.result(), snapshot)
+            write_parquet(self.job.result(), snapshot, f"snapshot_of_{type(self.job).__name__}")
 
 
 def run(
@@ -82,14 +87,32 @@ def predict(
     text_jobs.predict_job(spark, doc_counts, term_counts, documents, output, strict)
 
 
-def evaluate(spark: SparkSession, predictions: str, *, quarantine: str | None = None, strict: bool = False) -> None:
-    """Print precision, recall and F1 for a folder of predictions, or for each run in its subfolders."""
-    text_jobs.evaluate_job(spark, predictions, quarantine, strict, print_to=sys.stdout)
+def evaluate(
+    spark: SparkSession,
+    predictions: str,
+    *,
+    label_column: str = "label",
+    predicted_column: str = "predicted",
+    report: str | None = None,
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> None:
+    """Print precision, recall and F1 for a table of predictions, a folder of them as text, or each run's subfolder."""
+    is_table = is_parquet(spark, predictions)
+    if report or (is_table and not {"run_name", "line"} <= set(read_parquet(spark, predictions).columns)):
+        report = report or scratch_folder(spark, "report")
+        stored = table_jobs.evaluate_table_job(spark, predictions, report, label_column, predicted_column)
+        text_jobs.print_report(metric_rows(stored), sys.stdout)
+    elif read_predictions(spark, predictions).rows.isEmpty():
+        raise InvalidInputError(f"{predictions} holds no line that is a prediction")
+    else:
+        text_jobs.evaluate_job(spark, predictions, quarantine, strict, print_to=sys.stdout)
 
 
 def validate(spark: SparkSession, train: str, test: str, output: str, *, files_table: str | None = None) -> None:
     """Write a table of what is wrong with the files of two folder trees."""
-    write_parquet(audit_corpus(Corpus.open(spark, train, files_table), Corpus.open(spark, test, files_table)), output)
+    corpora = (Corpus.open(spark, folder, files_table) for folder in (train, test))
+    write_parquet(audit_corpus(*corpora), output, "corpus_findings")
 
 
 def ingest(spark: SparkSession, folder: str, output: str) -> None:
@@ -124,6 +147,22 @@ def classify(
     table_jobs.classify_job(model, read_texts(spark, table), output, id_column, text_column, label_column)
 
 
+def classify_files(
+    spark: SparkSession, model: str, folder: str, output: str, *, files_table: str | None = None
+) -> None:
+    """Classify the files of a folder tree, sorted into classes or not, with a saved model."""
+    table_jobs.classify_files_job(model, Corpus.open(spark, folder, files_table, with_root=False), output)
+
+
+def promote(
+    spark: SparkSession, doc_counts: str, term_counts: str, train: str, test: str, model: str, *, strict: bool = False
+) -> None:
+    """Retrain, and save the new model if it beats one stored as text on a held-out table, or else that one."""
+    tables = read_texts(spark, train), read_texts(spark, test)
+    for row in sorted(maintenance.promote_if_better(doc_counts, term_counts, *tables, model, strict).collect()):
+        print(*row, sep="\t")
+
+
 def import_model(
     spark: SparkSession, doc_counts: str, term_counts: str, model: str, batch: str, *, strict: bool = False
 ) -> None:
@@ -138,7 +177,7 @@ def export_model(spark: SparkSession, model: str, output: str, *, single_file: b
 
 def audit_model(spark: SparkSession, doc_counts: str, term_counts: str, output: str) -> None:
     """Write a table of what is wrong with a model stored as text."""
-    write_parquet(text_jobs.audit_text_model(spark, doc_counts, term_counts), output)
+    write_parquet(text_jobs.audit_text_model(spark, doc_counts, term_counts), output, "model_findings")
 
 
 def merge(spark: SparkSession, table: str, model: str, batch: str, *, strict: bool = False) -> None:
@@ -162,25 +201,49 @@ def refresh_history(spark: SparkSession, model: str, table: str, changes: str, h
     maintenance.refresh_history(counts, read_parquet(spark, table), read_parquet(spark, changes), history)
 
 
-def stream_classify(spark: SparkSession, model: str, feed: str, output: str) -> Following:
+def _feed(spark: SparkSession, folder: str, id_column: str, text_column: str, *times: str) -> DataFrame:
+    """The stream of ``doc_id``, ``text`` and the named times. The first two may be stored under other names."""
+    declared = StructType.fromDDL(schemas.FEED)
+    stored_as = {"doc_id": id_column, "text": text_column} | {name: name for name in times}
+    schema = StructType([StructField(stored, declared[name].dataType) for name, stored in stored_as.items()])
+    return stream_parquet(spark, folder, schema).toDF(*stored_as)
+
+
+def stream_classify(
+    spark: SparkSession, model: str, feed: str, output: str, *, id_column: str = "doc_id", text_column: str = "text"
+) -> Following:
     """Classify the documents that arrive in a folder, each once."""
-    return Following(FeedClassifier(load_model(spark, model), output), stream_parquet(spark, feed, schemas.FEED))
+    return Following(FeedClassifier(load_model(spark, model), output), _feed(spark, feed, id_column, text_column))
 
 
-def stream_daily(spark: SparkSession, history: str, feed: str, output: str) -> Following:
+def stream_daily(
+    spark: SparkSession, history: str, feed: str, output: str, *, id_column: str = "doc_id", text_column: str = "text"
+) -> Following:
     """Classify arriving documents with the model of their day of receipt."""
     job = DailyModelClassifier(maintenance.history_table(spark, history), output)
-    return Following(job, stream_parquet(spark, feed, schemas.FEED))
+    return Following(job, _feed(spark, feed, id_column, text_column, "received_at"))
 
 
-def stream_volume(spark: SparkSession, model: str, feed: str, output: str) -> Following:
+def stream_volume(
+    spark: SparkSession, model: str, feed: str, output: str, *, id_column: str = "doc_id", text_column: str = "text"
+) -> Following:
     """Count arriving documents per predicted class and hour."""
-    return Following(ClassVolume(load_model(spark, model), output), stream_parquet(spark, feed, schemas.FEED))
+    job = ClassVolume(load_model(spark, model), output)
+    return Following(job, _feed(spark, feed, id_column, text_column, *job.carried_times))
 
 
-def stream_accuracy(spark: SparkSession, model: str, feed: str, reviews: str, output: str) -> Following:
+def stream_accuracy(
+    spark: SparkSession,
+    model: str,
+    feed: str,
+    reviews: str,
+    output: str,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Following:
     """Track daily accuracy from arriving documents and their reviews."""
-    streams = stream_parquet(spark, feed, schemas.FEED), stream_parquet(spark, reviews, schemas.REVIEWS)
+    streams = _feed(spark, feed, id_column, text_column, "received_at"), stream_parquet(spark, reviews, schemas.REVIEWS)
     return Following(ReviewAccuracy(load_model(spark, model), output), ReviewAccuracy.events(*streams))
 
 
@@ -210,4 +273,5 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     queries = all_queries()
     if name not in queries:
         raise InvalidInputError(f"no query is named {name!r}; choose from {', '.join(sorted(queries))}")
-    write_parquet(queries[name](spark, data_dir), output)
+    Dataset(spark, data_dir).check()
+    write_parquet(queries[name](spark, data_dir), output, name)

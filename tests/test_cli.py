@@ -5,7 +5,8 @@ from termtally.plans.table_jobs import load_model
 from termtally.queries import models_sql, streams_sql, updates_sql
 from termtally.sources.models import ModelStore
 from tests import worked_example as example
-from tests.support import assert_matches_sql, assert_rows, write_files, written_lines
+from tests.awkward_tables import write_table
+from tests.support import assert_matches_sql, assert_rows, snapshot, texts_of, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -111,3 +112,68 @@ def test_a_ready_made_query(spark, tmp_path, cli, awkward_dir):
 def test_a_failure_gives_a_failing_status(tmp_path, caplog, command):
     assert main(command.replace("@", f"{tmp_path}/").split()) == 1
     assert command.split()[1].lstrip("@") in caplog.text
+
+
+@pytest.fixture(scope="module")
+def classified(spark, tmp_path_factory):
+    """A folder with the worked example as tables with their own column names, its model and its predictions."""
+    folder, columns = tmp_path_factory.mktemp("classified"), ["--label-column", "topic", "--text-column", "body"]
+    for name, texts in (("train", example.TRAIN), ("test", example.TEST)):
+        rows = texts_of(spark, [*example.as_rows(texts), (9, None, "Tokyo")])
+        rows.toDF("doc_id", "topic", "body").write.parquet(f"{folder}/{name}")
+    assert main(["train", f"{folder}/train", f"{folder}/model", *columns]) == 0
+    assert main(["classify", f"{folder}/model", f"{folder}/test", f"{folder}/predictions", *columns]) == 0
+    write_table(folder / "paths/part-0", "path", [("train/a/1",)])
+    write_files(folder / "prose", {"a/letter": "Dear reader\n"})
+    return folder
+
+
+def test_tables_are_trained_on_classified_and_evaluated_in_turn(spark, tmp_path, cli, classified, capsys, caplog):
+    for option in ("", "--report @report", "--report @report"):
+        cli(f"evaluate {classified}/predictions --label-column topic {option}")
+        assert_rows(printed_report(capsys), example.REPORT)
+    assert "skipped 1 rows" in caplog.text
+    micro = spark.read.parquet(str(tmp_path / "report")).where("scope = 'micro'")
+    assert_rows(micro, [("micro", None, 4, 1, 1, 0.8, 0.8, 0.8)])
+
+
+def test_a_feed_may_have_its_own_column_names(spark, tmp_path, cli, classified):
+    cli(f"stream-classify {classified}/model {classified}/test @job --text-column body --snapshot @snapshot")
+    expected = spark.read.parquet(f"{classified}/predictions").drop("topic")
+    assert_rows(spark.read.parquet(str(tmp_path / "snapshot")), expected)
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("classify @model @test @test --text-column body", "is an input"),
+        ("classify @model @predictions @predictions --text-column predicted", "is an input"),
+        ("classify @model @test @train --text-column body", "no earlier output"),
+        ("count-terms @prose @prose/counts", "is an input"),
+        ("count-terms @prose @predictions", "no earlier output"),
+        ("count-terms train @counts --files-table @paths", "'content' is missing"),
+        ("stream-classify @model @test @job", "'text' is missing"),
+        ("evaluate @predictions", "'label' is missing"),
+        ("evaluate @predictions --label-column topic --report @train", "no earlier output"),
+        ("evaluate @prose", "no line that is a prediction"),
+        ("evaluate @prose --report @report", "not a Parquet table"),
+    ],
+)
+def test_a_harmful_or_senseless_command_fails_and_changes_nothing(classified, caplog, command, message):
+    before = snapshot(classified)
+    assert main(command.replace("@", f"{classified}/").split()) == 1
+    assert message in caplog.text
+    assert snapshot(classified) == before
+
+
+@pytest.mark.parametrize(("stored_term", "winner"), [("x", "stored"), ("y", "retrained")])
+def test_only_a_better_model_is_promoted(spark, tmp_path, cli, capsys, stored_term, winner):
+    write_files(tmp_path, {"docs/p": "a\t1\nb\t1\n", "terms/p": f"a\t{stored_term}\t2\nb\tz\t1\n", "inbox/note": "x"})
+    write_table(tmp_path / "table", "doc_id label text", [(1, "a", "x"), (2, "b", "y")])
+    cli("promote @docs @terms @table @table @model")
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [row for row in printed if row[-1] == "True"] == [[winner, "2", "2", "1.0", "True"]]
+    kept = {name: load_model(spark, f"{tmp_path}/model/candidates/{name}") for name in ("stored", "retrained")}
+    assert_rows(load_model(spark, f"{tmp_path}/model").counts, kept[winner].counts)
+    cli("classify-files @model @inbox @predictions")
+    assert_rows(spark.read.parquet(f"{tmp_path}/predictions").drop("log_score"), [("note", 1, "a")])

@@ -27,7 +27,8 @@ _MAGIC = b"TTRC"
 _HEADER = struct.Struct("<4sIII")
 _TRAILER = struct.Struct("<I")
 
-_LANE_LENGTH = 512
+# Not a power of two, with which the lanes of one step would compete for the same cache lines.
+_LANE_LENGTH = 500
 _DIGIT_BITS = 32
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 _FULL_RANGE = (1 << 64) - 1
@@ -130,49 +131,57 @@ def _lane_shape(n_ids: int) -> tuple[int, int]:
     return n_lanes, -(-n_ids // n_lanes)
 
 
-def _encode_lanes(steps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The digits of all lanes, and their number in each, for symbols by step and lane."""
-    n_steps, n_lanes = steps.shape
-    model, n_digits = _Model(n_symbols, n_lanes), np.zeros(n_lanes, np.int64)
+def _encode_lanes(lanes: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all lanes, and their number in each, for ids by lane and step. An id's symbol is its rank."""
+    n_lanes, n_steps = lanes.shape
+    ranks = np.zeros(alphabet[-1] + 1, np.int32)
+    ranks[alphabet] = np.arange(len(alphabet))
+    model, n_digits = _Model(len(alphabet), n_lanes), np.zeros(n_lanes, np.int64)
     lows, ranges = np.zeros(n_lanes, np.uint64), np.full(n_lanes, _FULL_RANGE, np.uint64)
-    overflowed, emitted = np.zeros(n_lanes, bool), []
-    for symbols in steps:
+    digits, carries = (np.zeros((n_steps + 1, n_lanes), kind) for kind in ("<u4", bool))
+    overflowed = np.zeros(n_lanes, bool)
+
+    def emit(chosen: np.ndarray) -> None:
+        cells = n_digits[chosen] * n_lanes + chosen
+        digits.ravel()[cells], carries.ravel()[cells] = lows[chosen] >> _DIGIT_BITS, overflowed[chosen]
+        overflowed[chosen] = False
+        n_digits[chosen] += 1
+        lows[chosen] <<= _DIGIT_BITS
+        ranges[chosen] <<= _DIGIT_BITS
+
+    for symbols in map(ranks.take, lanes.T):
         starts, sizes = model.advance(symbols)
         ranges >>= model.n_bits
         starts *= ranges
         ranges *= sizes
         lows += starts
         overflowed |= lows < starts
-        narrow = np.flatnonzero(ranges <= _DIGIT_MASK)
-        settled, places = lows[narrow], n_digits[narrow]
-        emitted.append((narrow, places, settled, overflowed[narrow]))
-        lows[narrow], n_digits[narrow], overflowed[narrow] = settled << _DIGIT_BITS, places + 1, False
-        ranges[narrow] <<= _DIGIT_BITS
+        emit(np.flatnonzero(ranges <= _DIGIT_MASK))
     # Rounded up to one digit, the lower end still lies within the range.
     lows += _DIGIT_MASK
-    emitted.append((np.arange(n_lanes), n_digits, lows, overflowed | (lows < _DIGIT_MASK)))
+    overflowed |= lows < _DIGIT_MASK
+    emit(np.arange(n_lanes))
 
-    lanes, places, settled, carries = map(np.concatenate, zip(*emitted))
-    places += (np.cumsum(n_digits + 1) - n_digits - 1)[lanes]
-    digits = np.empty(len(places), "<u4")
-    digits[places] = settled >> _DIGIT_BITS
-    carrying = places[carries] - 1
+    is_used = np.arange(n_digits.max()) < n_digits[:, None]
+    code, carried = (cells[: n_digits.max()].T[is_used] for cells in (digits, carries))
+    carrying = np.flatnonzero(carried) - 1
     while len(carrying):
-        digits[carrying] += 1
-        carrying = carrying[digits[carrying] == 0] - 1
-    return digits, n_digits + 1
+        code[carrying] += 1
+        carrying = carrying[code[carrying] == 0] - 1
+    return code, n_digits
 
 
-def _decode_lanes(digits: np.ndarray, n_digits: np.ndarray, n_steps: int, n_symbols: int) -> np.ndarray:
-    """The symbols by step and lane."""
-    digits = np.insert(digits, np.cumsum(n_digits), 0).astype(np.uint64)
+def _decode_lanes(digits: np.ndarray, n_digits: np.ndarray, n_steps: int, alphabet: np.ndarray) -> np.ndarray:
+    """The ids by lane and step."""
+    digits = np.insert(digits, np.cumsum(n_digits), 0)
     places = np.cumsum(n_digits + 1) - n_digits
-    offsets = digits[places - 1] << _DIGIT_BITS | digits[places]
-    model, ranges = _Model(n_symbols, len(n_digits)), np.full(len(n_digits), _FULL_RANGE, np.uint64)
-    steps = np.empty((n_steps, len(n_digits)), np.int32)
-    for symbols in steps:
+    offsets = digits[places - 1].astype(np.uint64) << _DIGIT_BITS | digits[places]
+    model, ranges = _Model(len(alphabet), len(n_digits)), np.full(len(n_digits), _FULL_RANGE, np.uint64)
+    lanes = np.empty((len(n_digits), n_steps), "<u4")
+    for ids in lanes.T:
         ranges >>= model.n_bits
-        symbols[:] = model.symbols_at((offsets // ranges).astype(np.int32))
+        symbols = model.symbols_at((offsets // ranges).astype(np.int32))
+        ids[:] = alphabet.take(symbols)
         starts, sizes = model.advance(symbols)
         offsets -= starts * ranges
         ranges *= sizes
@@ -180,7 +189,7 @@ def _decode_lanes(digits: np.ndarray, n_digits: np.ndarray, n_steps: int, n_symb
         places[narrow] = following = places[narrow] + 1
         offsets[narrow] = offsets[narrow] << _DIGIT_BITS | digits[following]
         ranges[narrow] <<= _DIGIT_BITS
-    return steps
+    return lanes
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -188,12 +197,11 @@ def encode_block(ids: np.ndarray) -> bytes:
     ids = np.ascontiguousarray(ids, "<u4")
     if not len(ids) or ids.max() > MAX_ID:
         raise InvalidInputError(f"a block takes at least one id, and none above {MAX_ID}")
-    occurs = np.bincount(ids) > 0
-    alphabet = np.flatnonzero(occurs)
     n_lanes, n_steps = _lane_shape(len(ids))
-    symbols = np.zeros(n_lanes * n_steps, np.int32)
-    symbols[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
-    digits, n_digits = _encode_lanes(symbols.reshape(n_lanes, n_steps).T.copy(), len(alphabet))
+    occurs = np.zeros(ids.max() + 1, bool)
+    occurs[ids] = True
+    alphabet, padded = np.flatnonzero(occurs), np.pad(ids, (0, n_lanes * n_steps - len(ids)), "edge")
+    digits, n_digits = _encode_lanes(padded.reshape(n_lanes, n_steps), alphabet)
     directory = zlib.compress(np.concatenate([n_digits, np.diff(alphabet, prepend=0)]).astype("<u4"), level=1)
     body = _HEADER.pack(_MAGIC, len(ids), zlib.crc32(ids), len(directory)) + directory + digits.tobytes()
     return body + _TRAILER.pack(zlib.crc32(body))
@@ -209,7 +217,7 @@ def decode_block(block: bytes) -> np.ndarray:
     directory = np.frombuffer(zlib.decompress(body[_HEADER.size : _HEADER.size + directory_size]), "<u4")
     n_digits, alphabet = directory[:n_lanes].astype(np.int64), np.cumsum(directory[n_lanes:]).astype("<u4")
     digits = np.frombuffer(body, "<u4", offset=_HEADER.size + directory_size)
-    ids = alphabet[_decode_lanes(digits, n_digits, n_steps, len(alphabet)).T.ravel()[:n_ids]]
+    ids = _decode_lanes(digits, n_digits, n_steps, alphabet).ravel()[:n_ids]
     if zlib.crc32(ids) != checksum:
         raise InvalidInputError("a block of token ids does not decode to the ids that were written")
     return ids

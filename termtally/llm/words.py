@@ -26,9 +26,10 @@ _ALPHANUMERIC = _spelling("".join(c for c in map(chr, range(128)) if not c.isaln
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts, followed by the end. Null is empty."""
-    _, offsets, content = texts.cast(pa.large_binary()).fill_null(b"").take(np.arange(len(texts))).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    return content[: bounds[-1]].to_pybytes(), bounds
+    texts = texts.cast(pa.large_binary()).fill_null(b"") if texts.null_count else texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, texts.offset + len(texts) + 1)[texts.offset :]
+    return content[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
 def byte_strings(content: bytes, bounds: np.ndarray) -> pa.Array:

@@ -24,7 +24,7 @@ from termtally.llm.language_id import UNDETERMINED, LanguageIdentifier
 from termtally.llm.packing import pack_documents
 from termtally.llm.repeated_passages import find_repeated_passages
 from termtally.llm.simhash import near_duplicate_groups
-from termtally.llm.token_files import read_token_files, write_token_files
+from termtally.llm.token_files import is_stored_by_id, read_token_files, write_token_files
 from termtally.llm.tokenization import tokenizer_path
 from termtally.llm.unigram import UnigramModel
 from termtally.sources.scratch import scratch_folder
@@ -129,6 +129,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as range-coded token ids, and give each document's place, length and checksum as read back."""
-    folder = scratch_folder(spark, "tokens")
-    write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_path(STORAGE_TOKENIZER))
+    docs, folder = table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    write_token_files(docs, folder, tokenizer_path(STORAGE_TOKENIZER), presorted=is_stored_by_id(docs))
     return read_token_files(spark, folder, with_ids=False)

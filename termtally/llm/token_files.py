@@ -1,12 +1,14 @@
 """A corpus as range-coded token ids, in files that Spark commits and splits.
 
 The files are uncompressed Parquet with one row per block of :mod:`termtally.llm.range_coder`. Beside the ``block``, a
-row lists the ``doc_ids`` and ``lengths`` of its whole documents, the ``part`` of the corpus that it belongs to, and the
-ids before it in that part. Parts, blocks and documents all ascend by id. Any block can be decoded on its own.
+row lists the ``doc_ids`` and ``lengths`` of its whole documents. It also names the ``part`` of the corpus that it lies
+in, by that part's first document, and has as ``start`` the ids before it there. Parts, blocks and documents all ascend
+by id, and any block can be decoded on its own.
 """
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,10 @@ from termtally.sources.tables import read_parquet
 
 BLOCK_IDS = 1 << 21
 
-_BLOCKS = "part int, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<int>, block binary"
+_BLOCKS = """
+    part struct<doc_id: bigint, digest: bigint>, start bigint, n_ids bigint,
+    doc_ids array<bigint>, lengths array<int>, block binary
+"""
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 # Rows take megabytes, so their size is checked after each. Row groups then stay small enough to be read at once.
@@ -34,46 +39,75 @@ _FILE_OPTIONS = {
 }
 
 
-def _gather_blocks(documents: Iterator[tuple[int | None, np.ndarray]], block_ids: int) -> Iterator[tuple]:
-    """Runs of whole documents with at most ``block_ids`` ids, or of one longer one: their ids, lengths and tokens."""
-    doc_ids, id_lists, n_ids = [], [], 0
-    for doc_id, ids in documents:
-        if id_lists and n_ids + len(ids) > block_ids:
-            yield doc_ids, list(map(len, id_lists)), np.concatenate(id_lists)
-            doc_ids, id_lists, n_ids = [], [], 0
-        doc_ids.append(doc_id)
+def _gather_blocks(documents: Iterator[tuple[dict, np.ndarray]], block_ids: int) -> Iterator[tuple]:
+    """Runs of whole documents with at most ``block_ids`` ids, or of one longer one: their keys, lengths and ids."""
+    keys, id_lists, n_ids = [], [], 0
+    for key, ids in documents:
+        if keys and n_ids + len(ids) > block_ids:
+            yield keys, list(map(len, id_lists)), np.concatenate(id_lists)
+            keys, id_lists, n_ids = [], [], 0
+        keys.append(key)
         id_lists.append(ids)
         n_ids += len(ids)
-    if id_lists:
-        yield doc_ids, list(map(len, id_lists)), np.concatenate(id_lists)
+    if keys:
+        yield keys, list(map(len, id_lists)), np.concatenate(id_lists)
+
+
+def _id_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A partition's first and last id, or nulls unless its ids strictly ascend."""
+    ends = []
+    for batch in batches:
+        ids = ends[-1:] + batch["doc_id"].to_pylist()
+        if None in ids or any(before >= after for before, after in pairwise(ids)):
+            ends = [None, None]
+            break
+        ends = [(ends or ids)[0], ids[-1]]
+    yield ends[:1], ends[1:]
+
+
+def is_stored_by_id(table: DataFrame) -> bool:
+    """Whether a scan of stored files gives strictly ascending ids, apart from the order of its partitions.
+
+    Only the ids are read, and one row per partition is collected.
+    """
+    ranges = map_batches(table.select("doc_id"), _id_range, "first bigint, last bigint").collect()
+    return all(row.first is not None for row in ranges) and all(a.last < b.first for a, b in pairwise(sorted(ranges)))
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int = END_ID,
+    block_ids: int = BLOCK_IDS,
+    presorted: bool = False,
 ) -> None:
     """Write the ids of every row under the ``tokenizer`` file, each followed by ``end_id``, to a new folder.
 
     A null or empty text is the end id alone, and a text with more than ``block_ids`` ids gets a larger block. Repeated
     rows are all written. Rows without an id come first; texts that share an id are ordered by their hash. An empty
     table gives a folder without blocks. A folder that exists is an error, and is left as it is.
+
+    ``presorted`` spares the shuffle of all texts, for a stored table of which :func:`is_stored_by_id` holds.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
         for batch in text_slices(batches, ENCODING_BYTES):
             ids, offsets = worker_encoder(definition.value).encode(batch["text"], end_id)
-            yield from zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
+            yield from zip(batch["doc"].to_pylist(), np.split(ids, offsets[1:-1]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        start = 0
-        for doc_ids, lengths, ids in _gather_blocks(tokenize(batches), block_ids):
-            yield [start], [len(ids)], [doc_ids], [lengths], [encode_block(ids)]
+        start, part = 0, None
+        for keys, lengths, ids in _gather_blocks(tokenize(batches), block_ids):
+            part = part or keys[0]
+            yield [part], [start], [len(ids)], [[key["doc_id"] for key in keys]], [lengths], [encode_block(ids)]
             start += len(ids)
 
-    order = "doc_id", "digest"
-    ordered = keyed_texts(docs).select("doc.*", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = map_batches(ordered.drop("digest"), encode, _BLOCKS.removeprefix("part int, "))
-    blocks.select(F.spark_partition_id().alias("part"), "*").write.options(**_FILE_OPTIONS).parquet(folder)
+    texts, order = keyed_texts(docs), ("doc.doc_id", "doc.digest")
+    if not presorted:
+        texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    map_batches(texts, encode, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

@@ -14,10 +14,11 @@ from tokenizers import Tokenizer, normalizers
 from termtally.errors import InvalidInputError
 from termtally.llm import tokenization
 from termtally.llm.packing import pack_documents, plan_placements
-from termtally.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER
+from termtally.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER, stored_tokens
 from termtally.llm.range_coder import MAX_ID, decode_block, encode_block
-from termtally.llm.token_files import read_token_files, write_token_files
+from termtally.llm.token_files import is_stored_by_id, read_token_files, write_token_files
 from termtally.llm.tokenization import TextEncoder, tokenizer_path
+from tests.awkward_tables import write_table
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -147,7 +148,7 @@ def test_token_files_read_back_in_the_order_of_the_ids(spark, configure, tmp_pat
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows, folder = [*((i * 37 % 101, prose(i, i)) for i in range(101)), *odd_rows(20_000)], str(tmp_path / "tokens")
     write_token_files(documents(spark, rows), folder, tokenizer_path(STORAGE_TOKENIZER), block_ids=3000)
-    assert spark.read.parquet(folder).where("part > 0 AND start > 0").count()
+    assert spark.read.parquet(folder).where("start > 0").select("part").distinct().count() > 1
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     expected = [(doc_id, ids_of(STORAGE_TOKENIZER, text)) for doc_id, text in rows]
     assert_rows([(row.doc_id, *row[2:]) for row in found], [(i, len(ids), crc32(ids), ids) for i, ids in expected])
@@ -155,6 +156,25 @@ def test_token_files_read_back_in_the_order_of_the_ids(spark, configure, tmp_pat
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
 
 
+@pytest.mark.parametrize(
+    ("files", "in_order"),
+    [
+        ([[7, 8, 9, 10, 11], [-3, 0, 2], [4]], True),
+        ([[1, 3], [2, 4]], False),
+        ([[1, 2, 5, 4]], False),
+        ([[1, 2], [2, 3]], False),
+        ([[None, 1]], False),
+    ],
+)
+def test_stored_order_spares_the_shuffle_and_changes_nothing(spark, configure, tmp_path, files, in_order):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    for number, doc_ids in enumerate(files):
+        write_table(tmp_path / f"documents.parquet/{number}.parquet", "doc_id text", [(i, "a b") for i in doc_ids])
+    assert is_stored_by_id(spark.read.parquet(str(tmp_path / "documents.parquet"))) == in_order
+    ids, ascending = ids_of(STORAGE_TOKENIZER, "a b"), sorted(sum(files, []), key=lambda i: (i is not None, i))
+    assert_rows(stored_tokens(spark, str(tmp_path)), [(i, 3 * n, 3, crc32(ids)) for n, i in enumerate(ascending)])
+
+
 def test_empty_tables_give_no_rows_and_folders_are_not_written_over(spark, tmp_path):
     docs, folder = documents(spark, []), str(tmp_path / "tokens")
     assert pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).collect() == []

@@ -15,8 +15,8 @@ _DRAWS = 1 << 53
 
 
 def whole_text() -> Column:
-    """The ``text`` column as operators read it: empty for null, with U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    """The ``text`` column as operators read it: empty for null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def document_key() -> Column:

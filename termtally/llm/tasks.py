@@ -53,9 +53,19 @@ def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = end
 
 
+def _repaired(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with U+FFFD for the bytes of ``text`` that are not UTF-8. Spark does not check its strings."""
+    try:
+        batch["text"].validate(full=True)
+    except pa.ArrowInvalid:
+        texts = [raw and raw.decode(errors="replace") for raw in batch["text"].cast(pa.large_binary()).to_pylist()]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+    return batch
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``n_bytes`` of ``text``. No text is cut."""
-    for batch in batches:
+    """The same rows in batches with about ``n_bytes`` of valid ``text``. No text is cut."""
+    for batch in map(_repaired, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
         yield from (batch[rows] for rows in bounded_slices(sizes, n_bytes))
 

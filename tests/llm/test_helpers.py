@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtally.llm.components import connected_components
 from termtally.llm.rows import bounded_sample, numbered
-from termtally.llm.tasks import bounded_slices, map_groups
+from termtally.llm.tasks import bounded_slices, map_groups, text_slices
 from termtally.llm.words import Words
 from tests.support import assert_rows, table_of
 
@@ -30,6 +30,13 @@ def test_slices_fit_the_budget_unless_one_item_exceeds_it():
     assert list(bounded_slices(np.array([2, 3, 9, 1, 4, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
+def test_bytes_that_are_not_utf8_are_replaced():
+    # The second text is corrupted on purpose.
+    texts = pa.array([b"fine", b"caf\xe9", None, b""], pa.binary()).view(pa.string())
+    (batch,) = text_slices([pa.record_batch({"text": texts})])
+    assert batch["text"].to_pylist() == ["fine", "caf\N{REPLACEMENT CHARACTER}", None, ""]
+
+
 def test_groups_are_never_parted(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = spark.range(500).select((F.col("id") % 25).alias("key"))

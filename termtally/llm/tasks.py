@@ -22,11 +22,15 @@ type Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Small enough for the arrays made of one slice to stay in the processor's caches.
 SLICE_BYTES = 1 << 20
 
+# Arrow reuses buffers of up to 4 MiB. For Spark's much larger batches, it maps and clears new memory every time.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3_800_000
+
 _ARCHIVE_NAME = "termtally-tasks.zip"
 _ROW_OVERHEAD_BYTES = 64
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library. If it runs from an archive, whoever submitted the job has shipped that."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     if not package.is_dir() or any(path.endswith(_ARCHIVE_NAME) for path in context.listFiles):
@@ -40,6 +44,13 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and bound the size of Arrow batches unless the session has chosen one."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _as_array(values: pa.Array | np.ndarray | Sequence, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
 
@@ -74,7 +85,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into rows of ``schema``."""
-    ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -130,7 +141,7 @@ def text_column(
     spark: SparkSession, function: Callable[[pa.RecordBatch], Sequence], data_type: str, **inputs: Column
 ) -> Column:
     """A column that ``function`` computes from bounded batches of the ``inputs``, one of which is ``text``."""
-    ship_library(spark)
+    _prepare_session(spark)
     names, spark_type = list(inputs), DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -1,4 +1,4 @@
-"""The session that the command line runs in. The library itself works in any session and changes no settings."""
+"""The session that the command line runs in. The classifier itself works in any session and changes no settings."""
 
 from pyspark.sql import SparkSession
 

@@ -104,7 +104,7 @@ class _ItemIndex:
                 yield text, item, distance, end - words.firsts[text]
 
     def _stretches(self, item: int, origins: set[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Disjoint stretches that hold every match of an item that would start at one of ``origins`` if it were exact."""
+        """Disjoint stretches that hold every match of an item that, if exact, would start at an origin."""
         ordered = np.array(sorted(origins))
         starts, ends = ordered - self._budgets[item], ordered + self._lengths[item] + self._budgets[item]
         opens = np.concatenate([[True], starts[1:] > ends[:-1]])
@@ -124,7 +124,7 @@ def _search_block(texts: DataFrame, items: pa.Table, error_rate: float) -> DataF
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_bytes: int) -> DataFrame:
-    """``doc, item_id, distance, end_word``. The benchmark is broadcast in blocks, with one scan of the texts for each."""
+    """``doc, item_id, distance, end_word``. The benchmark is broadcast in blocks, each of which scans the texts."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     require_columns(benchmark, {"item_id": None, "text": None})

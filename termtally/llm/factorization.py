@@ -23,7 +23,7 @@ _INITIAL_FACTOR_SIZE = 0.02
 
 
 class SparseRows(NamedTuple):
-    """The ``features`` and ``values`` of rows that start at the ``offsets``, which end with the total. None is empty."""
+    """The ``features`` and ``values`` of non-empty rows that start at ``offsets``, which end with the total."""
 
     offsets: np.ndarray
     features: np.ndarray

@@ -75,7 +75,7 @@ def _word_shares(words: Words, hashes: np.ndarray, owners: np.ndarray) -> np.nda
 
 
 def describe(texts: pa.Array, metadata: np.ndarray) -> SparseRows:
-    """The features of texts: their statistics, their hashed words with unit length, and their rows of metadata hashes."""
+    """The features of texts: their statistics, their hashed words with unit length, and their metadata hashes."""
     words = Words.split(texts, ASCII_LOWER)
     hashes, owners, n_texts = words.hashes(), words.owners(), len(texts)
     shares = np.hstack([_byte_shares(texts), _word_shares(words, hashes, owners)])
@@ -162,7 +162,7 @@ class QualityClassifier:
         content = F.struct(whole_text().alias("text"), _hashed(metadata).alias("metadata"))
         sample = (
             docs.select("doc_id", content.alias("content"))
-            .join(small_side(bounded_sample(targets, F.lit(0), sample_docs)), "doc_id")
+            .join(small_side(bounded_sample(targets, None, sample_docs)), "doc_id")
             .groupBy("doc_id", "target")
             .agg(F.min("content").alias("content"))
         )

@@ -36,13 +36,16 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
-def bounded_sample(rows: DataFrame, group: Column, n_rows: int) -> DataFrame:
-    """At most ``n_rows`` distinct rows of each group, chosen by their hash and so alike in every run.
+def bounded_sample(rows: DataFrame, group: Column | None, n_rows: int) -> DataFrame:
+    """At most ``n_rows`` distinct rows of each group, or in all, chosen by their hash and so alike in every run.
 
     Rows are first thinned where they lie, so that the task that ranks a group gets about twice ``n_rows`` of them.
     """
-    drawn = rows.select(F.struct("*").alias("row"), group.alias("group"), F.xxhash64("*").alias("draw"))
-    sized = drawn.join(small_side(drawn.groupBy("group").count()), "group")
+    drawn = rows.select(F.struct("*").alias("row"), F.lit(group).alias("group"), F.xxhash64("*").alias("draw"))
+    if group is None:
+        sized = drawn.withColumn("count", F.lit(rows.count()))
+    else:
+        sized = drawn.join(small_side(drawn.groupBy("group").count()), "group")
     thinned = sized.where(F.pmod("draw", F.lit(_DRAWS)) / _DRAWS * F.col("count") < 2 * n_rows + 32).distinct()
     rank = F.row_number().over(Window.partitionBy("group").orderBy("draw"))
     return thinned.withColumn("rank", rank).where(F.col("rank") <= n_rows).select("row.*")

@@ -65,7 +65,8 @@ def labels(spark, rows):
 def sample_text(i):
     """Made-up prose, of which every third is corrupted on purpose."""
     text = speech("aa" if i % 2 else "bb", i, 30 + i % 90)
-    junk = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{text.split()[0]} " * 60, text.replace(" ", "# ")]
+    shouted, stuck = text.upper().replace(" ", "!! "), f"{text.split()[0]} " * 60
+    junk = [shouted, text.replace(" ", " | "), stuck, text.replace(" ", "# ")]
     return text if i % 3 else junk[i // 3 % 4]
 
 

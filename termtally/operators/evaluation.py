@@ -79,7 +79,7 @@ def micro_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def metrics_by_scope(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``scope, label, tp, fp, fn`` and the metrics: a row per class, then ``macro`` and ``micro`` with summed counts."""
+    """``scope, label, tp, fp, fn`` and the metrics: per class, then ``macro`` and ``micro`` with summed counts."""
     tally = _tally(predictions, by)
     if not by:
         # A row without a class, so that the averages are reported even if there are no predictions.

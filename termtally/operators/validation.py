@@ -95,7 +95,8 @@ def monthly_backtest(docs: DataFrame) -> DataFrame:
     dated = docs.where(F.col("written_at").isNotNull())
     dated = dated.select("doc_id", "label", utc_month("written_at").alias("version"), "tokens")
     monthly = materialize(count_documents(dated, by=["version"]))
-    history = materialize(count_history(monthly.withColumn("since", F.add_months("version", 1))))
+    additions = monthly.select(F.add_months("version", 1).alias("since"), "label", "term", "n")
+    history = materialize(count_history(additions.drop("since").limit(0), additions))
     scorer = dated_scorer(history, monthly.select("version", "term").distinct())
     months = accuracy(scorer.predict(dated), ["version"]).where(scorer.classes.total(lambda c: c.vocab_size) > 0)
     n_train = scorer.classes.total(lambda c: c.n_docs)

@@ -31,7 +31,7 @@ _SCORE_PATTERN = r"\A\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN
 
 def _all_filled(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null or empty."""
-    return F.expr(" AND ".join(f"coalesce({name}, '') != ''" for name in columns))
+    return F.expr(" AND ".join(f"coalesce(string({name}), '') != ''" for name in columns))
 
 
 @dataclass(frozen=True)

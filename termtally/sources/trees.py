@@ -105,7 +105,7 @@ class MountedTree:
 
 
 class StoredTree:
-    """The files under a folder in any store that the session can read, except hidden ones, which Spark does not list."""
+    """The files under a folder in any store that the session can read, except hidden ones, which Spark skips."""
 
     def __init__(self, spark: SparkSession, folder: str):
         location = Location(spark, folder)

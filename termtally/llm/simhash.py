@@ -3,7 +3,7 @@
 Distinct fingerprints are sorted by their population count and cut into tiles. Two tiles are compared in full, by
 exclusive-or and bit count, unless their population counts differ by more than the radius, which rules out any link.
 
-So that this does not grow with the square of a large corpus, fingerprints are first dealt into buckets of a few tiles.
+So that this never grows with the square of the corpus, fingerprints are first dealt into buckets of a few tiles.
 Cut into ``radius + m`` fields, two linked fingerprints agree in at least ``m`` of them, so there is one deal for each
 choice of ``m`` fields. The size of the corpus decides ``m``, and with it only the cost: every link is always found.
 """
@@ -56,10 +56,10 @@ def bucket_masks(n_fingerprints: int, radius: int, bucket_size: int) -> list[int
     """The cheapest set of bit masks such that two fingerprints within the radius are equal under one of them."""
 
     def comparisons(n_agreeing: int) -> float:
-        n_values = 2 ** (64 * n_agreeing / max(radius + n_agreeing, 1))
+        n_values = 2 ** (64 * n_agreeing / (radius + n_agreeing))
         return math.comb(radius + n_agreeing, n_agreeing) * max(n_fingerprints / n_values, bucket_size)
 
-    n_agreeing = min(range(_MAX_AGREEING_FIELDS + 1), key=comparisons)
+    n_agreeing = min(range(1, _MAX_AGREEING_FIELDS + 1), key=comparisons)
     n_fields = radius + n_agreeing
     fields = [sum(1 << bit for bit in range(field, 64, n_fields)) for field in range(n_fields)]
     return [sum(chosen) for chosen in combinations(fields, n_agreeing)]

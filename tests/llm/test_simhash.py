@@ -30,7 +30,7 @@ def test_groups_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("tile_size", [3, 40])
-def test_tiles_lose_no_link_in_one_deal_or_many(spark, tile_size):
+def test_tiles_lose_no_link_in_one_bucket_or_many(spark, tile_size):
     draw, prints = random.Random(2), set()
     for _ in range(60):
         bits = draw.getrandbits(64)
@@ -39,7 +39,7 @@ def test_tiles_lose_no_link_in_one_deal_or_many(spark, tile_size):
             prints.add(bits)
     unsigned = sorted(prints)
     nodes = np.array(unsigned, np.uint64).view(np.int64).tolist()
-    assert len(bucket_masks(len(nodes), 4, 16 * tile_size)) == (5 if tile_size == 3 else 1)
+    assert len(bucket_masks(len(nodes), 4, 16 * tile_size)) == 5
     links = fingerprint_links(table_of(spark, "node bigint", zip(nodes)), 4, tile_size).toArrow()
     roots = smallest_reachable(nodes, lambda a, b: (unsigned[a] ^ unsigned[b]).bit_count() <= 4)
     assert dict(zip(*stars(*map(np.array, links.columns)))) == {a: b for a, b in zip(nodes, roots) if a != b}

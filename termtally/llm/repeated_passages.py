@@ -6,8 +6,9 @@
 3. The matched stretches go back to their documents, where they merge into whole passages.
 
 A frequent seed's bucket is split into shards. Most repeats meet an earlier equal within their shard. The windows that
-do not are compared across shards by a 128-bit digest. With shards of at least the square root of the bucket's size,
-neither step has a group that is much larger than that root.
+do not are compared across shards by a 128-bit digest: the bucket has as many *lanes* as shards, a digest picks its
+lane, and each shard sends each lane one parcel. With shards of at least the square root of the bucket's size, neither
+step has a group that is much larger than that root, and there are hardly more parcels than suffixes.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.rows import DOC_FIELD, document_key, keyed_texts, whole_text
-from termtally.llm.suffix_array import find_anchors, match_windows
+from termtally.llm.suffix_array import Windows, find_anchors, match_windows
 from termtally.llm.tasks import SLICE_BYTES, Columns, bounded_slices, map_groups, map_texts, text_column
 from termtally.llm.words import Words
 from termtally.sources.scratch import materialize
@@ -30,8 +31,10 @@ MIN_WORDS = 50
 
 _SHARD_SIZE = 512
 _SUFFIXES_PER_SORT = 4096
-_SUFFIXES = f"bucket bigint, {DOC_FIELD}, start int, n_before int, is_sharded boolean, context binary"
-_MATCHES = f"{DOC_FIELD}, start int, end int, is_later boolean, digest binary"
+_SUFFIXES = f"bucket bigint, {DOC_FIELD}, start int, n_before int, shard int, n_shards int, context binary"
+_STRETCH = f"{DOC_FIELD}, start int, end int, is_later boolean"
+_WINDOW = f"{DOC_FIELD}, start int, digest binary"
+_MATCHES = f"{_STRETCH}, lane bigint, parcel array<struct<{_WINDOW}>>"
 _SPANS = "array<struct<start: int, end: int>>"
 _REVISION = f"struct<text: string, n_repeated_words: bigint, n_removed_words: bigint, removed_spans: {_SPANS}>"
 
@@ -60,14 +63,29 @@ def _list_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
     numbers, n_shards = (field.to_numpy() for field in batch["shared"].flatten().flatten())
     chosen = np.searchsorted(anchors.texts, pc.list_parent_indices(batch["shared"]).to_numpy()) + numbers
     texts, seeds, places, starts, ends = (values[chosen] for values in anchors)
-    buckets = seeds + (digests[texts] + numbers) % n_shards
-    columns = buckets, batch["doc"].take(texts), starts - words.firsts[texts], places - starts, n_shards > 1
+    shards = (digests[texts] + numbers) % n_shards
+    columns = seeds + shards, batch["doc"].take(texts), starts - words.firsts[texts], places - starts, shards, n_shards
     for rows in bounded_slices(words.bounds[ends] - words.bounds[starts], SLICE_BYTES):
         yield *(column[rows] for column in columns), words.passages(starts[rows], ends[rows])
 
 
+def _parcels(batch: pa.RecordBatch, contexts: Words, windows: Windows, min_words: int) -> tuple[np.ndarray, pa.Array]:
+    """Lanes, and for each the ``doc, start, digest`` of the windows that another shard may still match."""
+    buckets, shards, n_shards, starts = (batch[name].to_numpy() for name in ("bucket", "shard", "n_shards", "start"))
+    rows, columns = np.nonzero(windows.exists & ~windows.has_earlier & (n_shards > 1)[:, None])
+    shifts = windows.shifts[rows] + columns
+    firsts, content = contexts.firsts[rows] + shifts, memoryview(contexts.content)
+    stretches = zip(contexts.bounds[firsts].tolist(), contexts.bounds[firsts + min_words].tolist())
+    digests = [xxhash.xxh3_128_digest(content[first:last]) for first, last in stretches]
+    fields = batch["doc"].take(rows), starts[rows] + shifts, pa.array(digests, pa.binary())
+    lanes = (buckets - shards)[rows] + np.frombuffer(b"".join(digests), "<i8")[::2] % n_shards[rows]
+    distinct, sizes = np.unique(lanes, return_counts=True)
+    by_lane = pa.StructArray.from_arrays(fields, ["doc", "start", "digest"]).take(np.argsort(lanes))
+    return distinct, pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), by_lane)
+
+
 def _match_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
-    """Matched stretches for sorted buckets, and a digest for each window that another shard may still match."""
+    """For sorted buckets, a row for each matched stretch and one for each parcel."""
     places = np.column_stack([batch["bucket"], batch["doc"].field("digest"), batch["start"]])
     batch = batch.filter(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)]))
     contexts, starts = Words.split(batch["context"]), batch["start"].to_numpy()
@@ -79,25 +97,32 @@ def _match_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
         origins = starts[rows] + windows.shifts[rows]
         firsts = origins + marked[rows].argmax(axis=1)
         lasts = origins + marked.shape[1] - 1 - marked[rows, ::-1].argmax(axis=1)
-        yield batch["doc"].take(rows), firsts, lasts + min_words, np.full(len(rows), is_later), pa.nulls(len(rows))
+        no_parcel = [pa.nulls(len(rows))] * 2
+        yield batch["doc"].take(rows), firsts, lasts + min_words, np.full(len(rows), is_later), *no_parcel
 
-    is_sharded = batch["is_sharded"].to_numpy(zero_copy_only=False)
-    rows, columns = np.nonzero(windows.exists & ~windows.has_earlier & is_sharded[:, None])
-    shifts = windows.shifts[rows] + columns
-    firsts, content = contexts.firsts[rows] + shifts, memoryview(contexts.content)
-    stretches = zip(contexts.bounds[firsts].tolist(), contexts.bounds[firsts + min_words].tolist())
-    digests = [xxhash.xxh3_128_digest(content[first:last]) for first, last in stretches]
-    origins = starts[rows] + shifts
-    yield batch["doc"].take(rows), origins, origins + min_words, pa.nulls(len(rows)), digests
+    lanes, parcels = _parcels(batch, contexts, windows, min_words)
+    no_stretch = [pa.nulls(len(lanes))] * 4
+    yield *no_stretch, lanes, parcels
+
+
+def _match_lanes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
+    """A stretch for each window in the parcels whose digest another shard has too."""
+    docs, starts, digests = batch["parcel"].flatten().flatten()
+    classes = digests.dictionary_encode().indices.to_numpy()
+    rows = np.flatnonzero(np.bincount(classes)[classes] > 1)
+    ids, doc_digests = docs.take(rows).flatten()
+    rows = rows[np.lexsort([starts.take(rows), doc_digests, ids.fill_null(0), ids.is_valid(), classes[rows]])]
+    firsts = starts.to_numpy()[rows]
+    yield docs.take(rows), firsts, firsts + min_words, np.diff(classes[rows], prepend=-1) == 0
 
 
-def _settle_across_shards(matches: DataFrame) -> DataFrame:
-    """``doc, start, end, is_later``, without the windows whose digest no other shard has."""
-    is_settled = F.col("digest").isNull()
-    equals = Window.partitionBy("digest", F.when(is_settled, F.col("doc.digest"))).orderBy("doc", "start")
-    has_earlier, has_later = (neighbour("start").over(equals).isNotNull() for neighbour in (F.lag, F.lead))
-    is_later = F.when(is_settled, F.col("is_later")).when(has_earlier, True).when(has_later, False)
-    return matches.select("doc", "start", "end", is_later.alias("is_later")).where(F.col("is_later").isNotNull())
+def _matched_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """``doc, start, end, is_later``: the matches within the shards of each bucket, and those across them."""
+    match_suffixes, match_lanes = (partial(match, min_words=min_words) for match in (_match_suffixes, _match_lanes))
+    found = materialize(map_groups(suffixes, ["bucket", "doc", "start"], match_suffixes, _MATCHES, _SUFFIXES_PER_SORT))
+    is_parcel = F.col("lane").isNotNull()
+    across = map_groups(found.where(is_parcel).select("lane", "parcel"), ["lane"], match_lanes, _STRETCH, n_rows=1)
+    return found.where(~is_parcel).select(across.columns).unionByName(across)
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -130,10 +155,9 @@ def _revisions(docs: DataFrame, min_words: int, shard_size: int) -> DataFrame:
     shared = rows.join(_shared_anchors(keyed_texts(docs), min_words, shard_size).hint("merge"), "doc")
     wanted = shared.select("doc", whole_text().alias("text"), "shared")
     suffixes = map_texts(wanted, partial(_list_suffixes, min_words=min_words), _SUFFIXES)
-    match = partial(_match_suffixes, min_words=min_words)
-    matches = map_groups(suffixes, ["bucket", "doc", "start"], match, _MATCHES, _SUFFIXES_PER_SORT)
     stretches = F.collect_list(F.struct("start", "end", "is_later")).alias("matches")
-    matched = rows.join(_settle_across_shards(matches).groupBy("doc").agg(stretches).hint("merge"), "doc", "left")
+    matches = _matched_stretches(suffixes, min_words).groupBy("doc").agg(stretches)
+    matched = rows.join(matches.hint("merge"), "doc", "left")
     text = F.when(F.col("matches").isNotNull(), whole_text())
     revision = text_column(docs.sparkSession, _revise, _REVISION, text=text, matches=F.col("matches"))
     return matched.select("doc", "text", "others", revision.alias("revision"))

@@ -32,7 +32,8 @@ MIN_WORDS = 50
 _SHARD_SIZE = 512
 _SUFFIXES_PER_SORT = 4096
 _SUFFIXES = f"bucket bigint, {DOC_FIELD}, start int, n_before int, shard int, n_shards int, context binary"
-_STRETCH = f"{DOC_FIELD}, start int, end int, is_later boolean"
+# Words that repeat, and the part of them, which may be empty, that also stands earlier.
+_STRETCH = f"{DOC_FIELD}, start int, end int, cut_start int, cut_end int"
 _WINDOW = f"{DOC_FIELD}, start int, digest binary"
 _MATCHES = f"{_STRETCH}, lane bigint, parcel array<struct<{_WINDOW}>>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -84,24 +85,27 @@ def _parcels(batch: pa.RecordBatch, contexts: Words, windows: Windows, min_words
     return distinct, pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), by_lane)
 
 
+def _covered(marked: np.ndarray, origins: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the marked windows of each anchor start and end. They overlap, so they cover one stretch or nothing."""
+    firsts = origins + marked.argmax(axis=1)
+    lasts = origins + marked.shape[1] - 1 - marked[:, ::-1].argmax(axis=1)
+    return firsts, np.where(marked.any(axis=1), lasts + min_words, firsts)
+
+
 def _match_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
-    """For sorted buckets, a row for each matched stretch and one for each parcel."""
+    """For sorted buckets, a row for each matched suffix and one for each parcel."""
     places = np.column_stack([batch["bucket"], batch["doc"].field("digest"), batch["start"]])
     batch = batch.filter(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)]))
     contexts, starts = Words.split(batch["context"]), batch["start"].to_numpy()
     windows = match_windows(batch["bucket"].to_numpy(), contexts, batch["n_before"].to_numpy(), min_words)
 
-    # The windows around one anchor overlap, so any of them together cover one stretch.
-    for is_later, marked in ((True, windows.has_earlier), (False, windows.has_equal & ~windows.has_earlier)):
-        rows = np.flatnonzero(marked.any(axis=1))
-        origins = starts[rows] + windows.shifts[rows]
-        firsts = origins + marked[rows].argmax(axis=1)
-        lasts = origins + marked.shape[1] - 1 - marked[rows, ::-1].argmax(axis=1)
-        no_parcel = [pa.nulls(len(rows))] * 2
-        yield batch["doc"].take(rows), firsts, lasts + min_words, np.full(len(rows), is_later), *no_parcel
+    rows = np.flatnonzero(windows.has_equal.any(axis=1))
+    origins, no_parcel = starts[rows] + windows.shifts[rows], [pa.nulls(len(rows))] * 2
+    repeated, cut = (_covered(marked[rows], origins, min_words) for marked in (windows.has_equal, windows.has_earlier))
+    yield batch["doc"].take(rows), *repeated, *cut, *no_parcel
 
     lanes, parcels = _parcels(batch, contexts, windows, min_words)
-    no_stretch = [pa.nulls(len(lanes))] * 4
+    no_stretch = [pa.nulls(len(lanes))] * 5
     yield *no_stretch, lanes, parcels
 
 
@@ -112,12 +116,12 @@ def _match_lanes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
     rows = np.flatnonzero(np.bincount(classes)[classes] > 1)
     ids, doc_digests = docs.take(rows).flatten()
     rows = rows[np.lexsort([starts.take(rows), doc_digests, ids.fill_null(0), ids.is_valid(), classes[rows]])]
-    firsts = starts.to_numpy()[rows]
-    yield docs.take(rows), firsts, firsts + min_words, np.diff(classes[rows], prepend=-1) == 0
+    firsts, is_later = starts.to_numpy()[rows], np.diff(classes[rows], prepend=-1) == 0
+    yield docs.take(rows), firsts, firsts + min_words, firsts, firsts + min_words * is_later
 
 
 def _matched_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """``doc, start, end, is_later``: the matches within the shards of each bucket, and those across them."""
+    """The stretches that match within the shards of each bucket, and those that match across them."""
     match_suffixes, match_lanes = (partial(match, min_words=min_words) for match in (_match_suffixes, _match_lanes))
     found = materialize(map_groups(suffixes, ["bucket", "doc", "start"], match_suffixes, _MATCHES, _SUFFIXES_PER_SORT))
     is_parcel = F.col("lane").isNotNull()
@@ -135,11 +139,12 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 def _revise(batch: pa.RecordBatch) -> list[tuple | None]:
     words, revisions = Words.split(batch["text"]), [None] * len(batch)
-    starts, ends, is_later = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
+    starts, ends, cut_starts, cut_ends = (field.to_numpy() for field in batch["matches"].flatten().flatten())
     offsets = np.concatenate([[0], np.cumsum(batch["matches"].value_lengths().fill_null(0).to_numpy())])
     for row in np.flatnonzero(np.diff(offsets)):
         own = np.arange(offsets[row], offsets[row + 1])
-        repeated, removed = (_merged(starts[chosen], ends[chosen]) for chosen in (own, own[is_later[own]]))
+        later = own[cut_starts[own] < cut_ends[own]]
+        repeated, removed = _merged(starts[own], ends[own]), _merged(cut_starts[later], cut_ends[later])
         text = batch["text"][row].as_buffer().to_pybytes()
         origins = np.append(words.origins[words.firsts[row] : words.firsts[row + 1]], len(text))
         cuts = [0, *(origins[word] for span in removed for word in span), len(text)]
@@ -155,7 +160,7 @@ def _revisions(docs: DataFrame, min_words: int, shard_size: int) -> DataFrame:
     shared = rows.join(_shared_anchors(keyed_texts(docs), min_words, shard_size).hint("merge"), "doc")
     wanted = shared.select("doc", whole_text().alias("text"), "shared")
     suffixes = map_texts(wanted, partial(_list_suffixes, min_words=min_words), _SUFFIXES)
-    stretches = F.collect_list(F.struct("start", "end", "is_later")).alias("matches")
+    stretches = F.collect_list(F.struct("start", "end", "cut_start", "cut_end")).alias("matches")
     matches = _matched_stretches(suffixes, min_words).groupBy("doc").agg(stretches)
     matched = rows.join(matches.hint("merge"), "doc", "left")
     text = F.when(F.col("matches").isNotNull(), whole_text())

@@ -14,10 +14,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from termtally.llm.words import ASCII_LOWER, Words, expand
 
 N_ORDERS = 5
+# How much text shares one table of votes. Grams recur, so a larger table costs less for each byte.
+TABLE_BYTES = 4_000_000
 
 _END = ord("\n")
 _CONTEXT_BITS = 8 * (N_ORDERS - 1)
@@ -28,6 +31,8 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PRIOR_COUNT = np.float32(0.2)
 _EVIDENCE_LEVELS = 8
 _MAX_LOGIT = 30
+# So many inverse probabilities of at most exp(_MAX_LOGIT) have a product that fits a double.
+_BITS_PER_LOGARITHM = 16
 INITIAL_WEIGHTS = np.tile([0.1, 0.1, 0.2, 0.3, 0.4], (_EVIDENCE_LEVELS**2, 1))
 
 _GRAMS_PER_UPDATE = 2048
@@ -35,10 +40,11 @@ _INITIAL_CURVATURE = 20
 _MAX_WEIGHT_STEP = 0.25
 
 _SEGMENT_BYTES = 256
-_SEGMENTS_PER_TABLE = 4096
-_SEGMENTS_PER_STEP = 24
+_SEGMENTS_PER_TABLE = TABLE_BYTES // _SEGMENT_BYTES
+_SEGMENTS_PER_STEP = 64
 _GAIN_RATE = 0.2
 _GAIN_INERTIA = 300.0**2
+_IS_PADDING = np.arange(_SEGMENT_BYTES) >= np.arange(_SEGMENT_BYTES + 1)[:, None]
 
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,21 +150,27 @@ class BitMixer:
         octets, starts, lengths = _stream(texts)
         owners, places = expand(-(-lengths // _SEGMENT_BYTES))
         order = np.argsort(places, kind="stable")
-        readers = _Readers(len(texts))
+        readers, segments = _Readers(len(texts)), sliding_window_view(octets, _SEGMENT_BYTES)
         for first in range(0, len(order), _SEGMENTS_PER_TABLE):
             chosen = order[first : first + _SEGMENTS_PER_TABLE]
-            rows, offsets = owners[chosen], places[chosen, None] * _SEGMENT_BYTES + np.arange(_SEGMENT_BYTES)
-            is_text = offsets < lengths[rows, None]
-            grams = np.where(is_text, octets[starts[rows, None] + offsets] & _GRAM_MASK, _NO_GRAM)
-            encoded = pa.array(grams.ravel()).dictionary_encode()
-            distinct, indices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(grams.shape)
-            table = np.empty((N_ORDERS, len(distinct), 8), np.float32)
-            for start in range(0, len(distinct), _GRAMS_PER_UPDATE):
-                table[:, start : start + _GRAMS_PER_UPDATE] = self.votes(distinct[start : start + _GRAMS_PER_UPDATE])
+            rows, offsets = owners[chosen], places[chosen] * _SEGMENT_BYTES
+            grams, sizes = segments[starts[rows] + offsets], np.minimum(lengths[rows] - offsets, _SEGMENT_BYTES)
+            grams &= _GRAM_MASK
+            grams[_IS_PADDING[sizes]] = _NO_GRAM
+            table, indices = self._vote_table(grams)
             for step in _steps(places[chosen]):
-                readers.read(rows[step], table.take(indices[step], axis=1), is_text[step])
+                readers.read(rows[step], table.take(indices[step], axis=1), sizes[step])
         return readers.n_bits, lengths
 
+    def _vote_table(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The votes for the distinct grams, and every gram's place among those."""
+        encoded = pa.array(grams.ravel()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        table = np.empty((N_ORDERS, len(distinct), 8), np.float32)
+        for start in range(0, len(distinct), _GRAMS_PER_UPDATE):
+            table[:, start : start + _GRAMS_PER_UPDATE] = self.votes(distinct[start : start + _GRAMS_PER_UPDATE])
+        return table, encoded.indices.to_numpy().reshape(grams.shape)
+
 
 class _Readers:
     """For each of some texts: the bits spent so far, and the gains that it has learned."""
@@ -168,13 +180,14 @@ class _Readers:
         self._gains = np.ones((n_texts, N_ORDERS), np.float32)
         self._squared_gradients = np.full((n_texts, N_ORDERS), _GAIN_INERTIA, np.float32)
 
-    def read(self, rows: np.ndarray, votes: np.ndarray, is_text: np.ndarray) -> None:
-        """Take in the next segment of each of the ``rows``, as votes by order, row, byte and bit."""
+    def read(self, rows: np.ndarray, votes: np.ndarray, sizes: np.ndarray) -> None:
+        """Take in the next ``sizes`` bytes of each of the ``rows``, as votes by order, row, byte and bit."""
         votes = votes.reshape(N_ORDERS, len(rows), -1)
         odds_against = np.exp(np.einsum("ksn,sk->sn", votes, -self._gains[rows]).clip(-_MAX_LOGIT, _MAX_LOGIT))
         inverses = 1 + odds_against
+        products = inverses.reshape(len(rows), _BITS_PER_LOGARITHM, -1).prod(axis=1, dtype=float)
         # Past the end of a text there are no votes, which makes exactly one bit for each bit.
-        self.n_bits[rows] += np.log2(inverses).sum(axis=1, dtype=float) - 8 * (~is_text).sum(axis=1)
+        self.n_bits[rows] += np.log2(products).sum(axis=1) - 8 * (_SEGMENT_BYTES - sizes)
         gradients = np.einsum("ksn,sn->sk", votes, odds_against / inverses)
         self._squared_gradients[rows] += gradients**2
         self._gains[rows] += _GAIN_RATE * gradients / np.sqrt(self._squared_gradients[rows])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.llm.bit_mixing import INITIAL_WEIGHTS, BitMixer, bit_slots, count_grams, learn_weights
+from termtally.llm.bit_mixing import INITIAL_WEIGHTS, TABLE_BYTES, BitMixer, bit_slots, count_grams, learn_weights
 from termtally.llm.rows import DOC_FIELD, keyed_texts
 from termtally.llm.tasks import Columns, map_batches, map_groups, map_texts, text_slices
 from termtally.sources.scratch import materialize
@@ -107,6 +107,6 @@ class ContextMixingModel:
         def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
             yield batch["doc"], *shared.value.code_lengths(batch["text"])
 
-        measured = map_texts(keyed_texts(docs), measure, f"{DOC_FIELD}, n_bits double, n_bytes bigint")
+        measured = map_texts(keyed_texts(docs), measure, f"{DOC_FIELD}, n_bits double, n_bytes bigint", TABLE_BYTES)
         rate = F.col("n_bits") / F.col("n_bytes")
         return measured.select("doc", "doc.doc_id", "n_bytes", "n_bits", rate.alias("bits_per_byte"))

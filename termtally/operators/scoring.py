@@ -41,6 +41,9 @@ class Scorer:
     ``intercept`` and ``slope`` are constants of a class. ``features`` turns documents into term rows. ``amount``,
     ``weight`` and ``shared`` are SQL over such a row once it is joined to ``table``: how much the row counts, the
     weight made of a class's stored value ``{w}``, and a part that is the same for all classes.
+
+    ``settings`` is a generator of further columns for that SQL to read. A document is then scored once for each of its
+    rows, which all share one join.
     """
 
     classes: Classes
@@ -51,6 +54,7 @@ class Scorer:
     amount: str = EVERY_TERM
     weight: str = "{w}"
     shared: str = "0d"
+    settings: Column | None = None
 
     @property
     def labels(self) -> Sequence[str]:
@@ -92,6 +96,9 @@ class Scorer:
         if clashes := sorted(_WORKING_COLUMNS.intersection(map(str.lower, keys))):
             raise InvalidInputError(f"scoring needs these column names for itself: {', '.join(clashes)}")
         terms = self.table.attach(self.features(docs)).withColumn("amount", F.expr(self.amount))
+        if self.settings is not None:
+            keys += terms.select(self.settings).columns
+            terms = terms.select("*", self.settings)
         own_totals = {"total_amount": F.col("amount"), "total_shared": F.expr(f"amount * ({self.shared})")}
         per_class = {"evidence": f"amount * ({self.weight})"}
         sums = class_sums(terms, keys, len(self.labels), per_class, {**own_totals, **(totals or {})})

@@ -128,8 +128,10 @@ def pruning_curve(model: CountModel, test: DataFrame, min_counts: Sequence[int])
     versions = _each(min_counts, "version")
     kept = F.col("term").isNull() | (F.col("n") >= F.col("version"))
     classes = CountModel(model.counts.select("*", versions).where(kept)).classes
-    scorer = replace(add_one_scorer(model.term_counts, classes), weight="if({w} >= cutoff, {w}, 0d)")
-    predictions = scorer.predict(test.select("*", versions).withColumn("cutoff", F.log1p("version")))
+    cutoffs = (F.struct(F.lit(n).alias("version"), F.log1p(F.lit(n)).alias("cutoff")) for n in min_counts)
+    scorer = add_one_scorer(model.term_counts, classes)
+    scorer = replace(scorer, weight="if({w} >= cutoff, {w}, 0d)", settings=F.inline(F.array(*cutoffs)))
+    predictions = scorer.predict(test)
     model_rows = classes.total(lambda c: c.vocab_size)
     return accuracy(predictions, ["version"], literal_rows(test.sparkSession, versions)).select(
         F.col("version").alias("min_count"), model_rows.alias("model_rows"), "n_test", "n_correct", "accuracy"
@@ -150,8 +152,9 @@ def smoothing_grid(model: CountModel, test: DataFrame, alphas: Sequence[float])
         features=term_frequencies,
         amount=TERM_FREQUENCY,
         weight="if({w} > 0, ln(1 + {w} / alpha), 0d)",
+        settings=each_alpha,
     )
-    summed = scorer.score(test.withColumn("length", F.size("tokens")).select("*", each_alpha))
+    summed = scorer.score(test.withColumn("length", F.size("tokens")))
     each_vocabulary = F.explode(F.lit(["class", "global"])).alias("vocabulary")
     n_tokens, class_sizes = classes.vector(lambda c: c.n_tokens), classes.vector(lambda c: c.vocab_size)
 

@@ -52,6 +52,12 @@ def test_scoring_with_a_small_model_shuffles_one_row_per_document(spark, sample_
     assert re.search("Exchange.*partial_sum.*BroadcastHashJoin", documents_side, re.DOTALL)
 
 
+@pytest.mark.parametrize(("name", "setting"), [("tune_smoothing", "alpha"), ("prune_model", "cutoff")])
+def test_all_settings_of_a_study_share_one_term_join(spark, awkward_dir, plan_of, name, setting):
+    after_join, _ = re.split(r"Join \[term#", plan_of(all_queries()[name](spark, awkward_dir)))
+    assert re.search(rf"Generate .*{setting}#\d+\]$", after_join, re.MULTILINE)
+
+
 def test_a_large_vocabulary_broadcasts_only_its_most_frequent_terms(spark, sample_dir, configure):
     configure(BROADCAST_BYTES_SETTING, 100_000)
     data = Dataset(spark, sample_dir)

@@ -1,6 +1,7 @@
 """Cutting passages that repeat word for word, found through a sparse suffix array.
 
-1. Every document names the seeds of its anchors. A seed that occurs once cannot be part of a match.
+1. Every document settles its own echoes and names the seeds of its other anchors. A seed that occurs once cannot be
+   part of a further match.
 2. The suffixes at the other anchors, with the words before them, are dealt into buckets by seed. Tasks sort each bucket
    and extend the matches between neighbours to the left and right, comparing the words themselves.
 3. The matched stretches go back to their documents, where they merge into whole passages.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.rows import DOC_FIELD, document_key, keyed_texts, whole_text
-from termtally.llm.suffix_array import Windows, find_anchors, match_windows
+from termtally.llm.suffix_array import Anchors, Windows, find_anchors, match_windows, split_echoes
 from termtally.llm.tasks import SLICE_BYTES, Columns, bounded_slices, map_groups, map_texts, text_column
 from termtally.llm.words import Words
 from termtally.sources.scratch import materialize
@@ -33,23 +34,40 @@ _SHARD_SIZE = 512
 _SUFFIXES_PER_SORT = 4096
 _SUFFIXES = f"bucket bigint, {DOC_FIELD}, start int, n_before int, shard int, n_shards int, context binary"
 # Words that repeat, and the part of them, which may be empty, that also stands earlier.
-_STRETCH = f"{DOC_FIELD}, start int, end int, cut_start int, cut_end int"
+_EXTENT_FIELDS = ["start", "end", "cut_start", "cut_end"]
+_EXTENT = ", ".join(f"{name} int" for name in _EXTENT_FIELDS)
+_STRETCH = f"{DOC_FIELD}, {_EXTENT}"
+_SEEDS = f"{DOC_FIELD}, seeds array<bigint>, echoed array<struct<{_EXTENT}>>, echoes array<struct<{_EXTENT}>>"
 _WINDOW = f"{DOC_FIELD}, start int, digest binary"
 _MATCHES = f"{_STRETCH}, lane bigint, parcel array<struct<{_WINDOW}>>"
 _SPANS = "array<struct<start: int, end: int>>"
 _REVISION = f"struct<text: string, n_repeated_words: bigint, n_removed_words: bigint, removed_spans: {_SPANS}>"
 
 
+def _by_text(words: Words, texts: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
+    """A list for each text, of values whose ``texts`` are in order."""
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(words.firsts))), values)
+
+
+def _spanned(words: Words, anchors: Anchors, is_cut: bool) -> pa.Array:
+    """For each text, the stretches that its anchors span, the overlapping ones as one."""
+    opens = anchors.starts >= np.concatenate([[0], anchors.ends])[:-1]
+    texts = anchors.texts[opens]
+    starts, ends = anchors.starts[opens] - words.firsts[texts], anchors.ends[np.roll(opens, -1)] - words.firsts[texts]
+    extents = pa.StructArray.from_arrays([starts, ends, starts, ends if is_cut else starts], _EXTENT_FIELDS)
+    return _by_text(words, texts, extents)
+
+
 def _list_seeds(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
-    anchors = find_anchors(Words.split(batch["text"]), min_words)
-    offsets = np.searchsorted(anchors.texts, np.arange(len(batch) + 1))
-    yield batch["doc"], pa.ListArray.from_arrays(offsets, anchors.seeds)
+    words = Words.split(batch["text"])
+    distinct, echoed, echoes = split_echoes(words, find_anchors(words, min_words))
+    seeds = _by_text(words, distinct.texts, distinct.seeds)
+    yield batch["doc"], seeds, _spanned(words, echoed, is_cut=False), _spanned(words, echoes, is_cut=True)
 
 
-def _shared_anchors(texts: DataFrame, min_words: int, shard_size: int) -> DataFrame:
+def _shared_anchors(listed: DataFrame, shard_size: int) -> DataFrame:
     """``doc, shared``: the numbers of a document's anchors whose seed recurs, each with its bucket's ``n_shards``."""
-    listed = map_texts(texts, partial(_list_seeds, min_words=min_words), f"{DOC_FIELD}, seeds array<bigint>")
-    anchors = materialize(listed).select("doc", F.posexplode("seeds").alias("anchor", "seed"))
+    anchors = listed.select("doc", F.posexplode("seeds").alias("anchor", "seed"))
     n_shards = F.ceil(F.least(F.col("count") / shard_size, F.sqrt("count"))).cast("int")
     recurring = anchors.groupBy("seed").count().where(F.col("count") > 1).select("seed", n_shards.alias("n_shards"))
     shared = anchors.join(materialize(recurring).hint("merge"), "seed")
@@ -60,7 +78,7 @@ def _list_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
     digests, distinct = np.unique(batch["doc"].field("digest").to_numpy(), return_index=True)
     batch = batch.take(distinct)
     words = Words.split(batch["text"])
-    anchors = find_anchors(words, min_words)
+    anchors = split_echoes(words, find_anchors(words, min_words)).distinct
     numbers, n_shards = (field.to_numpy() for field in batch["shared"].flatten().flatten())
     chosen = np.searchsorted(anchors.texts, pc.list_parent_indices(batch["shared"]).to_numpy()) + numbers
     texts, seeds, places, starts, ends = (values[chosen] for values in anchors)
@@ -157,11 +175,13 @@ def _revise(batch: pa.RecordBatch) -> list[tuple | None]:
 def _revisions(docs: DataFrame, min_words: int, shard_size: int) -> DataFrame:
     """``doc, text, others, revision`` for every row. The revision is null if nothing in the text repeats."""
     rows = docs.select(document_key().alias("doc"), "text", F.struct("*").dropFields("text").alias("others"))
-    shared = rows.join(_shared_anchors(keyed_texts(docs), min_words, shard_size).hint("merge"), "doc")
+    listed = materialize(map_texts(keyed_texts(docs), partial(_list_seeds, min_words=min_words), _SEEDS))
+    shared = rows.join(_shared_anchors(listed, shard_size).hint("merge"), "doc")
     wanted = shared.select("doc", whole_text().alias("text"), "shared")
     suffixes = map_texts(wanted, partial(_list_suffixes, min_words=min_words), _SUFFIXES)
-    stretches = F.collect_list(F.struct("start", "end", "cut_start", "cut_end")).alias("matches")
-    matches = _matched_stretches(suffixes, min_words).groupBy("doc").agg(stretches)
+    within_texts = listed.select("doc", F.inline(F.concat("echoed", "echoes")))
+    stretches = _matched_stretches(suffixes, min_words).unionByName(within_texts)
+    matches = stretches.groupBy("doc").agg(F.collect_set(F.struct(*_EXTENT_FIELDS)).alias("matches"))
     matched = rows.join(matches.hint("merge"), "doc", "left")
     text = F.when(F.col("matches").isNotNull(), whole_text())
     revision = text_column(docs.sparkSession, _revise, _REVISION, text=text, matches=F.col("matches"))

@@ -3,12 +3,16 @@
 A *window* is a run of ``min_words`` words, and a *seed* a shorter run. A window's *anchor* is the start of its seed
 with the smallest hash, the leftmost of equals. That choice depends on the window's words alone, so equal windows have
 their anchors at the same place, and only the suffixes at anchors need to be kept: about one in twenty.
+
+A text that goes round in a short loop has an anchor in every turn. To stay sparse there too, an anchor whose windows
+are those of an earlier one in the same text, an *echo*, is settled on the spot and the first stands for it.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
+from termtally.llm.tasks import SLICE_BYTES, bounded_slices
 from termtally.llm.words import Words, run_hashes
 
 _PLACE_BITS = np.uint64((1 << 32) - 1)
@@ -27,6 +31,9 @@ class Anchors(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Self:
+        return self._make(values[rows] for values in self)
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
@@ -50,6 +57,28 @@ def find_anchors(words: Words, min_words: int) -> Anchors:
     return Anchors(owners[places], seeds[places].view(np.int64), places, windows[is_first], ends)
 
 
+class Echoes(NamedTuple):
+    """The anchors that are no echo, those of them that have one, and the echoes."""
+
+    distinct: Anchors
+    echoed: Anchors
+    echoes: Anchors
+
+
+def split_echoes(words: Words, anchors: Anchors) -> Echoes:
+    """Set apart the anchors that span the same words as an earlier one of their text."""
+    _, seeds, counts = np.unique(anchors.seeds + anchors.texts, return_inverse=True, return_counts=True)
+    candidates = np.flatnonzero(counts[seeds] > 1)
+    n_bytes = words.bounds[anchors.ends[candidates]] - words.bounds[anchors.starts[candidates]]
+    firsts, seen = np.arange(len(seeds)), {}
+    for part in bounded_slices(n_bytes, SLICE_BYTES):
+        rows = candidates[part]
+        contexts = zip(anchors.texts[rows].tolist(), words.passages(anchors.starts[rows], anchors.ends[rows]))
+        firsts[rows] = list(map(seen.setdefault, contexts, rows.tolist()))
+    is_echo = firsts != np.arange(len(firsts))
+    return Echoes(anchors.take(~is_echo), anchors.take(np.unique(firsts[is_echo])), anchors.take(is_echo))
+
+
 class _SortedRows:
     """Rows of word numbers in sorted order within their buckets, and how far each agrees with its neighbour."""
 

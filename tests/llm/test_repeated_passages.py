@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from termtally.llm.repeated_passages import cut_repeated_passages, find_repeated_passages
-from termtally.llm.suffix_array import find_anchors
+from termtally.llm.suffix_array import find_anchors, split_echoes
 from termtally.llm.words import Words
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_rows
@@ -52,6 +52,33 @@ def test_cuts_match_brute_force_with_and_without_shards(spark, min_words, shard_
     assert_rows(found.drop("removed_spans"), brute_force(rows, min_words))
 
 
+def loops(n_docs):
+    """Texts that go round in loops of several lengths, entered and left at any word. Some loops are shared."""
+    draw = random.Random(8)
+
+    def loop():
+        turn = prose(draw.choice([1, 2, draw.random()]), draw.choice([1, 2, 3, 7, 20, 49, 50, 70])).split()
+        start = draw.randrange(len(turn))
+        return " ".join((turn * 300)[start : start + draw.choice([49, 50, 51, 52, 110, 290])])
+
+    return [(i, draw.choice([" ", f" {prose(draw.random(), 3)} "]).join([loop(), loop()])) for i in range(n_docs)]
+
+
+@pytest.mark.parametrize("shard_size", [512, 2])
+def test_loops_match_brute_force(spark, shard_size):
+    rows = loops(120)
+    rows += rows[:5]
+    found = find_repeated_passages(documents(spark, rows), shard_size=shard_size)
+    assert_rows(found.drop("removed_spans"), brute_force(rows, 50))
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 30, 100])
+def test_a_longer_loop_keeps_no_more_suffixes(period):
+    words = Words.split(pa.array([f"{prose(4, period)} " * n_turns for n_turns in (200, 20_000 // period + 200)]))
+    short, long = Counter(split_echoes(words, find_anchors(words, 50)).distinct.texts).values()
+    assert short == long <= 12
+
+
 def test_fifty_words_are_cut_and_forty_nine_are_not(spark):
     long, short = prose(1, 50), prose(2, 49)
     rows = [(1, f"a {long} b {short}"), (2, f"c  {short} d\n{long.replace(' ', '\t')}\n e")]

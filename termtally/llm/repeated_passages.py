@@ -111,16 +111,16 @@ def _covered(marked: np.ndarray, origins: np.ndarray, min_words: int) -> tuple[n
 
 
 def _match_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
-    """For sorted buckets, a row for each matched suffix and one for each parcel."""
+    """For sorted buckets, a row for each parcel, and one for each matched suffix in a lane of its document's own."""
     places = np.column_stack([batch["bucket"], batch["doc"].field("digest"), batch["start"]])
     batch = batch.filter(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)]))
     contexts, starts = Words.split(batch["context"]), batch["start"].to_numpy()
     windows = match_windows(batch["bucket"].to_numpy(), contexts, batch["n_before"].to_numpy(), min_words)
 
     rows = np.flatnonzero(windows.has_equal.any(axis=1))
-    origins, no_parcel = starts[rows] + windows.shifts[rows], [pa.nulls(len(rows))] * 2
+    docs, origins = batch["doc"].take(rows), starts[rows] + windows.shifts[rows]
     repeated, cut = (_covered(marked[rows], origins, min_words) for marked in (windows.has_equal, windows.has_earlier))
-    yield batch["doc"].take(rows), *repeated, *cut, *no_parcel
+    yield docs, *repeated, *cut, docs.field("digest"), pa.nulls(len(rows))
 
     lanes, parcels = _parcels(batch, contexts, windows, min_words)
     no_stretch = [pa.nulls(len(lanes))] * 5
@@ -128,7 +128,9 @@ def _match_suffixes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
 
 
 def _match_lanes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
-    """A stretch for each window in the parcels whose digest another shard has too."""
+    """The stretches matched so far, and one for each window in the parcels whose digest another shard has too."""
+    yield batch.select(["doc", *_EXTENT_FIELDS]).filter(batch["parcel"].is_null()).columns
+
     docs, starts, digests = batch["parcel"].flatten().flatten()
     classes = digests.dictionary_encode().indices.to_numpy()
     rows = np.flatnonzero(np.bincount(classes)[classes] > 1)
@@ -139,12 +141,13 @@ def _match_lanes(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
 
 
 def _matched_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """The stretches that match within the shards of each bucket, and those that match across them."""
+    """The stretches that match within the shards of each bucket, and those that match across them.
+
+    Both kinds take one path, with no checkpoint between, so that Spark can reuse the shuffle of the texts afterwards.
+    """
     match_suffixes, match_lanes = (partial(match, min_words=min_words) for match in (_match_suffixes, _match_lanes))
-    found = materialize(map_groups(suffixes, ["bucket", "doc", "start"], match_suffixes, _MATCHES, _SUFFIXES_PER_SORT))
-    is_parcel = F.col("lane").isNotNull()
-    across = map_groups(found.where(is_parcel).select("lane", "parcel"), ["lane"], match_lanes, _STRETCH, n_rows=1)
-    return found.where(~is_parcel).select(across.columns).unionByName(across)
+    found = map_groups(suffixes, ["bucket", "doc", "start"], match_suffixes, _MATCHES, _SUFFIXES_PER_SORT)
+    return map_groups(found, ["lane"], match_lanes, _STRETCH, n_rows=1)
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

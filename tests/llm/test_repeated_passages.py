@@ -99,5 +99,13 @@ def test_cutting_keeps_other_columns_and_drops_emptied_documents(spark):
     assert_rows(cut, documents(spark, [(1, passage), (2, "x y"), (4, None), (5, "")]))
 
 
+def test_the_texts_are_shuffled_once(spark, tmp_path, capsys):
+    documents(spark, loops(10)).write.parquet(str(tmp_path / "docs"))
+    found = find_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    found.collect()
+    found.explain()
+    assert re.search(r"ReusedExchange \[doc#\d+, text#", capsys.readouterr().out)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []

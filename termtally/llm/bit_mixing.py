@@ -1,15 +1,16 @@
-"""Predicting the bits of a text by logistic mixing of hashed contexts: the arithmetic that tasks run.
+"""Predicting the bits of a text by logistic mixing of contexts: the arithmetic that tasks run.
 
 A *gram* is a byte with the four before it, packed into an integer with the oldest byte lowest. Each bit of that byte
-has five contexts: the bits before it in the byte, together with the last 0 to 4 bytes. A context's hash picks a slot of
-one shared table, which counts the zeros and ones seen there. The logits of those counts are mixed by weights that a
-*gate* picks: how much evidence the two longest contexts have.
+has five contexts: the bits before it in the byte, together with the last 0 to 4 bytes. Every context has its own counts
+of the zeros and ones seen there. The logits of those counts are mixed by weights that a *gate* picks: how much evidence
+the two longest contexts have.
 
 All of that depends on the gram alone, so it is computed once per distinct gram and not once per byte.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -26,7 +27,11 @@ _END = ord("\n")
 _CONTEXT_BITS = 8 * (N_ORDERS - 1)
 _GRAM_MASK = (1 << _CONTEXT_BITS + 8) - 1
 _NO_GRAM = -1
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_KEY_BITS = N_ORDERS.bit_length() + _CONTEXT_BITS + 8
+_SHIFTS = np.arange(7, -1, -1)
+_SIGNS = (2 * (np.arange(256)[:, None] >> _SHIFTS & 1) - 1).astype(np.float32)
+# By the XOR of two keys, or 256 for any greater one: the bits of their bytes that stand in the same context.
+_IS_SHARED = (np.arange(257)[:, None] >> _SHIFTS + 1 == 0).astype(np.float32)
 
 _PRIOR_COUNT = np.float32(0.2)
 _EVIDENCE_LEVELS = 8
@@ -67,15 +72,69 @@ def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.delete(octets[: starts[-1] + lengths[-1]] & _GRAM_MASK, between), return_counts=True)
 
 
-def bit_slots(grams: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots by order, gram and bit, and the bits by gram, the highest first. ``n_slots`` is a power of two."""
-    orders, shifts = np.arange(N_ORDERS)[:, None], np.arange(7, -1, -1, dtype=np.int32)
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """By order and gram: the order, that many bytes of context and the gram's own byte, which is lowest, as one key."""
+    orders = np.arange(N_ORDERS)[:, None]
     contexts = (grams & (1 << _CONTEXT_BITS) - 1) >> _CONTEXT_BITS - 8 * orders
-    hashes = (contexts * N_ORDERS + orders + 1).view(np.uint64) * _ODD_MULTIPLIER
-    bases = (hashes >> 65 - n_slots.bit_length()).astype(np.int32)
-    # The bits so far, behind a leading 1, are added to the hash. The slots of one byte thus lie close together.
-    paths = (grams >> _CONTEXT_BITS & 255 | 256).astype(np.int32)[:, None] >> shifts
-    return bases[:, :, None] + (paths >> 1) & n_slots - 1, paths & 1
+    return (orders << _CONTEXT_BITS | contexts) << 8 | grams >> _CONTEXT_BITS & 255
+
+
+@dataclass(frozen=True)
+class BitCounts:
+    """Sorted ``keys``, and the ``counts`` of zeros and of ones by key and bit of its byte, the highest first.
+
+    A byte that never followed its context has no entry. It shares its first bits with the nearest key by XOR, which
+    thus holds all the counts that there are for it.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def from_occurrences(cls, keys: np.ndarray, n_occurrences: np.ndarray) -> Self:
+        """From distinct keys and how often each occurs. With one byte that follows a context, all must be given."""
+        order = np.argsort(keys)
+        keys, totals = keys[order], np.concatenate([[0], np.cumsum(n_occurrences[order])])
+        counts = np.empty((2, len(keys), 8), np.float32)
+        for bit, shift in enumerate(_SHIFTS):
+            bounds = (keys >> shift & ~1) + np.arange(3)[:, None] << shift
+            counts[:, :, bit] = np.diff(totals[np.searchsorted(keys, bounds)], axis=0)
+        return cls(keys, counts)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and the ones, by key and bit. A context that is not held here has none."""
+        if not len(self.keys):
+            return np.zeros((2, *keys.shape, 8), np.float32)
+        places, distances = self._nearest(keys)
+        return self.counts.take(places, axis=1) * _IS_SHARED.take(distances, axis=0)
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key has a context that is not held here."""
+        return self._nearest(keys)[1] > 255 if len(self.keys) else np.ones(keys.shape, bool)
+
+    def lacked_by(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's place and a key of that text whose context is not held here."""
+        octets, starts, lengths = _stream(texts)
+        owners, offsets = expand(lengths)
+        encoded = pa.array(octets[starts[owners] + offsets] & _GRAM_MASK).dictionary_encode()
+        places, pairs = encoded.indices.to_numpy(), []
+        for keys in gram_keys(encoded.dictionary.to_numpy()):
+            lacked = np.flatnonzero(self.lacks(keys)[places])
+            pairs.append(np.unique(owners[lacked] << _KEY_BITS | keys[places[lacked]]))
+        return np.divmod(np.concatenate(pairs), 1 << _KEY_BITS)
+
+    def _nearest(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        after = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        before = np.maximum(after - 1, 0)
+        places = np.where(self.keys[before] ^ keys < self.keys[after] ^ keys, before, after)
+        return places, np.minimum(self.keys[places] ^ keys, 256)
+
+
+def _seen(grams: np.ndarray, tables: Sequence[BitCounts]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The zeros and the ones by order, gram and bit, and by gram and bit 1 for a one and -1 for a zero."""
+    keys = gram_keys(grams)
+    zeros, ones = reduce(np.add, (table.look_up(keys) for table in tables))
+    return zeros, ones, _SIGNS.take(keys[0], axis=0)
 
 
 def _logits(n_for: np.ndarray, n_against: np.ndarray) -> np.ndarray:
@@ -91,18 +150,18 @@ def _gates(evidence: np.ndarray) -> np.ndarray:
     return evidence[-1] * _EVIDENCE_LEVELS + evidence[-2]
 
 
-def learn_weights(grams: np.ndarray, n_occurrences: np.ndarray, bit_counts: np.ndarray) -> np.ndarray:
+def learn_weights(grams: np.ndarray, n_occurrences: np.ndarray, tables: Sequence[BitCounts]) -> np.ndarray:
     """Mixing weights by gate and order, from one online pass of Newton steps over grams in random order.
 
-    ``bit_counts`` holds the zeros and ones of each slot. Each bit is predicted from the counts without itself, or the
+    Each of their contexts is in one of the ``tables``. Each bit is predicted from the counts without itself, or the
     longest context would seem never to fail.
     """
     weights = INITIAL_WEIGHTS.copy()
     curvature = np.tile(_INITIAL_CURVATURE * np.eye(N_ORDERS), (len(weights), 1, 1))
     for start in range(0, len(grams), _GRAMS_PER_UPDATE):
         some = slice(start, start + _GRAMS_PER_UPDATE)
-        slots, bits = bit_slots(grams[some], len(bit_counts))
-        n_for, n_against = bit_counts.take(2 * slots + bits) - 1, bit_counts.take(2 * slots + 1 - bits)
+        zeros, ones, signs = _seen(grams[some], tables)
+        n_for, n_against = np.where(signs > 0, ones, zeros) - 1, np.where(signs > 0, zeros, ones)
         inputs = _logits(n_for, n_against).reshape(N_ORDERS, -1).astype(float)
         gates = _gates(_evidence(n_for[-2:] + n_against[-2:])).ravel().astype(np.int64)
         mixed = (weights.T.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
@@ -123,22 +182,16 @@ def _steps(places: np.ndarray) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class BitMixer:
-    """Per slot the ``logits`` of a one and the level of ``evidence``, and the ``weights`` by gate and order."""
+    """``tables`` of counts, no two of which hold the same context, and the ``weights`` by gate and order."""
 
-    logits: np.ndarray
-    evidence: np.ndarray
+    tables: tuple[BitCounts, ...]
     weights: np.ndarray
 
-    @classmethod
-    def from_counts(cls, bit_counts: np.ndarray, weights: np.ndarray) -> Self:
-        zeros, ones = bit_counts.T
-        return cls(_logits(ones, zeros), _evidence(zeros + ones), weights.astype(np.float32))
-
     def votes(self, grams: np.ndarray) -> np.ndarray:
         """By order, gram and bit: the weighted logit for the bit that the gram really has."""
-        slots, bits = bit_slots(grams, len(self.logits))
-        weights = self.weights.T.take(_gates(self.evidence.take(slots[-2:])), axis=1)
-        return self.logits.take(slots) * weights * ((2 * bits - 1) * (grams != _NO_GRAM)[:, None]).astype(np.float32)
+        zeros, ones, signs = _seen(grams, self.tables)
+        weights = self.weights.T.astype(np.float32).take(_gates(_evidence(zeros[-2:] + ones[-2:])), axis=1)
+        return _logits(ones, zeros) * weights * (signs * (grams != _NO_GRAM)[:, None])
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text takes under the model, and the bytes that it is modelled as.

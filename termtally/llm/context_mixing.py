@@ -1,15 +1,15 @@
 """A context-mixing language model: trained on a whole corpus by Spark, and scoring texts in bits per byte.
 
 Training reads the texts once and counts their grams of five bytes, which tasks sum before the shuffle. That table holds
-all that the contexts can see, so the rest works on it alone: its shards fill the hashed bit counts, then each shard
-learns mixing weights online, and those are averaged. See :mod:`termtally.llm.bit_mixing` for the model.
+all that the contexts can see, so the rest works on it alone: it gives the bit counts of every context, then each of
+its shards learns mixing weights online, and those are averaged. See :mod:`termtally.llm.bit_mixing` for the model.
 
-The model has a fixed size, five bytes per slot, so texts are scored where they lie.
+The model grows with the corpus. While it fits one broadcast, texts are scored where they lie. Beyond that, each text is
+joined with the counts of its rare contexts; see :mod:`termtally.llm.context_counts`.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import batched
 from typing import Self
 
@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.llm.bit_mixing import INITIAL_WEIGHTS, TABLE_BYTES, BitMixer, bit_slots, count_grams, learn_weights
+from termtally.llm.bit_mixing import INITIAL_WEIGHTS, TABLE_BYTES, BitMixer, count_grams, gram_keys, learn_weights
+from termtally.llm.context_counts import HEAD_BYTES, ContextCounts, fetched_counts
 from termtally.llm.rows import DOC_FIELD, keyed_texts
 from termtally.llm.tasks import Columns, map_batches, map_groups, map_texts, text_slices
 from termtally.sources.scratch import materialize
 
-TABLE_BITS = 22
-
 _SLICES_PER_SUM = 16
 _GRAMS_PER_SHARD = 1 << 17
 
@@ -43,32 +42,24 @@ def _shards(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return zip(np.split(grams, changes), np.split(counts, changes))
 
 
-def _count_bits(batch: pa.RecordBatch, n_slots: int) -> Iterator[Columns]:
-    totals = np.zeros(2 * n_slots, np.int64)
-    for grams, counts in _shards(batch):
-        slots, bits = bit_slots(grams, n_slots)
-        for own in slots:
-            np.add.at(totals, (2 * own + bits).ravel(), np.repeat(counts, 8))
-    cells = np.flatnonzero(totals)
-    yield cells, totals[cells]
-
-
-def _bit_counts(grams: DataFrame, n_slots: int) -> np.ndarray:
-    """The zeros and ones seen in each slot."""
-    cells = map_groups(grams, ["shard"], partial(_count_bits, n_slots=n_slots), "cell int, n bigint", _GRAMS_PER_SHARD)
-    table = cells.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    counts = np.zeros(2 * n_slots, np.float32)
-    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return counts.reshape(-1, 2)
+def _weights(grams: DataFrame, counts: ContextCounts) -> np.ndarray:
+    shared = grams.sparkSession.sparkContext.broadcast(counts.head)
 
-
-def _weights(grams: DataFrame, bit_counts: np.ndarray) -> np.ndarray:
-    shared = grams.sparkSession.sparkContext.broadcast(bit_counts)
+    def want(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            own = batch["gram"].to_numpy()
+            for keys in gram_keys(own):
+                lacked = shared.value.lacks(keys)
+                yield own[lacked], keys[lacked]
 
     def learn(batch: pa.RecordBatch) -> Iterator[Columns]:
+        tables = shared.value, *fetched_counts(batch)
         for shard in _shards(batch):
-            yield np.arange(INITIAL_WEIGHTS.size), learn_weights(*shard, shared.value).ravel()
+            yield np.arange(INITIAL_WEIGHTS.size), learn_weights(*shard, tables).ravel()
 
+    n_shards = max(math.ceil(grams.count() / _GRAMS_PER_SHARD), 1)
+    grams = counts.fetch(grams, "gram", map_batches(grams.select("gram"), want, "gram bigint, key bigint"))
+    grams = grams.withColumn("draw", F.xxhash64("gram")).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
     learned = map_groups(grams, ["shard", "draw"], learn, "place int, weight double", _GRAMS_PER_SHARD)
     weights = INITIAL_WEIGHTS.copy()
     for place, weight in learned.groupBy("place").avg("weight").collect():
@@ -78,23 +69,25 @@ def _weights(grams: DataFrame, bit_counts: np.ndarray) -> np.ndarray:
 
 
 class ContextMixingModel:
-    """Models a text as its words, with A-Z in lower case and a space after each, and then one byte for its end."""
+    """Models a text as its words, with A-Z in lower case and a space after each, and then one byte for its end.
+
+    ``mixer`` is the part that is broadcast: the weights, and the head of ``counts``.
+    """
 
-    def __init__(self, mixer: BitMixer):
-        self.mixer = mixer
+    def __init__(self, counts: ContextCounts, weights: np.ndarray):
+        self.counts = counts
+        self.mixer = BitMixer((counts.head,), weights)
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = TABLE_BITS) -> Self:
+    def fit(cls, docs: DataFrame, *, head_bytes: int = HEAD_BYTES) -> Self:
         """Learn from every byte of every row, repeated ones included. Without rows, every bit has even odds.
 
-        The contexts share ``2 ** table_bits`` slots.
+        ``head_bytes`` bounds the broadcast and does not change any score.
         """
         counted = map_batches(keyed_texts(docs).select("text"), _sum_grams, "gram bigint, n bigint")
         grams = materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")))
-        n_shards = max(math.ceil(grams.count() / _GRAMS_PER_SHARD), 1)
-        grams = grams.withColumn("draw", F.xxhash64("gram")).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        bit_counts = _bit_counts(grams, 1 << table_bits)
-        return cls(BitMixer.from_counts(bit_counts, _weights(grams, bit_counts)))
+        counts = ContextCounts.from_grams(grams, head_bytes)
+        return cls(counts, _weights(grams, counts))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc, doc_id, n_bytes, n_bits, bits_per_byte`` for every row; an empty table gives none.
@@ -104,9 +97,17 @@ class ContextMixingModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.mixer)
 
+        def want(batch: pa.RecordBatch) -> Iterator[Columns]:
+            (head,) = shared.value.tables
+            owners, keys = head.lacked_by(batch["text"])
+            yield batch["doc"].take(owners), keys
+
         def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
-            yield batch["doc"], *shared.value.code_lengths(batch["text"])
+            mixer = BitMixer(shared.value.tables + fetched_counts(batch), shared.value.weights)
+            yield batch["doc"], *mixer.code_lengths(batch["text"])
 
-        measured = map_texts(keyed_texts(docs), measure, f"{DOC_FIELD}, n_bits double, n_bytes bigint", TABLE_BYTES)
+        texts = keyed_texts(docs)
+        texts = self.counts.fetch(texts, "doc", map_texts(texts, want, f"{DOC_FIELD}, key bigint"))
+        measured = map_texts(texts, measure, f"{DOC_FIELD}, n_bits double, n_bytes bigint", TABLE_BYTES)
         rate = F.col("n_bits") / F.col("n_bytes")
         return measured.select("doc", "doc.doc_id", "n_bytes", "n_bits", rate.alias("bits_per_byte"))

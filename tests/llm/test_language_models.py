@@ -25,7 +25,7 @@ def grams(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ContextMixingModel.fit(documents(spark, TRAINING), table_bits=18)
+    return ContextMixingModel.fit(documents(spark, TRAINING))
 
 
 @pytest.mark.parametrize("head_bytes", [0, 3000, 1 << 20])
@@ -71,18 +71,56 @@ def test_texts_score_as_if_each_were_read_alone(spark, model):
     np.testing.assert_allclose(found, expected, rtol=1e-4)
 
 
+def noise(seed, n_letters):
+    """Made up for the test: random letters, in which nearly every long context is new."""
+    return "".join(np.random.default_rng(seed).choice(list("abcdefghijklmnopqrstuvwxyzé "), n_letters))
+
+
+def bits_in_context(gram):
+    """By order and bit: the bytes and bits before the bit, and the bit."""
+    *before, byte = int(gram).to_bytes(5, "little")
+    bits = f"{byte:08b}"
+    return [((bytes(before[4 - order :]), bits[:n]), int(bits[n])) for order in range(5) for n in range(8)]
+
+
+def test_a_context_votes_by_its_own_counts_and_an_unseen_one_not_at_all(spark):
+    training, asked = noise(1, 20_000), grams(noise(1, 300) + noise(2, 1000))
+    seen = Counter(pair for gram in grams(training) for pair in bits_in_context(gram))
+    counts = [[(seen[context, bit], seen[context, 1 - bit]) for context, bit in bits_in_context(g)] for g in asked]
+    n_for, n_against = np.reshape(counts, (-1, 5, 8, 2)).transpose(3, 1, 0, 2)
+    mixer = ContextMixingModel.fit(documents(spark, [(1, training)])).mixer
+    votes, is_unseen = mixer.votes(asked), n_for + n_against == 0
+    assert is_unseen.sum() > 5000 and np.count_nonzero(votes[is_unseen]) == 0
+    levels = np.minimum(np.log1p(2.5 * (n_for + n_against)) / math.log(3), 7).astype(int)
+    weights = mixer.weights.T[:, 8 * levels[4] + levels[3]]
+    np.testing.assert_allclose(votes, weights * np.log((n_for + 0.2) / (n_against + 0.2)), atol=1e-5)
+
+
+@pytest.mark.parametrize("head_bytes", [0, 30_000])
+def test_context_mixing_scores_are_the_same_however_much_is_broadcast(spark, model, head_bytes):
+    rows = [*((i, prose(100 + i, 30 * i, 900)) for i in range(9)), (9, noise(3, 999)), *odd_rows(3000)]
+    docs = documents(spark, rows)
+    split = ContextMixingModel.fit(documents(spark, TRAINING), head_bytes=head_bytes)
+    head = split.counts.head
+    assert head_bytes / 10 <= head.keys.nbytes + head.counts.nbytes <= head_bytes
+    assert model.counts.tail is None and not split.counts.tail.isEmpty()
+    np.testing.assert_allclose(split.mixer.weights, model.mixer.weights)
+    found, expected = (sorted((row.n_bytes, row.n_bits) for row in m.score(docs).collect()) for m in (split, model))
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
+
+
 def test_learning_shortens_the_code_of_unseen_text(model):
     familiar = prose(500, 2000, 400)
     n_bits, n_bytes = model.mixer.code_lengths(pa.array([familiar, familiar[::-1]]))
     assert math.log2(400) < n_bits[0] / 2000 < 1.05 * math.log2(400)
     assert 2 * n_bits[0] < n_bits[1] < 0.8 * bits_segment_by_segment(model.mixer, familiar[::-1], rate=0)
-    untrained = BitMixer(model.mixer.logits, model.mixer.evidence, INITIAL_WEIGHTS)
+    untrained = BitMixer(model.mixer.tables, INITIAL_WEIGHTS)
     assert bits_segment_by_segment(model.mixer, familiar, 0) < bits_segment_by_segment(untrained, familiar, 0)
 
 
 def test_empty_tables(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "ab c")])
-    model, baseline = ContextMixingModel.fit(nothing, table_bits=10), UnigramModel.fit(nothing)
+    model, baseline = ContextMixingModel.fit(nothing), UnigramModel.fit(nothing)
     assert_rows(model.score(docs).drop("doc"), [(1, 6, 48.0, 8.0)])
     assert_rows(baseline.score(docs).drop("doc"), [(1, 3, 0, 0.0)])
     assert model.score(nothing).collect() == baseline.score(nothing).collect() == []

@@ -44,8 +44,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, in pieces if it is long, in sequences of 1,024 tokens. A null text is the end token alone."""
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
+    """Place every row, in pieces if it is long, in sequences of 1,024 tokens. A null text is the end token alone.
+
+    Each piece carries its token ``ids``: those of one ``sequence_id``, in the order of ``offset``, are the sequence.
+    """
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), with_ids=True)
 
 
 STAGES = [

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm import quality
+from termtally.llm.collocations import mine_collocations
 from termtally.llm.context_mixing import ContextMixingModel
 from termtally.llm.decontamination import find_contamination
 from termtally.llm.embedding_dedup import near_duplicate_vectors
 from termtally.llm.language_id import UNDETERMINED, LanguageIdentifier
 from termtally.llm.packing import pack_documents
+from termtally.llm.repeated_lines import find_repeated_lines
 from termtally.llm.repeated_passages import find_repeated_passages
 from termtally.llm.simhash import near_duplicate_groups
 from termtally.llm.token_files import is_stored_by_id, read_token_files, write_token_files
@@ -132,3 +134,18 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, folder = table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_path(STORAGE_TOKENIZER), presorted=is_stored_by_id(docs))
     return read_token_files(spark, folder, with_ids=False)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because three or more documents hold them, and a digest of what stays."""
+    return find_repeated_lines(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_lines").cast("bigint"),
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose parts most keep to each other."""
+    return mine_collocations(_documents(spark, data_dir))

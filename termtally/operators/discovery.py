@@ -15,7 +15,6 @@ from termtally.joins import small_side
 from termtally.operators.documents import occurrences, term_frequencies
 from termtally.operators.semi_supervised import SoftModel, whole_membership
 from termtally.operators.top_k import top_k
-from termtally.operators.weights import class_sums
 from termtally.sources.scratch import materialize
 
 # The mean count that smoothing adds to a term.
@@ -45,13 +44,13 @@ def _next_memberships(docs: DataFrame, memberships: DataFrame, model: SoftModel)
     added_tokens = _ALPHA * max((c.vocab_size for c in stats), default=0)
     added = F.nullif("total", F.lit(0)) * added_tokens / (sum(c.n_tokens for c in stats) or 1)
     members = docs.join(memberships.withColumnRenamed("weights", "own"), "doc_id")
-    terms = model.table(lambda n: n).attach(occurrences(members))
-    sums = class_sums(
-        terms.withColumn("added", added),
+    sums = model.table(lambda n: n).sums(
+        occurrences(members),
         ["doc_id"],
         len(stats),
-        {"sums": "if({w} > own[{slot}], ln(1 + ({w} - own[{slot}]) / added), 0d)"},
-        {"length": F.col("added").isNotNull().cast("int")},
+        per_class={"sums": "if({w} > own[{slot}], ln(1 + ({w} - own[{slot}]) / added), 0d)"},
+        totals={"length": F.col("added").isNotNull().cast("int")},
+        derived={"added": added},
     )
     n_docs = constant([c.n_docs for c in stats], "array<double>")
     denominators = constant([c.n_tokens + added_tokens for c in stats], "array<double>")

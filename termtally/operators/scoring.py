@@ -23,7 +23,7 @@ from termtally.joins import KeyMatcher
 from termtally.operators.classes import Classes, ClassStats
 from termtally.operators.documents import first_of_row, key_columns, occurrences, term_frequencies
 from termtally.operators.model import CountModel
-from termtally.operators.weights import WeightTable, class_sums, label_array, slot_of, weight_at
+from termtally.operators.weights import JOIN_COLUMNS, WeightTable, label_array, slot_of, weight_at
 
 # Choices for Scorer.amount.
 EVERY_TERM = "if(term IS NULL, 0d, 1d)"
@@ -31,7 +31,7 @@ KNOWN_TERMS = "if(weights IS NULL, 0d, 1d)"
 TERM_FREQUENCY = "coalesce(double(tf), 0d)"
 
 _SMALLEST_POSTERIOR = 1e-300
-_WORKING_COLUMNS = {"position", "term", "tf", "weights", "amount", "evidence", "scores", "best", "ranking"}
+_WORKING_COLUMNS = {"position", "term", "tf", "amount", "evidence", "scores", "best", "ranking", *JOIN_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -95,13 +95,18 @@ class Scorer:
         keys = key_columns(docs)
         if clashes := sorted(_WORKING_COLUMNS.intersection(map(str.lower, keys))):
             raise InvalidInputError(f"scoring needs these column names for itself: {', '.join(clashes)}")
-        terms = self.table.attach(self.features(docs)).withColumn("amount", F.expr(self.amount))
-        if self.settings is not None:
-            keys += terms.select(self.settings).columns
-            terms = terms.select("*", self.settings)
+        # Only the first position is told from the others, so that the repeats of a rare term can travel as one row.
+        terms = self.features(docs).withColumn("position", (F.col("position") > 0).cast("int"))
         own_totals = {"total_amount": F.col("amount"), "total_shared": F.expr(f"amount * ({self.shared})")}
-        per_class = {"evidence": f"amount * ({self.weight})"}
-        sums = class_sums(terms, keys, len(self.labels), per_class, {**own_totals, **(totals or {})})
+        sums = self.table.sums(
+            terms,
+            keys,
+            len(self.labels),
+            per_class={"evidence": f"amount * ({self.weight})"},
+            totals={**own_totals, **(totals or {})},
+            derived={"amount": F.expr(self.amount)},
+            settings=self.settings,
+        )
         evidence = F.zip_with(
             "evidence", self.slopes, lambda total, slope: total + slope * F.col("total_amount") + F.col("total_shared")
         )
@@ -126,6 +131,11 @@ class Scorer:
         """Replace ``tokens`` by ``predicted`` and its ``log_score``. Ties go to the smallest label."""
         return self.with_winner(self.score(docs)).drop("scores")
 
+    def decide(self, summed: DataFrame) -> DataFrame:
+        """Replace the ``evidence`` of all the parts of a document by ``predicted`` and its ``log_score``."""
+        scores = F.zip_with("evidence", self.intercepts, lambda total, intercept: intercept + total)
+        return self.with_winner(summed.withColumn("scores", scores)).drop("scores", "evidence")
+
 
 def add_one_scorer(term_counts: DataFrame, classes: Classes) -> Scorer:
     """The standard classifier. ``term_counts`` may leave out terms that no document to be scored holds."""

@@ -5,8 +5,9 @@ classes they are an array and are summed slot by slot in generated code. With ma
 know the term, and only those entries are summed.
 
 The vocabulary grows with the corpus, so it is broadcast only within a byte budget. Beyond the budget it is split:
-the most frequent terms, which are the hot keys and nearly all occurrences, are still broadcast, and only the rare
-rest takes a shuffle join. Both ways give the same rows.
+the most frequent terms, which are the hot keys and nearly all occurrences, are still broadcast as the *head*. The terms
+that miss it are carried on to a shuffle join with the rare rest, the *tail*. Both ways give the same rows, and both
+scan and tokenize the documents once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +26,7 @@ from termtally.sources.tables import literal_rows
 BROADCAST_BYTES_SETTING = "spark.termtally.broadcastBytes"
 DENSE_CLASSES_SETTING = "spark.termtally.maxDenseClasses"
 ROW_OVERHEAD_BYTES = 64
+JOIN_COLUMNS = ("weights", "tail_route", "tail_values", "head_key", "head_sums", "missed_term", "n_missed")
 
 _DEFAULT_BROADCAST_BYTES = 256 << 20
 _DEFAULT_BROADCAST_HEAP_SHARE = 1 / 16
@@ -109,14 +111,81 @@ class WeightTable:
         return cls(vectors.drop("band"))
 
     def attach(self, terms: DataFrame) -> DataFrame:
-        """Add ``weights`` and the attributes to every row. They are null where the term is null or unknown."""
-        keys = _keys(self.head)
-        with_head = terms.join(F.broadcast(self.head), keys, "left")
+        """Add ``weights`` and the attributes to every row. They are null where the term is null or unknown.
+
+        With a tail, all rows pass through its shuffle, and only then take up the wide values of the head. For rows that
+        will only be summed, :meth:`sums` shuffles far less.
+        """
+        with_head = self._with_head(terms)
         if self.tail is None:
             return with_head
-        has_term = F.col("term").isNotNull()
-        rare = terms.where(has_term).join(F.broadcast(self.head.select(keys)), keys, "left_anti")
-        return with_head.where(F.col("weights").isNotNull() | ~has_term).unionByName(rare.join(self.tail, keys, "left"))
+        # A missed term goes to its row of the tail. The other rows only pass through, and are dealt out evenly.
+        route = F.when(_is_missed(), F.hash("term")).otherwise(F.hash(*terms.columns))
+        keys = _keys(self.tail)
+        values = self.tail.drop(*keys).columns
+        tail = self.tail.select(F.hash("term").alias("tail_route"), *keys, F.struct(*values).alias("tail_values"))
+        routed = with_head.select(*terms.columns, route.alias("tail_route"))
+        with_tail = routed.join(tail, ["tail_route", *keys], "left")
+        either = {name: F.coalesce(name, F.col("tail_values")[name]) for name in values}
+        return self._with_head(with_tail).withColumns(either).drop("tail_route", "tail_values")
+
+    def sums(
+        self,
+        terms: DataFrame,
+        keys: Sequence[str],
+        n_classes: int,
+        per_class: Mapping[str, str],
+        totals: Mapping[str, Column],
+        derived: Mapping[str, Column],
+        settings: Column | None = None,
+    ) -> DataFrame:
+        """The :func:`class_sums` of ``terms``, once they have their weights and the columns ``derived`` from those.
+
+        ``settings`` is a generator that repeats each joined row under further keys.
+
+        With a tail, a task sums the terms that it finds in the head into one row per document, and counts the repeats
+        of each that it misses. Both kinds of row share one shuffle. From there only the missed terms go to the tail.
+        """
+        rows, features = self._with_head(terms), [name for name in terms.columns if name not in keys]
+        if settings is not None:
+            keys, rows = [*keys, *rows.select(settings).columns], rows.select("*", settings)
+        if self.tail is None:
+            return class_sums(rows.withColumns(derived), keys, n_classes, per_class, totals)
+
+        # As a struct, the keys take a shuffle even if the documents lie by them, and it is a shuffle that Spark reuses.
+        groups = {"head_key": F.struct(*keys), "missed_term": F.when(_is_missed(), F.struct(*features))}
+        counted = {**totals, "n_missed": _is_missed().cast("int")}
+        summed = class_sums(rows.withColumns({**derived, **groups}), list(groups), n_classes, per_class, counted)
+        # Both branches read every sum and filter on one, so nothing is pruned or pushed down to set their scans apart.
+        in_head = F.col("n_missed") == 0
+        head_sums = F.when(in_head, F.struct(*per_class, *totals)).alias("head_sums")
+        carried = summed.select("head_key.*", "missed_term.*", "n_missed", head_sums)
+        rare = carried.where(~in_head).join(self.tail, _keys(self.tail), "left")
+        completed = rare.unionByName(carried.where(in_head), allowMissingColumns=True).withColumns(derived)
+        return _add_missed_terms(completed, keys, n_classes, per_class, totals)
+
+    def _with_head(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.head), _keys(self.head), "left")
+
+
+def _is_missed() -> Column:
+    return F.col("weights").isNull() & F.col("term").isNotNull()
+
+
+def _add_missed_terms(
+    rows: DataFrame, keys: Sequence[str], n_classes: int, per_class: Mapping[str, str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """The :func:`class_sums` of rows that either have ``head_sums`` or stand for ``n_missed`` equal rows of a term."""
+    is_term, sums = F.col("head_sums").isNull(), F.col("head_sums")
+    if not _is_dense(rows.sparkSession, n_classes):
+        # Sparse sums visit only the slots that have a weight, and the sums of the head fill them all.
+        is_map, zeros = isinstance(rows.schema["weights"].dataType, MapType), F.array_repeat(F.lit(0.0), n_classes)
+        every_slot = F.map_from_arrays(F.sequence(F.lit(0), F.lit(n_classes - 1)), zeros) if is_map else zeros
+        rows = rows.withColumn("weights", F.when(is_term, F.col("weights")).otherwise(every_slot))
+    either = "if(head_sums IS NULL, n_missed * ({sql}), head_sums.{name}[{{slot}}])"
+    per_class = {name: either.format(sql=sql, name=name) for name, sql in per_class.items()}
+    totals = {name: F.when(is_term, F.col("n_missed") * value).otherwise(sums[name]) for name, value in totals.items()}
+    return class_sums(rows, keys, n_classes, per_class, totals)
 
 
 def _keys(table: DataFrame) -> list[str]:

@@ -1,8 +1,11 @@
-"""Comparing results, and writing small inputs."""
+"""Comparing results, measuring work, and writing small inputs."""
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -74,6 +77,36 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         np.testing.assert_allclose(actual[name], expected[name], _RELATIVE_ERROR, _ABSOLUTE_ERROR, err_msg=name)
 
 
+@dataclass
+class Work:
+    rows_read: int = 0
+    bytes_read: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """What all tasks that run during the block read from files and write to shuffles, once the block has ended."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    store, scheduler = context.statusStore(), context.dagScheduler()
+    first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    complete = [spark._jvm.org.apache.spark.status.api.v1.StageStatus.COMPLETE]
+    newest_first = store.stageList(complete, False, False, no_quantiles, [])
+    stages = list(takewhile(lambda s: s.stageId() >= first_stage, map(newest_first.apply, range(newest_first.size()))))
+    # The store forgets skipped stages first. Had it forgotten one that ran, the figures would be too low.
+    jobs = map(store.job, range(first_job, scheduler.numTotalJobs()))
+    assert len(stages) == sum(job.numCompletedStages() for job in jobs)
+    for stage in stages:
+        work.rows_read += stage.inputRecords()
+        work.bytes_read += stage.inputBytes()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
+
+
 def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of literal rows."""
     struct = StructType.fromDDL(schema)

@@ -58,6 +58,13 @@ def test_many_classes_and_a_vocabulary_beyond_the_budget_change_nothing(spark, a
     compare(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["tfidf_classify", "tune_smoothing", "explain_predictions"])
+def test_a_vocabulary_beyond_the_budget_changes_nothing_with_few_classes(spark, awkward_dir, configure, name):
+    configure(BROADCAST_BYTES_SETTING, 1500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    compare(spark, name, awkward_dir)
+
+
 def test_only_estimates_and_the_unpacking_of_files_lack_sql():
     assert QUERIES.keys() - EXACT == {
         "approx_frequent_terms",

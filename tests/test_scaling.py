@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from termtally import joins, scorer_for, tokenize
 from termtally.errors import StorageError
+from termtally.operators.scoring import lookup_likelihoods, score_documents
 from termtally.operators.weights import BROADCAST_BYTES_SETTING, ROW_OVERHEAD_BYTES
 from termtally.queries import classification_sql, models_sql
 from termtally.queries.catalog import all_queries
 from termtally.queries.dataset import Dataset
 from termtally.sources.scratch import scratch_folder
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, measured, rows_of, run_sql
 
 
 @pytest.fixture
@@ -71,12 +72,49 @@ def test_a_large_vocabulary_broadcasts_only_its_most_frequent_terms(spark, sampl
     assert_matches_sql(scorer.predict(data.docs("test_docs", "label")), classification_sql.PREDICT, sample_dir)
 
 
+def predict(docs, model):
+    return scorer_for(model).predict(docs)
+
+
+def predict_where_they_lie(docs, model):
+    return predict(docs.repartition(2, "doc_id"), model)
+
+
+@pytest.mark.parametrize("operator", [score_documents, predict, predict_where_they_lie, lookup_likelihoods])
+def test_beyond_the_budget_documents_are_still_scanned_once(spark, awkward_dir, configure, plan_of, operator):
+    data = Dataset(spark, awkward_dir)
+    model, docs = data.model(), data.docs("test_docs")
+    expected = operator(docs, model).collect()
+    configure(BROADCAST_BYTES_SETTING, 1500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = operator(docs, model)
+    assert_rows(result.collect(), expected)
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    nodes = re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", final_plan)
+    assert [nodes.count(name) for name in ("FileScan", "BroadcastExchange", "SortMergeJoin")] == [1, 1, 1]
+    assert len(re.findall(r"Generate posexplode\((?:tokens|run_ends)", final_plan)) == 1
+
+
+def test_frequent_terms_are_summed_before_any_shuffle(spark, awkward_dir, configure):
+    configure(BROADCAST_BYTES_SETTING, 1500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    scorer = scorer_for(Dataset(spark, awkward_dir).model())
+    frequent, rare = scorer.table.head.first().term, scorer.table.tail.first().term
+    tokens = F.flatten(F.array_repeat(F.lit([frequent] * 8 + [rare, "never seen"]), 100))
+    docs = spark.range(100, numPartitions=3).select((F.col("id") * 2).alias("doc_id"), tokens.alias("tokens"))
+    with measured(spark) as work:
+        assert len(scorer.predict(docs).collect()) == 100
+    # A document's sums are shuffled twice, each of its two missed terms at most three times, and the tail once.
+    assert work.rows_shuffled <= 100 * (2 + 2 * 3) + scorer.table.tail.count()
+
+
 @pytest.mark.parametrize("key_bytes", [None, 0, 1 << 20], ids=["whole", "many batch terms", "few batch terms"])
 def test_a_hot_term_outside_the_broadcast_is_split(spark, awkward_dir, configure, plan_of, monkeypatch, key_bytes):
     configure(BROADCAST_BYTES_SETTING, 1500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1000)
     scorer = scorer_for(Dataset(spark, awkward_dir).model())
     rare = [row.term for row in scorer.table.tail.collect()]
     tokens = F.when(F.col("doc_id") < 10, F.lit(rare)).otherwise(F.lit(["x", "viral"]))

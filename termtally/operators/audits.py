@@ -15,12 +15,12 @@ def _findings(rows: DataFrame, subject: str, issues: dict[str, Column]) -> DataF
     return counts.unpivot(subject, list(issues), "issue", "n").where(F.col("n") > 0)
 
 
-def _line_profiles(corpus: Corpus, is_train: bool) -> DataFrame:
+def _line_profiles(corpus: Corpus) -> DataFrame:
     def lines_matching(pattern: str) -> Column:
         return F.count_if(F.col("suspect").rlike(pattern))
 
-    lines = corpus.texts().withColumn("line", F.explode_outer(split_lines("text")))
-    profiles = (
+    lines = corpus.passages().withColumn("line", F.explode_outer(split_lines("text")))
+    return (
         lines.withColumn("suspect", F.when((F.col("line") == "") | has_whitespace("line"), F.col("line")))
         .groupBy("path", "label", "doc_name")
         .agg(
@@ -30,7 +30,6 @@ def _line_profiles(corpus: Corpus, is_train: bool) -> DataFrame:
             lines_matching(r"\S\s+\S").alias("multiword_line"),
         )
     )
-    return profiles.withColumn("is_train", F.lit(is_train))
 
 
 def audit_corpus(train: Corpus, test: Corpus) -> DataFrame:
@@ -40,7 +39,8 @@ def audit_corpus(train: Corpus, test: Corpus) -> DataFrame:
     ``empty``, ``space_in_name``, ``name_clash`` (the same class and name twice in one tree) and ``untrained_class``
     (no training file of the class has a term).
     """
-    files = materialize(_line_profiles(train, True).unionByName(_line_profiles(test, False)))
+    training_files = train.piecewise(_line_profiles).withColumn("is_train", F.lit(True))
+    files = materialize(training_files.union(test.piecewise(_line_profiles).withColumn("is_train", F.lit(False))))
     has_term = F.col("n_lines") > F.col("blank_line")
     trained = files.where(F.col("is_train") & has_term).select("label", F.lit(True).alias("trained")).distinct()
     own_issues = _findings(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from termtally.functions.numeric import evaluated_once
 from termtally.functions.text import split_line_terms, split_terms
-from termtally.sources.corpus import path_labels
+from termtally.operators.counting import add_counts, class_term_counts
+from termtally.sources.corpus import Corpus, path_labels
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def line_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("term", F.explode(split_line_terms("text"))).drop("text")
 
 
+def count_line_terms(corpus: Corpus) -> DataFrame:
+    """``label, term, n`` for files of any size that hold one term per line. Each is read once."""
+    return add_counts(corpus.piecewise(lambda piece: class_term_counts(line_terms(piece.passages()))))
+
+
 def occurrences(docs: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``position`` and ``term`` for each occurrence; one null row if there is none."""
     return docs.select("*", F.posexplode_outer("tokens").alias("position", "term")).drop("tokens")

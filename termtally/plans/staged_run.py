@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.errors import InvalidInputError, StorageError
-from termtally.operators.counting import class_doc_counts, class_term_counts, count_table
-from termtally.operators.documents import line_terms, prepare_documents, tokenize
+from termtally.operators.counting import class_doc_counts, count_table
+from termtally.operators.documents import count_line_terms, prepare_documents, tokenize
 from termtally.operators.evaluation import evaluation_report
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
@@ -144,7 +144,7 @@ class StagedRun:
             case "doc_counts":
                 return class_doc_counts(self._corpus("train").names())
             case "term_counts":
-                return class_term_counts(line_terms(self._corpus("train").texts()))
+                return count_line_terms(self._corpus("train"))
             case "documents":
                 return prepare_documents(self._corpus("test").texts())
             case "predictions":

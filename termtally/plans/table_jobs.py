@@ -74,12 +74,17 @@ def classify_job(
 def classify_files_job(model_folder: str, corpus: Corpus, output: str) -> DataFrame:
     """Classify every file that has any text, wherever it lies, and store the predictions in place of earlier ones.
 
-    They have ``path, n_terms, predicted, log_score``. Folder names play no part.
+    They have ``path, n_terms, predicted, log_score``. Folder names play no part. A large file is scored in passages,
+    so it need not fit in a row.
     """
-    texts = corpus.texts().withColumn("text", evaluated_once(F.col("text"))).where(F.col("text") != "")
-    docs = tokenize(texts, "path").withColumn("n_terms", F.size("tokens").cast("bigint"))
-    predictions = scorer_for(load_model(docs.sparkSession, model_folder)).predict(docs)
-    return write_parquet(predictions, output, "file_predictions")
+    scorer = scorer_for(load_model(corpus.paths.sparkSession, model_folder))
+
+    def classify(piece: Corpus) -> DataFrame:
+        passages = piece.passages().withColumn("text", evaluated_once(F.col("text"))).where(F.col("text") != "")
+        summed = scorer.evidence(tokenize(passages, "path"), {"n_terms": F.col("term").isNotNull().cast("int")})
+        return scorer.decide(summed)
+
+    return write_parquet(corpus.piecewise(classify), output, "file_predictions")
 
 
 def evaluate_table_job(

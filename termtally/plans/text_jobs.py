@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.operators.audits import audit_model_lines
-from termtally.operators.counting import class_doc_counts, class_term_counts
-from termtally.operators.documents import line_terms, prepare_documents, tokenize
+from termtally.operators.counting import class_doc_counts
+from termtally.operators.documents import count_line_terms, prepare_documents, tokenize
 from termtally.operators.evaluation import METRICS, evaluation_report
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
@@ -36,7 +36,7 @@ def count_documents_job(train: Corpus, output: str) -> DataFrame:
 
 def count_terms_job(train: Corpus, output: str) -> DataFrame:
     """Count the terms of each class in files that hold one per line: ``label, term, n``."""
-    return _store(class_term_counts(line_terms(train.texts())), layouts.TERM_COUNTS, output)
+    return _store(count_line_terms(train), layouts.TERM_COUNTS, output)
 
 
 def prepare_job(test: Corpus, output: str, keep_rows: bool = False) -> DataFrame:

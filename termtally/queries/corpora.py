@@ -17,7 +17,7 @@ def path_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term occurrences that training sees in the ``train`` tree: every line that is not blank, trimmed."""
-    return documents.line_terms(Dataset(spark, data_dir).corpus("train").texts())
+    return documents.line_terms(Dataset(spark, data_dir).corpus("train").passages())
 
 
 def whitespace_terms(spark: SparkSession, data_dir: str) -> DataFrame:

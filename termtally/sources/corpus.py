@@ -4,18 +4,22 @@ A file's class is the name of its parent folder and its identity is its path, so
 hidden segment below the root are not part of the corpus.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtally.errors import StorageError
 from termtally.functions.paths import file_name, is_hidden, parent_name
-from termtally.functions.text import decode_utf8, is_packed, split_lines, unpack
+from termtally.functions.text import split_lines
 from termtally.sources import schemas
+from termtally.sources.file_sets import FileSet, FileTable
 from termtally.sources.filesystem import Location
+from termtally.sources.stores import StoredTree
 from termtally.sources.tables import read_checked, require_columns, spread_if_small
-from termtally.sources.trees import open_tree
+from termtally.sources.trees import MountedTree
 
 
 def path_labels(rows: DataFrame, path: str = "path") -> DataFrame:
@@ -31,65 +35,90 @@ def manifest(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """The ``path`` of a corpus's files, the same with their ``content``, and the paths left out for being hidden.
+    """The labelled files of a ``file_set``, with ``prefix`` in front of their paths."""
 
-    ``readable_paths`` are the ``paths`` again, but fail the job if a file cannot be opened.
-    """
-
-    paths: DataFrame
-    readable_paths: DataFrame
-    contents: DataFrame
-    hidden_paths: DataFrame
+    file_set: FileSet
+    prefix: str = ""
 
     @classmethod
-    def from_table(cls, table: DataFrame, folder: str = "") -> Self:
+    def from_table(
+        cls, table: DataFrame, folder: str = "", spread: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Self:
         """The rows of a ``(path, content)`` table that lie under ``folder``, or all of them.
 
         This is the form for corpora that are read more than once: a tree must be opened file by file every time.
+        ``spread`` can deal the contents out over more tasks.
         """
         require_columns(table, {"path": "string", "content": "binary"})
         prefix = folder.strip("/") + "/" if folder else ""
         rows = table.where(F.col("path").startswith(prefix)) if prefix else table
         hidden = is_hidden(F.substr("path", F.lit(len(prefix) + 1)))
-        visible = rows.where(~hidden)
-        paths = visible.select("path")
-        return cls(paths, paths, visible.select("path", "content"), rows.where(hidden).select("path"))
+        visible = rows.where(~hidden).select("path", "content")
+        return cls(FileTable(visible.select("path"), rows.where(hidden).select("path"), spread(visible)))
 
     @classmethod
     def from_tree(cls, spark: SparkSession, folder: str, with_root: bool = True) -> Self:
-        """The files under a real folder, at any depth.
+        """The files under a real folder, at any depth, on a mounted file system or in any store of the session.
 
         Paths start with the folder's own name, as in ``train/sport/1.txt``, or below it if ``with_root`` is off.
         """
-        listing = open_tree(spark, folder)
-        root_name = Location(spark, folder).absolute().rpartition("/")[2]
-        path = F.concat(F.lit(f"{root_name}/" if with_root else ""), "path").alias("path")
-        visible, hidden = listing.paths.where(~is_hidden("path")), listing.paths.where(is_hidden("path"))
-        contents = listing.read(visible).select(path, "content")
-        return cls(visible.select(path), listing.readable(visible).select(path), contents, hidden.select(path))
+        location = Location(spark, folder)
+        if not location.exists() or location.is_file():
+            raise StorageError(f"{folder} is not a folder")
+        tree = (MountedTree if location.absolute().startswith("file:") else StoredTree)(spark, folder)
+        return cls(tree, location.absolute().rstrip("/").rpartition("/")[2] + "/" if with_root else "")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, files_table: str | None = None, with_root: bool = True) -> Self:
         """The real ``folder``, or the folder of that name within the Parquet table at ``files_table``."""
         if files_table is None:
             return cls.from_tree(spark, folder, with_root)
-        corpus = cls.from_table(read_checked(spark, files_table, schemas.FILES), folder)
-        return replace(corpus, contents=spread_if_small(corpus.contents, files_table, ["path"]))
+        table = read_checked(spark, files_table, schemas.FILES)
+        return cls.from_table(table, folder, lambda rows: spread_if_small(rows, files_table, ["path"]))
+
+    @property
+    def paths(self) -> DataFrame:
+        """The ``path`` of every file, from the listing alone."""
+        return self._prefixed(self.file_set.paths)
+
+    @property
+    def hidden_paths(self) -> DataFrame:
+        """The ``path`` of every file that is left out for being hidden."""
+        return self._prefixed(self.file_set.hidden_paths)
 
     def names(self) -> DataFrame:
-        """``path, label, doc_name``: one row per file, empty ones included, without reading any."""
-        return path_labels(self.readable_paths)
+        """``path, label, doc_name``: one row per file, empty ones included. Each is opened, and none is read."""
+        return self._labelled(self.file_set.readable())
 
     def files(self) -> DataFrame:
         """``path, label, doc_name, content``: one row per file, empty ones included, the bytes as stored."""
-        return path_labels(self.contents).select("path", "label", "doc_name", "content")
+        return self._labelled(self.file_set.contents(), "content")
 
     def texts(self) -> DataFrame:
-        """``path, label, doc_name, text``: one row per file, decoded. Python workers start only if a file is packed."""
-        any_packed = self.paths.where(is_packed("path")).limit(1).count()
-        content = unpack("path", F.col("content")) if any_packed else F.col("content")
-        return self.files().select("path", "label", "doc_name", decode_utf8(content).alias("text"))
+        """``path, label, doc_name, text``: one row per file, decoded."""
+        return self._labelled(self.file_set.texts(), "text")
+
+    def passages(self) -> DataFrame:
+        """``path, label, doc_name, text``: one or more runs of whole lines per file, decoded, in no order.
+
+        A large file of a tree never becomes one row, and unless it is packed, several tasks read it.
+        """
+        return self._labelled(self.file_set.passages(), "text")
 
     def lines(self) -> DataFrame:
-        """``path, label, doc_name, line``: one row per line, blank ones included."""
-        return self.texts().select("path", "label", "doc_name", F.explode(split_lines("text")).alias("line"))
+        """``path, label, doc_name, line``: one row per line, blank ones included, of files of any size."""
+        return self.passages().select("path", "label", "doc_name", F.explode(split_lines("text")).alias("line"))
+
+    def piecewise(self, job: Callable[[Self], DataFrame]) -> DataFrame:
+        """The rows that ``job`` makes of each piece of the corpus. Every file lies in one piece.
+
+        Only a large tree in a remote store has several. What is read of them is stored on the way, so a job that
+        shrinks its input should run in here: then its result is stored, and not a copy of the corpus.
+        """
+        return self.file_set.piecewise(lambda piece: job(replace(self, file_set=piece)))
+
+    def _prefixed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("path", F.concat(F.lit(self.prefix), "path")) if self.prefix else rows
+
+    def _labelled(self, rows: DataFrame, *columns: str) -> DataFrame:
+        return path_labels(self._prefixed(rows)).select("path", "label", "doc_name", *columns)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.errors import StorageError
@@ -16,12 +17,18 @@ _MARK = "_output-"
 _OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_rejected", _MARK)
 
 
+def literal_pattern(path: str) -> str:
+    """The path for a Spark reader, which would take some of its characters for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached with the credentials of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
@@ -32,10 +39,6 @@ class Location:
         """The absolute path within its file system, unescaped."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
-    def pattern(self) -> str:
-        """The path for a Spark reader, which would take some of its characters for wildcards."""
-        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.absolute())
-
     def resolved(self) -> str:
         """The path with its scheme, and without the symbolic links of a mounted file system."""
         return f"file:{os.path.realpath(self.path())}" if self.absolute().startswith("file:") else self.absolute()
@@ -58,14 +61,25 @@ class Location:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file below this folder, as the store lists them, page by page."""
+        files, n_skipped = self._fs.listFiles(self._path, True), len(self.absolute().rstrip("/")) + 1
+        while files.hasNext():
+            status = files.next()
+            yield status.getPath().toString()[n_skipped:], status.getLen()
+
     def first_file(self) -> str | None:
         """This file, or some file in or below this folder that is not hidden."""
-        files, n_skipped = self._fs.listFiles(self._path, True) if self.exists() else None, len(self.absolute())
-        while files is not None and files.hasNext():
-            path = files.next().getPath().toString()
-            if not re.search("/[._]", path[n_skipped:]):
-                return path
-        return None
+        visible = (path for path, _ in (self.walk() if self.exists() else ()) if not re.search("(^|/)[._]", path))
+        return next((f"{self.absolute()}/{path}".rstrip("/") for path in visible), None)
+
+    def require_readable(self, relative_path: str) -> None:
+        """Open a file below this folder, and close it again unread."""
+        try:
+            self._fs.open(self._new_path(self._path, f"./{relative_path}")).close()
+        except Py4JJavaError as error:
+            reason = error.java_exception.getMessage()
+            raise StorageError(f"{self.absolute()}/{relative_path} cannot be opened: {reason}") from error
 
     def read_text(self) -> str:
         return self.read_bytes(self.size()).decode()

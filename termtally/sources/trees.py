@@ -1,133 +1,69 @@
-"""Reading a folder tree into a table of files.
+"""A folder tree on a mounted file system, which the executors list and read themselves.
 
-A tree on a mounted file system is listed and read by the executors themselves. Spark's ``binaryFile`` source would drop
-its empty files, which count as training documents, hide its hidden ones, which validation reports, and keep the whole
-listing in one process. A tree in any other store is reached through that source after all, because only it has the
-session's credentials and endpoints.
+Spark's ``binaryFile`` source would drop its empty files, which count as training documents, hide its hidden ones,
+which validation reports, and keep the whole listing in one process.
 """
 
-import os
-from collections import deque
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
-from urllib.parse import unquote, urlsplit
+from functools import partial, reduce
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.errors import StorageError
-from termtally.functions.paths import relative_path
+from termtally.functions.paths import is_hidden
+from termtally.functions.text import is_packed
+from termtally.sources import local_files
+from termtally.sources.file_sets import FileSet
 from termtally.sources.filesystem import Location
 from termtally.sources.scratch import materialize
 from termtally.sources.tables import literal_rows
 
+cloudpickle.register_pickle_by_value(local_files)
+
 _ENTRIES_PER_WALK = 100_000
-_ENTRIES_PER_BATCH = 10_000
 _FILES_PER_TASK = 2000
-_BYTES_PER_BATCH = 16 << 20
+_CONTENTS = "path string, content binary"
 
 
-class MountedTree:
+class MountedTree(FileSet):
     """All files under a folder that every executor sees, at the time of the call. Paths are relative to the folder."""
 
     def __init__(self, spark: SparkSession, folder: str, entries_per_walk: int = _ENTRIES_PER_WALK):
         self._root = Location(spark, folder).path()
-        cores = spark.sparkContext.defaultParallelism
+        self._split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        cores, walk = spark.sparkContext.defaultParallelism, partial(local_files.walk, self._root, entries_per_walk)
         pending, n_pending = literal_rows(spark, F.lit("").alias("path")), 1
-        found, n_files = [], 0
+        found, n_files, n_bytes = [], 0, 0
         while n_pending:
-            entries = materialize(self._walk(pending, entries_per_walk))
-            n_pending, n_entries = entries.agg(F.count_if("is_folder"), F.count("*")).first()
-            n_files += n_entries - n_pending
-            found.append(entries.where(~F.col("is_folder")).select("path"))
+            entries = materialize(pending.mapInArrow(walk, "path string, is_folder boolean, n_bytes bigint"))
+            n_pending, n_entries, size = entries.agg(F.count_if("is_folder"), F.count("*"), F.sum("n_bytes")).first()
+            n_files, n_bytes = n_files + n_entries - n_pending, n_bytes + (size or 0)
+            found.append(entries.where(~F.col("is_folder")))
             pending = entries.where("is_folder").select("path").repartition(min(cores, n_pending + 1), "path")
-        self.paths = reduce(DataFrame.union, found)
-        self._n_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK)
-
-    def read(self, paths: DataFrame) -> DataFrame:
-        """``path`` and ``content`` for some of the listed paths. A file that cannot be read fails the job."""
-        return self._read(paths, n_bytes=-1)
-
-    def readable(self, paths: DataFrame) -> DataFrame:
-        """The same paths, after opening each file. Nothing is read, but a file that cannot be opened fails the job."""
-        return self._read(paths, n_bytes=0).select("path")
-
-    def _read(self, paths: DataFrame, n_bytes: int) -> DataFrame:
-        root = self._root
-
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, contents, n_held = [], [], 0
-            for path in (path for batch in batches for path in batch["path"].to_pylist()):
-                if not os.path.isfile(f"{root}/{path}"):
-                    raise FileNotFoundError(f"{root}/{path} is gone, a dangling link or no regular file")
-                with open(f"{root}/{path}", "rb") as file:
-                    contents.append(file.read(n_bytes))
-                names.append(path)
-                n_held += len(path) + len(contents[-1])
-                if n_held >= _BYTES_PER_BATCH:
-                    yield pa.record_batch({"path": names, "content": contents})
-                    names, contents, n_held = [], [], 0
-            if names:
-                yield pa.record_batch({"path": names, "content": contents})
-
-        return paths.repartition(self._n_tasks, "path").mapInArrow(read_files, "path string, content binary")
-
-    def _walk(self, folders: DataFrame, budget: int) -> DataFrame:
-        """List below each folder, and hand back the folders that turn up once ``budget`` entries have been seen.
-
-        Names are passed on as the operating system gives them, so a flat folder of any size takes bounded memory.
-        """
-        root = self._root
-
-        def entries_below(start: str) -> Iterator[tuple[str, bool]]:
-            queue, n_seen = deque([start]), 0
-            while queue and n_seen < budget:
-                folder = queue.popleft()
-                with os.scandir(f"{root}/{folder}") as entries:
-                    for entry in entries:
-                        n_seen += 1
-                        if not entry.is_dir():
-                            yield folder + entry.name, False
-                        elif n_seen < budget:
-                            queue.append(f"{folder}{entry.name}/")
-                        else:
-                            yield f"{folder}{entry.name}/", True
-            yield from ((folder, True) for folder in queue)
-
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for start in (path for batch in batches for path in batch["path"].to_pylist()):
-                for entries in batched(entries_below(start), min(budget, _ENTRIES_PER_BATCH)):
-                    yield pa.record_batch(list(map(list, zip(*entries))), names=["path", "is_folder"])
-
-        return folders.mapInArrow(walk, "path string, is_folder boolean")
-
-
-class StoredTree:
-    """The files under a folder in any store that the session can read, except hidden ones, which Spark skips."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        location = Location(spark, folder)
-        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        scan, root = reader.format("binaryFile").load(location.pattern()), location.path()
-        listed = [unquote(urlsplit(uri).path)[len(root) + 1 :] for uri in scan.inputFiles()]
-        self.paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
-        self._filled = scan.select(relative_path("_metadata.file_path", root).alias("path"), "content")
-
-    def read(self, paths: DataFrame) -> DataFrame:
-        """``path`` and ``content`` for all the listed paths. A file that cannot be read fails the job."""
-        empty = paths.join(self._filled.select("path"), "path", "left_anti")
-        return self._filled.union(empty.select("path", F.lit(b"")))
-
-    def readable(self, paths: DataFrame) -> DataFrame:
-        """The same paths. The source cannot open a file without reading it, so this reads them all."""
-        return self.read(paths).where(F.octet_length("content") >= 0).select("path")
-
-
-def open_tree(spark: SparkSession, folder: str) -> MountedTree | StoredTree:
-    """List a folder in the way that its file system allows."""
-    location = Location(spark, folder)
-    if not location.exists() or location.is_file():
-        raise StorageError(f"{folder} is not a folder")
-    return (MountedTree if location.absolute().startswith("file:") else StoredTree)(spark, folder)
+        listing = reduce(DataFrame.union, found)
+        self._files = listing.where(~is_hidden("path"))
+        self._n_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK, n_bytes // self._split_bytes)
+        self.paths = self._files.select("path")
+        self.hidden_paths = listing.where(is_hidden("path")).select("path")
+
+    def contents(self) -> DataFrame:
+        return self._read(n_bytes=-1)
+
+    def readable(self) -> DataFrame:
+        return self._read(n_bytes=0).select("path")
+
+    def passages(self) -> DataFrame:
+        """A plain file is read in ranges of ``spark.sql.files.maxPartitionBytes``, which go to different tasks."""
+        size = F.when(is_packed("path"), 0).otherwise(F.col("n_bytes"))
+        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(self._split_bytes).cast("bigint"))
+        end = F.col("start") + self._split_bytes
+        ranges = self._files.withColumn("start", F.explode(starts)).select(
+            "path", is_packed("path").alias("is_packed"), "start", F.when(end < size, end).alias("end")
+        )
+        dealt = ranges.repartition(self._n_tasks, "path", "start")
+        runs = dealt.mapInArrow(partial(local_files.read_ranges, self._root), _CONTENTS)
+        return runs.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+
+    def _read(self, n_bytes: int) -> DataFrame:
+        read = partial(local_files.read_files, self._root, n_bytes)
+        return self.paths.repartition(self._n_tasks, "path").mapInArrow(read, _CONTENTS)

@@ -1,7 +1,5 @@
 """Keeping a saved model current from a stream. It can be loaded at any time and is always a whole model."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators.counting import count_documents
@@ -21,8 +19,7 @@ class FileTrainer(StreamJob):
         self.model = ModelStore(spark, model_folder)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        corpus = Corpus.from_table(rows, self._root)
-        texts = replace(corpus, contents=spread(corpus.contents)).texts()
+        texts = Corpus.from_table(rows, self._root, spread).texts()
         self.model.add(batch, count_documents(tokenize_lines(texts, "label")))
 
     def result(self) -> DataFrame:

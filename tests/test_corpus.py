@@ -75,7 +75,8 @@ def test_prepared_documents_keep_blank_files_and_namesakes(corpus):
 
 def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
     listing = MountedTree(spark, write_files(tmp_path, VISIBLE | HIDDEN), entries_per_walk=1)
-    assert_rows(listing.paths, [(path,) for path in VISIBLE | HIDDEN])
+    assert_rows(listing.paths, [(path,) for path in VISIBLE])
+    assert_rows(listing.hidden_paths, [(path,) for path in HIDDEN])
 
 
 def test_a_flat_folder_is_listed_in_bounded_pieces(spark, tmp_path, monkeypatch):

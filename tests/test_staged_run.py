@@ -88,7 +88,7 @@ def test_a_run_refuses_a_folder_that_is_not_its_own(spark, tmp_path, folders):
 
 
 def test_a_run_lists_the_training_tree_once(spark, folders, monkeypatch):
-    listed = []
-    monkeypatch.setattr(corpus, "open_tree", lambda *args, run=corpus.open_tree: listed.append(args[1]) or run(*args))
+    listed, new_tree = [], corpus.MountedTree
+    monkeypatch.setattr(corpus, "MountedTree", lambda *args: listed.append(args[1]) or new_tree(*args))
     StagedRun(spark, *folders).run(stop_after="term_counts")
     assert listed == [folders[0]]

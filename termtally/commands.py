@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from termtally.errors import InvalidInputError
 from termtally.operators.audits import audit_corpus
 from termtally.operators.evaluation import metric_rows
+from termtally.operators.regrouping import parse_mapping
 from termtally.plans import maintenance, table_jobs, text_jobs
 from termtally.plans.staged_run import StagedRun
 from termtally.plans.table_jobs import load_model
@@ -19,6 +20,7 @@ from termtally.queries.catalog import all_queries
 from termtally.queries.dataset import Dataset
 from termtally.sources import schemas
 from termtally.sources.corpus import Corpus
+from termtally.sources.filesystem import Location
 from termtally.sources.scratch import scratch_folder
 from termtally.sources.stored_outputs import read_predictions
 from termtally.sources.tables import is_parquet, read_parquet, read_texts, stream_parquet, write_parquet
@@ -185,6 +187,11 @@ def merge(spark: SparkSession, table: str, model: str, batch: str, *, strict: bo
     maintenance.merge_corpus(read_texts(spark, table), model, batch, strict)
 
 
+def regroup(spark: SparkSession, model: str, mapping: str, new_model: str, *, strict: bool = False) -> None:
+    """Rename, merge and retire the classes of a saved model, by a file of tab-separated old and new names."""
+    maintenance.regroup_model(spark, model, parse_mapping(Location(spark, mapping).read_text()), new_model, strict)
+
+
 def init_training_set(spark: SparkSession, table: str, training_set: str) -> None:
     """Store a table of labelled texts together with its model, so that both can be edited."""
     maintenance.TrainingSet(spark, training_set).initialize(read_texts(spark, table))

@@ -9,9 +9,11 @@ from termtally.operators.counting import add_counts, count_documents
 from termtally.operators.documents import labelled, tokenize
 from termtally.operators.history import HISTORY_SCHEMA, count_history, history_corrections
 from termtally.operators.model import CountModel
+from termtally.operators.regrouping import ClassMapping, regroup_classes
 from termtally.operators.scoring import scorer_for
 from termtally.operators.weights import label_array
 from termtally.plans.table_jobs import count_table_rows, load_model, train_job
+from termtally.sources.filesystem import check_apart
 from termtally.sources.models import ModelStore
 from termtally.sources.quarantine import Screened
 from termtally.sources.scratch import materialize
@@ -37,6 +39,34 @@ def merge_corpus(table: DataFrame, model_folder: str, batch: str, strict: bool =
     ModelStore(table.sparkSession, model_folder).add(batch, counts.quarantine(model_folder, batch).rows)
 
 
+def _save_regrouped(counts: DataFrame, mapping: ClassMapping, folder: str, strict: bool) -> CountModel:
+    store = ModelStore(counts.sparkSession, folder)
+    store.save(regroup_classes(counts, mapping), lambda written: CountModel(written).validate(strict))
+    return CountModel(store.load())
+
+
+def regroup_model(
+    spark: SparkSession, model_folder: str, mapping: ClassMapping, new_folder: str, strict: bool = False
+) -> CountModel:
+    """Save a model to another folder with its classes renamed, merged and retired. The original stays as it is.
+
+    An earlier model in that folder is replaced only if the new one is valid, which it is not if every class is retired.
+    """
+    check_apart(spark, new_folder, [model_folder])
+    return _save_regrouped(load_model(spark, model_folder).counts, mapping, new_folder, strict)
+
+
+def regroup_text_model(
+    spark: SparkSession, doc_counts: str, term_counts: str, mapping: ClassMapping, new_folder: str, strict: bool = False
+) -> CountModel:
+    """The same for a model in the two text layouts. Its invalid lines are set aside in the new folder."""
+    check_apart(spark, new_folder, [doc_counts, term_counts])
+    counts = read_text_model(spark, doc_counts, term_counts).check(strict)
+    regrouped = _save_regrouped(counts.rows, mapping, new_folder, strict)
+    counts.quarantine(new_folder)
+    return regrouped
+
+
 class TrainingSet:
     """A stored ``corpus`` and the ``model`` of its labelled documents, kept in step under edits.
 

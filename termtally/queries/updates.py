@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termtally.operators.changes import model_after
 from termtally.plans import maintenance
 from termtally.queries.dataset import Dataset
-from termtally.sources.models import ModelStore
+from termtally.sources.models import ModelStore, with_kind
 from termtally.sources.scratch import scratch_folder
 
+# The new names of classes; None retires one.
+CLASS_MAPPING = {"Dravel": "dravel", "i4207": "velsk", "brizum": "velsk", "osk tarn": "osk-tarn", "old-bulk": None}
+
 
 def merge_into_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the training table to a model that survives only as text, and return the merged counts."""
@@ -17,6 +20,13 @@ def merge_into_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelStore(spark, folder).read()
 
 
+def regroup_stored_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rename, merge and retire classes in a model that survives only as text, and return the counts as saved."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "model")
+    stored = data.path("doc_count_lines"), data.path("term_count_lines")
+    return with_kind(maintenance.regroup_text_model(spark, *stored, CLASS_MAPPING, folder).counts)
+
+
 def apply_training_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training set and its model, apply the later edits to both, and return the updated counts."""
     data = Dataset(spark, data_dir)

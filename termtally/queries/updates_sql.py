@@ -9,6 +9,15 @@ MERGE_INTO_STORED_MODEL = f"""
     ) GROUP BY ALL
 """
 
+REGROUP_STORED_CLASSES = f"""
+    WITH renamed(label, new_label) AS (
+        VALUES ('Dravel', 'dravel'), ('i4207', 'velsk'), ('brizum', 'velsk'), ('osk tarn', 'osk-tarn')
+    )
+    SELECT kind, coalesce(new_label, label) AS label, term, sum(n)::BIGINT AS n
+    FROM {sql.model_rows(sql.STORED_DOC_COUNTS, sql.STORED_TERM_COUNTS)} stored LEFT JOIN renamed USING (label)
+    WHERE stored.label != 'old-bulk' GROUP BY ALL
+"""
+
 APPLY_TRAINING_CHANGES = f"""
     WITH edited AS MATERIALIZED {sql.EDITED_TRAIN}
     SELECT * FROM {sql.model_rows(sql.doc_counts("edited"), sql.term_counts("edited"))}

@@ -16,6 +16,7 @@ from termtally.operators.regrouping import parse_mapping
 from termtally.plans import maintenance, table_jobs, text_jobs
 from termtally.plans.staged_run import StagedRun
 from termtally.plans.table_jobs import load_model
+from termtally.plans.training_set import TrainingSet
 from termtally.queries.catalog import all_queries
 from termtally.queries.dataset import Dataset
 from termtally.sources import schemas
@@ -39,7 +40,10 @@ class Following(NamedTuple):
     stream: DataFrame
 
     def run(self, *, interval: str | None = None, snapshot: str | None = None) -> None:
-        self.job.start(self.stream, interval).awaitTermination()
+        if interval is None:
+            self.job.catch_up(self.stream)
+        else:
+            self.job.follow(self.stream, interval)
         if snapshot is not None:
             write_parquet(self.job.result(), snapshot, f"snapshot_of_{type(self.job).__name__}")
 
@@ -194,12 +198,12 @@ def regroup(spark: SparkSession, model: str, mapping: str, new_model: str, *, st
 
 def init_training_set(spark: SparkSession, table: str, training_set: str) -> None:
     """Store a table of labelled texts together with its model, so that both can be edited."""
-    maintenance.TrainingSet(spark, training_set).initialize(read_texts(spark, table))
+    TrainingSet(spark, training_set).initialize(read_texts(spark, table))
 
 
 def apply_changes(spark: SparkSession, changes: str, training_set: str, batch: str) -> None:
     """Apply a table of edits to a stored training set and its model."""
-    maintenance.TrainingSet(spark, training_set).apply(read_parquet(spark, changes), batch)
+    TrainingSet(spark, training_set).apply(read_parquet(spark, changes), batch)
 
 
 def refresh_history(spark: SparkSession, model: str, table: str, changes: str, history: str) -> None:
@@ -236,7 +240,7 @@ def stream_volume(
 ) -> Following:
     """Count arriving documents per predicted class and hour."""
     job = ClassVolume(load_model(spark, model), output)
-    return Following(job, _feed(spark, feed, id_column, text_column, *job.carried_times))
+    return Following(job, _feed(spark, feed, id_column, text_column, "written_at", "received_at"))
 
 
 def stream_accuracy(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.numeric import constant, ratio
-from termtally.operators.changes import count_changes, latest_changes, nightly_count_changes, reviewed_labels
+from termtally.operators.changes import nightly_count_changes, reviewed_labels
 from termtally.operators.counting import add_counts, count_documents
 from termtally.operators.documents import labelled, tokenize
 from termtally.operators.history import HISTORY_SCHEMA, count_history, history_corrections
@@ -13,15 +13,14 @@ from termtally.operators.regrouping import ClassMapping, regroup_classes
 from termtally.operators.scoring import scorer_for
 from termtally.operators.weights import label_array
 from termtally.plans.table_jobs import count_table_rows, load_model, train_job
+from termtally.sources.batches import BatchTable, Snapshots, upserted
 from termtally.sources.filesystem import check_apart
 from termtally.sources.models import ModelStore
 from termtally.sources.quarantine import Screened
 from termtally.sources.scratch import materialize
 from termtally.sources.stored_outputs import read_text_model
 from termtally.sources.tables import literal_rows, require_columns
-from termtally.sources.versioned import KeyedTable, VersionedTable
 
-_CORPUS_SCHEMA = "doc_id bigint, label string, text string, deleted boolean, changed_at timestamp, change_id bigint"
 _DECISION_SCHEMA = "model string, n_test bigint, n_correct bigint, accuracy double, in_use boolean"
 
 
@@ -67,69 +66,34 @@ def regroup_text_model(
     return regrouped
 
 
-class TrainingSet:
-    """A stored ``corpus`` and the ``model`` of its labelled documents, kept in step under edits.
+def history_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The stored history of a model, one batch for each refresh."""
+    return BatchTable(spark, folder, HISTORY_SCHEMA, partition_by=["kind"])
 
-    The corpus remembers each document's last change, deletions included, so a change that is older or repeated has
-    no effect whenever it arrives. The model follows the corpus commit by commit, also after a stop between the two.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.corpus = KeyedTable(spark, f"{folder}/corpus", _CORPUS_SCHEMA, ["doc_id"])
-        self.model = ModelStore(spark, f"{folder}/model")
-
-    def initialize(self, texts: DataFrame) -> None:
-        """Start from a ``(doc_id, label, text)`` table, unless the set exists already."""
-        if not self.corpus.commit_names():
-            unedited = {"deleted": F.lit(False), "changed_at": F.lit(None), "change_id": F.lit(None)}
-            self.corpus.commit("initial", texts.withColumns(unedited))
-        self._update_model()
-
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        """Merge a batch of changes into the corpus, and recount only the documents that they touch."""
-        stamp = F.struct("changed_at", "change_id")
-        current = self.corpus.lookup(changes.select("doc_id"), before=batch).where(F.col("changed_at").isNotNull())
-        compared = latest_changes(changes).join(current.select("doc_id", stamp.alias("current")), "doc_id", "left")
-        self.corpus.commit(batch, compared.where(F.col("current").isNull() | (stamp > F.col("current"))))
-        self._update_model()
-
-    def documents(self) -> DataFrame:
-        """``doc_id, label, text`` of the documents that remain."""
-        return self.corpus.read().where(~F.col("deleted")).select("doc_id", "label", "text")
 
-    def _update_model(self) -> None:
-        counted = set(self.model.commit_names())
-        for batch in self.corpus.commit_names():
-            if batch not in counted:
-                changes = self.corpus.rows_of(batch)
-                replaced = self.corpus.lookup(changes.select("doc_id"), before=batch, wide=True)
-                self.model.add(batch, count_changes(replaced.where(~F.col("deleted")), changes))
-
-
-def history_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored history of a model."""
-    return VersionedTable(spark, folder, HISTORY_SCHEMA, partition_by=["kind"])
-
-
-def refresh_history(counts: DataFrame, corpus: DataFrame, changes: DataFrame, folder: str) -> VersionedTable:
+def refresh_history(counts: DataFrame, corpus: DataFrame, changes: DataFrame, folder: str) -> BatchTable:
     """Store the model of every day: the ``counts`` of ``corpus`` after the ``changes`` made before that day.
 
     Only what differs from the stored history is written: the last night, and any day that a late change corrects.
     """
     table = history_table(corpus.sparkSession, folder)
     current = count_history(counts, materialize(nightly_count_changes(corpus, changes)))
-    table.commit(f"refresh-{len(table.commit_names()) + 1}", history_corrections(table.read(), current))
+    table.add(table.n_batches(), history_corrections(table.read().drop("batch"), current))
     return table
 
 
 def refresh_predictions(model: CountModel, docs: DataFrame, folder: str, batch: str) -> DataFrame:
-    """Upsert a model's predictions by ``doc_id``, and list the documents to which it gives another class.
+    """Upsert a model's predictions by ``doc_id`` into a new snapshot, and list the documents that change class.
 
     Returns ``doc_id, old_predicted, old_score, new_predicted, new_score``, also when ``batch`` is run again.
     """
-    table = KeyedTable(docs.sparkSession, folder, "doc_id bigint, predicted string, log_score double", ["doc_id"])
-    new = table.commit(batch, scorer_for(model).predict(docs)).toDF("doc_id", "new_predicted", "new_score")
-    old = table.read(before=batch).toDF("doc_id", "old_predicted", "old_score")
+    snapshots = Snapshots(docs.sparkSession, folder, "doc_id bigint, predicted string, log_score double")
+    if batch not in snapshots.names():
+        snapshots.add(batch, upserted(snapshots.newest(), materialize(scorer_for(model).predict(docs)), "doc_id"))
+    old, new = (
+        rows.toDF("doc_id", f"{age}_predicted", f"{age}_score")
+        for rows, age in zip(snapshots.around(batch), ("old", "new"))
+    )
     return old.join(new, "doc_id").where(F.col("old_predicted") != F.col("new_predicted"))
 
 
@@ -169,9 +133,9 @@ def compare_models(before: CountModel, after: CountModel, test: DataFrame) -> Da
     return compared.select("label", "n_added", "n_test", "correct_before", "correct_after")
 
 
-def decisions_table(spark: SparkSession, model_folder: str) -> VersionedTable:
-    """The figures behind the promotions in a model folder, one commit for each."""
-    return VersionedTable(spark, f"{model_folder}/decisions", _DECISION_SCHEMA)
+def decisions_table(spark: SparkSession, model_folder: str) -> BatchTable:
+    """The figures behind the promotions in a model folder, one batch for each."""
+    return BatchTable(spark, f"{model_folder}/decisions", _DECISION_SCHEMA)
 
 
 def promote_if_better(
@@ -179,7 +143,7 @@ def promote_if_better(
 ) -> DataFrame:
     """Put a model of ``train`` into ``model_folder`` if it gets more of ``test`` right than one stored as text.
 
-    Otherwise the stored one goes there. The switch is one commit, so a stop leaves the old or the new model in use.
+    Otherwise the stored one goes there. The switch is one step, so a stop leaves the old or the new model in use.
     Both stay loadable from ``candidates/stored`` and ``candidates/retrained`` in that folder. Returns the decision as
     stored: ``model, n_test, n_correct, accuracy, in_use``.
     """
@@ -200,4 +164,4 @@ def promote_if_better(
     figures = literal_rows(spark, F.explode(n_correct).alias("model", "n_correct"), F.lit(n_test).alias("n_test"))
     decision = figures.withColumns({"accuracy": ratio("n_correct", "n_test"), "in_use": F.col("model") == chosen})
     decisions = decisions_table(spark, model_folder)
-    return decisions.commit(f"promotion-{len(decisions.commit_names()) + 1}", decision)
+    return decisions.add(decisions.n_batches(), decision)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators.changes import model_after
 from termtally.plans import maintenance
+from termtally.plans.training_set import TrainingSet
 from termtally.queries.dataset import Dataset
 from termtally.sources.models import ModelStore, with_kind
 from termtally.sources.scratch import scratch_folder
@@ -30,7 +31,7 @@ def regroup_stored_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_training_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training set and its model, apply the later edits to both, and return the updated counts."""
     data = Dataset(spark, data_dir)
-    training_set = maintenance.TrainingSet(spark, scratch_folder(spark, "training-set"))
+    training_set = TrainingSet(spark, scratch_folder(spark, "training-set"))
     training_set.initialize(data.texts("train_docs"))
     training_set.apply(data.table("train_changes"), "train_changes")
     return training_set.model.read()

@@ -81,6 +81,13 @@ class Location:
             reason = error.java_exception.getMessage()
             raise StorageError(f"{self.absolute()}/{relative_path} cannot be opened: {reason}") from error
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, path: str) -> None:
+        if not self._fs.rename(self._path, self._new_path(path)):
+            raise StorageError(f"{self.absolute()} cannot be moved to {path}")
+
     def read_text(self) -> str:
         return self.read_bytes(self.size()).decode()
 

@@ -1,12 +1,40 @@
-"""Saved models."""
+"""Saved models: Parquet folders of counts that add up.
 
+Saving a model or adding a batch to it writes a folder of its own and then a marker, so it takes effect wholly or not at
+all, and an addition costs what the batch does. Every 8th, 64th, ... step also writes the sum of the last 8, 64, ...
+so that a model which a stream has long added to is still read from a few folders. A model takes one writer at a time.
+"""
+
+import logging
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termtally.errors import StorageError
-from termtally.sources.versioned import CounterTable
+from termtally.sources.filesystem import Location
+from termtally.sources.tables import conformed, no_rows, read_parquet
+
+log = logging.getLogger(__name__)
+
+_STEPS_PER_SUM = 8
+_REPLACES_ALL = 0
+
+
+class _Step(NamedTuple):
+    """``summed_from`` is the first step in the widest folder that ends with this one, or ``_REPLACES_ALL``."""
+
+    number: int
+    summed_from: int
+    name: str
+
+
+def _last_replacement(steps: list[_Step]) -> int:
+    return max((step.number for step in steps if step.summed_from == _REPLACES_ALL), default=0)
 
 
 def with_kind(counts: DataFrame) -> DataFrame:
@@ -15,23 +43,79 @@ def with_kind(counts: DataFrame) -> DataFrame:
     return counts.select(kind.alias("kind"), "label", "term", "n")
 
 
-class ModelStore(CounterTable):
+class ModelStore:
     """A model folder. Document counts and term counts are its two partitions, and always change together."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "kind string, label string, term string, n bigint"
-        super().__init__(spark, path, schema, keys=["kind", "label", "term"], partition_by=["kind"])
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL("kind string, label string, term string, n bigint")
+
+    def batches(self) -> list[str]:
+        """The names of the steps that make up the current model, oldest first."""
+        steps = self._steps()
+        return [step.name for step in steps[max(_last_replacement(steps) - 1, 0) :]]
 
     def save(self, counts: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
         """Replace the model by a count table, unless ``check`` raises on the written counts."""
-        self.replace(with_kind(counts), check)
+        number = len(self._steps()) + 1
+        self._write(with_kind(counts), number, number)
+        if check is not None:
+            check(self._stored(number, number))
+        self._mark(_Step(number, _REPLACES_ALL, f"replacement-{number}"))
 
     def add(self, batch: str, counts: DataFrame) -> None:
         """Add a count table, whose counts may be negative. A ``batch`` that was added before changes nothing."""
-        self.commit(batch, with_kind(counts))
+        if batch in self.batches():
+            log.warning("skipped the batch %r, because %s already holds one of that name", batch, self._path)
+            return
+        steps = self._steps()
+        number, width = len(steps) + 1, 1
+        self._write(with_kind(counts), number, number)
+        while number % (width * _STEPS_PER_SUM) == 0:
+            width *= _STEPS_PER_SUM
+        after = max(number - width, _last_replacement(steps))
+        if after + 1 < number:
+            self._write(self._sum([*steps, _Step(number, number, batch)], after), after + 1, number)
+        self._mark(_Step(number, after + 1, batch))
+
+    def read(self) -> DataFrame:
+        """The current ``kind, label, term, n``, without counts that have cancelled out; no rows if nothing is saved."""
+        return self._sum(self._steps(), after=0)
 
     def load(self) -> DataFrame:
-        """The current count table. Later commits do not alter it."""
-        if not self.commit_names():
-            raise StorageError(f"no model is saved in {self.path}")
+        """The current count table. Later steps do not alter it."""
+        if not self._steps():
+            raise StorageError(f"no model is saved in {self._path}")
         return self.read().drop("kind")
+
+    def _steps(self) -> list[_Step]:
+        entries = Location(self._spark, f"{self._path}/_commits").names()
+        markers = (entry.split("-", 2) for entry in entries if not entry.startswith("."))
+        return [_Step(int(number), int(first), unquote(name)) for number, first, name in markers]
+
+    def _mark(self, step: _Step) -> None:
+        marker = f"{step.number:08d}-{step.summed_from:08d}-{quote(step.name, safe='')}"
+        Location(self._spark, f"{self._path}/_commits/{marker}").write_text("")
+
+    def _sum(self, steps: list[_Step], after: int) -> DataFrame:
+        """The counts of the steps in effect that are numbered above ``after``, from the fewest folders."""
+        parts, last = [], len(steps)
+        while last > after:
+            first = steps[last - 1].summed_from
+            parts.append(self._stored(last if first == _REPLACES_ALL else first, last))
+            last = first - 1
+        if len(parts) < 2:
+            return parts[0] if parts else no_rows(self._spark, self._schema)
+        totals = reduce(DataFrame.union, parts).groupBy("kind", "label", "term").agg(F.sum("n").alias("n"))
+        return totals.where(F.col("n") != 0)
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self._path}/{first:08d}-{last:08d}"
+
+    def _stored(self, first: int, last: int) -> DataFrame:
+        return read_parquet(self._spark, self._folder(first, last), self._schema).select(self._schema.names)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        """A folder left by a stopped attempt has no marker, so it was never visible and is written over."""
+        conformed(rows, self._schema).write.mode("overwrite").partitionBy("kind").parquet(self._folder(first, last))

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,16 @@ def literal_rows(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return literal_rows(spark, *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Declaring its schema saves the job that would infer it."""
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)

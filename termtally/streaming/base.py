@@ -1,21 +1,22 @@
-"""The frame of a streaming job that merges each micro-batch into stored tables exactly once.
+"""The frames of the streaming jobs.
 
-Rows may come late or twice without any bound, so a watermark would lose some. Spark's state store drops the copies, by
-key and without a time limit, and all else that a job must remember lies in its tables. A batch reads them as they were
-before it and commits under its own name, so a batch that Spark repeats after a stop changes nothing twice.
+Rows may come late or twice without any bound, so no job has a watermark. What a job must remember of a key lies in
+Spark's state store, and what it finds is added to plain Parquet tables under the number of the micro-batch. So a batch
+costs the same however long the job has run, and one that Spark repeats after a stop changes nothing twice.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termtally.sources.scratch import scratch_folder
-from termtally.sources.tables import read_parquet
+from termtally.sources.batches import SUCCESS_MARK, BatchTable, is_whole
+from termtally.sources.filesystem import Location
+from termtally.sources.tables import conformed, stream_reader
 
 _MAX_TASKS_PER_SPLIT = 16
-_SALTS_PER_KEY = 64
+_SECONDS_PER_LOOK = 1
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -25,49 +26,93 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
 
 
-def _without_copies(stream: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The first row of each key. A salted pass comes first, so that a flood of copies does not meet in one task."""
-    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS_PER_KEY).dropDuplicates([*key, "salt"])
-    return salted.drop("salt").dropDuplicates(list(key))
-
-
 class StreamJob(ABC):
-    """A job whose tables and checkpoint share one folder, so that they are kept or given up together.
-
-    If it names an ``identity``, rows that agree in those columns are copies, and only the first is ever processed.
-    """
-
-    identity: tuple[str, ...] = ()
+    """A job whose tables and checkpoints share one folder, so that they are kept or given up together."""
 
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch: str) -> None:
-        """Merge one micro-batch. Doing so again under the same ``batch`` name must change nothing."""
+    def process(self, rows: DataFrame, batch: int) -> None:
+        """Take in one micro-batch. Doing so again under the same number must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's table as of its last commit."""
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It polls at ``interval``, such as ``"1 minute"``, or ends once it has caught up."""
-        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        spark = stream.sparkSession
-        staging = scratch_folder(spark, "batch")
-
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            if self.identity:
-                # The state must advance exactly once, and the session that holds it runs without adaptive execution.
-                rows.write.mode("overwrite").parquet(staging)
-                rows = read_parquet(spark, staging, rows.schema)
-            self.process(rows, f"stream-{batch_id}")
-
-        firsts = _without_copies(stream, self.identity) if self.identity else stream
-        writer = firsts.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
+        """The job's table as of its last finished batch."""
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop, and return the result."""
-        self.start(stream).awaitTermination()
+        for writer in self._writers(stream):
+            writer.trigger(availableNow=True).start().awaitTermination()
         return self.result()
+
+    def start(self, stream: DataFrame, interval: str) -> list[StreamingQuery]:
+        """Start or resume the job's queries, which poll at ``interval``, such as ``"1 minute"``."""
+        return [writer.trigger(processingTime=interval).start() for writer in self._writers(stream)]
+
+    def follow(self, stream: DataFrame, interval: str) -> None:
+        """Run until one of the job's queries is stopped or fails, and then stop the others."""
+        queries = self.start(stream, interval)
+        try:
+            while not any(query.awaitTermination(_SECONDS_PER_LOOK) for query in queries):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
+        yield stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/_checkpoint")
+
+
+class StatefulJob(StreamJob):
+    """Two queries in a row. The first boils each batch down, and the second keeps the state and stores its ``updates``.
+
+    Spark runs a stateful query without adaptive execution. The first query has no state, so its joins can split hot
+    terms, and it leaves one short row per key, so that neither texts nor a flood of copies reach the state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, condensed_schema: str, updates_schema: str):
+        super().__init__(spark, folder)
+        self._condensed = BatchTable(spark, f"{folder}/condensed", condensed_schema)
+        self.updates = BatchTable(spark, f"{folder}/updates", updates_schema)
+
+    @abstractmethod
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """What one micro-batch of the input says about each key."""
+
+    @abstractmethod
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        """The stateful stream, in update mode, over the condensed rows."""
+
+    def finish(self, changed: DataFrame) -> DataFrame:
+        """The rows of ``updates`` for a micro-batch of that stream, which may be read only once."""
+        return changed
+
+    def publish(self, updates: DataFrame, batch: int) -> None:
+        """Bring further tables up to date with a stored batch. Doing so again must change nothing."""
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # The second query takes up every file that appears, so files come only from a batch that is wholly written.
+        staging, folder = f"{self.folder}/_staging/{batch}", self._condensed.folder(batch)
+        if self._condensed.has(batch):
+            return
+        if not is_whole(self.spark, staging):
+            conformed(self.condense(rows), self._condensed.schema).write.mode("overwrite").parquet(staging)
+        files = [name for name in Location(self.spark, staging).names() if name.startswith("part-")]
+        Location(self.spark, folder).make_folder()
+        for name in (*files, SUCCESS_MARK):
+            Location(self.spark, f"{staging}/{name}").move_to(f"{folder}/{name}")
+
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        if self.updates.has(batch):
+            # The state advances only while its batch is read.
+            changed.write.format("noop").mode("append").save()
+        self.publish(self.updates.add(batch, self.finish(changed)), batch)
+
+    def _writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
+        yield from super()._writers(stream)
+        Location(self.spark, self._condensed.path).make_folder()
+        reader = stream_reader(self.spark).schema(self._condensed.schema).option("recursiveFileLookup", True)
+        changes = self.accumulate(reader.parquet(self._condensed.path)).writeStream.outputMode("update")
+        yield changes.foreachBatch(self._store).option("checkpointLocation", f"{self.folder}/_state")

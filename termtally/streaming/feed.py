@@ -10,136 +10,139 @@ from termtally.operators.counting import terms_and_document
 from termtally.operators.documents import labelled, tokenize
 from termtally.operators.history import dated_scorer
 from termtally.operators.model import CountModel
-from termtally.operators.scoring import scorer_for
+from termtally.operators.scoring import Scorer, scorer_for
+from termtally.operators.top_k import latest
+from termtally.sources.batches import BatchTable
 from termtally.sources.scratch import materialize
-from termtally.sources.versioned import CounterTable, KeyedTable, LogTable, VersionedTable
-from termtally.streaming.base import StreamJob, spread
+from termtally.streaming.base import StatefulJob, spread
+from termtally.streaming.revisions import FACT_FIELDS, revisions
 
-_PREDICTION_FIELDS = "predicted string, log_score double"
+_PREDICTIONS = "doc_id bigint, predicted string, log_score double"
+_DATED_PREDICTIONS = "doc_id bigint, model_date date, predicted string, log_score double"
+_DAILY_FIGURES = ("n_docs", "n_reviewed", "n_correct")
 
 
-class FeedClassifier(StreamJob):
-    """Stores one prediction per document, however often or late it comes. It needs only ``doc_id`` and ``text``."""
+def _predict(scorer: Scorer, rows: DataFrame, *carried: Column | str) -> DataFrame:
+    docs = tokenize(spread(rows), "doc_id", *carried)
+    return scorer.narrowed_to(docs).predict(docs)
+
 
-    identity = ("doc_id",)
-    carried_times: tuple[str, ...] = ()
+class FeedClassifier(StatefulJob):
+    """Stores one prediction per document, however often or late it comes. It needs only ``doc_id`` and ``text``."""
 
     def __init__(self, model: CountModel, folder: str):
-        super().__init__(folder)
+        super().__init__(model.counts.sparkSession, folder, _PREDICTIONS, _PREDICTIONS)
         self._scorer = scorer_for(model)
-        schema = ", ".join(["doc_id bigint", *(f"{name} timestamp" for name in self.carried_times), _PREDICTION_FIELDS])
-        self.predictions = LogTable(model.counts.sparkSession, f"{folder}/predictions", schema)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        docs = tokenize(rows, "doc_id", *self.carried_times)
-        self.predictions.commit(batch, self._scorer.narrowed_to(docs).predict(docs))
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return _predict(self._scorer, rows)
+
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        return condensed.dropDuplicates(["doc_id"])
 
     def result(self) -> DataFrame:
-        return self.predictions.read().select("doc_id", "predicted", "log_score")
+        return self.updates.read().drop("batch")
 
 
-class DailyModelClassifier(StreamJob):
+class DailyModelClassifier(StatefulJob):
     """Classifies each document with the model that was in force on the UTC date of its receipt.
 
     ``history`` is read anew for every batch, so a nightly refresh takes effect without a restart.
     """
 
-    identity = ("doc_id",)
-
-    def __init__(self, history: VersionedTable, folder: str):
-        super().__init__(folder)
-        if not history.commit_names():
+    def __init__(self, history: BatchTable, folder: str):
+        super().__init__(history.spark, folder, _DATED_PREDICTIONS, _DATED_PREDICTIONS)
+        if not history.n_batches():
             raise StorageError(f"no model history is saved in {history.path}")
         self._history = history
-        schema = f"doc_id bigint, version date, {_PREDICTION_FIELDS}"
-        self.predictions = LogTable(history.spark, f"{folder}/predictions", schema)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        docs = tokenize(rows, "doc_id", utc_date("received_at").alias("version"))
+    def condense(self, rows: DataFrame) -> DataFrame:
+        docs = tokenize(spread(rows), "doc_id", utc_date("received_at").alias("version"))
         wanted = materialize(docs.select("version", terms_and_document()).distinct())
-        self.predictions.commit(batch, dated_scorer(self._history.read(), wanted).predict(docs))
+        return dated_scorer(self._history.read(), wanted).predict(docs).withColumnRenamed("version", "model_date")
+
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        return condensed.dropDuplicates(["doc_id"])
 
     def result(self) -> DataFrame:
-        return self.predictions.read().withColumnRenamed("version", "model_date")
+        return self.updates.read().drop("batch")
 
 
-class ClassVolume(FeedClassifier):
+class ClassVolume(StatefulJob):
     """Counts documents per predicted class and UTC hour of writing, or of receipt where that is unknown.
 
     A late document corrects its hour, however long ago that was, and counts in ``n_late`` too.
     """
 
-    carried_times = ("written_at", "received_at")
-
     def __init__(self, model: CountModel, folder: str):
-        super().__init__(model, folder)
-        schema = "hour_start timestamp, predicted string, n_docs bigint, n_late bigint"
-        self.volume = CounterTable(model.counts.sparkSession, f"{folder}/volume", schema, ["hour_start", "predicted"])
+        documents = "doc_id bigint, hour_start timestamp, predicted string, is_late boolean"
+        volume = "hour_start timestamp, predicted string, n_docs bigint, n_late bigint"
+        super().__init__(model.counts.sparkSession, folder, documents, volume)
+        self._scorer = scorer_for(model)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        super().process(rows, batch)
+    def condense(self, rows: DataFrame) -> DataFrame:
         hour = utc_hour(F.coalesce("written_at", "received_at"))
-        hourly = self.predictions.rows_of(batch).groupBy(hour.alias("hour_start"), "predicted")
-        n_late = F.count_if(utc_hour("received_at") > hour)
-        self.volume.commit(batch, hourly.agg(F.count("*").alias("n_docs"), n_late.alias("n_late")))
+        return _predict(self._scorer, rows, hour.alias("hour_start"), (utc_hour("received_at") > hour).alias("is_late"))
+
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        hourly = condensed.dropDuplicates(["doc_id"]).groupBy("hour_start", "predicted")
+        return hourly.agg(F.count("*").alias("n_docs"), F.count_if("is_late").alias("n_late"))
 
     def result(self) -> DataFrame:
-        return self.volume.read()
+        return latest(self.updates.read(), ["hour_start", "predicted"], "batch").drop("batch")
 
 
-def _daily_difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What the daily figures gain when cases go from one state to another."""
+def _daily_difference(revised: DataFrame) -> DataFrame:
+    """What the daily figures gain from the revisions of predictions and reviews."""
 
-    def net_count(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("sign")).otherwise(0))
+    def fact(kind: str, column: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))
 
-    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-    return (
-        signed.where(F.col("received_on").isNotNull())
-        .groupBy("received_on")
-        .agg(
-            F.sum("sign").alias("n_docs"),
-            net_count(F.col("verdict").isNotNull()).alias("n_reviewed"),
-            net_count(F.col("verdict.label") == F.col("predicted")).alias("n_correct"),
-        )
+    cases = revised.groupBy("doc_id", "sign").agg(
+        utc_date(F.timestamp_micros(fact("prediction", "time"))).alias("received_on"),
+        F.col("sign").alias("n_docs"),
+        F.when(fact("review", "label").isNotNull(), F.col("sign")).otherwise(0).alias("n_reviewed"),
+        F.when(fact("review", "label") == fact("prediction", "label"), F.col("sign")).otherwise(0).alias("n_correct"),
     )
+    return cases.where(F.col("received_on").isNotNull()).select("received_on", *_DAILY_FIGURES)
 
 
-class ReviewAccuracy(StreamJob):
+class ReviewAccuracy(StatefulJob):
     """Daily accuracy of the predictions against the newest review of each document.
 
     Reviews may come before their document or any time after it, which no stream-stream join with a time bound
-    covers. So each document has a stored case that either side can open, and a batch adds to the daily figures
-    what its cases count for now, minus what they counted for before.
+    covers. So the state holds each document's prediction and newest review, and a batch adds to the daily figures
+    what its documents count for now, minus what they counted for before. Each batch of ``daily`` has all days.
     """
 
     def __init__(self, model: CountModel, folder: str):
-        super().__init__(folder)
-        spark, self._scorer = model.counts.sparkSession, scorer_for(model)
-        verdict = "struct<reviewed_at timestamp, review_id bigint, label string>"
-        cases = f"doc_id bigint, received_on date, predicted string, verdict {verdict}"
-        daily = "received_on date, n_docs bigint, n_reviewed bigint, n_correct bigint"
-        self.cases = KeyedTable(spark, f"{folder}/cases", cases, ["doc_id"])
-        self.daily = CounterTable(spark, f"{folder}/daily", daily, ["received_on"])
+        facts = f"{FACT_FIELDS}, label binary"
+        super().__init__(model.counts.sparkSession, folder, facts, f"{facts}, sign int")
+        self._scorer = scorer_for(model)
+        daily = ", ".join(["received_on date", *(f"{name} bigint" for name in _DAILY_FIGURES)])
+        self.daily = BatchTable(self.spark, f"{folder}/daily", daily)
 
     @staticmethod
     def events(feed: DataFrame, reviews: DataFrame) -> DataFrame:
         """The job's input: the feed and the stream of ``review_id, doc_id, label, reviewed_at`` as one stream."""
         return feed.select("doc_id", "text", "received_at").unionByName(labelled(reviews), allowMissingColumns=True)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
         is_review = F.col("review_id").isNotNull()
-        docs = tokenize(spread(rows.where(~is_review)), "doc_id", utc_date("received_at").alias("received_on"))
-        verdict = F.struct("reviewed_at", "review_id", "label")
-        verdicts = rows.where(is_review).select("doc_id", verdict.alias("verdict"))
-        before = self.cases.lookup(rows.select("doc_id"), before=batch)
-        known = before.unionByName(verdicts, allowMissingColumns=True).unionByName(
-            self._scorer.narrowed_to(docs).predict(docs), allowMissingColumns=True
+        predictions = _predict(self._scorer, rows.where(~is_review), "received_at")
+        reviews = latest(rows.where(is_review), ["doc_id"], "reviewed_at", "review_id")
+        return (
+            predictions.select("doc_id", F.lit("prediction"), F.unix_micros("received_at"), F.lit(0), "predicted")
+            .union(reviews.select("doc_id", F.lit("review"), F.unix_micros("reviewed_at"), "review_id", "label"))
+            .toDF("doc_id", "kind", "time", "serial", "label")
         )
-        # Copies of a document agree, and the greatest verdict is the newest.
-        newest = (F.max(name).alias(name) for name in ("received_on", "predicted", "verdict"))
-        after = self.cases.commit(batch, known.groupBy("doc_id").agg(*newest))
-        self.daily.commit(batch, _daily_difference(before, after))
+
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        return revisions(condensed)
+
+    def publish(self, updates: DataFrame, batch: int) -> None:
+        days = self.daily.rows_of(batch - 1).union(_daily_difference(updates)).groupBy("received_on")
+        self.daily.add(batch, days.agg(*(F.sum(name).alias(name) for name in _DAILY_FIGURES)))
 
     def result(self) -> DataFrame:
-        return self.daily.read().withColumn("accuracy", ratio("n_correct", "n_reviewed"))
+        return self.daily.rows_of(self.daily.n_batches() - 1).withColumn("accuracy", ratio("n_correct", "n_reviewed"))

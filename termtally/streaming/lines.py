@@ -1,19 +1,25 @@
 """Classifying files that arrive line by line."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from termtally.errors import StorageError
 from termtally.operators.documents import first_of_row, tokenize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import scorer_for
+from termtally.operators.top_k import latest
 from termtally.sources.filesystem import Location
-from termtally.sources.versioned import KeyedTable
-from termtally.streaming.base import StreamJob
+from termtally.sources.scratch import scratch_folder
+from termtally.sources.tables import read_parquet
+from termtally.streaming.base import StatefulJob
 
-_FILES_SCHEMA = "path string, n_lines bigint, n_terms bigint, predicted string, log_score double, scores array<double>"
+_FILES = "path string, n_lines bigint, n_terms bigint"
+_SALTS_PER_LINE = 64
+_SLOTS_PER_STATE_ROW = 64
 
 
 def _require_same_model(model: CountModel, folder: str) -> None:
@@ -26,35 +32,50 @@ def _require_same_model(model: CountModel, folder: str) -> None:
         raise StorageError(f"the running scores in {folder} come from another model")
 
 
-class LineClassifier(StreamJob):
+class LineClassifier(StatefulJob):
     """Revises each file's prediction as its ``(path, byte_offset, line)`` rows come in, late or repeated.
 
-    Log scores are sums over terms. A file therefore keeps only its running score for each class, and a batch adds
+    Log scores are sums over terms. The state therefore keeps only a file's running sum for each class, and a batch adds
     what its new lines contribute: no file is ever gathered or scored again. For the same reason the job must be
     resumed with the model that it began with.
     """
 
-    identity = ("path", "byte_offset")
-
     def __init__(self, model: CountModel, folder: str):
-        super().__init__(folder)
+        schemas = f"{_FILES}, evidence array<double>", f"{_FILES}, predicted string, log_score double"
+        super().__init__(model.counts.sparkSession, folder, *schemas)
         _require_same_model(model, folder)
-        spark, self._scorer = model.counts.sparkSession, scorer_for(model)
-        self.files = KeyedTable(spark, f"{folder}/files", _FILES_SCHEMA, ["path"])
+        self._scorer = scorer_for(model)
+        self._new_lines = scratch_folder(self.spark, "lines")
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # The state that drops copies must advance exactly once, and its session runs without adaptive execution.
+        rows.write.mode("overwrite").parquet(self._new_lines)
+        super().process(read_parquet(self.spark, self._new_lines, rows.schema), batch)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
         parts = tokenize(rows.withColumnRenamed("line", "text"), "path")
-        sizes = {"new_lines": first_of_row().cast("int"), "new_terms": F.col("term").isNotNull().cast("int")}
-        added = self._scorer.narrowed_to(parts).evidence(parts, sizes)
-        so_far = self.files.lookup(rows.select("path").distinct(), before=batch)
-        scores = F.zip_with(F.coalesce("scores", self._scorer.intercepts), "evidence", lambda old, new: old + new)
-        revised = added.join(so_far, "path", "left").select(
-            "path",
-            (F.coalesce("n_lines", F.lit(0)) + F.col("new_lines")).alias("n_lines"),
-            (F.coalesce("n_terms", F.lit(0)) + F.col("new_terms")).alias("n_terms"),
-            scores.alias("scores"),
-        )
-        self.files.commit(batch, self._scorer.with_winner(revised))
+        sizes = {"n_lines": first_of_row().cast("int"), "n_terms": F.col("term").isNotNull().cast("int")}
+        return self._scorer.narrowed_to(parts).evidence(parts, sizes)
+
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        """Very many classes are spread over several rows of state, to keep the generated code small."""
+        n_slots = max(len(self._scorer.labels), 1)
+        width = min(n_slots, _SLOTS_PER_STATE_ROW)
+        first_slots = F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1), F.lit(width)))
+        sums = F.array(*(F.sum(F.get("evidence", F.col("first_slot") + slot)) for slot in range(width)))
+        grouped = condensed.withColumn("first_slot", first_slots).groupBy("path", "first_slot")
+        return grouped.agg(F.sum("n_lines").alias("n_lines"), F.sum("n_terms").alias("n_terms"), sums.alias("sums"))
+
+    def finish(self, changed: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("first_slot", "sums")))["sums"]
+        evidence = F.array_compact(F.flatten(in_order)).alias("evidence")
+        return self._scorer.decide(changed.groupBy("path", "n_lines", "n_terms").agg(evidence))
 
     def result(self) -> DataFrame:
-        return self.files.read().drop("scores")
+        return latest(self.updates.read(), ["path"], "batch").drop("batch")
+
+    def _writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
+        """Copies must go before lines are summed. A salted pass comes first, so that a flood of them is spread."""
+        key, salt = ["path", "byte_offset"], F.spark_partition_id() % _SALTS_PER_LINE
+        thinned = stream.withColumn("salt", salt).dropDuplicates([*key, "salt"]).drop("salt")
+        return super()._writers(thinned.dropDuplicates(key))

@@ -3,24 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators.evaluation import class_metrics, confusion_counts, sum_outcomes
+from termtally.sources.batches import BatchTable
 from termtally.sources.stored_outputs import screen_predictions
-from termtally.sources.versioned import KeyedTable
 from termtally.streaming.base import StreamJob
 
 _SCHEMA = "run_name string, label string, tp bigint, fp bigint, fn bigint, precision double, recall double, f1 double"
 
 
 class RunningMetrics(StreamJob):
-    """Upserts the confusion counts and metrics of each run and class from ``(run_name, file_name, line)`` rows."""
+    """Keeps the confusion counts and metrics of each run and class from ``(run_name, file_name, line)`` rows.
+
+    They do not grow with the lines, so every batch of ``metrics`` has them all.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
-        self.metrics = KeyedTable(spark, f"{folder}/metrics", _SCHEMA, ["run_name", "label"])
+        super().__init__(spark, folder)
+        self.metrics = BatchTable(spark, f"{folder}/metrics", _SCHEMA)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        added = confusion_counts(screen_predictions(rows).quarantine(self.folder, batch).rows, ["run_name"])
-        so_far = self.metrics.lookup(rows.select("run_name").distinct(), before=batch).select(added.columns)
-        self.metrics.commit(batch, class_metrics(sum_outcomes(added.union(so_far), ["run_name"])))
+    def process(self, rows: DataFrame, batch: int) -> None:
+        predictions = screen_predictions(rows).quarantine(self.folder, f"stream-{batch}").rows
+        added = confusion_counts(predictions, ["run_name"])
+        so_far = self.metrics.rows_of(batch - 1).select(added.columns)
+        self.metrics.add(batch, class_metrics(sum_outcomes(added.union(so_far), ["run_name"])))
 
     def result(self) -> DataFrame:
-        return self.metrics.read()
+        return self.metrics.rows_of(self.metrics.n_batches() - 1)

@@ -1,40 +1,60 @@
 """Keeping a saved model current from a stream. It can be loaded at any time and is always a whole model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termtally.operators.changes import latest_changes
 from termtally.operators.counting import count_documents
 from termtally.operators.documents import tokenize_lines
-from termtally.plans.maintenance import TrainingSet
+from termtally.plans.training_set import TrainingSet
 from termtally.sources.corpus import Corpus
 from termtally.sources.models import ModelStore
-from termtally.streaming.base import StreamJob, spread
+from termtally.sources.tables import conformed
+from termtally.streaming.base import StatefulJob, StreamJob, spread
+from termtally.streaming.revisions import FACT_FIELDS, revisions
 
 
 class FileTrainer(StreamJob):
     """Adds arriving ``(path, content)`` files under ``root``, one term per line, to the model in ``model_folder``."""
 
     def __init__(self, spark: SparkSession, model_folder: str, root: str):
-        super().__init__(model_folder)
+        super().__init__(spark, model_folder)
         self._root = root
         self.model = ModelStore(spark, model_folder)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def process(self, rows: DataFrame, batch: int) -> None:
         texts = Corpus.from_table(rows, self._root, spread).texts()
-        self.model.add(batch, count_documents(tokenize_lines(texts, "label")))
+        self.model.add(f"stream-{batch}", count_documents(tokenize_lines(texts, "label")))
 
     def result(self) -> DataFrame:
         return self.model.read()
 
 
-class ChangeFollower(StreamJob):
-    """Applies additions, relabellings and deletions, in any order, to the training set in ``folder``."""
+class ChangeFollower(StatefulJob):
+    """Applies additions, relabellings and deletions, in any order, to the training set in ``folder``.
+
+    The state holds the newest change to each document, so a batch never reads the edits of earlier ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        # As bytes, texts pass through the state unchanged even if they are not valid UTF-8.
+        facts = f"{FACT_FIELDS}, deleted boolean, label binary, text binary"
+        super().__init__(spark, folder, facts, f"{facts}, sign int")
         self.training_set = TrainingSet(spark, folder)
+        self.training_set.count_snapshots()
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        order = {"kind": F.lit("change"), "time": F.unix_micros("changed_at"), "serial": F.col("change_id")}
+        return latest_changes(rows).withColumns(order)
+
+    def accumulate(self, condensed: DataFrame) -> DataFrame:
+        return revisions(condensed)
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        self.training_set.apply(rows, batch)
+    def publish(self, updates: DataFrame, batch: int) -> None:
+        changes = updates.withColumns({"changed_at": F.timestamp_micros("time"), "change_id": F.col("serial")})
+        newest, superseded = (changes.where(F.col("sign") == sign) for sign in (1, -1))
+        schema = self.training_set.edits.schema
+        self.training_set.apply_streamed(conformed(newest, schema), conformed(superseded, schema), batch)
 
     def result(self) -> DataFrame:
         return self.training_set.model.read()

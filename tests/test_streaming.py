@@ -13,16 +13,19 @@ from termtally.plans.maintenance import history_table, refresh_history
 from termtally.plans.table_jobs import load_model
 from termtally.queries import streams_sql, updates_sql
 from termtally.queries.dataset import Dataset
-from termtally.sources.models import with_kind
+from termtally.sources import schemas
+from termtally.sources.batches import BatchTable
+from termtally.sources.filesystem import Location
+from termtally.sources.models import ModelStore, with_kind
 from termtally.sources.tables import FILES_PER_BATCH_SETTING
 from termtally.sources.text_files import stream_run_lines
-from termtally.sources.versioned import VersionedTable
+from termtally.streaming import lines
 from termtally.streaming.feed import ClassVolume, DailyModelClassifier, FeedClassifier, ReviewAccuracy
 from termtally.streaming.lines import LineClassifier
 from termtally.streaming.metrics import RunningMetrics
 from termtally.streaming.training import ChangeFollower, FileTrainer
 from tests.awkward_tables import awkward_tables, write_table
-from tests.support import assert_matches_sql, assert_rows, instant, texts_of, write_files
+from tests.support import assert_matches_sql, assert_rows, instant, measured, table_of, texts_of, write_files
 
 N_DELIVERIES = 3
 
@@ -81,16 +84,20 @@ def test_batches_stops_and_restarts_do_not_matter(spark, tmp_path, awkward_dir,
         streams = [Dataset(spark, str(inbox)).stream(source) for source in sources]
         return ReviewAccuracy.events(*streams) if len(streams) > 1 else streams[0]
 
-    def commit_and_stop(table, batch, rows, commit=VersionedTable.commit):
-        stored = commit(table, batch, rows)
-        if batch == "stream-1":
-            raise OSError("stopped after the batch's first commit")
-        return stored
+    def stopping_after(add, last_batch):
+        def add_and_stop(table, batch, rows):
+            stored = add(table, batch, rows)
+            if batch == last_batch:
+                raise OSError("stopped after the batch's first table")
+            return stored
+
+        return add_and_stop
 
     deliver(inbox, sources, 0)
     deliver(inbox, sources, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(VersionedTable, "commit", commit_and_stop)
+        patch.setattr(BatchTable, "add", stopping_after(BatchTable.add, 1))
+        patch.setattr(ModelStore, "add", stopping_after(ModelStore.add, "stream-1"))
         job.catch_up(stream())
 
     deliver(inbox, sources, 2)
@@ -98,14 +105,42 @@ def test_batches_stops_and_restarts_do_not_matter(spark, tmp_path, awkward_dir,
     assert_matches_sql(restarted.catch_up(stream()), expected, awkward_dir)
 
 
-def rows_read(spark, query):
-    """The rows that all tasks of a streaming query have read from files, once it has ended."""
-    query.awaitTermination()
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+def test_a_stop_while_a_batch_is_handed_over_counts_nothing_twice(spark, tmp_path, awkward_dir, monkeypatch):
+    def move_all_but_the_mark(file, path, move=Location.move_to):
+        if path.endswith("_SUCCESS"):
+            raise OSError("stopped")
+        move(file, path)
+
+    monkeypatch.setattr(lines, "_SLOTS_PER_STATE_ROW", 5)
+    data = Dataset(spark, awkward_dir)
+    job = LineClassifier(data.model(), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Location, "move_to", move_all_but_the_mark)
+        job.follow(data.stream("shipped_lines"), "50 milliseconds")
+    handed_over = set(tmp_path.glob("condensed/*/part-*"))
+    assert handed_over and not spark.streams.active
+    result = job.catch_up(data.stream("shipped_lines"))
+    assert set(tmp_path.glob("condensed/*/part-*")) == handed_over
+    assert_matches_sql(result, streams_sql.STREAM_ASSEMBLE_AND_CLASSIFY, awkward_dir)
+
+
+def test_streamed_edits_reach_the_corpus_unless_a_batch_made_newer_ones(spark, tmp_path):
+    def change(doc_id, day, label=None, text=None):
+        return 10 * day + doc_id, doc_id, label is None, label, text, instant(f"2025-01-0{day}")
+
+    job = ChangeFollower(spark, str(tmp_path / "set"))
+    job.training_set.initialize(texts_of(spark, [(1, "a", "x"), (2, "a", "y"), (3, "b", "z")]))
+    job.training_set.apply(table_of(spark, schemas.CHANGES, [change(3, 5, "b", "new")]), "by hand")
+    first = [change(1, 1), change(3, 2, "c", "old"), change(4, 2, "c", "v")]
+    for part, changes in enumerate([first, [change(3, 3), change(4, 3, "a", "w")]]):
+        columns = awkward_tables(seed=1)["train_changes"][0]
+        write_table(tmp_path / f"train_changes.parquet/{part}.parquet", columns, changes)
+        job.catch_up(Dataset(spark, str(tmp_path)).stream("train_changes"))
+    expected = [(2, "a", "y"), (3, "b", "new"), (4, "a", "w")]
+    assert_rows(job.training_set.documents(), expected)
+    assert_rows(job.training_set.model.load(), CountModel.fit(texts_of(spark, expected)).counts)
+    with pytest.raises(StorageError, match="must go through it"):
+        job.training_set.apply(table_of(spark, schemas.CHANGES, []), "too late")
 
 
 def keyed_rows(source, keys):
@@ -122,22 +157,23 @@ def keyed_rows(source, keys):
 def test_a_batch_with_late_copies_reads_no_more_as_history_grows(spark, tmp_path, awkward_dir, name):
     make_job, sources, _ = JOBS[name]
     job, costs, n_keys = make_job(spark, Dataset(spark, awkward_dir), str(tmp_path / "job")), [], 0
-    for part, n_new in enumerate([4000, 20, 40_000, 20]):
+    for part, n_new in enumerate([4000, 5000, 40_000, 5000]):
         keys, n_keys = [*range(n_keys, n_keys + n_new), 0, n_keys // 2], n_keys + n_new
         for source in sources:
             columns = awkward_tables(seed=1)[source][0]
             write_table(tmp_path / f"{source}.parquet/{part}.parquet", columns, keyed_rows(source, keys))
         streams = [Dataset(spark, str(tmp_path)).stream(source) for source in sources]
-        costs.append(rows_read(spark, job.start(ReviewAccuracy.events(*streams) if len(streams) > 1 else streams[0])))
-    # History has grown by 40,000 rows. A lookup may touch a few more pages of 1,000, but never scans it.
+        with measured(spark) as work:
+            job.catch_up(ReviewAccuracy.events(*streams) if len(streams) > 1 else streams[0])
+        costs.append(work.rows_read)
     assert costs[2] >= 40_000
-    assert costs[3] <= costs[1] + (0 if job.identity == ("doc_id",) else 8000)
+    assert 5000 <= costs[3] <= costs[1]
 
 
 def test_the_model_is_usable_while_its_stream_runs(spark, tmp_path):
     write_table(tmp_path / "corpus_files.parquet/0.parquet", "path content", [("train/a/1", b"x\n")])
     folder, stream = str(tmp_path / "model"), Dataset(spark, str(tmp_path)).stream("corpus_files")
-    query = FileTrainer(spark, folder, "train").start(stream, "100 milliseconds")
+    (query,) = FileTrainer(spark, folder, "train").start(stream, "100 milliseconds")
     try:
         query.processAllAvailable()
         assert_rows(load_model(spark, folder).validate(strict=True).counts, [("a", None, 1), ("a", "x", 1)])
@@ -178,6 +214,6 @@ def test_a_refresh_appends_only_the_new_nights(spark, tmp_path, awkward_dir):
     early = data.table("train_changes").where(F.col("changed_at") < instant("2025-01-03"))
     refresh_history(data.model().counts, data.table("train_docs"), early, f"{tmp_path}/history")
     history = stored_history(data, f"{tmp_path}/history")
-    assert min(row.since for row in history.rows_of("refresh-2").collect()) == datetime.date(2025, 1, 4)
+    assert min(row.since for row in history.rows_of(1).collect()) == datetime.date(2025, 1, 4)
     predictions = DailyModelClassifier(history, f"{tmp_path}/job").catch_up(data.stream("incoming_docs"))
     assert_matches_sql(predictions, streams_sql.STREAM_CLASSIFY_DAILY_MODEL, awkward_dir)

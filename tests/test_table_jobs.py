@@ -4,6 +4,7 @@ from termtally import CountModel, ModelStore, tokenize
 from termtally.errors import InvalidInputError, StorageError
 from termtally.plans import maintenance
 from termtally.plans.table_jobs import classify_job, load_model, train_job
+from termtally.plans.training_set import TrainingSet
 from termtally.sources import schemas
 from termtally.sources.quarantine import rejected_path
 from tests import worked_example as example
@@ -65,7 +66,7 @@ def test_training_replaces_and_merging_adds_once(spark, tmp_path, caplog):
 
 
 def test_old_and_repeated_changes_have_no_effect(spark, tmp_path):
-    training_set = maintenance.TrainingSet(spark, str(tmp_path))
+    training_set = TrainingSet(spark, str(tmp_path))
     training_set.initialize(texts_of(spark, [(1, "a", "x"), (2, "a", "y"), (3, "b", "z")]))
     first = [change(1, 1, 5, deleted=True), change(2, 3, 5, "a", "z z"), change(3, 7, 5, deleted=True)]
     late = [change(4, 1, 4, "a", "w"), change(0, 3, 5, "c", "w"), change(5, 7, 1, "c", "w"), change(6, 8, 1, None, "w")]
@@ -79,7 +80,7 @@ def test_the_model_catches_up_after_a_stop_between_the_two_commits(spark, tmp_pa
     def stop(*_):
         raise OSError("stopped")
 
-    training_set = maintenance.TrainingSet(spark, str(tmp_path))
+    training_set = TrainingSet(spark, str(tmp_path))
     training_set.initialize(texts_of(spark, [(1, "a", "x")]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(ModelStore, "add", stop)

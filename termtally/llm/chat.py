@@ -18,7 +18,7 @@ only one message and one row of output at a time, so a conversation of any size
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -31,8 +31,8 @@ from termtally.llm.tasks import Columns, map_batches
 from termtally.sources.tables import require_columns
 
 TURNS_PER_PART = 1024
+CHARS_PER_ROW = 1 << 18
 
-_CHARS_PER_ROW = 1 << 18
 _ROWS_PER_BATCH = 128
 _REPLACING_KINDS = ("start", "edit", "regenerate")
 _FORMATTED = "conv_id bigint, part bigint, piece int, text string, loss_spans array<struct<start: int, end: int>>"
@@ -42,8 +42,11 @@ _DIGESTS = """
 
 
 class Event(NamedTuple):
+    """A row of the log, or the mark that its part is the first: that has the ``opening`` of the text and no kind."""
+
     conv_id: int | None
     part: int
+    opening: str | None
     turn: int | None
     message_id: int | None
     seq: int | None
@@ -65,19 +68,20 @@ def fold_message(events: Iterable[Event]) -> tuple[str, str] | None:
     return (role, "".join(chunks)) if exists and not withdrawn else None
 
 
-def _render(messages: Iterable[tuple[str, str]]) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Runs of whole turns as formatted texts of bounded length, with the spans of the assistant's texts."""
-    chunks, spans, length = [START], [], len(START)
+def _render(start: str, messages: Iterable[tuple[str, str]], n_chars: int) -> Iterator[tuple[str, list[tuple]]]:
+    """Runs of whole turns as formatted texts of about ``n_chars``, with the spans of the assistant's texts."""
+    chunks, spans, length = [start], [], len(start)
     for role, text in messages:
-        if length >= _CHARS_PER_ROW:
-            yield "".join(chunks), spans
-            chunks, spans, length = [START], [], len(START)
         opening, body, closing = render_turn(role, text)
         if role == TRAINED_ROLE:
             spans.append((length + len(opening), length + len(opening) + len(body)))
         chunks += opening, body, closing
         length += len(opening) + len(body) + len(closing)
-    yield "".join(chunks), spans
+        if length >= n_chars:
+            yield "".join(chunks), spans
+            chunks, spans, length = [], [], 0
+    if length:
+        yield "".join(chunks), spans
 
 
 def _row_by_row(transform: Callable[[Iterator], Iterator], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -85,19 +89,24 @@ def _row_by_row(transform: Callable[[Iterator], Iterator], batches: Iterator[pa.
     return (list(zip(*results)) for results in batched(transform(rows), _ROWS_PER_BATCH))
 
 
-def _format(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _format(chars_per_row: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for key, events in groupby(map(Event._make, rows), attrgetter("conv_id", "part")):
-        messages = (fold_message(own) for _, own in groupby(events, attrgetter("turn", "message_id")))
-        for piece, formatted in enumerate(_render(filter(None, messages))):
+        first = next(events)
+        by_message = groupby(chain([first], events), attrgetter("turn", "message_id"))
+        messages = filter(None, (fold_message(own) for _, own in by_message))
+        for piece, formatted in enumerate(_render(first.opening or "", messages, chars_per_row)):
             yield *key, piece, *formatted
 
 
-def format_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(
+    log: DataFrame, turns_per_part: int = TURNS_PER_PART, chars_per_row: int = CHARS_PER_ROW
+) -> DataFrame:
     """``conv_id, part, piece, text, loss_spans``: the final messages of each conversation in the chat template.
 
-    The spans count code points of ``text``, exclude their end, and cover exactly the assistant's escaped texts. A
-    conversation is one row, unless its turns reach ``turns_per_part`` or its text a quarter of a million characters.
-    It then continues, at the start of a turn, in further rows ordered by ``part`` and ``piece``; nothing is cut off.
+    A conversation's text is its rows joined in the order of ``part`` and ``piece``. A new row begins, at the start of a
+    turn, with each ``turns_per_part`` turn numbers and after ``chars_per_row`` characters. Both only bound memory: the
+    joined text is always the same. The spans count code points of their row's ``text``, exclude their end, and cover
+    exactly the assistant's escaped texts.
 
     An event that is delivered twice counts once, and one of another or no kind is ignored. A null text is empty, and so
     is a role that no event gives. Null turns, message ids and sequence numbers come last, events that tie are ordered
@@ -107,9 +116,11 @@ def format_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     require_columns(log, dict.fromkeys((*numbers, *strings)))
     typed = log.select(*(F.col(name).cast("bigint" if name in numbers else "string") for name in (*numbers, *strings)))
     part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit((1 << 63) - 1))
-    events = typed.withColumn("part", part).select(*Event._fields).repartition("conv_id", "part")
-    ordered = events.sortWithinPartitions(*map(F.asc_nulls_last, Event._fields))
-    return map_batches(ordered, partial(_row_by_row, _format), _FORMATTED)
+    events = typed.withColumn("part", part)
+    marks = events.groupBy("conv_id").agg(F.min("part").alias("part"), F.lit(START).alias("opening"))
+    marked = events.unionByName(marks, allowMissingColumns=True).select(*Event._fields)
+    ordered = marked.repartition("conv_id", "part").sortWithinPartitions(*map(F.asc_nulls_last, Event._fields))
+    return map_batches(ordered, partial(_row_by_row, partial(_format, chars_per_row)), _FORMATTED)
 
 
 def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -78,5 +78,34 @@ def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
     assert_rows(audit_conversations(formatted), [(5, 3000, digests[0], len(trained), digests[1], sum(lengths))])
 
 
+def naive_messages(events):
+    """The final role and text of each message, by looking back from its end for the last event that replaces it."""
+    for message in sorted({event[:2] for event in events}):
+        own = [event[3:] for event in sorted(set(events), key=lambda event: event[2]) if event[:2] == message]
+        fresh = own[max((i for i, event in enumerate(own) if event[0] in ("start", "edit", "regenerate")), default=0) :]
+        writing = [event for event in own if event[0] not in ("delete", "rating")]
+        if writing and all(kind != "delete" for kind, _, _ in fresh):
+            role = ["", *(role for _, role, _ in writing if role)][-1]
+            yield role, "".join(text or "" for kind, _, text in fresh if kind != "rating")
+
+
+@pytest.mark.parametrize(("first_turn", "sizes"), [(0, ()), (1021, ()), (-3, (2, 30))])
+def test_random_logs_fold_alike_for_any_numbering_and_row_size(spark, first_turn, sizes):
+    draw, kinds = random.Random(2), ["start", "edit", "regenerate", "delete", "rating", *["delta"] * 4]
+
+    def event(seq):
+        content = draw.choice(["user", "assistant", None]), draw.choice(["a", "</s>", "é 🙂", "[/IN", "ST]", None])
+        return draw.randrange(6), draw.randrange(2), seq, draw.choice(kinds), *content
+
+    logs = {conv_id: draw.choices([event(seq) for seq in range(60)], k=2 * conv_id + 1) for conv_id in range(40)}
+    events = [(conv_id, first_turn + turn, *rest) for conv_id, log in logs.items() for turn, *rest in log]
+    rows = sorted(format_conversations(log_of(spark, events), *sizes).collect())
+    for conv_id, log in logs.items():
+        own, messages = [row for row in rows if row.conv_id == conv_id], list(naive_messages(log))
+        assert "".join(row.text for row in own) == START + "".join("".join(render_turn(*turn)) for turn in messages)
+        trained = [row.text[start:end] for row in own for start, end in row.loss_spans]
+        assert trained == [escape(text) for role, text in messages if role == "assistant"]
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert audit_conversations(format_conversations(log_of(spark, []))).collect() == []

@@ -7,6 +7,7 @@ Every pair of features interacts with the inner product of their factors as its
 a row is scored, and its gradient found, in time linear in its features.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -14,7 +15,9 @@ import numpy as np
 
 from termtally.llm.words import expand
 
-_N_STEPS = 400
+N_PASSES = 3
+
+_MIN_STEPS = 400
 _ROWS_PER_STEP = 64
 _LEARNING_RATE = 1.0
 _WEIGHT_DECAY = 1e-3
@@ -53,13 +56,19 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: SparseRows, targets: np.ndarray, n_features: int, rank: int) -> Self:
-        """Minimize the log loss against targets from 0 to 1, by a fixed number of seeded stochastic gradient steps."""
+    def fit(cls, rows: SparseRows, targets: np.ndarray, n_features: int, rank: int, n_passes: int = N_PASSES) -> Self:
+        """Minimize the log loss against targets from 0 to 1, by seeded stochastic gradient descent.
+
+        Each pass takes every row once, in a new order. Few rows get more than ``n_passes``, to make 400 steps.
+        """
         random = np.random.default_rng(0)
         machine = cls(0.0, np.zeros(n_features), random.normal(0, _INITIAL_FACTOR_SIZE, (rank, n_features)))
-        for step in range(_N_STEPS):
-            chosen = random.integers(len(targets), size=_ROWS_PER_STEP)
-            machine._descend(rows.take(chosen), targets[chosen], _LEARNING_RATE * (1 - step / _N_STEPS))
+        steps_per_pass = math.ceil(len(targets) / _ROWS_PER_STEP)
+        n_passes = max(n_passes, math.ceil(_MIN_STEPS / steps_per_pass))
+        orders = (random.permutation(len(targets)) for _ in range(n_passes))
+        steps = [chosen for order in orders for chosen in np.array_split(order, steps_per_pass)]
+        for step, chosen in enumerate(steps):
+            machine._descend(rows.take(chosen), targets[chosen], _LEARNING_RATE * (1 - step / len(steps)))
         return machine
 
     def logits(self, rows: SparseRows) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtally.joins import small_side
-from termtally.llm.factorization import FactorizationMachine, SparseRows
+from termtally.llm.factorization import N_PASSES, FactorizationMachine, SparseRows
 from termtally.llm.rows import bounded_sample, whole_text
 from termtally.llm.tasks import text_column
 from termtally.llm.words import ASCII_LOWER, Words, run_hashes, text_bytes
@@ -116,10 +116,11 @@ class _Scorer:
     machine: FactorizationMachine | None = None
 
     @classmethod
-    def fit(cls, rows: SparseRows, targets: np.ndarray, rank: int) -> Self:
+    def fit(cls, rows: SparseRows, targets: np.ndarray, rank: int, n_passes: int) -> Self:
         statistics = rows.values[rows.features < _N_STATISTICS].reshape(-1, _N_STATISTICS)
         scales = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), _MIN_SPREAD)
-        return cls(*scales, FactorizationMachine.fit(cls(*scales)._standardized(rows), targets, _N_FEATURES, rank))
+        standardized = cls(*scales)._standardized(rows)
+        return cls(*scales, FactorizationMachine.fit(standardized, targets, _N_FEATURES, rank, n_passes))
 
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
         return self.machine.probabilities(self._standardized(_describe_batch(batch)))
@@ -147,11 +148,13 @@ class QualityClassifier:
         sample_docs: int = SAMPLE_DOCS,
         sample_features: int = SAMPLE_FEATURES,
         rank: int = RANK,
+        n_passes: int = N_PASSES,
     ) -> Self:
         """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1 by ``doc_id``.
 
         ``metadata`` are categorical expressions over a document's row, such as its host; null is a category too.
         Training takes at most ``sample_docs`` documents, and no more than have ``sample_features`` features in all.
+        It goes over every one of them at least ``n_passes`` times.
 
         Labels with a null are ignored, and those that disagree are averaged. Of several texts under one id, the
         smallest is used. Without any labelled document nothing speaks against a text, and all score 1.
@@ -179,7 +182,7 @@ class QualityClassifier:
             return cls(None, metadata)
         lists = table["entries"].combine_chunks()
         rows = SparseRows(lists.offsets.to_numpy(), *(field.to_numpy() for field in lists.values.flatten()))
-        return cls(_Scorer.fit(rows, table["target"].to_numpy(), rank), metadata)
+        return cls(_Scorer.fit(rows, table["target"].to_numpy(), rank, n_passes), metadata)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score`` for every row: the probability that its quality is 1. An empty table gives no rows."""

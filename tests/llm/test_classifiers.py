@@ -1,13 +1,21 @@
+import copy
+import math
 import random
+import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
+from termtally.llm import factorization, language_id
 from termtally.llm.factorization import FactorizationMachine, SparseRows
 from termtally.llm.language_id import LanguageIdentifier
-from termtally.llm.quality import QualityClassifier
+from termtally.llm.quality import QualityClassifier, describe
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_rows, table_of
 
@@ -42,6 +50,24 @@ def test_narrow_margins_are_rejected_and_texts_without_letters_are_undetermined(
     assert_rows(found, [(1, "und", "aa", 1 / 3, 0.0), *((i, "und", "und", 0.0, 0.0) for i in (2, 3, None))])
 
 
+def test_verdicts_are_those_of_compressing_each_text_directly(spark, identifier):
+    def size(text, content):
+        parameters, padded = zstandard.ZstdCompressionParameters(**language_id._COMPRESSION), f" {text} ".encode()
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return sum(len(compressor.compress(padded[start : start + 2048])) for start in range(0, len(padded), 2048))
+
+    rows, expected = [(i, f"{speech('aa', i, 1 + i**3)} {speech('bb', i, 1 + i**3)}") for i in range(10)], []
+    for doc_id, text in rows:
+        sizes = [size(text, content) for content in identifier.dictionaries]
+        best, second, _ = sorted(sizes)
+        closest, margin = identifier.languages[sizes.index(best)], 1 - best / second
+        score = 1 / sum(math.exp((best - n_bytes) / language_id._BYTES_PER_NAT) for n_bytes in sizes)
+        expected.append((doc_id, closest if margin >= language_id.MIN_MARGIN else "und", closest, score, margin))
+    assert_rows(identifier.identify(documents(spark, rows)), expected)
+
+
 def test_language_identification_with_empty_tables(spark, identifier):
     assert identifier.identify(documents(spark, [])).collect() == []
     untaught = LanguageIdentifier.fit(documents(spark, []).withColumn("lang", F.lit("aa")))
@@ -58,6 +84,58 @@ def test_the_sum_of_squares_is_the_sum_over_pairs():
         assert logit == pytest.approx(0.5 + sum(machine.weights[i] * x[i] for i in x) + pairs)
 
 
+def test_a_step_follows_the_numerical_gradient(monkeypatch):
+    monkeypatch.setattr(factorization, "_WEIGHT_DECAY", 0)
+    random, targets = np.random.default_rng(0), np.array([1.0, 0.0])
+    machine = FactorizationMachine(np.array(0.1), random.normal(size=5) / 4, random.normal(size=(2, 5)) / 4)
+    rows = SparseRows(np.array([0, 2, 6]), np.array([0, 3, 0, 1, 2, 3]), random.normal(size=6) / 2)
+    stepped = copy.deepcopy(machine)
+    stepped._descend(rows, targets, rate=1.0)
+
+    def loss(name, place, shift):
+        moved = copy.deepcopy(machine)
+        getattr(moved, name)[place] += shift
+        return np.mean(np.logaddexp(0, moved.logits(rows)) - targets * moved.logits(rows))
+
+    for name in ("bias", "weights", "factors"):
+        for place, step in np.ndenumerate(getattr(machine, name) - getattr(stepped, name)):
+            assert step == pytest.approx((loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6, abs=1e-8)
+
+
+@pytest.mark.parametrize(("n_rows", "n_passes", "n_visits"), [(30_001, 2, 2), (100, 2, 200)])
+def test_every_row_is_trained_on_equally_often(monkeypatch, n_rows, n_passes, n_visits):
+    seen = Counter()
+    monkeypatch.setattr(FactorizationMachine, "_descend", lambda _, rows, *__: seen.update(rows.features.tolist()))
+    rows = SparseRows(np.arange(n_rows + 1), np.arange(n_rows), np.ones(n_rows))
+    FactorizationMachine.fit(rows, np.zeros(n_rows), n_rows, rank=1, n_passes=n_passes)
+    assert seen == dict.fromkeys(range(n_rows), n_visits)
+
+
+def plain_features(text):
+    raw, words = text.encode(), text.encode().lower().split()
+    kinds = string.ascii_uppercase, string.digits, ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~", "\n", " "
+    triples, counts = list(zip(words, words[1:], words[2:])), Counter(words)
+    tallies = (
+        sum(len(word) <= 3 for word in words),
+        max(counts.values(), default=1) - 1,
+        sum(a == b for a, b in zip(words, words[1:])),
+        len(words) - len(counts),
+        len(triples) - len(set(triples)),
+    )
+    shares = [sum(chr(byte) in kind for byte in raw) / max(len(raw), 1) for kind in kinds]
+    shares += [tally / max(len(words), 1) for tally in tallies]
+    buckets = Counter(xxhash.xxh3_64_intdigest(word + b" ") >> 48 for word in words)
+    statistics = dict(enumerate([*map(math.sqrt, shares), math.log1p(len(words))]))
+    return statistics | {len(statistics) + bucket: math.sqrt(n / len(words)) for bucket, n in buckets.items()}
+
+
+def test_features_are_those_of_each_text_alone():
+    texts = [*map(sample_text, range(12)), "(1) a-b, a-b", "a-b a-b", *(text or "" for _, text in odd_rows(3000))]
+    rows = describe(pa.array(texts), np.empty((len(texts), 0), np.int64))
+    for text, start, end in zip(texts, rows.offsets, rows.offsets[1:]):
+        assert dict(zip(rows.features[start:end], rows.values[start:end])) == pytest.approx(plain_features(text))
+
+
 def labels(spark, rows):
     return table_of(spark, "doc_id bigint, quality int", rows)
 
@@ -90,6 +168,12 @@ def test_every_odd_row_gets_a_score_that_no_other_row_affects(spark, classifier)
     assert_rows(classifier.score(documents(spark, alone)), [row for row in scores if row.doc_id == 907])
 
 
+def test_a_score_that_equals_the_threshold_is_good(spark, classifier):
+    docs = documents(spark, [(1, sample_text(1))])
+    score = classifier.score(docs).first().score
+    assert [classifier.keep_good(docs, limit).count() for limit in (score, math.nextafter(score, 2))] == [1, 0]
+
+
 def test_words_interact_with_metadata(spark):
     rows = [(i, "left" if i % 2 else "rite", None if i // 2 % 2 else "host") for i in range(80)]
     docs = table_of(spark, "doc_id bigint, text string, host string", rows)

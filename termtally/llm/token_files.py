@@ -6,13 +6,14 @@ in, by that part's first document, and has as ``start`` the ids before it there.
 by id, and any block can be decoded on its own.
 """
 
+import logging
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.errors import InvalidInputError
@@ -22,6 +23,8 @@ from termtally.llm.tasks import Columns, map_batches, text_slices
 from termtally.llm.tokenization import ENCODING_BYTES, END_ID, share_tokenizer, worker_encoder
 from termtally.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
 BLOCK_IDS = 1 << 21
 
 _BLOCKS = """
@@ -74,6 +77,25 @@ def is_stored_by_id(table: DataFrame) -> bool:
     return all(row.first is not None for row in ranges) and all(a.last < b.first for a, b in pairwise(sorted(ranges)))
 
 
+def _written_in_order(spark: SparkSession, folder: str) -> bool:
+    """Whether the ids strictly ascend within each stored block, from block to block, and from part to part."""
+    blocks = read_parquet(spark, folder, _BLOCKS).select(
+        "part",
+        "start",
+        F.array_min("doc_ids").alias("first"),
+        F.array_max("doc_ids").alias("last"),
+        (F.col("doc_ids") == F.sort_array(F.array_distinct(F.array_compact("doc_ids")))).alias("ascends"),
+    )
+
+    def runs(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+        before = F.lag("last").over(Window.partitionBy(*group).orderBy(order))
+        chained = rows.withColumn("ascends", F.col("ascends") & F.coalesce(before < F.col("first"), F.lit(True)))
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        return chained.groupBy(*group).agg(*ends, F.bool_and("ascends").alias("ascends"))
+
+    return runs(runs(blocks, ["part"], "start"), [], "part").first().ascends is not False
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -88,7 +110,9 @@ def write_token_files(
     rows are all written. Rows without an id come first; texts that share an id are ordered by their hash. An empty
     table gives a folder without blocks. A folder that exists is an error, and is left as it is.
 
-    ``presorted`` spares the shuffle of all texts, for a stored table of which :func:`is_stored_by_id` holds.
+    ``presorted`` spares the shuffle of all texts, for a stored table of which :func:`is_stored_by_id` holds. It is
+    only a hint, since Spark may deal the same files out otherwise when executors come or go. The order is checked in
+    what was written, and if it is wrong, the folder is written again from sorted texts.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
@@ -105,9 +129,13 @@ def write_token_files(
             start += len(ids)
 
     texts, order = keyed_texts(docs), ("doc.doc_id", "doc.digest")
-    if not presorted:
-        texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    map_batches(texts, encode, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(folder)
+    if presorted:
+        map_batches(texts, encode, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(folder)
+        if _written_in_order(docs.sparkSession, folder):
+            return
+        log.warning("the documents did not come in the order of their ids, so they are sorted and written again")
+    blocks = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode, _BLOCKS)
+    blocks.write.options(**_FILE_OPTIONS).parquet(folder, mode="overwrite" if presorted else "error")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

@@ -166,13 +166,33 @@ def test_token_files_read_back_in_the_order_of_the_ids(spark, configure, tmp_pat
         ([[None, 1]], False),
     ],
 )
-def test_stored_order_spares_the_shuffle_and_changes_nothing(spark, configure, tmp_path, files, in_order):
+def test_stored_order_spares_the_shuffle_and_changes_nothing(spark, configure, tmp_path, caplog, files, in_order):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     for number, doc_ids in enumerate(files):
         write_table(tmp_path / f"documents.parquet/{number}.parquet", "doc_id text", [(i, "a b") for i in doc_ids])
     assert is_stored_by_id(spark.read.parquet(str(tmp_path / "documents.parquet"))) == in_order
     ids, ascending = ids_of(STORAGE_TOKENIZER, "a b"), sorted(sum(files, []), key=lambda i: (i is not None, i))
     assert_rows(stored_tokens(spark, str(tmp_path)), [(i, 3 * n, 3, crc32(ids)) for n, i in enumerate(ascending)])
+    assert "written again" not in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("n_tasks", "block_ids"), [(2, 1000), (1, 1000), (1, 1)], ids=["parts overlap", "a block falls", "blocks fall"]
+)
+def test_files_that_are_dealt_out_anew_still_give_the_right_places(
+    spark, configure, tmp_path, caplog, n_tasks, block_ids
+):
+    # Spark fills a task with the largest files first, so the file in the middle comes last.
+    texts = [prose(0, 30), "a", prose(2, 20)]
+    for doc_id, text in enumerate(texts):
+        write_table(tmp_path / f"documents/{doc_id}.parquet", "doc_id text", [(doc_id, text)])
+    docs, folder = spark.read.parquet(str(tmp_path / "documents")), str(tmp_path / "tokens")
+    assert is_stored_by_id(docs)
+    configure("spark.sql.files.minPartitionNum", n_tasks)
+    write_token_files(docs, folder, tokenizer_path(STORAGE_TOKENIZER), block_ids=block_ids, presorted=True)
+    assert "written again" in caplog.text
+    starts = np.cumsum([0, *(len(ids_of(STORAGE_TOKENIZER, text)) for text in texts[:-1])])
+    assert_rows(read_token_files(spark, folder).select("doc_id", "start"), enumerate(starts.tolist()))
 
 
 def test_empty_tables_give_no_rows_and_folders_are_not_written_over(spark, tmp_path):

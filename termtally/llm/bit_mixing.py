@@ -27,7 +27,6 @@ _END = ord("\n")
 _CONTEXT_BITS = 8 * (N_ORDERS - 1)
 _GRAM_MASK = (1 << _CONTEXT_BITS + 8) - 1
 _NO_GRAM = -1
-_KEY_BITS = N_ORDERS.bit_length() + _CONTEXT_BITS + 8
 _SHIFTS = np.arange(7, -1, -1)
 _SIGNS = (2 * (np.arange(256)[:, None] >> _SHIFTS & 1) - 1).astype(np.float32)
 # By the XOR of two keys, or 256 for any greater one: the bits of their bytes that stand in the same context.
@@ -108,20 +107,10 @@ class BitCounts:
         places, distances = self._nearest(keys)
         return self.counts.take(places, axis=1) * _IS_SHARED.take(distances, axis=0)
 
-    def lacks(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key has a context that is not held here."""
-        return self._nearest(keys)[1] > 255 if len(self.keys) else np.ones(keys.shape, bool)
-
-    def lacked_by(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's place and a key of that text whose context is not held here."""
-        octets, starts, lengths = _stream(texts)
-        owners, offsets = expand(lengths)
-        encoded = pa.array(octets[starts[owners] + offsets] & _GRAM_MASK).dictionary_encode()
-        places, pairs = encoded.indices.to_numpy(), []
-        for keys in gram_keys(encoded.dictionary.to_numpy()):
-            lacked = np.flatnonzero(self.lacks(keys)[places])
-            pairs.append(np.unique(owners[lacked] << _KEY_BITS | keys[places[lacked]]))
-        return np.divmod(np.concatenate(pairs), 1 << _KEY_BITS)
+    def lacked_contexts(self, grams: np.ndarray) -> np.ndarray:
+        """The distinct contexts of the grams that are not held here. A context is a key without its byte."""
+        contexts = np.unique(gram_keys(grams) >> 8)
+        return contexts[self._nearest(contexts << 8)[1] > 255] if len(self.keys) else contexts
 
     def _nearest(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         after = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)

@@ -1,16 +1,17 @@
 """The exact bit counts of every context in a corpus, however many there are.
 
 They grow with the corpus and stay a table. The most frequent contexts, up to a fixed size, are broadcast and looked up
-where the texts lie. They are the hot keys and nearly all lookups, so only rare contexts take the join.
+where the texts lie. They are the hot keys and nearly all lookups, so only rare contexts take the join. They are asked
+for once per block of some megabytes, not once per document, and come back as one number for each byte that follows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.bit_mixing import N_ORDERS, BitCounts, gram_keys
@@ -19,9 +20,11 @@ from termtally.sources.scratch import materialize
 
 HEAD_BYTES = 64 << 20
 
-_ENTRIES = "array<struct<key: bigint, counts: array<float>>>"
-_COUNTS_PER_ENTRY = 2 * 8
-_ENTRY_BYTES = 8 + 4 * _COUNTS_PER_ENTRY
+# A key, and a count of zeros and of ones for each bit of its byte.
+_ENTRY_BYTES = 8 + 2 * 8 * 4
+
+# Applies a function to bounded blocks of some table's rows, and gives its results in a schema.
+type BlockMapper = Callable[[Callable[[pa.RecordBatch], Iterable[Columns]], str], DataFrame]
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -29,28 +32,19 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield gram_keys(batch["gram"].to_numpy()).ravel(), np.tile(batch["n"].to_numpy(), N_ORDERS)
 
 
-def _to_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        table = BitCounts.from_occurrences(*(field.to_numpy() for field in batch["successors"].flatten().flatten()))
-        contexts, firsts = np.unique(table.keys >> 8, return_index=True)
-        offsets = _COUNTS_PER_ENTRY * np.arange(len(table.keys) + 1)
-        counts = pa.ListArray.from_arrays(offsets, table.counts.swapaxes(0, 1).ravel())
-        entries = pa.StructArray.from_arrays([table.keys, counts], ["key", "counts"])
-        yield contexts, pa.ListArray.from_arrays(np.append(firsts, len(entries)), entries)
-
-
-def fetched_counts(batch: pa.RecordBatch) -> tuple[BitCounts, ...]:
-    """What :meth:`ContextCounts.fetch` has added to the rows, as one table, or as none if it has added nothing."""
-    if "entries" not in batch.schema.names:
-        return ()
-    keys, counts = batch["entries"].flatten().flatten()
-    keys, firsts = np.unique(keys.to_numpy(), return_index=True)
-    return (BitCounts(keys, counts.flatten().to_numpy().reshape(-1, 2, 8)[firsts].swapaxes(0, 1).copy()),)
+def _unpacked(fetched: pa.StructArray) -> BitCounts:
+    contexts, successors = fetched.flatten()
+    counts, next_bytes = np.divmod(successors.flatten().to_numpy(), 256)
+    keys = np.repeat(contexts.to_numpy(), successors.value_lengths()) << 8 | next_bytes
+    return BitCounts.from_occurrences(keys, counts)
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """``head`` holds the frequent contexts, and ``tail`` the ``context, entries`` of the others, if there are any."""
+    """``head`` holds the frequent contexts, and ``tail`` the ``context, successors`` of the others, if there are any.
+
+    A successor is a byte that follows the context, plus 256 for each time that it does.
+    """
 
     head: BitCounts
     tail: DataFrame | None
@@ -72,21 +66,36 @@ class ContextCounts:
         head = BitCounts.from_occurrences(frequent["key"].to_numpy(), frequent["n"].to_numpy())
         if n_fitting == len(bands):
             return cls(head, None)
-        rare = contexts.where(~in_head).select("successors")
-        return cls(head, map_batches(rare, _to_entries, f"context bigint, entries {_ENTRIES}"))
-
-    def fetch(self, rows: DataFrame, owner: str, wanted: DataFrame) -> DataFrame:
-        """Add ``entries`` to the rows: from the tail, the one nearest to each ``key`` wanted for the row's ``owner``.
-
-        Without a tail there is nothing to add, and the rows stay where they are.
+        packed = F.transform("successors", lambda successor: successor["n"] * 256 + successor["key"] % 256)
+        return cls(head, contexts.where(~in_head).select("context", packed.alias("successors")))
+
+    def map_blocks(
+        self,
+        rows: DataFrame,
+        mapper: BlockMapper,
+        grams_of: Callable[[pa.RecordBatch], np.ndarray],
+        function: Callable[[pa.RecordBatch, tuple[BitCounts, ...]], Iterable[Columns]],
+        schema: str,
+    ) -> DataFrame:
+        """Apply ``function`` to each block that ``mapper`` makes of ``rows``, and to tables that count its grams.
+
+        Without a tail the rows stay where they are. With one, each block is stored as a row and joined to its counts.
         """
+        head = rows.sparkSession.sparkContext.broadcast(self.head)
         if self.tail is None:
-            return rows
-
-        def with_distance(entry: Column) -> Column:
-            return F.struct(entry["key"].bitwiseXOR(F.col("key")).alias("distance"), entry.alias("entry"))
-
-        found = wanted.withColumn("context", F.shiftright("key", 8)).join(self.tail.hint("merge"), "context")
-        nearest = found.select(owner, F.array_min(F.transform("entries", with_distance))["entry"].alias("entry"))
-        own = nearest.groupBy(owner).agg(F.collect_set("entry").alias("entries"))
-        return rows.join(own.hint("merge"), owner, "left")
+            return mapper(lambda block: function(block, (head.value,)), schema)
+
+        def pack(block: pa.RecordBatch) -> Iterator[Columns]:
+            contents = block.to_struct_array(), head.value.lacked_contexts(grams_of(block))
+            yield [pa.ListArray.from_arrays([0, len(values)], values) for values in contents]
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for members, fetched in (row for batch in batches for row in zip(*batch.columns)):
+                tables = (head.value, _unpacked(fetched.values)) if fetched.is_valid else (head.value,)
+                yield from function(pa.RecordBatch.from_struct_array(members.values), tables)
+
+        packed = mapper(pack, f"members array<{rows.schema.simpleString()}>, contexts array<bigint>")
+        blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+        found = blocks.select("block", F.explode("contexts").alias("context")).join(self.tail.hint("merge"), "context")
+        own = found.groupBy("block").agg(F.collect_list(F.struct("context", "successors")).alias("fetched"))
+        return map_batches(blocks.join(own.hint("merge"), "block", "left").select("members", "fetched"), apply, schema)

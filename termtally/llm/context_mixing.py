@@ -4,12 +4,13 @@ Training reads the texts once and counts their grams of five bytes, which tasks
 all that the contexts can see, so the rest works on it alone: it gives the bit counts of every context, then each of
 its shards learns mixing weights online, and those are averaged. See :mod:`termtally.llm.bit_mixing` for the model.
 
-The model grows with the corpus. While it fits one broadcast, texts are scored where they lie. Beyond that, each text is
-joined with the counts of its rare contexts; see :mod:`termtally.llm.context_counts`.
+The model grows with the corpus. While it fits one broadcast, texts are scored where they lie. Beyond that, blocks of
+texts are joined with the counts of their rare contexts; see :mod:`termtally.llm.context_counts`.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from typing import Self
 
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.llm.bit_mixing import INITIAL_WEIGHTS, TABLE_BYTES, BitMixer, count_grams, gram_keys, learn_weights
-from termtally.llm.context_counts import HEAD_BYTES, ContextCounts, fetched_counts
+from termtally.llm.bit_mixing import INITIAL_WEIGHTS, TABLE_BYTES, BitCounts, BitMixer, count_grams, learn_weights
+from termtally.llm.context_counts import HEAD_BYTES, ContextCounts
 from termtally.llm.rows import DOC_FIELD, keyed_texts
 from termtally.llm.tasks import Columns, map_batches, map_groups, map_texts, text_slices
 from termtally.sources.scratch import materialize
@@ -43,35 +44,25 @@ def _shards(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _weights(grams: DataFrame, counts: ContextCounts) -> np.ndarray:
-    shared = grams.sparkSession.sparkContext.broadcast(counts.head)
-
-    def want(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            own = batch["gram"].to_numpy()
-            for keys in gram_keys(own):
-                lacked = shared.value.lacks(keys)
-                yield own[lacked], keys[lacked]
-
-    def learn(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tables = shared.value, *fetched_counts(batch)
+    def learn(batch: pa.RecordBatch, tables: tuple[BitCounts, ...]) -> Iterator[Columns]:
         for shard in _shards(batch):
             yield np.arange(INITIAL_WEIGHTS.size), learn_weights(*shard, tables).ravel()
 
     n_shards = max(math.ceil(grams.count() / _GRAMS_PER_SHARD), 1)
-    grams = counts.fetch(grams, "gram", map_batches(grams.select("gram"), want, "gram bigint, key bigint"))
     grams = grams.withColumn("draw", F.xxhash64("gram")).withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-    learned = map_groups(grams, ["shard", "draw"], learn, "place int, weight double", _GRAMS_PER_SHARD)
+    by_shard = partial(map_groups, grams, ["shard", "draw"], n_rows=_GRAMS_PER_SHARD)
+    schema = "place int, weight double"
+    learned = counts.map_blocks(grams, by_shard, lambda batch: batch["gram"].to_numpy(), learn, schema)
     weights = INITIAL_WEIGHTS.copy()
     for place, weight in learned.groupBy("place").avg("weight").collect():
         weights.flat[place] = weight
-    shared.destroy()
     return weights
 
 
 class ContextMixingModel:
     """Models a text as its words, with A-Z in lower case and a space after each, and then one byte for its end.
 
-    ``mixer`` is the part that is broadcast: the weights, and the head of ``counts``.
+    ``mixer`` is the part that every task gets: the weights, and the head of ``counts``.
     """
 
     def __init__(self, counts: ContextCounts, weights: np.ndarray):
@@ -95,19 +86,17 @@ class ContextMixingModel:
         ``doc`` is the document's key. Null and blank texts are the end byte alone, and long ones are scored in full.
         A result depends on no other row, so repeated rows get the same.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self.mixer)
-
-        def want(batch: pa.RecordBatch) -> Iterator[Columns]:
-            (head,) = shared.value.tables
-            owners, keys = head.lacked_by(batch["text"])
-            yield batch["doc"].take(owners), keys
-
-        def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
-            mixer = BitMixer(shared.value.tables + fetched_counts(batch), shared.value.weights)
-            yield batch["doc"], *mixer.code_lengths(batch["text"])
-
-        texts = keyed_texts(docs)
-        texts = self.counts.fetch(texts, "doc", map_texts(texts, want, f"{DOC_FIELD}, key bigint"))
-        measured = map_texts(texts, measure, f"{DOC_FIELD}, n_bits double, n_bytes bigint", TABLE_BYTES)
+        texts, weights = keyed_texts(docs), self.mixer.weights
+
+        def measure(batch: pa.RecordBatch, tables: tuple[BitCounts, ...]) -> Iterator[Columns]:
+            yield batch["doc"], *BitMixer(tables, weights).code_lengths(batch["text"])
+
+        measured = self.counts.map_blocks(
+            texts,
+            partial(map_texts, texts, n_bytes=TABLE_BYTES),
+            lambda batch: count_grams(batch["text"])[0],
+            measure,
+            f"{DOC_FIELD}, n_bits double, n_bytes bigint",
+        )
         rate = F.col("n_bits") / F.col("n_bytes")
         return measured.select("doc", "doc.doc_id", "n_bytes", "n_bits", rate.alias("bits_per_byte"))

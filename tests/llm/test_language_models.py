@@ -5,11 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from termtally.llm.bit_mixing import INITIAL_WEIGHTS, BitMixer, count_grams
+from termtally.llm.bit_mixing import INITIAL_WEIGHTS, BitMixer, count_grams, learn_weights
 from termtally.llm.context_mixing import ContextMixingModel
 from termtally.llm.unigram import UnigramModel
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, measured
 
 TRAINING = [*((i, prose(i, 150, 400)) for i in range(60)), *odd_rows(300)]
 
@@ -96,6 +96,31 @@ def test_a_context_votes_by_its_own_counts_and_an_unseen_one_not_at_all(spark):
     np.testing.assert_allclose(votes, weights * np.log((n_for + 0.2) / (n_against + 0.2)), atol=1e-5)
 
 
+def test_weights_take_the_newton_step_of_each_gate(model):
+    every = Counter(gram for _, text in TRAINING for gram in grams(text))
+    seen, taught = Counter(pair for gram in every.elements() for pair in bits_in_context(gram)), list(every)[::40]
+    gradients, curvatures = np.zeros((64, 5)), np.tile(20 * np.eye(5), (64, 1, 1))
+    for gram in taught:
+        counts = [(seen[context, bit] - 1, seen[context, 1 - bit]) for context, bit in bits_in_context(gram)]
+        for n_for, n_against in np.reshape(counts, (5, 8, 2)).transpose(1, 2, 0):
+            levels = np.minimum(np.log1p(2.5 * (n_for + n_against)) / math.log(3), 7).astype(int)
+            gate, inputs = 8 * levels[4] + levels[3], np.log((n_for + 0.2) / (n_against + 0.2))
+            error = every[gram] / (1 + math.exp(INITIAL_WEIGHTS[gate] @ inputs))
+            gradients[gate] += error * inputs
+            curvatures[gate] += error * np.outer(inputs, inputs)
+    steps = np.clip([np.linalg.solve(*system) for system in zip(curvatures, gradients)], -0.25, 0.25)
+    learned = learn_weights(np.array(taught), np.array([every[gram] for gram in taught]), model.mixer.tables)
+    np.testing.assert_allclose(learned, INITIAL_WEIGHTS + steps, atol=1e-5)
+
+
+def test_documents_share_their_requests_for_rare_contexts(spark):
+    docs = documents(spark, [(i, prose(i, 200, 100)) for i in range(500)]).checkpoint()
+    joined = ContextMixingModel.fit(docs, head_bytes=0)
+    with measured(spark) as work:
+        n_bytes = sum(row.n_bytes for row in joined.score(docs).collect())
+    assert work.bytes_shuffled < n_bytes
+
+
 @pytest.mark.parametrize("head_bytes", [0, 30_000])
 def test_context_mixing_scores_are_the_same_however_much_is_broadcast(spark, model, head_bytes):
     rows = [*((i, prose(100 + i, 30 * i, 900)) for i in range(9)), (9, noise(3, 999)), *odd_rows(3000)]

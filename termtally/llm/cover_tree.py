@@ -30,6 +30,12 @@ def chord(cosines: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows with a length of 1. They are scaled first, so that the squares neither overflow nor vanish."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Build a tree: the order of the points in it, and in that order the level at which each becomes a centre."""
     cosines = points @ points.T

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found exactly by traversing pairs of cover trees.
 
-Equal vectors become one weighted point. The points of a label are ordered so that close ones tend to be neighbours,
-and cut into blocks, each of which gets a cover tree. Spark pairs the trees of a label whose roots are close enough, and
-tasks traverse those pairs. They return counts and a spanning forest, never the pairs themselves.
+Equal vectors become one weighted point. The points of a label are ordered by their cell in a top level that all trees
+share (see :mod:`termtally.llm.cover_cells`), and cut into blocks, each of which gets a cover tree. A tree is paired
+with those that hold a cell within its reach, before any is moved. Tasks take square tiles of such pairs, so that a tree
+is shipped once for several. They return counts and a spanning forest, never the pairs themselves.
 
 How much the bounds prune depends on the data. Vectors that fill many dimensions evenly defeat them, as they do every
 exact method, and the work then grows with the square of a label's size.
@@ -13,37 +14,63 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.components import smallest_reachable, stars
-from termtally.llm.cover_tree import ROUNDING_SLACK, CoverTree, Ranges, arrange, chord, linked_ranges
-from termtally.llm.rows import block_pairs, numbered
-from termtally.llm.tasks import Columns, map_batches
+from termtally.llm.cover_cells import SAMPLE_POINTS, Cells
+from termtally.llm.cover_tree import CoverTree, Ranges, arrange, linked_ranges, unit_vectors
+from termtally.llm.rows import numbered
+from termtally.llm.tasks import Columns, map_batches, map_groups
 from termtally.sources.scratch import materialize
 from termtally.sources.tables import require_columns
 
 MIN_COSINE = 0.93
 
 _TREE_SIZE = 2048
+_TREES_PER_TILE_SIDE = 4
 _ORDERING_COMPONENTS = 32
 _TREES = """
-    group string, block bigint, summary struct<centre: array<double>, radius: double>,
+    group string, tree bigint, reached array<int>,
     content struct<nodes: array<bigint>, weights: array<bigint>, levels: array<tinyint>, points: binary>
 """
 
 
-def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for group, members in (row for batch in batches for row in zip(*batch.columns)):
-        nodes, weights, vectors = members.values.flatten()
-        points = vectors.flatten().to_numpy().reshape(len(nodes), -1)
-        # Scaled first, so that the squares neither overflow nor vanish.
-        points = points / np.abs(points).max(axis=1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
-        order, levels = arrange(points)
-        root = CoverTree(points[order], levels).level(0)
-        content = nodes.to_numpy()[order], weights.to_numpy()[order], levels, points[order].tobytes()
-        yield [group.as_py()], [nodes[0].as_py()], [(root.centres[0], root.radii[0])], [content]
+def _build_trees(points: DataFrame, cells: Cells, min_cosine: float) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(cells)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for group, tree, members in (row for batch in batches for row in zip(*batch.columns)):
+            nodes, weights, own_cells, vectors = members.values.flatten()
+            units = unit_vectors(vectors.flatten().to_numpy().reshape(len(nodes), -1))
+            reached = np.union1d(own_cells, shared.value.within_reach(units, min_cosine))
+            order, levels = arrange(units)
+            content = nodes.to_numpy()[order], weights.to_numpy()[order], levels, units[order].tobytes()
+            yield [group.as_py()], [tree.as_py()], [reached.tolist()], [content]
+
+    members = F.sort_array(F.collect_list(F.struct("node", "weight", "cell", "vector")))
+    return materialize(map_batches(points.groupBy("group", "tree").agg(members), build, _TREES))
+
+
+def _tiles(points: DataFrame, trees: DataFrame) -> DataFrame:
+    """``tile, group, tree, partners, content``: the trees of each tile, and the same or later ones that they meet.
+
+    A cell's points lie in consecutive trees, so each tree lists its own pairs from a few ranges.
+    """
+    spans = points.groupBy("group", "cell").agg(F.min("tree").alias("first"), F.max("tree").alias("last"))
+    ranges = (
+        trees.select("group", "tree", F.explode("reached").alias("cell"))
+        .join(spans.hint("merge"), ["group", "cell"])
+        .where(F.col("last") >= F.col("tree"))
+        .select("group", "tree", F.greatest("first", "tree").alias("first"), "last")
+        .distinct()
+    )
+    pairs = ranges.withColumn("partner", F.explode(F.sequence("first", "last")))
+    tile = F.xxhash64("group", *(F.floor(F.col(side) / _TREES_PER_TILE_SIDE) for side in ("tree", "partner")))
+    sides = F.stack(F.lit(2), "tree", "partner", "partner", F.lit(None)).alias("tree", "partner")
+    needs = pairs.select(tile.alias("tile"), "group", sides).groupBy("tile", "group", "tree")
+    listed = needs.agg(F.collect_set("partner").alias("partners"))
+    return listed.join(trees.drop("reached").hint("merge"), ["group", "tree"])
 
 
 class _Side:
@@ -76,37 +103,39 @@ class _Side:
         return nodes, nodes, n_partners[n_partners > 0]
 
 
-def _traverse_pairs(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[Columns]:
+def _traverse_pair(left: _Side, right: _Side, min_cosine: float) -> Iterator[Columns]:
     """``node, root, n_partners``: links that span the components, and the rows that a point links with."""
-    for *contents, is_self in (row for batch in batches for row in zip(*batch.columns)):
-        (left, right), links = map(_Side, contents), []
-        for ours, theirs in linked_ranges(left.tree, right.tree, min_cosine):
-            left.link(ours, right.weights(theirs))
-            right.link(theirs, left.weights(ours))
-            links.append(stars(left.nodes[ours.starts], right.nodes[theirs.starts]))
-        nodes, roots = stars(*map(np.concatenate, zip(*links, left.chains(), right.chains())))
-        yield nodes, roots, np.zeros(len(nodes), np.int64)
-        yield left.partner_rows()
-        if not is_self.as_py():
-            yield right.partner_rows()
-
-
-def _traverse(points: DataFrame, min_cosine: float, tree_size: int) -> DataFrame:
-    members = F.sort_array(F.collect_list(F.struct("node", "weight", "vector"))).alias("members")
-    blocks = points.groupBy("group", F.floor(F.col("node") / tree_size)).agg(members).select("group", "members")
-
-    def roots_are_close(left: Column, right: Column) -> Column:
-        squares = F.zip_with(left["centre"], right["centre"], lambda a, b: (a - b) * (a - b))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return distance - left["radius"] - right["radius"] <= float(chord(min_cosine)) + ROUNDING_SLACK
-
-    pairs = block_pairs(map_batches(blocks, _build_trees, _TREES), roots_are_close)
+    links = []
+    for ours, theirs in linked_ranges(left.tree, right.tree, min_cosine):
+        left.link(ours, right.weights(theirs))
+        right.link(theirs, left.weights(ours))
+        links.append(stars(left.nodes[ours.starts], right.nodes[theirs.starts]))
+    nodes, roots = stars(*map(np.concatenate, zip(*links, left.chains(), right.chains())))
+    yield nodes, roots, np.zeros(len(nodes), np.int64)
+    yield left.partner_rows()
+    if left.nodes[0] != right.nodes[0]:
+        yield right.partner_rows()
+
+
+def _traverse_tiles(min_cosine: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    keys = list(zip(batch["group"].to_pylist(), batch["tree"].to_pylist()))
+    contents = dict(zip(keys, batch["content"]))
+    for (group, tree), partners in zip(keys, batch["partners"].to_pylist()):
+        for partner in partners:
+            yield from _traverse_pair(_Side(contents[group, tree]), _Side(contents[group, partner]), min_cosine)
+
+
+def _traverse(points: DataFrame, cells: Cells, min_cosine: float) -> DataFrame:
+    tiles = _tiles(points, _build_trees(points, cells.measured(points), min_cosine))
     found = "node bigint, root bigint, n_partners bigint"
-    return materialize(map_batches(pairs, partial(_traverse_pairs, min_cosine=min_cosine), found))
+    return materialize(map_groups(tiles, ["tile"], partial(_traverse_tiles, min_cosine), found, _TREES_PER_TILE_SIDE))
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, tree_size: int = _TREE_SIZE
+    embeddings: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    tree_size: int = _TREE_SIZE,
+    sample_points: int = SAMPLE_POINTS,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every ``(vec_id, embedding, label)`` row; an empty table gives none.
 
@@ -116,7 +145,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label or vector is null, or if the vector is empty, zero, or has a component that
     is null or not finite. Vectors of different lengths do not link. Repeated rows link with each other. A row without
-    an id links too, but is never kept. ``tree_size`` bounds the memory of a task and does not change the result.
+    an id links too, but is never kept. ``tree_size`` bounds the memory of a task, and ``sample_points`` the sample that
+    places the cells. Neither changes the result.
     """
     if not -1 <= min_cosine < 1:
         raise ValueError("min_cosine must be at least -1 and below 1")
@@ -129,9 +159,10 @@ def near_duplicate_vectors(
 
     distinct = usable.groupBy("group", "vector").agg(F.count("*").alias("weight"), F.min("vec_id").alias("smallest"))
     signs = F.transform(F.slice("vector", 1, _ORDERING_COMPONENTS), lambda x: x > 0)
-    points = numbered(distinct.withColumn("signs", signs), "group", "signs", "vector")
-    points = points.withColumnRenamed("position", "node")
-    found = _traverse(points, min_cosine, tree_size)
+    cells = Cells.fit(usable, sample_points)
+    points = numbered(cells.assign(distinct).withColumn("signs", signs), "group", "cell", "signs", "vector")
+    points = points.withColumnRenamed("position", "node").withColumn("tree", F.floor(F.col("node") / tree_size))
+    found = _traverse(points, cells, min_cosine)
     counts = found.groupBy("node").agg((F.sum("n_partners") - 1).alias("n_links"))
     links = found.where(F.col("node") != F.col("root")).select("node", "root")
     components = smallest_reachable(points.select("node", "smallest").join(counts, "node"), links)

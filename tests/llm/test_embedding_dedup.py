@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from termtally.llm.cover_tree import CoverTree, arrange, linked_ranges
 from termtally.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.graphs import smallest_reachable
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, measured, table_of
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -46,8 +46,8 @@ def test_the_traversal_gives_each_close_pair_once(n_dimensions):
     assert n_ranges < found.sum() / 3
 
 
-@pytest.mark.parametrize("tree_size", [16, 2048])
-def test_groups_match_brute_force(spark, tree_size):
+@pytest.mark.parametrize(("tree_size", "sample_points"), [(16, 2048), (2048, 2048), (7, 5)])
+def test_groups_match_brute_force(spark, tree_size, sample_points):
     rows = [(i, (vector * (1 + i % 2)).tolist(), i % 5 % 2) for i, vector in enumerate(clustered(3, 240, 4))]
     one = rows[0][1]
     rows += [rows[0], (1, one, 0), (None, one, 0), (300, one, None), (301, one, None), (302, one[:3], 0)]
@@ -70,7 +70,20 @@ def test_groups_match_brute_force(spark, tree_size):
     ]
     clashing = dict.fromkeys(["node", "group", "vector", "n_links", "kept"], F.lit("extra"))
     embeddings = table_of(spark, SCHEMA, rows).withColumns(clashing)
-    assert_rows(near_duplicate_vectors(embeddings, tree_size=tree_size), expected)
+    assert_rows(near_duplicate_vectors(embeddings, tree_size=tree_size, sample_points=sample_points), expected)
+
+
+def test_doubling_a_clustered_label_about_doubles_the_shuffle(spark):
+    random, shuffled = np.random.default_rng(0), []
+    for n_clusters in (40, 80):
+        vectors = np.repeat(random.normal(size=(n_clusters, 32)), 50, axis=0)
+        vectors += random.normal(size=vectors.shape) / 10
+        embeddings = table_of(spark, SCHEMA, [(i, vector, 0) for i, vector in enumerate(vectors)])
+        with measured(spark) as work:
+            found = near_duplicate_vectors(embeddings, tree_size=32).collect()
+        assert_rows(found, [(i, 49, i - i % 50, i % 50 == 0) for i in range(len(vectors))])
+        shuffled.append(work.bytes_shuffled)
+    assert shuffled[1] < 2.2 * shuffled[0]
 
 
 def test_an_empty_table_gives_no_rows(spark):

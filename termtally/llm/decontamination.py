@@ -1,142 +1,110 @@
 """Finding benchmark items in documents, also where some of their words were changed.
 
-An item with a budget of ``k`` edits is split into ``k + 1`` pieces. The edits cannot touch them all, so every passage
-within the budget holds one piece exactly. Only the words around such a hit are measured, with Myers' bit-parallel edit
-distance. The documents are scanned where they lie and never shuffled.
+See :mod:`termtally.llm.edit_matching` for the search. A benchmark that is measured to be small is broadcast, and the
+documents are searched where they lie. A larger one stays a table. The documents are then scanned once against a sieve
+of its pieces, which has a fixed size, and are searched for just the items whose pieces they hold.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtally.joins import small_side
+from termtally.joins import key_bytes, small_side
+from termtally.llm.edit_matching import ItemIndex
 from termtally.llm.rows import DOC_FIELD, keyed_rows, keyed_texts, whole_text
 from termtally.llm.tasks import Columns, map_texts
-from termtally.llm.words import Words, expand, run_hashes
+from termtally.llm.words import Words, run_hashes
 from termtally.sources.scratch import materialize
 from termtally.sources.tables import require_columns
 
 ERROR_RATE = 0.2
+MIN_WORDS = 5
 
-_BLOCK_BYTES = 16 << 20
-_ITEM_OVERHEAD_BYTES = 32
-_SIEVE_SLOTS_PER_PIECE = 64
-
-# A longer piece is looked up by its first words. That can only add hits, and every hit is measured.
-_MAX_PROBE_WORDS = 8
-
-
-def closest_passage(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:
-    """The smallest edit distance between a non-empty pattern and any stretch of the text, and where the first ends."""
-    positions = defaultdict(int)
-    for place, word in enumerate(pattern):
-        positions[word] |= 1 << place
-    last, every = 1 << len(pattern) - 1, (1 << len(pattern)) - 1
-    # One column of the distance table, as the rows in which it rises or falls.
-    rises, falls, distance = every, 0, len(pattern)
-    best = distance, 0
-    for end, word in enumerate(text, 1):
-        equal = positions.get(word, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & last) - bool(shrinks & last)
-        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & every, grows << 1 & level & every
-        best = min(best, (distance, end))
-    return best
-
-
-class _Pieces:
-    """The pieces of one length, by hash, behind a sieve that turns most words away in one lookup."""
-
-    def __init__(self, hashes: np.ndarray, items: np.ndarray, offsets: np.ndarray):
-        order = np.argsort(hashes)
-        self._hashes, self._items, self._offsets = hashes[order], items[order], offsets[order]
-        n_bits = (len(hashes) * _SIEVE_SLOTS_PER_PIECE).bit_length()
-        self._shift = 64 - n_bits
-        self._sieve = np.zeros(1 << n_bits, bool)
-        self._sieve[hashes >> self._shift] = True
-
-    def hits(self, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """For each run that is a piece: its place, the piece's item, and the piece's place in that item."""
-        places = np.flatnonzero(self._sieve[(runs >> self._shift).view(np.int64)])
-        firsts, lasts = (np.searchsorted(self._hashes, runs[places], side) for side in ("left", "right"))
-        found, ranks = expand(lasts - firsts)
-        pieces = firsts[found] + ranks
-        return zip(places[found].tolist(), self._items[pieces].tolist(), self._offsets[pieces].tolist())
-
-
-class _ItemIndex:
-    """A block of benchmark items, split into pieces."""
-
-    def __init__(self, texts: pa.Array, error_rate: float):
-        words = Words.folded(texts)
-        self._texts, self._lengths = words.texts(), words.counts
-        self._budgets = np.floor(self._lengths * error_rate).astype(np.int64)
-        n_pieces = np.minimum(self._budgets + 1, self._lengths)
-        items, ranks = expand(n_pieces)
-        starts, ends = (rank * self._lengths[items] // n_pieces[items] for rank in (ranks, ranks + 1))
-        sizes, hashes = np.minimum(ends - starts, _MAX_PROBE_WORDS), words.hashes()
-        self._pieces = {}
-        for size in np.unique(sizes).tolist():
-            owners, offsets = items[sizes == size], starts[sizes == size]
-            self._pieces[size] = _Pieces(run_hashes(hashes, size)[words.firsts[owners] + offsets], owners, offsets)
-
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """``(text, item, distance, end)`` for the closest passage of each text and item within the item's budget."""
-        words = Words.folded(texts)
+# The index of a block takes about eight times its text.
+_BLOCK_BYTES = 8 << 20
+_SIEVE_BITS = 28
+_LEAKS = f"{DOC_FIELD}, item_id bigint, distance int, end_word int"
+
+type _Indexer = Callable[[pa.Array], ItemIndex]
+
+
+def _search(batch: pa.RecordBatch, index: ItemIndex, item_ids: pa.Array) -> Iterator[Columns]:
+    rows, found, distances, ends = np.array(index.search(batch["text"]), np.int64).reshape(-1, 4).T
+    yield batch["doc"].take(rows), item_ids.take(found), distances, ends
+
+
+def _indexed(items: pa.Table, indexer: _Indexer) -> tuple[ItemIndex, pa.Array]:
+    return indexer(items["text"].combine_chunks()), items["item_id"].combine_chunks()
+
+
+def _held_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``doc, piece`` for every ``size, piece`` that a text holds, and for a few runs of words that are no piece."""
+    sizes = [size for (size,) in pieces.select("size").distinct().collect()]
+    slots = pieces.select(F.shiftrightunsigned("piece", 64 - _SIEVE_BITS).cast("int").alias("slot"))
+    filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow()
+    sieve = np.zeros(1 << _SIEVE_BITS - 6, np.int64)
+    sieve[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def sift(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = Words.folded(batch["text"])
         hashes, owners = words.hashes(), words.owners()
-        origins = defaultdict(set)
-        for size, pieces in self._pieces.items():
-            for place, item, offset in pieces.hits(run_hashes(hashes, size)):
-                origins[owners[place], item].add(place - offset)
-        for (text, item), places in origins.items():
-            starts, ends = np.clip(self._stretches(item, places), *words.firsts[text : text + 2])
-            pattern = self._texts[item].split()
-            measured = (closest_passage(pattern, passage.split()) for passage in words.passages(starts, ends))
-            distance, end = min((distance, start + end) for start, (distance, end) in zip(starts, measured))
-            if distance <= self._budgets[item]:
-                yield text, item, distance, end - words.firsts[text]
-
-    def _stretches(self, item: int, origins: set[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Disjoint stretches that hold every match of an item that, if exact, would start at an origin."""
-        ordered = np.array(sorted(origins))
-        starts, ends = ordered - self._budgets[item], ordered + self._lengths[item] + self._budgets[item]
-        opens = np.concatenate([[True], starts[1:] > ends[:-1]])
-        return starts[opens], ends[np.roll(opens, -1)]
-
-
-def _search_block(texts: DataFrame, items: pa.Table, error_rate: float) -> DataFrame:
-    index = _ItemIndex(items["text"].combine_chunks(), error_rate)
-    shared = texts.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
+        for runs in (run_hashes(hashes, size) for size in sizes):
+            own_slots = (runs >> 64 - _SIEVE_BITS).view(np.int64)
+            places = np.flatnonzero(shared.value[own_slots >> 6] >> (own_slots & 63) & 1)
+            rows, held = np.unique([owners[places], runs[places].view(np.int64)], axis=1)
+            yield batch["doc"].take(rows), held
 
-    def search(batch: pa.RecordBatch) -> Iterator[Columns]:
-        index, item_ids = shared.value
-        rows, found, distances, ends = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 4).T
-        yield batch["doc"].take(rows), item_ids.take(found), distances, ends
+    return map_texts(texts, sift, f"{DOC_FIELD}, piece bigint")
+
+
+def _joined_leaks(texts: DataFrame, items: DataFrame, indexer: _Indexer, n_blocks: int) -> DataFrame:
+    """A document meets its candidates block by block, so that no row holds more of the benchmark than a block."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
+        own = indexer(batch["text"]).pieces
+        yield batch["item"].take(own.items), own.sizes, own.hashes.view(np.int64)
 
-    return map_texts(texts, search, f"{DOC_FIELD}, item_id bigint, distance int, end_word int")
+    def search(batch: pa.RecordBatch) -> Iterator[Columns]:
+        wanted = pa.Table.from_struct_array(batch["candidates"].flatten())
+        return _search(batch, *_indexed(wanted.group_by(wanted.column_names, use_threads=False).aggregate([]), indexer))
+
+    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")))
+    pieces = materialize(map_texts(items, cut, "item bigint, size int, piece bigint"))
+    pairs = _held_pieces(texts, pieces).join(pieces.hint("merge"), "piece").select("doc", "item").distinct()
+    candidates = (
+        pairs.join(items.hint("merge"), "item")
+        .groupBy("doc", F.pmod("item", F.lit(n_blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("candidates"))
+    )
+    return map_texts(texts.join(candidates.hint("merge"), "doc"), search, _LEAKS)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_bytes: int) -> DataFrame:
-    """``doc, item_id, distance, end_word``. The benchmark is broadcast in blocks, each of which scans the texts."""
+def _leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int, block_bytes: int) -> DataFrame:
+    """``doc, item_id, distance, end_word``, perhaps repeated."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     require_columns(benchmark, {"item_id": None, "text": None})
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
-    blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == block) for block in range(n_blocks))
-    return reduce(DataFrame.union, (_search_block(keyed_texts(docs), block.toArrow(), error_rate) for block in blocks))
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
+    n_bytes = items.agg(key_bytes("text")).first()[0]
+    texts, indexer = keyed_texts(docs), partial(ItemIndex, error_rate=error_rate, min_words=min_words)
+    if n_bytes > block_bytes:
+        return _joined_leaks(texts, items, indexer, math.ceil(n_bytes / block_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast(_indexed(items.toArrow(), indexer))
+    return map_texts(texts, lambda batch: _search(batch, *shared.value), _LEAKS)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = _BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id, contaminated, n_matches, matches`` for every row, against a benchmark of ``item_id, text``.
 
@@ -144,12 +112,16 @@ def find_contamination(
     ``floor(n * error_rate)`` inserted, deleted or replaced words turn it into a passage of the text. Each match has the
     ``item_id``, the smallest such ``distance`` and the ``end_word`` of the first passage at that distance.
 
+    An item of fewer than ``min_words``, such as "Yes.", stands in countless texts by chance. It matches only a text
+    that has no more words than itself.
+
     Texts and items of any length are searched in full; null ones and those without words match nothing. Repeated items
     count once, repeated documents get the same result, and null ids are passed on. With an empty benchmark every
     document is clean, and no documents give no rows. ``block_bytes`` bounds memory and does not change the result.
     """
     match = F.struct("item_id", "distance", "end_word")
-    leaks = _leaks(docs, benchmark, error_rate, block_bytes).groupBy("doc").agg(F.collect_set(match).alias("matches"))
+    found = _leaks(docs, benchmark, error_rate, min_words, block_bytes)
+    leaks = found.groupBy("doc").agg(F.collect_set(match).alias("matches"))
     matches = F.sort_array(F.coalesce("matches", F.array()))
     return (
         keyed_texts(docs)
@@ -163,7 +135,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_words: int = MIN_WORDS
+) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    contaminated = materialize(_leaks(docs, benchmark, error_rate, _BLOCK_BYTES).select("doc").distinct())
+    contaminated = materialize(_leaks(docs, benchmark, error_rate, min_words, _BLOCK_BYTES).select("doc").distinct())
     return keyed_rows(docs).join(small_side(contaminated), "doc", "left_anti").select("row.*")

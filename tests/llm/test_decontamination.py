@@ -1,13 +1,16 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termtally.llm.decontamination import closest_passage, drop_contaminated, find_contamination
+from termtally.llm import edit_matching
+from termtally.llm.decontamination import drop_contaminated, find_contamination
+from termtally.llm.edit_matching import ItemIndex, closest_passage
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, measured, table_of
 
 
 def benchmark(spark, items):
@@ -46,12 +49,12 @@ def test_matches_are_those_of_brute_force(spark, block_bytes):
     expected = []
     for doc_id, text in rows:
         words = re.findall(r"\w+", (text or "").lower())
-        measured = [(item_id, *by_table(item.split(), words), len(item.split())) for item_id, item in items]
-        matches = [match[:3] for match in measured if 5 * match[1] <= match[3]]
+        closest = [(item_id, *by_table(item.split(), words), len(item.split())) for item_id, item in items]
+        matches = [match[:3] for match in closest if 5 * match[1] <= match[3]]
         expected.append((doc_id, bool(matches), len(matches), matches))
     assert {0, 1, 2, 3} <= {match[1] for *_, matches in expected for match in matches}
     table = benchmark(spark, [*items, items[0], (50, None), (51, ""), (None, "?!")])
-    found = find_contamination(documents(spark, rows), table, block_bytes=block_bytes).collect()
+    found = find_contamination(documents(spark, rows), table, min_words=1, block_bytes=block_bytes).collect()
     assert_rows([(*row[:3], list(map(tuple, row.matches))) for row in found], expected)
 
 
@@ -62,6 +65,49 @@ def test_an_item_at_the_end_of_a_long_text_drops_it_but_one_across_two_texts_doe
     assert_rows(drop_contaminated(docs, benchmark(spark, [(None, " ".join(item))])), documents(spark, clean))
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.text("abc", max_size=8),
+    st.lists(st.text("abcd", min_size=1, max_size=16), min_size=1, max_size=6),
+    st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4),
+    st.sampled_from([0, 0.2, 0.45]),
+)
+def test_items_with_a_shared_opening_are_found_wherever_they_are_cut(opening, endings, noise, error_rate):
+    items = [opening + ending for ending in endings]
+    texts = [*noise, *(text + item[:3] + item[4:] + text for text, item in zip(noise, items))]
+    closest = [(t, i, *by_table(item, text)) for t, text in enumerate(texts) for i, item in enumerate(items)]
+    index = ItemIndex(pa.array(map(" ".join, items)), error_rate, min_words=1)
+    expected = [match for match in closest if match[2] <= len(items[match[1]]) * error_rate]
+    assert sorted(index.search(pa.array(map(" ".join, texts)))) == expected
+
+
+def test_a_template_does_not_make_every_item_a_candidate(monkeypatch):
+    # The question is made up for the test.
+    opening, passages = "which of the following is", []
+    monkeypatch.setattr(edit_matching, "closest_passage", lambda *pair: passages.append(pair) or closest_passage(*pair))
+    items = [f"{opening} {prose(i, 15)}" for i in range(2000)]
+    texts = [*(f"{prose(5000 + i, 150)} {opening} {prose(6000 + i, 150)}" for i in range(50)), items[7]]
+    index = ItemIndex(pa.array(items), 0.2, min_words=5)
+    assert (index.pieces.offsets + index.pieces.sizes > 5).all()
+    assert index.search(pa.array(texts)) == [(50, 7, 0, 20)] and len(passages) == 1
+
+
+def test_a_larger_benchmark_adds_no_scan_of_the_documents(spark, tmp_path):
+    documents(spark, [(i, prose(i, 20)) for i in range(5000)]).write.parquet(str(tmp_path / "docs"))
+    items = benchmark(spark, [(i, prose(i, 20)) for i in range(40)])
+    with measured(spark) as work:
+        found = find_contamination(spark.read.parquet(str(tmp_path / "docs")), items, block_bytes=300).collect()
+    assert sorted(row.doc_id for row in found if row.contaminated) == list(range(40))
+    assert work.rows_read // 5000 == 3
+
+
+def test_a_very_short_item_matches_only_a_text_that_is_nothing_else(spark):
+    texts = ["she said yes to it", "YES!", "so one two three four five", "so one two three four"]
+    items = benchmark(spark, [(1, "Yes."), (2, "one two three four five"), (3, "one two three four")])
+    found = find_contamination(documents(spark, list(enumerate(texts))), items)
+    assert_rows(found.select("doc_id", "matches.item_id"), [(0, []), (1, [1]), (2, [2]), (3, [2])])
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])), [(1, False, 0, [])])
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []

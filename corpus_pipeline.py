@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 folder of tables that :mod:`termtally.llm.queries` describes. All but the last return the columns of ``docs``, whatever
-else those are named, and an empty input gives an empty output.
+else those are named, and an empty input gives an empty output. Every stage takes a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +60,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read from there.
+
+    If ``output`` names a new folder, the packed sequences go there instead, and nothing else need be kept.
+    """
     folder, docs = scratch_folder(spark, "corpus"), table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = output if output and stage is pack else f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -7,6 +7,7 @@ MAX_LISTED_KEYS = 1000
 
 _MAX_BROADCAST_ROWS = 100_000
 _MAX_BROADCAST_KEY_BYTES = 32 << 20
+_MAX_LISTED_FILES = 50_000
 _KEY_OVERHEAD_BYTES = 32
 
 
@@ -49,3 +50,10 @@ class KeyMatcher:
         The values of the first key column reach the scan and prune it: as a list if they are few, else as a range.
         """
         return rows.where(self._may_match).join(self._keys, self._keys.columns, "left_semi")
+
+    def matching_wide(self, table: DataFrame) -> DataFrame:
+        """The same for a stored table of wide rows. A scan of its keys first finds the files that are worth reading."""
+        file = F.col("_metadata.file_name")
+        holders = self.matching(table.withColumn("file", file)).select("file").distinct()
+        files = [name for (name,) in holders.limit(_MAX_LISTED_FILES + 1).collect()]
+        return self.matching(table.where(file.isin(files)) if len(files) <= _MAX_LISTED_FILES else table)

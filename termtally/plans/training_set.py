@@ -60,7 +60,9 @@ class TrainingSet:
 
     def apply_streamed(self, changes: DataFrame, superseded: DataFrame, batch: int) -> None:
         """Take a stream's newest change to each of some documents, and the streamed changes that those supersede."""
-        originals = materialize(KeyMatcher(changes.select("doc_id")).matching(self.snapshots.newest()))
+        originals = self.snapshots.newest()
+        if self.snapshots.names():
+            originals = materialize(KeyMatcher(changes.select("doc_id")).matching_wide(originals))
         versions = latest_changes(superseded.unionByName(originals.drop("written_by")))
         effective = self.edits.add(batch, _newer(changes, originals))
         replaced = versions.join(effective, "doc_id", "left_semi").where(~F.col("deleted"))

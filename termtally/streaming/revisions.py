@@ -16,13 +16,16 @@ FACT_FIELDS = "doc_id bigint, kind string, time bigint, serial bigint"
 # Up to 64 neighbouring ids share an entry of the state, and with it one call of Python.
 _ID_BITS_PER_ENTRY = 6
 
+# What stands for null within the state, because pandas would round a column of integers that has one.
+_NULLS = dict.fromkeys(("doc_id", "time", "serial"), -(1 << 63))
+
 
 def revisions(facts: DataFrame) -> DataFrame:
     """For each document that a batch changes: its facts from before, with a ``sign`` of -1, and from now on, with 1.
 
-    ``facts`` is a stream that starts with the :data:`FACT_FIELDS`, none of them null. Any further columns are strings,
-    binaries or booleans. A document has one fact of each ``kind``: that with the greatest ``time``, then ``serial``.
-    Older and repeated facts give no rows, whenever they come.
+    ``facts`` is a stream that starts with the :data:`FACT_FIELDS`. Any further columns are strings, binaries or
+    booleans. A document has one fact of each ``kind``: that with the greatest ``time``, then ``serial``, where null is
+    the smallest. Older and repeated facts give no rows, whenever they come.
     """
     columns = facts.columns
 
@@ -38,11 +41,13 @@ def revisions(facts: DataFrame) -> DataFrame:
             signed = [(*fact, sign) for sign, held in ((-1, before), (1, after)) for fact in held.values()]
             yield pd.DataFrame([fact for fact in signed if fact[0] in changed], columns=[*columns, "sign"])
 
-    entries = facts.withColumn("entry", F.shiftright("doc_id", _ID_BITS_PER_ENTRY)).groupBy("entry")
-    return entries.applyInPandasWithState(
+    filled = facts.withColumns({name: F.coalesce(name, F.lit(null)) for name, null in _NULLS.items()})
+    entries = filled.withColumn("entry", F.shiftright("doc_id", _ID_BITS_PER_ENTRY)).groupBy("entry")
+    revised = entries.applyInPandasWithState(
         revise,
         outputStructType=StructType(list(facts.schema)).add("sign", "integer"),
         stateStructType=StructType().add("facts", ArrayType(facts.schema)),
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return revised.withColumns({name: F.nullif(name, F.lit(null)) for name, null in _NULLS.items()})

@@ -1,5 +1,6 @@
 import pytest
 
+from termtally import joins
 from termtally.errors import StorageError
 from termtally.sources import models
 from termtally.sources.batches import BatchTable, Snapshots, upserted
@@ -90,3 +91,19 @@ def test_an_upsert_gives_a_new_snapshot_and_leaves_the_old(spark, tmp_path, rows
     assert_rows(before, rows(x=1, y=1))
     assert_rows(after, rows(x=1, y=2, z=2))
     assert snapshots.names() == ["first", "a name/with: anything"]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "listed_keys"), [(0, 1), (1 << 20, 1000)])
+def test_a_wide_lookup_opens_only_the_files_that_hold_its_keys(
+    spark, tmp_path, rows, monkeypatch, broadcast_bytes, listed_keys
+):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEY_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed_keys)
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    table.add(0, rows(y=1))
+    table.add(1, rows(x=1, z=1))
+    keys = table_of(spark, "term string", [("x",), ("x",), ("z",), ("absent",)])
+    found = joins.KeyMatcher(keys).matching_wide(spark.read.parquet(table.path))
+    for file in tmp_path.glob("batch=0/part-*"):
+        file.write_text("damaged for the test, so that opening it would fail")
+    assert_rows(found.select("term", "n"), [("x", 1), ("z", 1)])

@@ -23,6 +23,7 @@ from termtally.streaming import lines
 from termtally.streaming.feed import ClassVolume, DailyModelClassifier, FeedClassifier, ReviewAccuracy
 from termtally.streaming.lines import LineClassifier
 from termtally.streaming.metrics import RunningMetrics
+from termtally.streaming.revisions import FACT_FIELDS, revisions
 from termtally.streaming.training import ChangeFollower, FileTrainer
 from tests.awkward_tables import awkward_tables, write_table
 from tests.support import assert_matches_sql, assert_rows, instant, measured, table_of, texts_of, write_files
@@ -143,6 +144,19 @@ def test_streamed_edits_reach_the_corpus_unless_a_batch_made_newer_ones(spark, t
         job.training_set.apply(table_of(spark, schemas.CHANGES, []), "too late")
 
 
+def test_a_newer_fact_withdraws_the_one_before_and_null_is_the_oldest(spark, tmp_path):
+    schema, large, found = f"{FACT_FIELDS}, text string", (1 << 62) + 1, []
+    first, newer = (large, "a", None, None, None), (large, "a", -7, 0, "new")
+    neighbour = (large + 1, "a", 5, large, "neighbour")
+    for facts in ([first, neighbour], [newer, first, neighbour, (large + 1, "a", 5, large - 1, "older")]):
+        table_of(spark, schema, facts).write.mode("append").parquet(str(tmp_path / "facts"))
+        stream = revisions(spark.readStream.schema(schema).parquet(str(tmp_path / "facts")))
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: found.append(rows.collect()))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    assert_rows(found[0], [(*first, 1), (*neighbour, 1)])
+    assert_rows(found[1], [(*first, -1), (*newer, 1)])
+
+
 def keyed_rows(source, keys):
     time = instant("2025-01-02")
     return {

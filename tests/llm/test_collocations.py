@@ -55,7 +55,7 @@ def brute_force(rows, min_count=10, max_words=3, covering_percent=50, top=2000):
 def babble(seed, n_rows):
     """Texts in which a third of the word pairs are the same one."""
     draw = random.Random(seed)
-    words = ["of the"] * 12 + ["New York", "new york city", "É", "é", "漢", "￿", "🙂", "a\xa0b", "\x00", *"abcdef"]
+    words = ["of the"] * 12 + ["New York", "new york city", "É", "é", "漢", "\uffff", "🙂", "a\xa0b", "\x00", *"abcdef"]
     gaps = [" "] * 30 + ["\t", "  ", *".,;:!?\n\x0b\x0c\r", ". "]
     texts = ("".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randrange(80))) for _ in range(n_rows))
     return [(draw.choice(["en", "en", "", "two words", "und", None]), text) for text in texts]

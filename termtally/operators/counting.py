@@ -1,7 +1,7 @@
 """Training is counting.
 
 A *count table* is ``(label, term, n)``: occurrences per class and term, plus one row per class with a null term that
-counts its documents. Holding both in one table lets one scan train a model and one commit change it. Every
+counts its documents. Holding both in one table lets one scan train a model and one step change it. Every
 aggregate here is summed within each task first, so a dominant class or term costs one row per task.
 """
 

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Parquet skips pages by each value of a list up to this length, and beyond it only by their range.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
+    # A piece of a remote tree names its files one by one, and Spark would look them up in as many as 10,000 tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,15 +64,26 @@ class Location:
 
     def walk(self) -> Iterator[tuple[str, int]]:
         """The relative path and the size of every file below this folder, as the store lists them, page by page."""
-        files, n_skipped = self._fs.listFiles(self._path, True), len(self.absolute().rstrip("/")) + 1
-        while files.hasNext():
-            status = files.next()
-            yield status.getPath().toString()[n_skipped:], status.getLen()
+
+        def below(folder: JavaObject, prefix: str) -> Iterator[tuple[str, int]]:
+            # Unlike a recursive listing, this one does not fetch the blocks and owners of every file.
+            entries = self._fs.listStatusIterator(folder)
+            while entries.hasNext():
+                entry = entries.next()
+                path = entry.getPath()
+                if entry.isDirectory():
+                    yield from below(path, f"{prefix}{path.getName()}/")
+                else:
+                    yield prefix + path.getName(), entry.getLen()
+
+        return below(self._path, "")
 
     def first_file(self) -> str | None:
         """This file, or some file in or below this folder that is not hidden."""
+        if self.is_file():
+            return self.absolute()
         visible = (path for path, _ in (self.walk() if self.exists() else ()) if not re.search("(^|/)[._]", path))
-        return next((f"{self.absolute()}/{path}".rstrip("/") for path in visible), None)
+        return next((f"{self.absolute()}/{path}" for path in visible), None)
 
     def require_readable(self, relative_path: str) -> None:
         """Open a file below this folder, and close it again unread."""

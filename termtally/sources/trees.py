@@ -42,15 +42,16 @@ class MountedTree(FileSet):
             pending = entries.where("is_folder").select("path").repartition(min(cores, n_pending + 1), "path")
         listing = reduce(DataFrame.union, found)
         self._files = listing.where(~is_hidden("path"))
-        self._n_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK, n_bytes // self._split_bytes)
+        self._n_files, self._n_splits = n_files, n_bytes // self._split_bytes
+        self._min_tasks = max(min(cores, n_files + 1), n_files // _FILES_PER_TASK)
         self.paths = self._files.select("path")
         self.hidden_paths = listing.where(is_hidden("path")).select("path")
 
     def contents(self) -> DataFrame:
-        return self._read(n_bytes=-1)
+        return self._read(n_bytes=-1, n_tasks=max(self._min_tasks, min(self._n_splits, self._n_files)))
 
     def readable(self) -> DataFrame:
-        return self._read(n_bytes=0).select("path")
+        return self._read(n_bytes=0, n_tasks=self._min_tasks).select("path")
 
     def passages(self) -> DataFrame:
         """A plain file is read in ranges of ``spark.sql.files.maxPartitionBytes``, which go to different tasks."""
@@ -60,10 +61,10 @@ class MountedTree(FileSet):
         ranges = self._files.withColumn("start", F.explode(starts)).select(
             "path", is_packed("path").alias("is_packed"), "start", F.when(end < size, end).alias("end")
         )
-        dealt = ranges.repartition(self._n_tasks, "path", "start")
+        dealt = ranges.repartition(max(self._min_tasks, self._n_splits), "path", "start")
         runs = dealt.mapInArrow(partial(local_files.read_ranges, self._root), _CONTENTS)
         return runs.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
-    def _read(self, n_bytes: int) -> DataFrame:
+    def _read(self, n_bytes: int, n_tasks: int) -> DataFrame:
         read = partial(local_files.read_files, self._root, n_bytes)
-        return self.paths.repartition(self._n_tasks, "path").mapInArrow(read, _CONTENTS)
+        return self.paths.repartition(n_tasks, "path").mapInArrow(read, _CONTENTS)

@@ -9,7 +9,7 @@ by id, and any block can be decoded on its own.
 import logging
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 BLOCK_IDS = 1 << 21
 
+# Each call of the encoder looks through all the words that it remembers, so fewer and larger calls cost less.
+_SLICES_PER_CALL = 3
+
 _BLOCKS = """
     part struct<doc_id: bigint, digest: bigint>, start bigint, n_ids bigint,
     doc_ids array<bigint>, lengths array<int>, block binary
@@ -117,7 +120,7 @@ def write_token_files(
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
-        for batch in text_slices(batches, ENCODING_BYTES):
+        for batch in map(pa.concat_batches, batched(text_slices(batches, ENCODING_BYTES), _SLICES_PER_CALL)):
             ids, offsets = worker_encoder(definition.value).encode(batch["text"], end_id)
             yield from zip(batch["doc"].to_pylist(), np.split(ids, offsets[1:-1]))
 

@@ -144,7 +144,8 @@ class WeightTable:
         ``settings`` is a generator that repeats each joined row under further keys.
 
         With a tail, a task sums the terms that it finds in the head into one row per document, and counts the repeats
-        of each that it misses. Both kinds of row share one shuffle. From there only the missed terms go to the tail.
+        of each that it misses. Both kinds of row share one shuffle. The wide sums then stay where they are, while the
+        missed terms go to the tail and return to them.
         """
         rows, features = self._with_head(terms), [name for name in terms.columns if name not in keys]
         if settings is not None:
@@ -159,10 +160,14 @@ class WeightTable:
         # Both branches read every sum and filter on one, so nothing is pruned or pushed down to set their scans apart.
         in_head = F.col("n_missed") == 0
         head_sums = F.when(in_head, F.struct(*per_class, *totals)).alias("head_sums")
-        carried = summed.select("head_key.*", "missed_term.*", "n_missed", head_sums)
-        rare = carried.where(~in_head).join(self.tail, _keys(self.tail), "left")
-        completed = rare.unionByName(carried.where(in_head), allowMissingColumns=True).withColumns(derived)
-        return _add_missed_terms(completed, keys, n_classes, per_class, totals)
+        carried = summed.select(*groups, "n_missed", head_sums)
+        missed = carried.where(~in_head).select("head_key.*", "missed_term.*", "n_missed", "head_sums")
+        # A literal null would be folded away. With this one, both sides of the union lie alike and need no new shuffle.
+        home = {**groups, "missed_term": F.when(in_head, F.struct(*features))}
+        rare = missed.join(self.tail, _keys(self.tail), "left").withColumns(home).drop(*keys).repartition(*groups)
+        completed = rare.unionByName(carried.where(in_head), allowMissingColumns=True).select("*", "head_key.*")
+        sums = _add_missed_terms(completed.withColumns(derived), list(groups), n_classes, per_class, totals)
+        return sums.select("head_key.*", *per_class, *totals)
 
     def _with_head(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.head), _keys(self.head), "left")

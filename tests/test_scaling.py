@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtally import joins, scorer_for, tokenize
 from termtally.errors import StorageError
 from termtally.operators.scoring import lookup_likelihoods, score_documents
-from termtally.operators.weights import BROADCAST_BYTES_SETTING, ROW_OVERHEAD_BYTES
+from termtally.operators.weights import BROADCAST_BYTES_SETTING, DENSE_CLASSES_SETTING, ROW_OVERHEAD_BYTES
 from termtally.queries import classification_sql, models_sql
 from termtally.queries.catalog import all_queries
 from termtally.queries.dataset import Dataset
@@ -104,8 +104,26 @@ def test_frequent_terms_are_summed_before_any_shuffle(spark, awkward_dir, config
     docs = spark.range(100, numPartitions=3).select((F.col("id") * 2).alias("doc_id"), tokens.alias("tokens"))
     with measured(spark) as work:
         assert len(scorer.predict(docs).collect()) == 100
-    # A document's sums are shuffled twice, each of its two missed terms at most three times, and the tail once.
-    assert work.rows_shuffled <= 100 * (2 + 2 * 3) + scorer.table.tail.count()
+    # A document's sums are shuffled once, each of its two missed terms three times, and the tail once.
+    assert work.rows_shuffled <= 100 * (1 + 2 * 3) + scorer.table.tail.count()
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 20_000},
+        {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"},
+        {"spark.sql.adaptive.enabled": False},
+        {"spark.sql.unionOutputPartitioning": False},
+        {DENSE_CLASSES_SETTING: 2},
+    ],
+    ids=["merged partitions", "broadcast tail", "not adaptive", "plain union", "sparse sums"],
+)
+def test_missed_terms_return_to_their_document_under_any_plan(spark, sample_dir, configure, settings):
+    shuffled = {"spark.sql.shuffle.partitions": 11, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for key, value in {BROADCAST_BYTES_SETTING: 100_000, **shuffled, **settings}.items():
+        configure(key, value)
+    assert_matches_sql(all_queries()["predict"](spark, sample_dir), classification_sql.PREDICT, sample_dir)
 
 
 @pytest.mark.parametrize("key_bytes", [None, 0, 1 << 20], ids=["whole", "many batch terms", "few batch terms"])

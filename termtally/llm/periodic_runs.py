@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.llm.diagonals import find_runs
-from termtally.llm.rows import keyed_texts
-from termtally.llm.tasks import Columns, map_texts
+from termtally.llm.rows import keyed_texts, whole_text
+from termtally.llm.tasks import Columns, map_texts, text_column
 from termtally.llm.words import Words, byte_strings, text_bytes
+from termtally.sources.tables import require_columns
 
 MIN_WORDS = 12
 
@@ -22,10 +23,17 @@ _RUN_FIELDS = ("start", "length", "period")
 _RESULT = "doc_id bigint, n_words int, runs array<struct<start: int, length: int, period: int>>, collapsed string"
 
 
-def _collapsed(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """Each text without the words from any of the starts until before its end."""
-    n_edges = len(words.bounds)
-    is_kept = np.cumsum(np.bincount(starts, minlength=n_edges) - np.bincount(ends, minlength=n_edges))[:-1] == 0
+def _runs_and_kept(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of :func:`~termtally.llm.diagonals.find_runs`, and for each word whether it is no repeat in any run."""
+    runs, n_edges = find_runs(words.vocabulary()[1], words.firsts, min_words), len(words.bounds)
+    texts, starts, lengths, periods = runs.T
+    origins = words.firsts[texts] + starts
+    edges = np.bincount(origins + periods, minlength=n_edges) - np.bincount(origins + lengths, minlength=n_edges)
+    return runs, np.cumsum(edges)[:-1] == 0
+
+
+def _collapsed(words: Words, is_kept: np.ndarray) -> list[bytes]:
+    """The kept words of each text, joined by single spaces."""
     content, bounds = text_bytes(byte_strings(words.content, words.bounds).filter(is_kept))
     firsts = np.searchsorted(np.flatnonzero(is_kept), words.firsts)
     return Words(content, bounds, firsts, words.origins[is_kept]).texts()
@@ -33,11 +41,21 @@ def _collapsed(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[bytes
 
 def _search(min_words: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     words = Words.split(batch["text"])
-    texts, starts, lengths, periods = find_runs(words.vocabulary()[1], words.firsts, min_words).T
-    fields = pa.StructArray.from_arrays([starts, lengths, periods], _RUN_FIELDS)
-    runs = pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(batch) + 1)), fields)
-    origins = words.firsts[texts] + starts
-    yield batch["doc_id"], words.counts, runs, _collapsed(words, origins + periods, origins + lengths)
+    runs, is_kept = _runs_and_kept(words, min_words)
+    texts, *fields = runs.T
+    structs = pa.StructArray.from_arrays(fields, _RUN_FIELDS)
+    by_text = pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(batch) + 1)), structs)
+    yield batch["doc_id"], words.counts, by_text, _collapsed(words, is_kept)
+
+
+def _cut(min_words: int, batch: pa.RecordBatch) -> pa.Array:
+    """Each text as it was written, but for the repeats and the whitespace before each of them."""
+    words, (content, offsets) = Words.split(batch["text"]), text_bytes(batch["text"])
+    _, is_kept = _runs_and_kept(words, min_words)
+    word_ends = np.concatenate([[0], offsets[words.owners()] + words.origins + np.diff(words.bounds) - 1])
+    kept, _ = text_bytes(byte_strings(content, np.append(word_ends, len(content))).filter(np.append(is_kept, True)))
+    n_bytes_cut = np.concatenate([[0], np.cumsum(np.diff(word_ends) * ~is_kept)])
+    return byte_strings(kept, offsets - n_bytes_cut[words.firsts])
 
 
 def find_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -55,6 +73,18 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return map_texts(keyed_texts(docs).select("doc.doc_id", "text"), partial(_search, min_words), _RESULT)
 
 
+def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every row with all its columns, and a ``text`` that has only the words that :func:`find_periodic_runs` keeps.
+
+    The layout survives, so the result can go on to line dedup or to training: a word goes with the whitespace before
+    it, and all other whitespace stays. A text without a run is unchanged, also an empty one, and null stays null. Rows
+    of any length are rewritten one by one, repeated ones alike, and an empty table stays empty.
+    """
+    require_columns(docs, {"text": None})
+    cut = text_column(docs.sparkSession, partial(_cut, min_words), "string", text=whole_text())
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), cut))
+
+
 def summarize_runs(found: DataFrame) -> DataFrame:
     """A short row for each that :func:`find_periodic_runs` gives, to rank documents by and to compare results with.
 

@@ -1,13 +1,15 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termtally.llm.diagonals import find_runs, scan_diagonals
-from termtally.llm.periodic_runs import find_periodic_runs, summarize_runs
+from termtally.llm.periodic_runs import collapse_periodic_runs, find_periodic_runs, summarize_runs
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.runs import all_runs, collapsed, summary
-from tests.support import assert_rows
+from tests.support import assert_rows, table_of
 
 letters = st.lists(st.integers(0, 2), max_size=7)
 looping_texts = st.recursive(
@@ -96,3 +98,27 @@ def test_a_loop_at_the_end_of_a_very_long_text_is_found(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
 def test_tables_without_words(spark, rows):
     assert_rows(summarize_runs(find_periodic_runs(documents(spark, rows))), [(1, *summary([]))] * len(rows))
+    assert_rows(collapse_periodic_runs(documents(spark, rows)), documents(spark, rows))
+
+
+def test_collapsing_keeps_the_layout_and_all_other_columns(spark):
+    untouched = ["", " \n", None, "  no\tloop \r\n"]
+    cases = [("Title\n\n  ha" + " ha" * 20 + "\n\nThe end.\n", "Title\n\n  ha\n\nThe end.\n"), *zip(untouched, untouched)]
+    docs = table_of(spark, "text string, collapsed string", cases)
+    assert_rows(collapse_periodic_runs(docs), [(expected, expected) for _, expected in cases])
+
+
+def without_repeats(text, min_words):
+    runs = all_runs(text.encode().split(), min_words)
+    repeats = {place for start, length, period in runs for place in range(start + period, start + length)}
+    pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+    return "".join(piece for place, piece in enumerate(pieces) if place not in repeats)
+
+
+@pytest.mark.parametrize("min_words", [4, 12])
+def test_collapsing_matches_brute_force(spark, min_words):
+    random, gaps = np.random.default_rng(0), [" ", " ", "\n", "\t ", "\r\n\r\n", "\x0b\x0c"]
+    texts = ["".join(random.choice(gaps) + random.choice(["é", "a\xa0b"]) for _ in range(n)) for n in range(200)]
+    rows = [*odd_rows(4000), *enumerate(texts), (None, texts[-1].strip()), (7, "so on\n" * 2000)]
+    found = collapse_periodic_runs(documents(spark, rows), min_words).select("doc_id", "text")
+    assert_rows(found, [(doc_id, text and without_repeats(text, min_words)) for doc_id, text in rows])

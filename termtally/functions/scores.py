@@ -59,6 +59,11 @@ def posteriors(scores: Column | str) -> Column:
     return normalize(F.transform(below_best(scores), lambda gap: F.exp(gap)))
 
 
+def log_loss(scores: Column | str, slot: Column | str) -> Column:
+    """Minus the log of one class's probability, finite even where that probability would round to 0."""
+    return _let(below_best(scores), lambda gaps: F.log(array_sum(F.transform(gaps, F.exp))) - F.get(gaps, slot))
+
+
 def margins(scores: Column | str) -> Column:
     """Each score minus the best score of any other class, or 0 where there is no other."""
 

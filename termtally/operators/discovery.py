@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termtally.functions.numeric import constant
 from termtally.functions.scores import array_sum, best_slot, posteriors
 from termtally.joins import small_side
+from termtally.operators.caching import cached_term_sets
 from termtally.operators.documents import occurrences, term_frequencies
 from termtally.operators.semi_supervised import SoftModel, whole_membership
 from termtally.operators.top_k import top_k
@@ -84,13 +85,13 @@ def discover_classes(docs: DataFrame, n_classes: int, n_iterations: int, n_terms
 
     There are at most ``n_classes`` classes. The start depends only on the texts, so a rerun finds the same ones.
     """
-    memberships = _seed_memberships(docs.select("doc_id", "tokens"), n_classes)
-    docs = docs.select("doc_id", F.array_distinct("tokens").alias("tokens"))
-    labels = [str(class_id) for class_id in range(n_classes)]
-    model = SoftModel.fit(labels, docs.join(memberships, "doc_id"))
-    for _ in range(n_iterations):
-        memberships = _next_memberships(docs, memberships, model)
-        model = SoftModel.fit(labels, docs.join(memberships, "doc_id"))
+    docs, labels = docs.select("doc_id", "tokens"), [str(class_id) for class_id in range(n_classes)]
+    memberships = _seed_memberships(docs, n_classes)
+    with cached_term_sets(docs) as term_sets:
+        model = SoftModel.fit(labels, term_sets.join(memberships, "doc_id"))
+        for _ in range(n_iterations):
+            memberships = _next_memberships(term_sets, memberships, model)
+            model = SoftModel.fit(labels, term_sets.join(memberships, "doc_id"))
     assigned = memberships.select(
         "doc_id", best_slot("weights").alias("class_id"), F.array_max("weights").alias("probability")
     )

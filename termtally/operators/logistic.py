@@ -9,14 +9,15 @@ overshooting. The damping holds back rare terms, and together with the few itera
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.errors import InvalidInputError
-from termtally.functions.scores import posteriors
+from termtally.functions.scores import log_loss, posteriors
+from termtally.operators.caching import cached_term_sets
 from termtally.operators.classes import Classes, ClassStats, collect_per_class
 from termtally.operators.counting import class_doc_counts
 from termtally.operators.documents import key_columns, occurrences
@@ -25,6 +26,11 @@ from termtally.operators.weights import ROW_OVERHEAD_BYTES, WeightTable, class_s
 from termtally.sources.scratch import materialize
 from termtally.sources.tables import read_parquet, write_parquet
 
+# The intercepts are learned as the weights of a term that no text can hold and that is added to every document. Its
+# value is small enough for it to step at once with all the others.
+INTERCEPT_TERM = ""
+_INTERCEPT_VALUE = 0.25
+
 _PENALTY = 0.01
 _DAMPING = 0.25
 _MOMENTUM = 0.7
@@ -33,10 +39,15 @@ _MOMENTUM = 0.7
 _PROBABILITY_DIGITS = 10
 
 
+def _features(docs: DataFrame) -> DataFrame:
+    """Replace distinct ``tokens`` by a row for the intercept and one per term, with the feature's value as ``tf``."""
+    scaled = docs.withColumn("tf", 1 / F.sqrt(F.greatest(F.size("tokens"), F.lit(1))))
+    terms = occurrences(scaled.withColumn("tokens", F.array_prepend(F.coalesce("tokens", F.array()), INTERCEPT_TERM)))
+    return terms.withColumn("tf", F.when(F.col("position") == 0, _INTERCEPT_VALUE).otherwise(F.col("tf")))
+
+
 def _presence(docs: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by a row per distinct term, with the feature's value as ``tf``."""
-    distinct = docs.withColumn("tokens", F.array_distinct("tokens"))
-    return occurrences(distinct.withColumn("tf", 1 / F.sqrt(F.greatest(F.size("tokens"), F.lit(1)))))
+    return _features(docs.withColumn("tokens", F.array_distinct("tokens")))
 
 
 def _classes(doc_counts: DataFrame) -> Classes:
@@ -46,46 +57,74 @@ def _classes(doc_counts: DataFrame) -> Classes:
     return Classes([ClassStats(label, n, 0, 1, 0, n / n_docs) for label, n in sizes.items()])
 
 
-def _stepped(scored: DataFrame, labels: Sequence[str], earlier: DataFrame | None) -> DataFrame:
-    """The coefficients after one more step, from the ``(label, tokens, scores)`` under the ``earlier`` ones."""
-    rows = scored.select("tokens", slot_of(labels, F.col("label")).alias("own"), posteriors("scores").alias("weights"))
-    errors = F.transform("weights", lambda probability, slot: (slot == F.col("own")).cast("double") - probability)
+def _slopes(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """``term, gradient, curvature, frequency, loss``, summed over the ``(label, tokens, scores)`` with each term."""
+    rows = scored.withColumn("own", slot_of(labels, F.col("label")))
+    errors = F.transform(posteriors("scores"), lambda share, slot: (slot == F.col("own")).cast("double") - share)
+    terms = _features(rows.select("tokens", errors.alias("weights"), log_loss("scores", "own").alias("loss")))
     slopes = {"gradient": "tf * {w}", "curvature": "abs({w}) * (1 - abs({w}))"}
-    terms = _presence(rows.select("tokens", errors.alias("weights"))).where(F.col("term").isNotNull())
-    sums = class_sums(terms, ["term"], len(labels), slopes, {"frequency": F.lit(1.0)})
-    if earlier is None:
-        known = sums.withColumns(dict.fromkeys(("weights", "step"), F.array_repeat(F.lit(0.0), len(labels))))
-    else:
-        known = sums.join(earlier.select("term", "weights", "step"), "term")
+    return class_sums(terms, ["term"], len(labels), slopes, {"frequency": F.lit(1.0), "loss": F.col("loss")})
+
+
+def _stepped(known: DataFrame) -> DataFrame:
+    """The stored coefficients after one more step, from their slopes and their last ``weights`` and ``step``."""
 
     def next_step(last: Column, slot: Column) -> Column:
         pull = F.col("gradient")[slot] - _PENALTY * F.col("weights")[slot]
         return _MOMENTUM * last + pull / (F.col("curvature")[slot] + _DAMPING)
 
-    moved = known.withColumn("step", F.transform("step", next_step))
-    return moved.select("term", F.zip_with("weights", "step", lambda a, b: a + b).alias("weights"), "frequency", "step")
+    moved = known.withColumn("step", F.transform("step", next_step)).drop("gradient", "curvature")
+    return materialize(moved.withColumn("weights", F.zip_with("weights", "step", lambda a, b: a + b)))
+
+
+def _loss_before(stepped: DataFrame) -> float:
+    """The mean loss from which a step started. The intercept's row has it, since every document holds that term."""
+    return stepped.where(F.col("term") == INTERCEPT_TERM).agg(F.sum("loss") / F.sum("frequency")).first()[0]
+
+
+def _scorer(classes: Classes, coefficients: DataFrame) -> Scorer:
+    """The classifier for documents whose ``tokens`` are distinct."""
+    vectors = coefficients.select("term", "weights", "frequency")
+    row_bytes = F.octet_length("term") + 8 * len(classes.labels) + ROW_OVERHEAD_BYTES
+    table = WeightTable.from_vectors(vectors, vectors.agg(F.sum(row_bytes)).first()[0] or 0)
+    return Scorer(classes, table, slope=lambda _: 0.0, features=_features, amount="tf")
+
+
+def _descend(docs: DataFrame, classes: Classes, max_iterations: int, tolerance: float) -> DataFrame:
+    zeros = dict.fromkeys(("weights", "step"), F.array_repeat(F.lit(0.0), len(classes.labels)))
+    by_priors = docs.withColumn("scores", classes.vector(lambda c: c.log_prior))
+    current = _stepped(_slopes(by_priors, classes.labels).withColumns(zeros))
+    losses = [_loss_before(current)]
+    while len(losses) < max_iterations:
+        scores = _scorer(classes, current).score(docs.select("doc_id", "tokens"))
+        slopes = _slopes(docs.join(scores.hint("merge"), "doc_id"), classes.labels)
+        current = _stepped(slopes.join(current.select("term", "weights", "step"), "term"))
+        losses.append(_loss_before(current))
+        if abs(losses[-2] - losses[-1]) <= tolerance * losses[0]:
+            break
+    return current.select("term", "weights", "frequency")
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """``label, n_docs``, whose log shares are the intercepts, and the ``term, weights, frequency`` of every term."""
+    """``label, n_docs``, whose log shares start the intercepts, and the ``term, weights, frequency`` of every term."""
 
     doc_counts: DataFrame
     coefficients: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, n_iterations: int = 4) -> Self:
-        """Fit on a labelled document table with a unique ``doc_id``."""
-        doc_counts = materialize(class_doc_counts(docs))
-        classes = _classes(doc_counts)
-        if not classes.labels:
-            raise InvalidInputError("the training set is empty")
-        by_priors = docs.withColumn("scores", classes.vector(lambda c: c.log_prior))
-        coefficients = materialize(_stepped(by_priors, classes.labels, None))
-        for _ in range(n_iterations - 1):
-            scores = cls(doc_counts, coefficients).scorer().score(docs.select("doc_id", "tokens"))
-            coefficients = materialize(_stepped(docs.join(scores, "doc_id"), classes.labels, coefficients))
-        return cls(doc_counts, coefficients.drop("step"))
+    def fit(cls, docs: DataFrame, max_iterations: int = 4, tolerance: float = 0.01) -> Self:
+        """Fit on a labelled document table with a unique ``doc_id``. Its terms are cached meanwhile.
+
+        It ends after ``max_iterations`` passes, or as soon as a pass finds that the mean log loss has changed by no
+        more than ``tolerance`` times that of the class shares alone.
+        """
+        with cached_term_sets(docs.select("doc_id", "label", "tokens")) as term_sets:
+            doc_counts = materialize(class_doc_counts(term_sets))
+            classes = _classes(doc_counts)
+            if not classes.labels:
+                raise InvalidInputError("the training set is empty")
+            return cls(doc_counts, _descend(term_sets, classes, max_iterations, tolerance))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -96,10 +135,7 @@ class LogisticModel:
             write_parquet(rows, f"{folder}/{name}", f"logistic_{name}")
 
     def scorer(self) -> Scorer:
-        classes, vectors = _classes(self.doc_counts), self.coefficients.select("term", "weights", "frequency")
-        row_bytes = F.octet_length("term") + 8 * len(classes.labels) + ROW_OVERHEAD_BYTES
-        table = WeightTable.from_vectors(vectors, vectors.agg(F.sum(row_bytes)).first()[0] or 0)
-        return Scorer(classes, table, slope=lambda _: 0.0, features=_presence, amount="tf")
+        return replace(_scorer(_classes(self.doc_counts), self.coefficients), features=_presence)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Replace ``tokens`` by ``predicted`` and its ``probability``."""

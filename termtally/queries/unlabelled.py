@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtally.operators import discovery
+from termtally.operators.caching import cached_documents
 from termtally.operators.calibration import estimate_priors
 from termtally.operators.scoring import scorer_for
-from termtally.operators.semi_supervised import cached_documents, expectation_maximization, self_train
+from termtally.operators.semi_supervised import expectation_maximization, self_train
 from termtally.queries.dataset import Dataset
 from termtally.sources.models import ModelStore, with_kind
 from termtally.sources.scratch import scratch_folder

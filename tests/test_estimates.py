@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 
 from termtally import CountModel, scorer_for, tokenize
-from termtally.operators import calibration, discovery, sketches
+from termtally.operators import calibration, discovery, logistic, sketches
+from termtally.operators.caching import cached_documents, cached_term_sets
 from termtally.operators.fixed_size import fixed_size_scorer, shrink
 from termtally.operators.logistic import LogisticModel
 from termtally.queries import classification_sql, quality, sql_parts, stored_runs, terms, unlabelled, variants
 from termtally.queries.dataset import Dataset
 from termtally.sources.scratch import materialize
-from tests.support import assert_rows, rows_of, run_sql, texts_of
+from tests.support import assert_rows, measured, rows_of, run_sql, texts_of
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -180,6 +181,52 @@ def test_logistic_regression_uses_every_term(spark, corpus):
     assert accuracy(LogisticModel.fit(docs).predict(docs).collect()) == 1
 
 
+def fitted_by_matrices(rows, max_iterations, tolerance):
+    """The weights by term, and the number of passes, of the same descent on a dense matrix."""
+    bags, labels = [set((text or "").split()) for *_, text in rows], sorted({label for _, label, _ in rows})
+    terms = sorted(set().union(*bags))
+    x = np.array([[logistic._INTERCEPT_VALUE, *((t in bag) / (len(bag) or 1) ** 0.5 for t in terms)] for bag in bags])
+    y = np.array([[label == candidate for candidate in labels] for _, label, _ in rows])
+    weights, step, losses = np.zeros((x.shape[1], len(labels))), 0, []
+    while len(losses) < max_iterations and (len(losses) < 2 or abs(losses[-2] - losses[-1]) > tolerance * losses[0]):
+        scores = np.log(y.mean(axis=0)) + x @ weights
+        p = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+        losses.append(-np.log(p[y]).mean())
+        pull = x.T @ (y - p) - logistic._PENALTY * weights
+        step = logistic._MOMENTUM * step + pull / ((x > 0).T @ (p * (1 - p)) + logistic._DAMPING)
+        weights = weights + step
+    return dict(zip([logistic.INTERCEPT_TERM, *terms], weights.tolist())), len(losses)
+
+
+@pytest.mark.parametrize(("max_iterations", "tolerance", "stops_early"), [(3, 0, False), (50, 0.08, True)])
+def test_logistic_regression_matches_dense_arithmetic(spark, max_iterations, tolerance, stops_early):
+    random = np.random.default_rng(0)
+    rows = [(i, "abc"[i % 3], " ".join(f"t{t}" for t in random.integers(6, size=i % 7) + i % 3 * 3)) for i in range(40)]
+    rows.append((40, "a", None))
+    expected, n_passes = fitted_by_matrices(rows, max_iterations, tolerance)
+    model = LogisticModel.fit(tokenize(texts_of(spark, rows), "doc_id", "label"), max_iterations, tolerance)
+    found = [(row.term, *row.weights) for row in model.coefficients.collect()]
+    assert_rows(found, [(term, *weights) for term, weights in expected.items()])
+    assert (n_passes < max_iterations) == stops_early
+
+
+def test_learned_intercepts_give_blank_texts_to_the_class_that_has_them(spark):
+    rows = [(i, "worded", "x") for i in range(52)] + [(i, "blank", "") for i in range(52, 100)]
+    docs = tokenize(texts_of(spark, rows), "doc_id", "label")
+    assert accuracy(LogisticModel.fit(docs).predict(docs).collect()) == 1
+
+
+@pytest.mark.parametrize("cache", [cached_documents, lambda texts: cached_term_sets(tokenize(texts, "doc_id"))])
+def test_cached_documents_meet_their_scores_without_a_shuffle(spark, awkward_dir, configure, cache):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = Dataset(spark, awkward_dir)
+    scorer = LogisticModel.fit(data.labelled_docs("train_docs"), max_iterations=1).scorer()
+    with cache(data.table("test_docs")) as docs, measured(spark) as work:
+        n_scored = len(docs.join(scorer.score(docs), "doc_id").collect())
+    assert (n_scored, work.rows_shuffled) == (data.table("test_docs").count(), 0)
+    assert not docs.storageLevel.useDisk
+
+
 def test_logistic_regression_keeps_up_with_counting(spark, sample_dir):
     rows = variants.logistic_baseline(spark, sample_dir).collect()
     exact = select(classification_sql.PREDICT, sample_dir)

@@ -48,6 +48,12 @@ def history_corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
     return _summed(current.unionByName(stored.withColumn("n", -F.col("n"))), "kind", "since", "label", "term")
 
 
+def history_from(history: DataFrame, date: datetime.date) -> DataFrame:
+    """A shorter history with the same models from ``date`` on: all that is in force by then is summed as its start."""
+    later = F.when(F.col("since") > F.lit(date), F.col("since"))
+    return _summed(history.withColumn("since", later), "kind", "since", "label", "term")
+
+
 def _in_force(kind: str, date: Column) -> Column:
     return (F.col("kind") == kind) & (F.col("since").isNull() | (F.col("since") <= date))
 

@@ -1,5 +1,8 @@
 """Classifying a feed of ``doc_id, text, written_at, received_at``, in which rows with the same id are copies."""
 
+import datetime
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +11,13 @@ from termtally.functions.numeric import ratio
 from termtally.functions.times import utc_date, utc_hour
 from termtally.operators.counting import terms_and_document
 from termtally.operators.documents import labelled, tokenize
-from termtally.operators.history import dated_scorer
+from termtally.operators.history import dated_scorer, history_from
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import Scorer, scorer_for
 from termtally.operators.top_k import latest
+from termtally.plans.maintenance import history_table
 from termtally.sources.batches import BatchTable
-from termtally.sources.scratch import materialize
+from termtally.sources.scratch import materialize, scratch_folder
 from termtally.streaming.base import StatefulJob, spread
 from termtally.streaming.revisions import FACT_FIELDS, revisions
 
@@ -44,22 +48,35 @@ class FeedClassifier(StatefulJob):
         return self.updates.read().drop("batch")
 
 
+class _RecentHistory(NamedTuple):
+    """The models from ``first_date`` on, as the stored history had them after so many refreshes."""
+
+    n_refreshes: int
+    first_date: datetime.date
+    rows: DataFrame
+
+
 class DailyModelClassifier(StatefulJob):
     """Classifies each document with the model that was in force on the UTC date of its receipt.
 
-    ``history`` is read anew for every batch, so a nightly refresh takes effect without a restart.
+    A nightly refresh of ``history`` takes effect without a restart. Once after each, all but the last ``recent_days``
+    are summed into one model, so that a batch reads no more as the nights add up. Only a batch with an older document
+    reads the whole history.
     """
 
-    def __init__(self, history: BatchTable, folder: str):
+    def __init__(self, history: BatchTable, folder: str, recent_days: int = 7):
         super().__init__(history.spark, folder, _DATED_PREDICTIONS, _DATED_PREDICTIONS)
         if not history.n_batches():
             raise StorageError(f"no model history is saved in {history.path}")
         self._history = history
+        self._recent_span = datetime.timedelta(recent_days)
+        self._recent: _RecentHistory | None = None
 
     def condense(self, rows: DataFrame) -> DataFrame:
         docs = tokenize(spread(rows), "doc_id", utc_date("received_at").alias("version"))
         wanted = materialize(docs.select("version", terms_and_document()).distinct())
-        return dated_scorer(self._history.read(), wanted).predict(docs).withColumnRenamed("version", "model_date")
+        history = self._history_for(*wanted.agg(F.min("version"), F.max("version")).first())
+        return dated_scorer(history, wanted).predict(docs).withColumnRenamed("version", "model_date")
 
     def accumulate(self, condensed: DataFrame) -> DataFrame:
         return condensed.dropDuplicates(["doc_id"])
@@ -67,6 +84,16 @@ class DailyModelClassifier(StatefulJob):
     def result(self) -> DataFrame:
         return self.updates.read().drop("batch")
 
+    def _history_for(self, first: datetime.date | None, last: datetime.date | None) -> DataFrame:
+        """A history that has the models of these dates and of all between them."""
+        if first is None or last - first > self._recent_span:
+            return self._history.read()
+        n_refreshes = self._history.n_batches()
+        if self._recent is None or self._recent.n_refreshes != n_refreshes:
+            start, table = last - self._recent_span, history_table(self.spark, scratch_folder(self.spark, "recent"))
+            self._recent = _RecentHistory(n_refreshes, start, table.add(0, history_from(self._history.read(), start)))
+        return self._recent.rows if first >= self._recent.first_date else self._history.read()
+
 
 class ClassVolume(StatefulJob):
     """Counts documents per predicted class and UTC hour of writing, or of receipt where that is unknown.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from termtally import CountModel
+from termtally import CountModel, scorer_for, tokenize
 from termtally.errors import StorageError
 from termtally.operators.history import model_on
 from termtally.plans.maintenance import history_table, refresh_history
@@ -231,3 +231,31 @@ def test_a_refresh_appends_only_the_new_nights(spark, tmp_path, awkward_dir):
     assert min(row.since for row in history.rows_of(1).collect()) == datetime.date(2025, 1, 4)
     predictions = DailyModelClassifier(history, f"{tmp_path}/job").catch_up(data.stream("incoming_docs"))
     assert_matches_sql(predictions, streams_sql.STREAM_CLASSIFY_DAILY_MODEL, awkward_dir)
+
+
+def test_a_batch_of_recent_documents_does_not_read_all_past_nights(spark, tmp_path):
+    def noon(day):
+        return instant("2025-01-01T12:00") + datetime.timedelta(day)
+
+    def refresh(n_nights):
+        edits = [(day, 1, False, "a", " ".join(terms * (day + 1)), noon(day)) for day in range(n_nights)]
+        changes = table_of(spark, schemas.CHANGES, edits)
+        return refresh_history(CountModel.fit(corpus).counts, corpus, changes, str(tmp_path / "history"))
+
+    def rows_read_to_classify(*days):
+        feed = table_of(spark, "doc_id bigint, text string, received_at timestamp", [(d, "t1", noon(d)) for d in days])
+        with measured(spark) as work:
+            found = job.condense(feed).drop("model_date").collect()
+        docs = tokenize(feed, "doc_id")
+        scorers = {day: scorer_for(model_on(history.read(), noon(day).date())) for day in days}
+        assert_rows(found, [scorer.predict(docs.where(docs.doc_id == d)).first() for d, scorer in scorers.items()])
+        return work.rows_read
+
+    terms = [f"t{i}" for i in range(50)]
+    corpus = texts_of(spark, [(1, "a", "x"), (2, "a", "t1 t1"), (3, "b", "y " * 500)])
+    history = refresh(100)
+    job = DailyModelClassifier(history, str(tmp_path / "job"), recent_days=3)
+    first, second, very_late = (rows_read_to_classify(*days) for days in [(100,), (97, 100), (96,)])
+    assert 10 * second < history.read().count() <= min(first, very_late)
+    refresh(101)
+    rows_read_to_classify(101)

@@ -103,7 +103,8 @@ def test_tables_without_words(spark, rows):
 
 def test_collapsing_keeps_the_layout_and_all_other_columns(spark):
     untouched = ["", " \n", None, "  no\tloop \r\n"]
-    cases = [("Title\n\n  ha" + " ha" * 20 + "\n\nThe end.\n", "Title\n\n  ha\n\nThe end.\n"), *zip(untouched, untouched)]
+    looping = "Title\n\n  ha" + " ha" * 20 + "\n\nThe end.\n"
+    cases = [(looping, "Title\n\n  ha\n\nThe end.\n"), *zip(untouched, untouched)]
     docs = table_of(spark, "text string, collapsed string", cases)
     assert_rows(collapse_periodic_runs(docs), [(expected, expected) for _, expected in cases])
 

@@ -12,6 +12,7 @@ from termtally.operators import calibration, discovery, logistic, sketches
 from termtally.operators.caching import cached_documents, cached_term_sets
 from termtally.operators.fixed_size import fixed_size_scorer, shrink
 from termtally.operators.logistic import LogisticModel
+from termtally.operators.weights import BROADCAST_BYTES_SETTING
 from termtally.queries import classification_sql, quality, sql_parts, stored_runs, terms, unlabelled, variants
 from termtally.queries.dataset import Dataset
 from termtally.sources.scratch import materialize
@@ -198,8 +199,11 @@ def fitted_by_matrices(rows, max_iterations, tolerance):
     return dict(zip([logistic.INTERCEPT_TERM, *terms], weights.tolist())), len(losses)
 
 
-@pytest.mark.parametrize(("max_iterations", "tolerance", "stops_early"), [(3, 0, False), (50, 0.08, True)])
-def test_logistic_regression_matches_dense_arithmetic(spark, max_iterations, tolerance, stops_early):
+@pytest.mark.parametrize(
+    ("max_iterations", "tolerance", "budget"), [(3, 0, 500), (50, 0.08, 1 << 20)], ids=["with a tail", "until settled"]
+)
+def test_logistic_regression_matches_dense_arithmetic(spark, configure, max_iterations, tolerance, budget):
+    configure(BROADCAST_BYTES_SETTING, budget)
     random = np.random.default_rng(0)
     rows = [(i, "abc"[i % 3], " ".join(f"t{t}" for t in random.integers(6, size=i % 7) + i % 3 * 3)) for i in range(40)]
     rows.append((40, "a", None))
@@ -207,7 +211,7 @@ def test_logistic_regression_matches_dense_arithmetic(spark, max_iterations, tol
     model = LogisticModel.fit(tokenize(texts_of(spark, rows), "doc_id", "label"), max_iterations, tolerance)
     found = [(row.term, *row.weights) for row in model.coefficients.collect()]
     assert_rows(found, [(term, *weights) for term, weights in expected.items()])
-    assert (n_passes < max_iterations) == stops_early
+    assert (n_passes < max_iterations) == (tolerance > 0)
 
 
 def test_learned_intercepts_give_blank_texts_to_the_class_that_has_them(spark):
@@ -263,3 +267,10 @@ def test_discovery_separates_two_plain_topics(spark, n):
     found = discovery.discover_classes(docs, n_classes=2, n_iterations=6, n_terms=4).collect()
     assert len(found) == n + 1
     assert all(set(row.typical_terms.split()) == set(topics[row.doc_id % 2]) for row in found if row.doc_id < n)
+
+
+def test_discovery_finds_the_same_classes_beyond_the_broadcast_budget(spark, awkward_dir, configure):
+    docs = Dataset(spark, awkward_dir).docs("test_docs")
+    expected = discovery.discover_classes(docs, n_classes=3, n_iterations=1, n_terms=1).drop("typical_terms").collect()
+    configure(BROADCAST_BYTES_SETTING, 1000)
+    assert_rows(discovery.discover_classes(docs, 3, 1, 1).drop("typical_terms"), expected)

@@ -58,7 +58,9 @@ def test_many_classes_and_a_vocabulary_beyond_the_budget_change_nothing(spark, a
     compare(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["tfidf_classify", "tune_smoothing", "explain_predictions"])
+@pytest.mark.parametrize(
+    "name", ["tfidf_classify", "tune_smoothing", "explain_predictions", "stream_classify_daily_model"]
+)
 def test_a_vocabulary_beyond_the_budget_changes_nothing_with_few_classes(spark, awkward_dir, configure, name):
     configure(BROADCAST_BYTES_SETTING, 1500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -16,30 +16,31 @@ from termtally.operators.documents import tokenize
 _SPARE_PARTITIONS_FACTOR = 3
 
 
-def _by_id(rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    n_needed = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+def _n_partitions(source: DataFrame) -> int:
+    """Adaptive execution does not merge cached partitions, so tiny ones would cost every iteration their tasks."""
+    spark = source.sparkSession
+    n_needed = max(spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
     n_usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Adaptive execution does not merge cached partitions, so tiny ones would cost every iteration their tasks.
-    n_partitions = n_needed if _SPARE_PARTITIONS_FACTOR * n_needed < n_usual else max(n_needed, n_usual)
-    return rows.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id")
+    return n_needed if _SPARE_PARTITIONS_FACTOR * n_needed < n_usual else n_usual
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached_by_id(docs: DataFrame, n_partitions: int) -> Iterator[DataFrame]:
+    cached = docs.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id").persist()
     try:
         # Later plans see how the partitions lie only once the cache has been filled.
-        rows.persist().count()
-        yield rows
+        cached.count()
+        yield cached
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def cached_documents(texts: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The document table ``doc_id, tokens`` without copies, cached while the block runs."""
-    return _cached(tokenize(_by_id(texts.select("doc_id", "text")).dropDuplicates(["doc_id"]), "doc_id"))
+    """The document table ``doc_id, tokens``, cached while the block runs. Each task drops its copies before sending."""
+    distinct = texts.select("doc_id", "text").dropDuplicates(["doc_id"])
+    return _cached_by_id(tokenize(distinct, "doc_id"), _n_partitions(texts))
 
 
 def cached_term_sets(docs: DataFrame) -> AbstractContextManager[DataFrame]:
     """A document table with a unique ``doc_id``, with each term once per document, cached while the block runs."""
-    return _cached(_by_id(docs.withColumn("tokens", F.array_distinct("tokens"))))
+    return _cached_by_id(docs.withColumn("tokens", F.array_distinct("tokens")), _n_partitions(docs))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termtally import CountModel, scorer_for, tokenize
 from termtally.operators import calibration, discovery, logistic, sketches
@@ -231,6 +232,13 @@ def test_cached_documents_meet_their_scores_without_a_shuffle(spark, awkward_dir
     assert not docs.storageLevel.useDisk
 
 
+def test_a_flood_of_copies_is_dropped_before_it_is_shuffled(spark):
+    texts = spark.range(30_000, numPartitions=3).select(F.least("id", F.lit(999)).alias("doc_id"))
+    with measured(spark) as work, cached_documents(texts.withColumn("text", F.lit("x y"))) as docs:
+        assert_rows(docs, [(doc_id, ["x", "y"]) for doc_id in range(1000)])
+    assert work.rows_shuffled < 1100
+
+
 def test_logistic_regression_keeps_up_with_counting(spark, sample_dir):
     rows = variants.logistic_baseline(spark, sample_dir).collect()
     exact = select(classification_sql.PREDICT, sample_dir)

@@ -4,9 +4,9 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,17 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def _as_strings(jvm: JVMView, array: JavaObject) -> list[str]:
+    """The elements of a JVM array. They are fetched as one string, because each would take calls of its own."""
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def scanned_paths(scan: DataFrame) -> list[str]:
+    """The files that a reader has found, each as the unescaped absolute path within its file system."""
+    return [unquote(urlsplit(uri).path) for uri in _as_strings(scan.sparkSession._jvm, scan._jdf.inputFiles())]
+
+
 class Location:
     """A file or folder, reached with the credentials of the session."""
 
@@ -58,12 +69,13 @@ class Location:
         if not self.exists():
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # Fetched as one string, because every element of a JVM array would take calls of its own.
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(path.rpartition("/")[2] for path in _as_strings(self._jvm, paths))
 
     def walk(self) -> Iterator[tuple[str, int]]:
-        """The relative path and the size of every file below this folder, as the store lists them, page by page."""
+        """The relative path and the size of every file below this folder, as the store lists them, page by page.
+
+        The files below any one folder follow each other.
+        """
 
         def below(folder: JavaObject, prefix: str) -> Iterator[tuple[str, int]]:
             # Unlike a recursive listing, this one does not fetch the blocks and owners of every file.

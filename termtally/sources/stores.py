@@ -3,11 +3,15 @@
 Only Spark's own readers have the session's credentials and endpoints, and they keep every path of a scan in one
 process. So the store's listing is followed page by page into a table, a piece at a time, and a job takes the pieces in
 turn and stores what it makes of each. No process holds more than a few pieces, however many files a folder has.
+
+A reader asks the store about every path that it is given. So pieces keep folders together where they can, and a scan
+names a folder once in place of all its files.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.paths import is_hidden, relative_path
 from termtally.sources.file_sets import FileSet
-from termtally.sources.filesystem import Location, literal_pattern
+from termtally.sources.filesystem import Location, literal_pattern, scanned_paths
 from termtally.sources.local_files import PASSAGE_BYTES
 from termtally.sources.scratch import scratch_folder
 
@@ -44,39 +48,83 @@ def _is_read_by_line(path: str, n_bytes: int) -> bool:
     return n_bytes > PASSAGE_BYTES and not path.lower().endswith(_CODEC_SUFFIXES)
 
 
+def _folders_above(path: str) -> list[str]:
+    """From the root, which is the empty string, down to the file's own. All others end with a slash."""
+    return list(accumulate((f"{name}/" for name in path.split("/")[:-1]), initial=""))
+
+
+def in_pieces(files: Iterable[tuple[str, int]], n_files: int) -> Iterator[dict[str, int]]:
+    """Cut a listing into runs of at most ``n_files``. A full run leaves its last folder to the next, if it has more."""
+    if n_files < 1:
+        raise ValueError("a piece must hold at least one file")
+    held = []
+    for path, n_bytes in files:
+        held.append((path, n_bytes))
+        if len(held) == n_files:
+            folder = _folders_above(path)[-1]
+            end = sum(not other.startswith(folder) for other, _ in held) or n_files
+            yield dict(held[:end])
+            held = held[end:]
+    if held:
+        yield dict(held)
+
+
+def cover(wanted: Iterable[str], others: Iterable[str]) -> set[str]:
+    """The fewest folders and files that hold all the ``wanted`` files and none of the ``others``."""
+    shared = {folder for path in others for folder in _folders_above(path)}
+    return {next((folder for folder in _folders_above(path) if folder not in shared), path) for path in wanted}
+
+
 class _Piece(FileSet):
-    """Visible files that are few enough to be named to Spark's readers, with their ``sizes`` by path."""
+    """Visible files that are few enough to be named to Spark's readers, with their ``sizes`` by path.
+
+    Every folder that holds both some of these and files that are not to be read has one of the ``neighbours``.
+    """
 
-    def __init__(self, spark: SparkSession, root: Location, sizes: Mapping[str, int]):
+    def __init__(self, spark: SparkSession, root: Location, sizes: Mapping[str, int], neighbours: Sequence[str]):
         self._spark = spark
         self._root = root
         self._sizes = sizes
-        self._files = _listing(spark, sizes)
-        self.paths = self._files.select("path")
+        self._neighbours = neighbours
+        self._filled = {path for path, n_bytes in sizes.items() if n_bytes}
+        files = _listing(spark, sizes)
+        self._empty = files.where(F.col("n_bytes") == 0).select("path")
+        self.paths = files.select("path")
         self.hidden_paths = self.paths.limit(0)
 
     def contents(self) -> DataFrame:
-        empty = self._files.where(F.col("n_bytes") == 0).select("path", F.lit(b"").alias("content"))
-        filled = [path for path, n_bytes in self._sizes.items() if n_bytes]
-        return self._scan("binaryFile", filled).select("path", "content").union(empty) if filled else empty
+        empty = self._empty.withColumn("content", F.lit(b""))
+        return self._files(self._filled).select("path", "content").union(empty) if self._filled else empty
 
     def passages(self) -> DataFrame:
         """A small file is one passage. Large and packed ones are read line by line, large plain ones by many tasks."""
-        by_line = [path for path, n_bytes in self._sizes.items() if _is_read_by_line(path, n_bytes)]
+        by_line = {path for path, n_bytes in self._sizes.items() if _is_read_by_line(path, n_bytes)}
         if not by_line:
             return self.texts()
-        whole = _Piece(self._spark, self._root, {**self._sizes, **dict.fromkeys(by_line, 0)}).texts()
+        sizes = {**self._sizes, **dict.fromkeys(by_line, 0)}
+        whole = _Piece(self._spark, self._root, sizes, [*self._neighbours, *by_line]).texts()
         # A file's address is decoded once and not for each of its lines. Without its content, no file is read for that.
-        names = F.broadcast(self._scan("binaryFile", by_line).select("address", "path"))
+        names = F.broadcast(self._files(by_line).select("address", "path"))
         lines = self._scan("text", by_line).select("address", "value").join(names, "address")
         return whole.union(lines.select("path", F.concat(F.make_valid_utf8("value"), F.lit("\n"))))
 
-    def _scan(self, source: str, paths: Iterable[str]) -> DataFrame:
+    def _files(self, paths: set[str]) -> DataFrame:
+        """``address, path, content``. A file that was listed as empty stays so, even if it has been written since."""
+        return self._scan("binaryFile", paths).join(F.broadcast(self._empty), "path", "left_anti")
+
+    def _scan(self, source: str, paths: set[str]) -> DataFrame:
+        """Read the files through their folders, or one by one if files have come or gone since the listing."""
+        root, address = self._root.path().rstrip("/"), F.col("_metadata.file_path")
+        scan = self._load(source, cover(paths, [*self._neighbours, *(self._filled - paths)]))
+        if not paths <= {path.removeprefix(f"{root}/") for path in scanned_paths(scan)} <= self._sizes.keys():
+            scan = self._load(source, paths)
+        return scan.withColumns({"address": address, "path": relative_path(address, root)})
+
+    def _load(self, source: str, paths: Iterable[str]) -> DataFrame:
         reader = self._spark.read.format(source).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        root, address = self._root.absolute().rstrip("/"), F.col("_metadata.file_path")
+        root = self._root.absolute().rstrip("/")
         # A recursive lookup keeps Spark from taking folders named like a=b for partitions.
-        scan = reader.load([literal_pattern(f"{root}/{path}") for path in paths], recursiveFileLookup=True)
-        return scan.withColumns({"address": address, "path": relative_path(address, self._root.path().rstrip("/"))})
+        return reader.load([literal_pattern(f"{root}/{path}") for path in sorted(paths)], recursiveFileLookup=True)
 
 
 class StoredTree(FileSet):
@@ -87,9 +135,11 @@ class StoredTree(FileSet):
         self._root = Location(spark, folder)
         self._listing_folder = scratch_folder(spark, "listing")
         self._n_pieces = 0
+        # By piece, the files listed just before and after it. A folder that reaches beyond it holds one of them.
+        self._neighbours: dict[int, list[str]] = defaultdict(list)
         files = ((path, n_bytes) for path, n_bytes in self._root.walk() if not path.endswith(_UPLOAD_SUFFIX))
-        for piece in batched(files, int(spark.conf.get(FILES_PER_PIECE_SETTING, str(_DEFAULT_FILES_PER_PIECE)))):
-            self._add_piece(dict(piece))
+        for piece in in_pieces(files, int(spark.conf.get(FILES_PER_PIECE_SETTING, str(_DEFAULT_FILES_PER_PIECE)))):
+            self._add_piece(piece)
         if not self._n_pieces:
             self._add_piece({})
         listing = spark.read.schema(_LISTING).parquet(self._listing_folder, recursiveFileLookup=True)
@@ -112,12 +162,12 @@ class StoredTree(FileSet):
     def piecewise(self, job: Callable[[FileSet], DataFrame]) -> DataFrame:
         """A tree of one piece gives a plan like any other. Of several, each is read now, and its rows are stored."""
         spark, folder = self._spark, scratch_folder(self._spark, "pieces")
-        first = job(_Piece(spark, self._root, self._sizes(0)))
+        first = job(self._piece(0))
         if self._n_pieces == 1:
             return first
 
         def store(number: int) -> None:
-            rows = job(_Piece(spark, self._root, self._sizes(number))) if number else first
+            rows = job(self._piece(number)) if number else first
             rows.write.parquet(f"{folder}/{number}")
 
         # While one piece is being planned, others keep the executors busy. All stay in the caller's job group.
@@ -129,8 +179,14 @@ class StoredTree(FileSet):
 
     def _add_piece(self, sizes: Mapping[str, int]) -> None:
         _listing(self._spark, sizes).coalesce(1).write.parquet(f"{self._listing_folder}/{self._n_pieces}")
+        paths = list(sizes)
+        self._neighbours[self._n_pieces - 1] += paths[:1]
+        self._neighbours[self._n_pieces + 1] += paths[-1:]
         self._n_pieces += 1
 
+    def _piece(self, number: int) -> _Piece:
+        return _Piece(self._spark, self._root, self._sizes(number), self._neighbours[number])
+
     def _sizes(self, number: int) -> dict[str, int]:
         listed = self._spark.read.schema(_LISTING).parquet(f"{self._listing_folder}/{number}")
         return dict(listed.where(~is_hidden("path")).collect())

@@ -101,6 +101,74 @@ def test_a_flat_folder_of_a_store_is_listed_and_read_in_pieces(spark, tmp_path,
     assert not any(file.startswith("viewfs") for file in counts.inputFiles())
 
 
+@pytest.fixture
+def named_to_readers(monkeypatch):
+    """The paths of every scan that the test plans."""
+    scans = []
+
+    def load(reader, paths, scan=DataFrameReader.load, **options):
+        scans.append(paths)
+        return scan(reader, paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    return scans
+
+
+LISTINGS = st.sets(st.from_regex(r"((a|ab|b)/){0,3}[1-4]", fullmatch=True)).map(sorted)
+
+
+@given(LISTINGS, st.integers(1, 9))
+def test_pieces_are_bounded_and_part_no_flat_folder_that_fits(paths, n_files):
+    pieces = list(stores.in_pieces(((path, 1) for path in paths), n_files))
+    assert [path for piece in pieces for path in piece] == paths
+    assert all(1 <= len(piece) <= n_files for piece in pieces)
+    for folder in {path[:-1] for path in paths}:
+        below = {path for path in paths if path.startswith(folder)}
+        if len(below) <= n_files and all(path[:-1] == folder for path in below):
+            assert any(below <= piece.keys() for piece in pieces)
+
+
+@given(LISTINGS, st.integers(0, 9), st.integers(0, 9))
+def test_the_neighbours_of_a_run_suffice_to_cover_exactly_its_files(paths, start, length):
+    before, wanted, after = paths[:start], paths[start : start + length], paths[start + length :]
+    named = stores.cover(wanted, before[-1:] + after[:1])
+    assert [path for path in paths for name in named if path.startswith(name)] == wanted
+    assert named == stores.cover(wanted, before + after)
+
+
+@pytest.mark.parametrize(("files_per_piece", "expected"), [(100, {""}), (7, {"50%+ é/", "a/", "k=v/"})])
+@pytest.mark.parametrize(("ending", "pack"), [("", bytes), (".gz", gzip.compress)], ids=["plain", "packed"])
+def test_a_scan_names_whole_folders_in_place_of_their_files(
+    spark, tmp_path, store, configure, named_to_readers, files_per_piece, expected, ending, pack
+):
+    configure(stores.FILES_PER_PIECE_SETTING, files_per_piece)
+    names = {f"{i}{ending}": pack(b"%d" % i) for i in range(3)} | {"empty": b"", "_hidden": b"h"}
+    folders = ["50%+ é", "a", "k=v"]
+    write_files(tmp_path, {f"{folder}/{name}": content for folder in folders for name, content in names.items()})
+    lines = Corpus.from_tree(spark, store).lines().select("label", "line")
+    assert_rows(lines, [(folder, line) for folder in folders for line in "012"])
+    assert {path.removeprefix(f"{store}/") for paths in named_to_readers for path in paths} == expected
+
+
+def test_a_store_is_read_as_it_was_listed(spark, tmp_path, store):
+    listed = {"a/1": b"x", "a/2": b"y", "a/empty": b"", "b/3.gz": gzip.compress(b"z"), "b/empty": b""}
+    write_files(tmp_path, listed)
+    corpus = Corpus.from_tree(spark, store, with_root=False)
+    for late in ("empty", "new"):
+        write_files(tmp_path, {f"a/{late}": "late", f"b/{late}": "late"})
+        assert_rows(corpus.files().select("path", "content"), listed.items())
+        assert_rows(corpus.lines().select("line"), [("x",), ("y",), ("z",)])
+    for path in ("a/new", "b/new", "a/2"):
+        (tmp_path / path).unlink()
+    with pytest.raises(PySparkException, match="a/2"):
+        corpus.files().collect()
+
+
+def test_hidden_files_that_spark_would_read_stay_hidden(spark, tmp_path, store):
+    write_files(tmp_path, {"a/1": "x", "a/_k=v": "h", "_k=v/2": "h"})
+    assert_rows(Corpus.from_tree(spark, store).lines().select("line"), [("x",)])
+
+
 def test_an_empty_folder_is_a_corpus_without_files(spark, place):
     corpus = Corpus.from_tree(spark, place)
     assert [rows.count() for rows in (corpus.names(), corpus.files(), corpus.lines())] == [0, 0, 0]

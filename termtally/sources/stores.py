@@ -25,6 +25,7 @@ from termtally.sources.local_files import PASSAGE_BYTES
 from termtally.sources.scratch import scratch_folder
 
 FILES_PER_PIECE_SETTING = "spark.termtally.filesPerPiece"
+IGNORE_LOCALITY_SETTING = "spark.sql.sources.ignoreDataLocality"
 
 _DEFAULT_FILES_PER_PIECE = 50_000
 _PIECES_AT_ONCE = 4
@@ -113,12 +114,22 @@ class _Piece(FileSet):
         return self._scan("binaryFile", paths).join(F.broadcast(self._empty), "path", "left_anti")
 
     def _scan(self, source: str, paths: set[str]) -> DataFrame:
-        """Read the files through their folders, or one by one if files have come or gone since the listing."""
-        root, address = self._root.path().rstrip("/"), F.col("_metadata.file_path")
-        scan = self._load(source, cover(paths, [*self._neighbours, *(self._filled - paths)]))
-        if not paths <= {path.removeprefix(f"{root}/") for path in scanned_paths(scan)} <= self._sizes.keys():
+        scan, address = self._load_by_folder(source, paths), F.col("_metadata.file_path")
+        if scan is None:
             scan = self._load(source, paths)
-        return scan.withColumns({"address": address, "path": relative_path(address, root)})
+        return scan.withColumns({"address": address, "path": relative_path(address, self._root.path().rstrip("/"))})
+
+    def _load_by_folder(self, source: str, paths: set[str]) -> DataFrame | None:
+        """None where that may be slower, or where files have come or gone since the listing."""
+        # Behind a mount table, Spark may look up the blocks and owners of a folder's files one after another. Those of
+        # files that are named singly are looked up by the executors, side by side.
+        wants_blocks = self._spark.conf.get(IGNORE_LOCALITY_SETTING).lower() != "true"
+        if wants_blocks and self._root.absolute().startswith("viewfs:"):
+            return None
+        scan = self._load(source, cover(paths, [*self._neighbours, *(self._filled - paths)]))
+        prefix = self._root.path().rstrip("/") + "/"
+        found = {path.removeprefix(prefix) for path in scanned_paths(scan)}
+        return scan if paths <= found <= self._sizes.keys() else None
 
     def _load(self, source: str, paths: Iterable[str]) -> DataFrame:
         reader = self._spark.read.format(source).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)

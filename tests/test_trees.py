@@ -63,6 +63,14 @@ def place(request, tmp_path, store):
     return store if request.param == "stored" else str(tmp_path)
 
 
+@pytest.fixture(params=[True, False], ids=["by folder", "by file"])
+def by_folder(request, configure):
+    """Whether scans of the ``store`` name folders. Behind its mount table, they do so only if locality is ignored."""
+    configure(stores.IGNORE_LOCALITY_SETTING, request.param)
+    return request.param
+
+
+@pytest.mark.usefixtures("by_folder")
 @pytest.mark.parametrize("files_per_piece", [4, 100])
 def test_a_store_keeps_empty_files_and_reports_hidden_ones(spark, tmp_path, store, configure, files_per_piece):
     configure(stores.FILES_PER_PIECE_SETTING, files_per_piece)
@@ -141,6 +149,7 @@ def test_the_neighbours_of_a_run_suffice_to_cover_exactly_its_files(paths, start
 def test_a_scan_names_whole_folders_in_place_of_their_files(
     spark, tmp_path, store, configure, named_to_readers, files_per_piece, expected, ending, pack
 ):
+    configure(stores.IGNORE_LOCALITY_SETTING, True)
     configure(stores.FILES_PER_PIECE_SETTING, files_per_piece)
     names = {f"{i}{ending}": pack(b"%d" % i) for i in range(3)} | {"empty": b"", "_hidden": b"h"}
     folders = ["50%+ é", "a", "k=v"]
@@ -150,6 +159,15 @@ def test_a_scan_names_whole_folders_in_place_of_their_files(
     assert {path.removeprefix(f"{store}/") for paths in named_to_readers for path in paths} == expected
 
 
+def test_files_behind_a_mount_table_are_named_singly_if_their_blocks_are_wanted(
+    spark, tmp_path, store, named_to_readers, by_folder
+):
+    write_files(tmp_path, {"a/1": "x", "a/2": "y"})
+    Corpus.from_tree(spark, store).files()
+    assert named_to_readers == [[f"{store}/"] if by_folder else [f"{store}/a/1", f"{store}/a/2"]]
+
+
+@pytest.mark.usefixtures("by_folder")
 def test_a_store_is_read_as_it_was_listed(spark, tmp_path, store):
     listed = {"a/1": b"x", "a/2": b"y", "a/empty": b"", "b/3.gz": gzip.compress(b"z"), "b/empty": b""}
     write_files(tmp_path, listed)
@@ -164,6 +182,7 @@ def test_a_store_is_read_as_it_was_listed(spark, tmp_path, store):
         corpus.files().collect()
 
 
+@pytest.mark.usefixtures("by_folder")
 def test_hidden_files_that_spark_would_read_stay_hidden(spark, tmp_path, store):
     write_files(tmp_path, {"a/1": "x", "a/_k=v": "h", "_k=v/2": "h"})
     assert_rows(Corpus.from_tree(spark, store).lines().select("line"), [("x",)])
@@ -190,6 +209,7 @@ def test_counting_opens_the_files_of_a_store_and_reads_none(spark, tmp_path, sto
         corpus.lines().collect()
 
 
+@pytest.mark.usefixtures("by_folder")
 def test_a_run_on_a_store_reads_each_training_file_once(spark, tmp_path, store, configure):
     configure(stores.FILES_PER_PIECE_SETTING, 3)
     sizes = iter([400_000, 400_000, 400_000, 1_200_000])

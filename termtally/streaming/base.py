@@ -7,6 +7,7 @@ costs the same however long the job has run, and one that Spark repeats after a
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,7 @@ from termtally.sources.tables import conformed, stream_reader
 
 _MAX_TASKS_PER_SPLIT = 16
 _SECONDS_PER_LOOK = 1
+_CHECKPOINT_LOGS = ("offsets", "commits", "state")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -26,6 +28,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
 
 
+def _is_false_start(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query was stopped while it wrote its first offsets, so that only their temporary file is there."""
+    offsets, commits, state = (Location(spark, f"{checkpoint}/{log}").names() for log in _CHECKPOINT_LOGS)
+    return bool(offsets) and all(name.startswith(".") for name in offsets) and not commits and not state
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoints share one folder, so that they are kept or given up together."""
 
@@ -61,8 +69,14 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _checkpoint(self, name: str) -> str:
+        """A query's checkpoint. Spark refuses that of a false start, which ran no batch, so the next one is taken."""
+        folders = (f"{self.folder}/{name}" + (f"-{attempt}" if attempt else "") for attempt in count())
+        return next(folder for folder in folders if not _is_false_start(self.spark, folder))
+
     def _writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/_checkpoint")
+        writer = stream.writeStream.foreachBatch(self.process)
+        yield writer.option("checkpointLocation", self._checkpoint("_checkpoint"))
 
 
 class StatefulJob(StreamJob):
@@ -115,4 +129,4 @@ class StatefulJob(StreamJob):
         Location(self.spark, self._condensed.path).make_folder()
         reader = stream_reader(self.spark).schema(self._condensed.schema).option("recursiveFileLookup", True)
         changes = self.accumulate(reader.parquet(self._condensed.path)).writeStream.outputMode("update")
-        yield changes.foreachBatch(self._store).option("checkpointLocation", f"{self.folder}/_state")
+        yield changes.foreachBatch(self._store).option("checkpointLocation", self._checkpoint("_state"))

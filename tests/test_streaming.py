@@ -125,6 +125,31 @@ def test_a_stop_while_a_batch_is_handed_over_counts_nothing_twice(spark, tmp_pat
     assert_matches_sql(result, streams_sql.STREAM_ASSEMBLE_AND_CLASSIFY, awkward_dir)
 
 
+def leave_unfinished_offsets(checkpoint):
+    # Made up for the test: what a query leaves that is stopped while it writes its first offsets.
+    write_files(checkpoint, {"offsets/.0.unfinished.tmp": "v1"})
+
+
+def test_stops_before_the_first_batch_do_not_block_a_restart(spark, tmp_path, awkward_dir):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    job = LineClassifier(Dataset(spark, awkward_dir).model(), str(folder))
+    for name in ("_checkpoint", "_state", "_state-1"):
+        leave_unfinished_offsets(folder / name)
+    for part in range(N_DELIVERIES):
+        deliver(inbox, ["shipped_lines"], part)
+        result = job.catch_up(Dataset(spark, str(inbox)).stream("shipped_lines"))
+    assert job.updates.n_batches() == N_DELIVERIES
+    assert_matches_sql(result, streams_sql.STREAM_ASSEMBLE_AND_CLASSIFY, awkward_dir)
+
+
+def test_a_checkpoint_that_has_lost_its_offsets_is_still_refused(spark, tmp_path, awkward_dir):
+    job = RunningMetrics(spark, str(tmp_path))
+    leave_unfinished_offsets(tmp_path / "_checkpoint")
+    write_files(tmp_path / "_checkpoint", {"commits/0": "v1"})
+    with pytest.raises(StreamingQueryException, match="CHECKPOINT_LOCATION_NOT_EMPTY"):
+        job.catch_up(Dataset(spark, awkward_dir).stream("prediction_lines"))
+
+
 def test_streamed_edits_reach_the_corpus_unless_a_batch_made_newer_ones(spark, tmp_path):
     def change(doc_id, day, label=None, text=None):
         return 10 * day + doc_id, doc_id, label is None, label, text, instant(f"2025-01-0{day}")

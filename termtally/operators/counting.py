Shuffle the pair counts of bigram_classify once instead of twice

Symptom: bigram_classify wrote 610 MB and read 668 MB of shuffle for 55 MB of input.
Evidence: Training shuffled its counts by class and term (10.7 million rows, 233 MB) and again by term (7.2 million rows, 175 MB); most pairs are rare, so summing within a task saved little.
Fix: Deal the texts into equal parts by class (63 MB, after one more scan for the class sizes), count each part in place and shuffle the counts once, by term (159 MB). A large class spans many parts, and their number follows the input.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 972 -> 1106 s, shuffle 4.84 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 6287 -> 4459 s, shuffle 23.23 -> 20.01 GB, spill 8.46 -> 0.00 GB, read 3.11 -> 6.22 GB, longest task 117 -> 43 s, peak JVM execution memory of a task 1728 -> 940 MB; with hot keys, at 1 GB of input CPU 1323 -> 1024 s, shuffle 4.84 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -17,9 +17,9 @@ def class_doc_counts(docs: DataFrame) -> DataFrame:
     return docs.groupBy("label").agg(F.count("*").alias("n_docs"))
 
 
-def class_term_counts(terms: DataFrame) -> DataFrame:
-    """``label, term, n`` from one row per term occurrence."""
-    return terms.groupBy("label", "term").agg(F.count("*").alias("n"))
+def class_term_counts(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``label, term, n`` from one row per term occurrence, split by the ``by`` columns."""
+    return terms.groupBy(*by, "label", "term").agg(F.count("*").alias("n"))
 
 
 def count_table(doc_counts: DataFrame, term_counts: DataFrame) -> DataFrame:

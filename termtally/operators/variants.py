@@ -6,8 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtally.operators.class_parts import class_parts
 from termtally.operators.classes import ClassStats, collect_per_class
-from termtally.operators.counting import class_doc_counts, class_term_counts, count_documents, count_table
+from termtally.operators.counting import add_counts, class_doc_counts, class_term_counts, count_documents, count_table
 from termtally.operators.documents import labelled, occurrences, term_frequencies, terms_and_pairs, tokenize
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import KNOWN_TERMS, Scorer, scorer_for
@@ -104,12 +105,18 @@ def tfidf_scorer(texts: DataFrame) -> Scorer:
 
 
 def phrase_scorer(texts: DataFrame, min_count: int) -> Scorer:
-    """The standard formula over single terms and the two-term phrases seen ``min_count`` times or more in training."""
-    counts = class_term_counts(terms_and_pairs(tokenize(labelled(texts), "label")))
+    """The standard formula over single terms and the two-term phrases seen ``min_count`` times or more in training.
+
+    Most pairs are rare, so their counts outweigh the texts. The texts are therefore moved to their class first, and the
+    counts only once, to their term.
+    """
+    parts, n_parts = class_parts(labelled(texts))
+    counts = class_term_counts(terms_and_pairs(tokenize(parts, "part", "label")), by=["part"])
+    counts = counts.drop("part").repartition(n_parts, "term")
     is_pair = F.coalesce(F.col("term").contains(" "), F.lit(False))
     kept = counts.withColumn("total", _in_all_classes("n")).where(~is_pair | (F.col("total") >= min_count))
     return replace(
-        scorer_for(CountModel(materialize(kept.drop("total")))),
+        scorer_for(CountModel(materialize(add_counts(kept)))),
         features=terms_and_pairs,
         amount="if(weights IS NOT NULL OR NOT contains(term, ' '), 1d, 0d)",
     )

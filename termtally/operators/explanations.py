Shuffle each document of explain_predictions once instead of three times

Symptom: explain_predictions wrote 235 MB and read 247 MB of shuffle for 55 MB of input.
Evidence: Every document moved three times: as a token array to meet its two best classes (41 MB), as 2.6 million term rows through the join with rare terms (63 MB), and back to be ranked (63 MB). Only 54,000 of those rows needed that join.
Fix: Move a document once, as sorted text (13 MB), hash-join it to its classes and rank its terms in that partition. Only terms outside the existing bounded broadcast go to the join and return (3 MB).
Effect, together with 3 more commits on this code: at 1 GB of input CPU 812 -> 724 s, shuffle 2.29 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 589 -> 155 MB; at 6 GB of input CPU 2809 -> 2151 s, shuffle 14.96 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 555 -> 226 MB; with hot keys, at 1 GB of input CPU 806 -> 685 s, shuffle 2.29 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 589 -> 155 MB.

@@ -9,6 +9,17 @@ from termtally.operators.top_k import top_k
 from termtally.operators.weights import weight_at
 
 
+def _with_leading_pair(docs: DataFrame, scorer: Scorer) -> DataFrame:
+    """``doc_id, first, second, tokens``, partitioned by ``doc_id``.
+
+    The tokens cross the shuffle as sorted lines, which compress far better than an array. No term is empty or holds a
+    line break. The join hashes three numbers for each document of a partition, so the texts need no sort.
+    """
+    texts = docs.select("doc_id", F.array_join(F.sort_array("tokens"), "\n").alias("text"))
+    pairs = leading_pair(docs, scorer).drop("margin").hint("shuffle_hash")
+    return texts.join(pairs, "doc_id").withColumn("tokens", F.array_remove(F.split("text", "\n"), "")).drop("text")
+
+
 def explain_predictions(docs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
     """The ``k`` terms of each document that most favour its winner over the runner-up.
 
@@ -20,8 +31,8 @@ def explain_predictions(docs: DataFrame, scorer: Scorer, k: int) -> DataFrame:
         return weight_at(F.col(slot)) + F.get(scorer.slopes, slot)
 
     docs = docs.select("doc_id", "tokens").where(F.lit(len(scorer.labels) > 1))
-    contested = docs.join(leading_pair(docs, scorer).drop("margin"), "doc_id")
-    terms = scorer.table.attach(term_frequencies(contested).where(F.col("position").isNotNull()))
+    frequencies = term_frequencies(_with_leading_pair(docs, scorer)).where(F.col("position").isNotNull())
+    terms = scorer.table.attach(frequencies, shuffled_by="doc_id")
     weight = F.col("tf") * (log_likelihood("first") - log_likelihood("second"))
     weighted = terms.select("doc_id", "first", "second", "term", "tf", weight.alias("weight"))
     return top_k(weighted, "doc_id", k, F.round("weight", 9).desc(), "term").select(

@@ -110,15 +110,21 @@ class WeightTable:
                 return cls(vectors.where(is_frequent).drop("band"), vectors.where(~is_frequent).drop("band"))
         return cls(vectors.drop("band"))
 
-    def attach(self, terms: DataFrame) -> DataFrame:
+    def attach(self, terms: DataFrame, shuffled_by: str | None = None) -> DataFrame:
         """Add ``weights`` and the attributes to every row. They are null where the term is null or unknown.
 
         With a tail, all rows pass through its shuffle, and only then take up the wide values of the head. For rows that
         will only be summed, :meth:`sums` shuffles far less.
+
+        Rows whose documents were just ``shuffled_by`` a column stay in their partition instead. That shuffle is read
+        twice, and only the missed terms go to the tail and return.
         """
         with_head = self._with_head(terms)
         if self.tail is None:
             return with_head
+        if shuffled_by is not None:
+            rare = with_head.where(_is_missed()).select(*terms.columns).join(self.tail, _keys(self.tail), "left")
+            return with_head.where(~_is_missed()).unionByName(rare.repartition(shuffled_by))
         # A missed term goes to its row of the tail. The other rows only pass through, and are dealt out evenly.
         route = F.when(_is_missed(), F.hash("term")).otherwise(F.hash(*terms.columns))
         keys = _keys(self.tail)

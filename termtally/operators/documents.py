Shuffle the lines of short files once in assemble_documents

Symptom: assemble_documents wrote and read 90 MB of shuffle for 6 MB of input.
Evidence: Every file was scattered by line to drop copies (37 MB), scattered again by term to count (35 MB), and only then gathered by path (19 MB). Only long files need to be spread like that.
Fix: Send the lines in a file's first 16 KiB straight to the file's partition, and drop copies and gather them there. The rest of a long file is still spread and counted first, so it arrives as its vocabulary.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 328 -> 298 s, shuffle 1.11 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 69 MB; at 6 GB of input CPU 1237 -> 744 s, shuffle 7.02 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.69 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 327 -> 293 s, shuffle 1.06 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -11,6 +11,9 @@ from termtally.functions.text import split_line_terms, split_terms
 from termtally.operators.counting import add_counts, class_term_counts
 from termtally.sources.corpus import Corpus, path_labels
 
+# Bounds how much of any one file a single task receives line by line.
+_OPENING_BYTES = 16 << 10
+
 
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows that have a label."""
@@ -104,16 +107,26 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("path", "byte_offset", "line").distinct()
 
 
+def _line_occurrences(lines: DataFrame) -> DataFrame:
+    return occurrences(tokenize(distinct_lines(lines).withColumnRenamed("line", "text"), "path"))
+
+
 def assemble_documents(lines: DataFrame) -> DataFrame:
     """Gather ``(path, byte_offset, line)`` rows into ``path, label, doc_name, n_lines, n_terms, terms``.
 
-    Terms are counted before they are gathered, so a file travels as its vocabulary however many lines it has.
+    A file's opening, which is all of a short file, is shuffled once, by its path. The rest of a long file is spread
+    over all tasks and counted before it is gathered, so it arrives as its vocabulary however many lines it has.
     """
-    counts = (
-        occurrences(tokenize(distinct_lines(lines).withColumnRenamed("line", "text"), "path"))
+    in_opening = F.coalesce(F.col("byte_offset").between(0, _OPENING_BYTES - F.octet_length("line")), F.lit(False))
+    opening = _line_occurrences(lines.where(in_opening).repartition("path")).select(
+        "path", "term", F.isnotnull("term").cast("bigint").alias("n"), first_of_row().cast("bigint").alias("n_lines")
+    )
+    rest = (
+        _line_occurrences(lines.where(~in_opening))
         .groupBy("path", "term")
         .agg(F.count("term").alias("n"), F.count_if(first_of_row()).alias("n_lines"))
     )
+    counts = opening.unionByName(rest.repartition("path"))
     files = counts.groupBy("path").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("n").alias("n_terms"),

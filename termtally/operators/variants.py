@@ -104,6 +104,25 @@ def tfidf_scorer(texts: DataFrame) -> Scorer:
     )
 
 
+def _is_pair() -> Column:
+    return F.coalesce(F.col("term").contains(" "), F.lit(False))
+
+
+def _without_unknown_pairs(terms: DataFrame, table: WeightTable) -> DataFrame:
+    """Drop the pairs that are no phrase, if scoring would otherwise carry them to the tail and back.
+
+    They are most of the terms that miss the head, and add nothing to a score.
+    """
+    if table.tail is None:
+        return terms
+    with_head = WeightTable(table.head).attach(terms)
+    is_unsure = _is_pair() & F.col("weights").isNull()
+    # Scoring only asks whether a term comes first, which a pair never does.
+    unsure = with_head.where(is_unsure).drop("weights", "position")
+    rare_phrases = unsure.join(table.tail, "term", "semi").withColumn("position", F.lit(1))
+    return with_head.where(~is_unsure).drop("weights").unionByName(rare_phrases)
+
+
 def phrase_scorer(texts: DataFrame, min_count: int) -> Scorer:
     """The standard formula over single terms and the two-term phrases seen ``min_count`` times or more in training.
 
@@ -113,10 +132,10 @@ def phrase_scorer(texts: DataFrame, min_count: int) -> Scorer:
     parts, n_parts = class_parts(labelled(texts))
     counts = class_term_counts(terms_and_pairs(tokenize(parts, "part", "label")), by=["part"])
     counts = counts.drop("part").repartition(n_parts, "term")
-    is_pair = F.coalesce(F.col("term").contains(" "), F.lit(False))
-    kept = counts.withColumn("total", _in_all_classes("n")).where(~is_pair | (F.col("total") >= min_count))
+    kept = counts.withColumn("total", _in_all_classes("n")).where(~_is_pair() | (F.col("total") >= min_count))
+    scorer = scorer_for(CountModel(materialize(add_counts(kept))))
     return replace(
-        scorer_for(CountModel(materialize(add_counts(kept)))),
-        features=terms_and_pairs,
+        scorer,
+        features=lambda docs: _without_unknown_pairs(terms_and_pairs(docs), scorer.table),
         amount="if(weights IS NOT NULL OR NOT contains(term, ' '), 1d, 0d)",
     )

@@ -84,6 +84,20 @@ def terms_and_pairs(docs: DataFrame) -> DataFrame:
     return complete.withColumn("position", 2 * F.col("i") + F.col("j")).drop("tokens", "single", "i", "j")
 
 
+def terms_and_marked_pairs(docs: DataFrame) -> DataFrame:
+    """The same terms, with ``is_lone_pair`` true for a pair that its document holds only once.
+
+    The pairs follow the single terms in sorted order, so a repeat shows within the row, next to its like.
+    """
+    pairs = F.transform("tokens", lambda term, i: F.concat(term, F.lit(" "), F.get("tokens", i + 1)))
+    with_pairs = docs.withColumn("pairs", F.sort_array(F.array_compact(pairs)))
+    both = F.concat(F.array_append("tokens", F.lit(None).cast("string")), "pairs")
+    terms = with_pairs.select("*", F.posexplode(both).alias("position", "term"))
+    term, place = F.col("term"), F.col("position") - F.size("tokens") - 1
+    is_repeated = term.eqNullSafe(F.get("pairs", place - 1)) | term.eqNullSafe(F.get("pairs", place + 1))
+    return terms.withColumn("is_lone_pair", (place >= 0) & ~is_repeated).drop("tokens", "pairs")
+
+
 def first_of_row() -> Column:
     """True on exactly one of the term rows that were made of a document's row."""
     return F.coalesce("position", F.lit(0)) == 0

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from termtally.operators.class_parts import class_parts
 from termtally.operators.classes import ClassStats, collect_per_class
 from termtally.operators.counting import add_counts, class_doc_counts, class_term_counts, count_documents, count_table
-from termtally.operators.documents import labelled, occurrences, term_frequencies, terms_and_pairs, tokenize
+from termtally.operators.documents import (
+    labelled,
+    occurrences,
+    term_frequencies,
+    terms_and_marked_pairs,
+    terms_and_pairs,
+    tokenize,
+)
 from termtally.operators.model import CountModel
 from termtally.operators.scoring import KNOWN_TERMS, Scorer, scorer_for
 from termtally.operators.weights import WeightTable
@@ -108,19 +115,20 @@ def _is_pair() -> Column:
     return F.coalesce(F.col("term").contains(" "), F.lit(False))
 
 
-def _without_unknown_pairs(terms: DataFrame, table: WeightTable) -> DataFrame:
-    """Drop the pairs that are no phrase, if scoring would otherwise carry them to the tail and back.
+def _terms_and_phrases(docs: DataFrame, table: WeightTable) -> DataFrame:
+    """The documents' terms and pairs, less the unknown pairs that scoring would carry to the tail and back.
 
-    They are most of the terms that miss the head, and add nothing to a score.
+    Those are most of the terms that miss the head, and add nothing to a score. A pair that its document repeats is left
+    to scoring, which counts the repeats before it shuffles them, so that they do not pile up in one task.
     """
     if table.tail is None:
-        return terms
-    with_head = WeightTable(table.head).attach(terms)
-    is_unsure = _is_pair() & F.col("weights").isNull()
+        return terms_and_pairs(docs)
+    terms = WeightTable(table.head).attach(terms_and_marked_pairs(docs))
+    is_unsure = F.col("is_lone_pair") & F.col("weights").isNull()
     # Scoring only asks whether a term comes first, which a pair never does.
-    unsure = with_head.where(is_unsure).drop("weights", "position")
-    rare_phrases = unsure.join(table.tail, "term", "semi").withColumn("position", F.lit(1))
-    return with_head.where(~is_unsure).drop("weights").unionByName(rare_phrases)
+    unsure = terms.where(is_unsure).drop("weights", "is_lone_pair", "position")
+    rare_phrases = unsure.join(table.tail.where(_is_pair()), "term", "semi").withColumn("position", F.lit(1))
+    return terms.where(~is_unsure).drop("weights", "is_lone_pair").unionByName(rare_phrases)
 
 
 def phrase_scorer(texts: DataFrame, min_count: int) -> Scorer:
@@ -136,6 +144,6 @@ def phrase_scorer(texts: DataFrame, min_count: int) -> Scorer:
     scorer = scorer_for(CountModel(materialize(add_counts(kept))))
     return replace(
         scorer,
-        features=lambda docs: _without_unknown_pairs(terms_and_pairs(docs), scorer.table),
+        features=lambda docs: _terms_and_phrases(docs, scorer.table),
         amount="if(weights IS NOT NULL OR NOT contains(term, ' '), 1d, 0d)",
     )

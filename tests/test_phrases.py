@@ -1,4 +1,4 @@
-"""Training with phrases: what is counted, and how much of it is shuffled."""
+"""Training and scoring with phrases: what is counted, and how much of it is shuffled."""
 
 import math
 
@@ -7,9 +7,25 @@ from pyspark.sql import functions as F
 
 from termtally import tokenize
 from termtally.operators.class_parts import class_parts
+from termtally.operators.documents import tokenize_lines
 from termtally.operators.variants import phrase_scorer
+from termtally.operators.weights import BROADCAST_BYTES_SETTING
 from tests.support import assert_rows, measured, texts_of
 
+# The phrases are "x x" (19 times) and "y z" (5 times). With x, y and z, that makes 54 occurrences of 5 terms.
+TRAIN = [(1, "a", "x " * 20), (2, "a", "y z " * 5)]
+ROOM_FOR_X_AND_ITS_PHRASE = 200
+
+
+@pytest.fixture
+def scorer_within(spark, configure):
+    def train(budget):
+        configure(BROADCAST_BYTES_SETTING, budget)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        return phrase_scorer(texts_of(spark, TRAIN), 5)
+
+    return train
+
 
 def test_the_counts_of_rare_pairs_are_shuffled_once(spark):
     n_docs, n_words, length = 300, 200, 60
@@ -51,3 +67,44 @@ def test_parts_grow_in_number_and_share_a_class_of_long_texts(spark, n_partition
     assert len(sizes) == n_parts == 2 * n_partitions
     assert max(sizes) < 1.25 * sum(sizes) / n_parts
     assert_rows(parts.drop("part"), texts)
+
+
+@pytest.mark.parametrize(("n_repeats", "n_moves"), [(1, 1), (200, 3)])
+def test_an_unknown_pair_moves_once_and_its_repeats_as_one_row(spark, scorer_within, n_repeats, n_moves):
+    scorer, n_docs = scorer_within(ROOM_FOR_X_AND_ITS_PHRASE), 100
+    texts = spark.range(n_docs, numPartitions=3).withColumn("text", F.lit("x y x z " * n_repeats + "x"))
+    with measured(spark) as work:
+        assert len(scorer.predict(tokenize(texts, "id")).collect()) == n_docs
+    # A document has four unknown pairs. Its sums move once, its two rare terms three times, and the tail twice.
+    assert work.rows_shuffled <= (4 * n_moves + 1 + 2 * 3) * n_docs + 2 * scorer.table.tail.count()
+
+
+def test_the_frequent_terms_are_broadcast_once(spark, scorer_within):
+    docs = tokenize(texts_of(spark, [(1, None, "x x y z")]), "doc_id")
+    predictions = scorer_within(ROOM_FOR_X_AND_ITS_PHRASE).predict(docs)
+    predictions.collect()
+    final_plan = predictions._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("- BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("budget", [1 << 20, 0, ROOM_FOR_X_AND_ITS_PHRASE], ids=["no tail", "no head", "head and tail"])
+def test_odd_documents_score_alike_within_any_broadcast_budget(spark, scorer_within, budget):
+    def predicted(doc_id, *counts):
+        return doc_id, "a", sum((math.log((n + 1) / 59) for n in counts), 0.0)
+
+    scorer = scorer_within(budget)
+    texts = [(1, "y z\ny z x x"), (2, "y z"), (2, "y z"), (3, "new z y"), (4, None), (5, " "), (6, "z"), (None, "y z")]
+    assert_rows(
+        scorer.predict(tokenize(texts_of(spark, [(doc_id, None, text) for doc_id, text in texts]), "doc_id")),
+        [
+            predicted(1, 5, 5, 5, 5, 5, 5, 20, 20, 19),
+            predicted(2, 5, 5, 5),
+            predicted(3, 0, 5, 5),
+            predicted(4),
+            predicted(5),
+            predicted(6, 5),
+            predicted(None, 5, 5, 5),
+        ],
+    )
+    lines = tokenize_lines(texts_of(spark, [(1, None, "y z\nx"), (2, None, "z y\nx")]), "doc_id")
+    assert_rows(scorer.predict(lines), [predicted(1, 5, 20), predicted(2, 20)])
